@@ -1,0 +1,16 @@
+"""The hand-off, ready to run on a folder of source tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from airledger.plans.inputs import Inputs
+from airledger.sources.deliveries import stamp_of
+from airledger.storage.handoff import read_records, write_handoff
+from airledger.storage.scratch import scratch_folder
+
+
+def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the attributed feed as a loader's CSV hand-off, and read its exact records back."""
+    inputs = Inputs(spark, data_dir)
+    stamp = stamp_of(inputs.delivery_date) if inputs.delivery_date else "undated"
+    path = f"{scratch_folder(spark, 'handoff')}/{stamp}"
+    return read_records(spark, write_handoff(inputs.feed.drop("row_key"), path))
