@@ -9,6 +9,11 @@ import re
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def has_definition(name: str) -> bool:
+    return name in _FILES
 
 
 def definition(name: str) -> str:
@@ -35,6 +40,4 @@ def _dependencies(statement: str) -> dict[str, str]:
 
 
 def _statement(name: str) -> str:
-    for path in Path(__file__).parent.glob(f"*/sql/{name}.sql"):
-        return path.read_text(encoding="utf-8")
-    raise KeyError(f"No SQL definition is called {name!r}")
+    return _FILES[name].read_text(encoding="utf-8")

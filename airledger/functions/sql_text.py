@@ -13,3 +13,11 @@ def quoted(name: str) -> str:
 def literal(text: str) -> str:
     """``text`` as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def once(expression: str) -> str:
+    """A costly ``expression`` as a select item that is evaluated a single time per row.
+
+    Spark copies a plain select item into every filter that mentions it, but not a generator.
+    """
+    return f"explode(array({expression}))"

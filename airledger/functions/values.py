@@ -25,7 +25,7 @@ def is_present(value: str) -> str:
 
 def as_text(value: str) -> str:
     """The text exactly as delivered, or null if it is missing."""
-    return f"CASE WHEN {value} NOT IN ({_MISSING}) THEN {value} END"
+    return f"if({value} IN ({_MISSING}), NULL, {value})"
 
 
 def as_number(value: str) -> str:
@@ -60,7 +60,7 @@ def as_field(name: str, value: str) -> str:
 
 def mark_undecodable(value: str) -> str:
     """Show a caret wherever the file held bytes that were not valid UTF-8."""
-    return f"replace({value}, '�', '^')"
+    return f"replace({value}, '\N{REPLACEMENT CHARACTER}', '^')"
 
 
 def without(value: str, character: str) -> str:

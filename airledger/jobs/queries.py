@@ -32,7 +32,7 @@ def master_export(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _warehouse_with_master(Inputs(spark, data_dir))
     reports = {"master_export": export_rows(warehouse.master.read())}
     published = publish_bundle(spark, reports, f"{warehouse.root}/export")
-    return published["master_export"].orderBy("row_number")
+    return export_rows(published["master_export"])
 
 
 def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:

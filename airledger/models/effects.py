@@ -5,8 +5,9 @@ and levels are hashed, so no vocabulary is collected. Every effect is shrunk tow
 leaves a rare or unseen level with the overall average.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -15,10 +16,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.sql_text import literal
+from airledger.functions.sql_text import literal, quoted
 from airledger.storage.scratch import checkpointed
 
 _HASH_BUCKETS = 2**15
+_FIT_OPTIONS = {"weightCol": "weight", "standardization": False, "tol": 1e-5}
 
 # A run of letters, ending where camel case starts the next word.
 _WORD = r"\p{Lu}?\p{Ll}+|\p{Lu}+(?!\p{Ll})"
@@ -26,77 +28,89 @@ _WORD = r"\p{Lu}?\p{Ll}+|\p{Lu}+(?!\p{Ll})"
 
 @dataclass(frozen=True)
 class Traits:
-    """The predictors of a model, as named SQL expressions.
+    """The columns that a model predicts from.
 
-    Each value of ``levels`` gets an effect, ignoring case and stray spaces; so does each word in
+    Each value of ``levels`` gets an effect, ignoring case and stray spaces. So does each word in
     ``texts``.
     """
 
-    levels: Mapping[str, str]
-    texts: Mapping[str, str] = field(default_factory=dict)
+    levels: Sequence[str]
+    texts: Sequence[str] = ()
 
-    def columns(self) -> list[str]:
-        return [f"{value} AS _{name}" for name, value in {**self.levels, **self.texts}.items()]
-
-    def vectorise(self, rows: DataFrame) -> DataFrame:
-        """Add ``features`` to rows that already have this object's ``columns``."""
-        levels = (f"concat_ws('=', '{name}', lower(trim(string(_{name}))))" for name in self.levels)
+    def tokens(self) -> str:
+        """SQL for the array of a row's levels and words."""
+        levels = (
+            f"concat_ws('=', {literal(name)}, lower(trim(string({quoted(name)}))))"
+            for name in self.levels
+        )
         words = (
-            f"array_distinct(regexp_extract_all(coalesce(_{name}, ''), {literal(_WORD)}, 0))"
+            f"array_distinct(regexp_extract_all(coalesce({quoted(name)}, ''), {literal(_WORD)}, 0))"
             for name in self.texts
         )
-        tokens = ", ".join([f"array({', '.join(levels)})", *words])
-        hasher = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=_HASH_BUCKETS)
-        return hasher.transform(rows.selectExpr("*", f"concat({tokens}) AS _tokens"))
+        parts = [f"array({', '.join(levels)})", *words]
+        return f"concat({', '.join(parts)}) AS tokens"
+
+
+class _Examples(NamedTuple):
+    """Weighted training examples, with their total weight and their labels' mean and deviation."""
+
+    rows: DataFrame
+    weight: float | None
+    mean: float | None
+    spread: float
 
 
 def with_mean(
     rows: DataFrame, name: str, training: DataFrame, target: str, traits: Traits, prior_rows: float
 ) -> DataFrame:
-    """Add ``name``: the mean of the SQL expression ``target`` that ``training`` leads one to expect.
+    """Add ``name``: the mean of the SQL expression ``target``, as learned from ``training``.
 
     A level earns half of its apparent effect once ``prior_rows`` training rows have it.
     """
-    examples, weight, mean, spread = _examples(training, target, traits)
-    if not spread:
-        return rows.withColumn(name, F.lit(mean or 0.0))
+    examples = _examples(training, target, traits)
+    if not examples.spread:
+        return rows.withColumn(name, F.lit(examples.mean or 0.0))
     # Spark divides the penalty by the labels' spread, and the loss by the total weight.
-    penalty = prior_rows * spread / weight
-    model = LinearRegression(weightCol="weight", regParam=penalty, standardization=False)
-    scored = model.fit(examples).transform(traits.vectorise(rows.selectExpr("*", *traits.columns())))
-    return scored.select(*rows.columns, F.col("prediction").alias(name))
+    penalty = prior_rows * examples.spread / examples.weight
+    model = LinearRegression(regParam=penalty, **_FIT_OPTIONS).fit(examples.rows)
+    scored = model.transform(_hashed(rows.selectExpr("*", traits.tokens())))
+    return scored.drop("tokens", "features").withColumnRenamed("prediction", name)
 
 
 def with_probability(
-    rows: DataFrame, name: str, training: DataFrame, event: str, traits: Traits, prior: float = 1.0
+    rows: DataFrame, name: str, training: DataFrame, event: str, traits: Traits
 ) -> DataFrame:
-    """Add ``name``: the chance that the SQL condition ``event`` holds, as learned from ``training``.
+    """Add ``name``: the chance of the SQL condition ``event``, as learned from ``training``.
 
-    ``prior`` is the standard deviation expected of an effect on the log odds.
+    Effects on the log odds are expected to be about 1 in size.
     """
-    examples, weight, mean, spread = _examples(training, f"double({event})", traits)
-    if not spread:
-        return rows.withColumn(name, F.lit(0.5 if mean is None else mean))
-    both_outcomes = examples.selectExpr(
+    examples = _examples(training, f"double({event})", traits)
+    if not examples.spread:
+        return rows.withColumn(name, F.lit(0.5 if examples.mean is None else examples.mean))
+    both_outcomes = examples.rows.selectExpr(
         "features", "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)"
-    )
-    model = LogisticRegression(
-        weightCol="weight", regParam=1 / (prior**2 * weight), standardization=False
-    ).fit(both_outcomes.where("weight > 0"))
-    scored = model.transform(traits.vectorise(rows.selectExpr("*", *traits.columns())))
+    ).where("weight > 0")
+    model = LogisticRegression(regParam=1 / examples.weight, **_FIT_OPTIONS).fit(both_outcomes)
+    scored = model.transform(_hashed(rows.selectExpr("*", traits.tokens())))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 
-def _examples(
-    training: DataFrame, target: str, traits: Traits
-) -> tuple[DataFrame, float | None, float | None, float | None]:
-    """The weighted examples, with their total weight and their labels' mean and deviation."""
-    labelled = training.selectExpr(f"{target} AS label", *traits.columns()).dropna(subset="label")
-    merged = labelled.groupBy(*labelled.columns[1:]).agg(
-        F.expr("avg(label) AS label"), F.expr("double(count(*)) AS weight")
+def _examples(training: DataFrame, target: str, traits: Traits) -> _Examples:
+    # Rows are merged before they are tokenised, and again after: many texts have the same words.
+    merged = (
+        training.groupBy(*traits.levels, *traits.texts)
+        .agg(F.expr(f"sum({target}) AS total"), F.expr(f"double(count({target})) AS weight"))
+        .where("weight > 0")
+        .groupBy(F.expr(traits.tokens()))
+        .agg(F.expr("sum(total) / sum(weight) AS label"), F.expr("sum(weight) AS weight"))
     )
-    examples = checkpointed(traits.vectorise(merged).select("features", "label", "weight"))
+    examples = checkpointed(_hashed(merged).drop("tokens"))
     mean = "sum(weight * label) / sum(weight)"
     variance = f"sum(weight * label * label) / sum(weight) - pow({mean}, 2)"
     spread = f"if(max(label) - min(label) > 1e-9, sqrt(greatest({variance}, 0)), 0)"
-    return examples, *examples.selectExpr("sum(weight)", mean, spread).first()
+    return _Examples(examples, *examples.selectExpr("sum(weight)", mean, spread).first())
+
+
+def _hashed(rows: DataFrame) -> DataFrame:
+    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASH_BUCKETS)
+    return hasher.transform(rows)

@@ -16,14 +16,9 @@ from airledger.storage.scratch import checkpointed
 
 TEST_FROM = dt.date(2018, 1, 1)
 
-
-def _traits(*columns: str) -> Traits:
-    return Traits({column: column for column in columns})
-
-
-LIFT_TRAITS = _traits("uniform_network", "daypart", "spotlength", "creative_title_uniform")
-OUTLIER_TRAITS = _traits("live_telecast", "wdytya_premiere", "daypart", "c_b_s")
-AUDIENCE_TRAITS = _traits("uniform_network", "daypart", "c_b_s")
+LIFT_TRAITS = Traits(("uniform_network", "daypart", "spotlength", "creative_title_uniform"))
+OUTLIER_TRAITS = Traits(("live_telecast", "wdytya_premiere", "daypart", "c_b_s"))
+AUDIENCE_TRAITS = Traits(("uniform_network", "daypart", "c_b_s"))
 
 _IS_TRAINING = "split_name = 'train'"
 

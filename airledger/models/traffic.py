@@ -15,14 +15,7 @@ from airledger.storage.scratch import checkpointed
 SCORE_FROM = dt.date(2018, 1, 1)
 FORECAST_FROM = dt.date(2018, 5, 28)
 
-CRAWLER_TRAITS = Traits(
-    levels={
-        "bounced": "bouncedvisit",
-        "traffic": "visittraffictype",
-        "returning": "sign(visitnumber - 1L)",
-    },
-    texts={"agent": "useragentstring"},
-)
+CRAWLER_TRAITS = Traits(levels=("bouncedvisit", "visittraffictype"), texts=("useragentstring",))
 
 # An hour of history counts half as much as one this many days later.
 _HALF_LIFE_DAYS = 90

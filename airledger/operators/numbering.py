@@ -1,14 +1,22 @@
 """Gap-free row numbers without a window over the whole table."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airledger.functions.sql_text import quoted
+
 # A day's rows are numbered in this many independent slices.
 _SLICES_PER_DAY = 4096
 _AFTER_EVERY_DAY = 2**31 - 1
 
+_FEWEST_ROWS_PER_PART = 10_000
+_MOST_ROWS_PER_PART = 1_000_000
+# Part files are numbered with five digits, so only this many sort rightly by name.
+_MOST_PARTS = 100_000
+
 
 def number_by_id(
     rows: DataFrame, id_column: str, name: str, within: Sequence[str] = ()
@@ -32,6 +40,19 @@ def number_by_date(rows: DataFrame, date_column: str, row_key: str, name: str) -
     return _number(rows, name, (), section, F.pmod(row_key, F.lit(_SLICES_PER_DAY)), row_key)
 
 
+def in_numbered_order(rows: DataFrame, number_column: str) -> DataFrame:
+    """Sort stored rows that are numbered 1..N into equal, consecutive partitions.
+
+    A general sort would first read everything just to sample its split points.
+    """
+    count = max(rows.count(), 1)
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    rows_each = min(max(count // tasks, _FEWEST_ROWS_PER_PART), _MOST_ROWS_PER_PART)
+    parts = min(math.ceil(count / rows_each), _MOST_PARTS)
+    part = F.expr(f"int(({quoted(number_column)} - 1) DIV {math.ceil(count / parts)})")
+    return rows.repartitionById(parts, part).sortWithinPartitions(number_column)
+
+
 def _number(
     rows: DataFrame, name: str, within: Sequence[str], section: Column, slice_: Column, order: str
 ) -> DataFrame:

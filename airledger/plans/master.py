@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airledger import layouts
 from airledger.functions.measures import counted
 from airledger.operators.conform import conform, cut_to_widths, scrub
-from airledger.operators.numbering import number_by_date
+from airledger.operators.numbering import in_numbered_order, number_by_date
 
 # Values of agency_dsc for the former and the current agency.
 LEGACY_AGENCY = "Ocean"
@@ -61,5 +61,5 @@ def counted_master(legacy: DataFrame, counted_feed: DataFrame) -> DataFrame:
 
 
 def export_rows(master: DataFrame) -> DataFrame:
-    """The master's report columns in row order."""
-    return master.select(*layouts.EXPORT_COLUMNS).orderBy("row_number")
+    """The stored master's report columns in row order."""
+    return in_numbered_order(conform(master, layouts.EXPORT_COLUMNS), "row_number")

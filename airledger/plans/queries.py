@@ -47,8 +47,9 @@ def scrub_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed in id order, missing ids last, for a reader who merges it with a sorted file."""
-    return Inputs(spark, data_dir).feed.orderBy(F.asc_nulls_last("omd_id"), "row_key").drop("row_key")
+    """Spots and their lift in id order, missing ids last, to read beside the vendor's file."""
+    order = (F.asc_nulls_last("omd_id"), "line_id", "attribution_line_id")
+    return attribution_join(spark, data_dir).orderBy(*order)
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How deliveries of typed spots differ from the ones before them."""
+"""How spot deliveries differ from the ones before them."""
 
 import datetime as dt
 from collections.abc import Sequence
@@ -7,41 +7,40 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.sql_text import literal, quoted
+from airledger.functions.sql_text import literal, once, quoted
+from airledger.functions.values import as_field, as_number
 from airledger.layouts import SPOT_FIELDS, TOTAL_TYPE
+from airledger.operators.conform import typed
 
 HISTORY_FIELDS = ("calendar_spotdate", "spot_rate", "imps_000_best_available")
 
 
 def delivery_diff(older: DataFrame, newer: DataFrame) -> DataFrame:
-    """The ids that ``newer`` adds, removes or changes, each represented by its last line.
+    """The ids that one delivery's text adds, removes or changes, each by its last line.
 
-    Fields compare by value, so respelling a date or a number is no change. Both sides go through
-    one aggregate, which reduces a repeated id to a single row before the shuffle.
+    Fields compare by value, so respelling a date or a number is no change. They are parsed only
+    where their text differs.
     """
     fields = sorted(set(SPOT_FIELDS) - {"omd_id"})
-    record = f"struct({', '.join(map(quoted, fields))}) AS record"
-    lines = older.selectExpr("omd_id", record, "line_id AS old_line", "NULL AS new_line").union(
-        newer.selectExpr("omd_id", record, "NULL AS old_line", "line_id AS new_line")
-    )
-    differing = ", ".join(
-        f"if(old.{quoted(name)} <=> new.{quoted(name)}, NULL, {literal(name)})" for name in fields
-    )
+
+    def name_if_changed(name: str) -> str:
+        old, new = f"old.{quoted(name)}", f"new.{quoted(name)}"
+        same = f"{old} <=> {new} OR {as_field(name, old)} <=> {as_field(name, new)}"
+        return f"if({same}, NULL, {literal(name)})"
+
+    changed = f"concat_ws(',', {', '.join(map(name_if_changed, fields))})"
     return (
-        lines.where("omd_id IS NOT NULL")
-        .groupBy("omd_id")
-        .agg(F.expr("max_by(record, old_line) AS old"), F.expr("max_by(record, new_line) AS new"))
+        _last_lines(older, fields, "old")
+        .join(_last_lines(newer, fields, "new"), "omd_id", "full")
         .where("NOT old <=> new")
-        .withColumn("change_kind", F.expr(
-            "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
-        ))
         .selectExpr(
             "omd_id",
-            "change_kind",
-            f"if(change_kind = 'changed', concat_ws(',', {differing}), NULL) AS changed_columns",
-            "old.spot_rate AS old_rate",
-            "new.spot_rate AS new_rate",
+            "if(old IS NULL, 'added', if(new IS NULL, 'removed', 'changed')) AS change_kind",
+            f"{once(f'if(old IS NULL OR new IS NULL, NULL, {changed})')} AS changed_columns",
+            f"{as_number('old.spot_rate')} AS old_rate",
+            f"{as_number('new.spot_rate')} AS new_rate",
         )
+        .where("changed_columns IS DISTINCT FROM ''")
     )
 
 
@@ -106,6 +105,18 @@ def spot_history(
     )
 
 
+def _last_lines(delivered: DataFrame, fields: Sequence[str], name: str) -> DataFrame:
+    """Each id's last line, as a struct. Spark drops the earlier ones before it shuffles."""
+    return (
+        typed(delivered, ["omd_id"])
+        .where("omd_id IS NOT NULL")
+        .selectExpr("omd_id", "line_id", f"struct({', '.join(map(quoted, fields))}) AS {name}")
+        .withColumn("age", F.expr("row_number() OVER (PARTITION BY omd_id ORDER BY line_id DESC)"))
+        .where("age = 1")
+        .select("omd_id", name)
+    )
+
+
 def _next_delivery(delivery_dates: Sequence[dt.date]) -> Column:
     """The date of the delivery after each row's own; null for the newest."""
     steps = [f"DATE '{date}', DATE '{following}'" for date, following in pairwise(delivery_dates)]

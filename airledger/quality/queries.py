@@ -8,7 +8,12 @@ from airledger.jobs.warehouse import Warehouse
 from airledger.plans.feed import current_feed
 from airledger.plans.inputs import Inputs
 from airledger.quality import changes, duplicates, formats, gate, reconciliation, totals
-from airledger.sources.deliveries import dated_rows, last_two_deliveries, list_deliveries
+from airledger.sources.deliveries import (
+    dated_rows,
+    delivery_rows,
+    last_two_deliveries,
+    list_deliveries,
+)
 from airledger.sources.raw_lines import parse_by_header
 
 
@@ -81,9 +86,9 @@ def freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spots that the newest delivery adds, removes or changes."""
-    inputs = Inputs(spark, data_dir)
-    previous, newest = last_two_deliveries(inputs.read("spot_deliveries"))
-    return changes.delivery_diff(inputs.spots_of(previous), inputs.spots_of(newest))
+    rows = Inputs(spark, data_dir).read("spot_deliveries")
+    previous, newest = last_two_deliveries(rows)
+    return changes.delivery_diff(delivery_rows(rows, previous), delivery_rows(rows, newest))
 
 
 def spend_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from airledger.functions.periods import Period, period_start
 from airledger.layouts import TOTAL_TYPE
 from airledger.operators.series import daily_carryover, with_pct_change
 from airledger.operators.sketches import weighted_quantiles
+from airledger.storage.scratch import checkpointed
 
 # The weekly report starts on this day, a Friday, so its first week is a partial one.
 WEEKLY_SINCE = dt.date(2017, 9, 1)
@@ -107,7 +108,7 @@ def top_programs(master: DataFrame, places: int = 5) -> DataFrame:
     group = ["uniform_network", "quarter_of"]
     priced = master.dropna(subset=["uniform_network", "property", "calendar_spotdate", "net_rate"])
     quarter = period_start("calendar_spotdate", "quarter")
-    programs = _totals(priced, "uniform_network", quarter, "property")
+    programs = checkpointed(_totals(priced, "uniform_network", quarter, "property"))
     ranking = Window.partitionBy(*group).orderBy(F.desc("spend"), "property")
     top = programs.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
     networks = programs.groupBy(*group).agg(F.sum("spend").alias("network_spend"))

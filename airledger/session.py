@@ -1,24 +1,36 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""Spark sessions, and the settings that the jobs are tuned for. No result depends on them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+_AT_START = {
     # Recording the Python call site of every column operation makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+_AT_RUN_TIME = {
+    # The JVM never compiles a method of over 8000 bytes, and a fused stage that types sixty columns
+    # is one. Running such stages operator by operator is up to three times as fast.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Makes the test for missing values one set lookup per column instead of nine comparisons.
+    "spark.sql.optimizer.inSetConversionThreshold": "8",
 }
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session on whatever cluster ``spark-submit`` names.
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give a running session the recommended settings, except where it has its own."""
+    for key, value in _AT_RUN_TIME.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
-    No result depends on these settings, so the library also works in a session of your own.
-    """
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on whatever cluster ``spark-submit`` names."""
     builder = SparkSession.builder.appName("airledger")
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    return tuned(builder.config(map={**_AT_START, **(settings or {})}).getOrCreate())
 
 
 def local_session(cores: int, memory: str = "8g") -> SparkSession:

@@ -9,23 +9,30 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.sql_text import literal
+from airledger.functions.sql_text import literal, once
+from airledger.storage.scratch import checkpointed
 
 # Matches the first text shaped like YYYY-MM-DD, and captures it only if its year is in range.
 _DATE_IN_NAME = r"((?:19|20)\d\d-\d\d-\d\d)|\d{4}-\d\d-\d\d"
+_DELIVERY_DATE = f"try_cast(regexp_extract(file_name, {literal(_DATE_IN_NAME)}, 1) AS date)"
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """A delivery's date, and the range of file names within which its rows are found."""
+    """A delivery's date, and the range of file names within which its rows are found.
+
+    ``alone`` says that no other file has a name in that range.
+    """
 
     date: dt.date
     first_file: str
     last_file: str
+    alone: bool = False
 
 
 def stamp_of(delivery_date: dt.date) -> str:
@@ -44,19 +51,27 @@ def date_in_name(file_name: str) -> dt.date | None:
 
 def delivery_date() -> Column:
     """The delivery date of each row's ``file_name``; null if the file is undated."""
-    return F.expr(f"try_cast(regexp_extract(file_name, {literal(_DATE_IN_NAME)}, 1) AS date)")
+    return F.expr(_DELIVERY_DATE)
 
 
 def dated_rows(rows: DataFrame) -> DataFrame:
     """The rows of all deliveries with their ``delivery_date``, leaving undated files out."""
-    return rows.withColumn("delivery_date", delivery_date()).where("delivery_date IS NOT NULL")
+    dated = rows.selectExpr("*", f"{once(_DELIVERY_DATE)} AS delivery_date")
+    return dated.where("delivery_date IS NOT NULL")
 
 
 def list_deliveries(rows: DataFrame) -> list[Delivery]:
     """The deliveries in a table, oldest first. There is at most one per calendar day."""
     files = rows.select("file_name").distinct()
     found = files.groupBy(delivery_date()).agg(F.min("file_name"), F.max("file_name")).collect()
-    return [Delivery(*row) for row in sorted(row for row in found if row[0] is not None)]
+    ranges = sorted((first, last, date) for date, first, last in found)
+    deliveries, covered_until = [], ""
+    for (first, last, date), following in zip_longest(ranges, ranges[1:]):
+        alone = covered_until < first and (following is None or last < following[0])
+        covered_until = max(covered_until, last)
+        if date is not None:
+            deliveries.append(Delivery(date, first, last, alone))
+    return sorted(deliveries, key=lambda delivery: delivery.date)
 
 
 def delivery_rows(rows: DataFrame, delivery: Delivery | None) -> DataFrame:
@@ -66,9 +81,11 @@ def delivery_rows(rows: DataFrame, delivery: Delivery | None) -> DataFrame:
     """
     if delivery is None:
         return rows.where("false").withColumn("delivery_date", F.lit(None).cast("date"))
-    date = F.expr(f"DATE '{delivery.date}'")
-    in_range = F.col("file_name").between(delivery.first_file, delivery.last_file)
-    return rows.where(in_range & (delivery_date() == date)).withColumn("delivery_date", date)
+    date = f"DATE '{delivery.date}'"
+    wanted = f"file_name BETWEEN {literal(delivery.first_file)} AND {literal(delivery.last_file)}"
+    if not delivery.alone:
+        wanted += f" AND {_DELIVERY_DATE} = {date}"
+    return rows.where(wanted).selectExpr("*", f"{date} AS delivery_date")
 
 
 def last_two_deliveries(rows: DataFrame) -> tuple[Delivery | None, Delivery | None]:
@@ -86,7 +103,7 @@ def catalog(tables: Mapping[str, DataFrame]) -> DataFrame:
     named = (
         rows.select(F.lit(name).alias("source_table"), "file_name") for name, rows in tables.items()
     )
-    files = (
+    files = checkpointed(
         reduce(DataFrame.unionByName, named)
         .groupBy("source_table", "file_name")
         .agg(F.count("*").alias("line_count"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger.functions.sql_text import quoted
 from airledger.layouts import LEGACY_WIDTHS, LIFT_FIELDS, NUMBER_TYPE, SPOT_FIELDS
+from airledger.session import tuned
 from airledger.storage.files import Files, literal_path
 
 # A table may be broadcast if its compressed files are no larger than this.
@@ -70,7 +71,7 @@ class SourceTables:
     """Reads the tables of one folder with their declared schemas."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        self.spark = tuned(spark)
         self.folder = str(folder).rstrip("/")
         self._read: dict[str, DataFrame] = {}
         self._bytes: dict[str, int] = {}
