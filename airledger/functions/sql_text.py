@@ -4,6 +4,8 @@ Wide projections are written as SQL text: one ``selectExpr`` builds sixty column
 of calls into the JVM, where ``Column`` objects would need thousands.
 """
 
+import re
+
 
 def quoted(name: str) -> str:
     """``name`` as a SQL identifier."""
@@ -11,8 +13,8 @@ def quoted(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as a SQL string literal, in which Spark expands no ``${variable}``."""
+    return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"
 
 
 def once(expression: str) -> str:

@@ -7,22 +7,27 @@ those weights to daily orders is linear. They are kept from going negative, so e
 concave and the best split is found by funding the most productive increments first.
 """
 
+import datetime as dt
 from itertools import product
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.measures import counted, ratio, total
-from airledger.models.orders import DEFAULT_PERIOD, StudyPeriod, daily_orders
+from airledger.models.orders import StudyPeriod
 from airledger.models.solvers import nonnegative_least_squares
 from airledger.operators.series import daily_carryover
-from airledger.plans.conversions import Conversions
 from airledger.storage.scratch import checkpointed
 
 BUY = ("uniform_network", "daypart")
+PLAN_SCHEMA = (
+    "uniform_network string, daypart string, carryover double, elasticity double, "
+    "recent_spend double, recent_orders double, proposed_spend double, proposed_orders double, "
+    "recent_cpo double, proposed_cpo double"
+)
+
 QUARTER_DAYS = 91
 
 # The share of a day's pressure that is left on the next.
@@ -34,46 +39,62 @@ SHAPES = tuple(product(DECAYS, SATURATIONS))
 # A network or daypart with less of the spend than this is too faint for a mixture of its own.
 MIN_SHARE_FOR_OWN_CURVE = 0.01
 # Penalties on those own mixtures; the one that best predicts the last quarter is used.
-PENALTIES = (0.1, 1.0, 10.0, 100.0)
+PENALTIES = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
 
-# A proposal stays between these multiples of a buy's recent spend, where its curve has been seen.
+# A proposal stays between these multiples of a buy's recent spend, near where its curve was seen.
 LEAST_MULTIPLE, GREATEST_MULTIPLE, STEPS = 0.5, 2.0, 15
 
+# The buys that share a mixture: all of them, or those with one value in one column.
+Pool = tuple[str, str]
+_ALL_BUYS: Pool = ("all", "")
+
+
+def plan_budget(master: DataFrame, orders: DataFrame, budget_change: float = 0.0) -> DataFrame:
+    """One row per buy of the last quarter, with the spend proposed for the next one.
 
-def plan_budget(
-    master: DataFrame,
-    conversions: Conversions,
-    period: StudyPeriod = DEFAULT_PERIOD,
-    budget_change: float = 0.0,
-) -> DataFrame:
-    """One row per buy of the period's last quarter, with the spend proposed for the next one.
+    ``orders`` has the ``orders`` of each ``calendar_day``. The model learns from the days that both
+    inputs span, and proposes nothing if those are under two quarters. The budget is the last
+    quarter's, changed by the fraction ``budget_change``.
 
-    The budget is the last quarter's, changed by the fraction ``budget_change``. Orders are those
-    that the model credits to the spend. ``carryover`` is the buy's mean daily decay, and
-    ``elasticity`` the percent more orders that one percent more spend would bring.
+    In the result, orders are those that the model credits to the spend. ``carryover`` is the buy's
+    mean daily decay, and ``elasticity`` the percent more orders from one percent more spend.
     """
     if not LEAST_MULTIPLE <= 1 + budget_change <= GREATEST_MULTIPLE:
         raise ValueError("The budget must lie between half and twice that of the last quarter")
-    if period.days < 2 * QUARTER_DAYS:
-        raise ValueError("The period must cover at least two quarters")
-    pressure = checkpointed(_daily_pressure(master, period))
-    orders = daily_orders(conversions, period).orderBy("calendar_day")
-    daily = np.array(orders.selectExpr("tv_signups + tv_kits_sold").collect(), dtype=float).ravel()
-    mixtures = _fit_mixtures(_pooled_responses(pressure, period), daily)
+    orders_by_day = dict(orders.select("calendar_day", "orders").dropna().collect())
+    on_air = checkpointed(_daily_spend(master))
+    period = _common_period(on_air, list(orders_by_day))
+    if period is None or period.days < 2 * QUARTER_DAYS:
+        return master.sparkSession.createDataFrame([], PLAN_SCHEMA)
+
+    pressure = _daily_pressure(on_air, period)
+    observed = np.array([orders_by_day.get(day, 0) for day in period.dates()], dtype=float)
+    mixtures = _fit_mixtures(_pooled_responses(pressure, period), observed)
     recent = pressure.where(F.col("day") >= period.days - QUARTER_DAYS)
     return _allocate(checkpointed(_curves(_with_weights(recent, mixtures))), budget_change)
 
 
-def _daily_pressure(master: DataFrame, period: StudyPeriod) -> DataFrame:
+def _daily_spend(master: DataFrame) -> DataFrame:
+    days = counted(master).groupBy(*BUY, "calendar_spotdate")
+    return days.agg(total("net_rate").cast("double").alias("spend")).where("spend > 0")
+
+
+def _common_period(on_air: DataFrame, order_days: list[dt.date]) -> StudyPeriod | None:
+    """From the first to the last day on air within the span of ``order_days``."""
+    if not order_days:
+        return None
+    day = F.col("calendar_spotdate")
+    spanned = on_air.where(day.between(min(order_days), max(order_days)))
+    first_day, last_day = spanned.select(F.min(day), F.max(day)).first()
+    return StudyPeriod(first_day, last_day) if first_day else None
+
+
+def _daily_pressure(on_air: DataFrame, period: StudyPeriod) -> DataFrame:
     """Each buy's spend and its carried pressure under every decay, from its first day on."""
-    on_air = (
-        counted(master)
-        .groupBy(*BUY, "calendar_spotdate")
-        .agg(total("net_rate").cast("double").alias("spend"))
-        .where(f"spend > 0 AND calendar_spotdate <= DATE '{period.last_day}'")
-        .withColumn("usual_spend", F.avg("spend").over(Window.partitionBy(*BUY)))
+    so_far = on_air.where(f"calendar_spotdate <= DATE '{period.last_day}'").withColumn(
+        "usual_spend", F.avg("spend").over(Window.partitionBy(*BUY))
     )
-    days = daily_carryover(on_air, "spend", "calendar_spotdate", DECAYS, BUY, until=period.last_day)
+    days = daily_carryover(so_far, "spend", "calendar_spotdate", DECAYS, BUY, until=period.last_day)
     return days.selectExpr(
         *BUY,
         f"{period.day_number('calendar_spotdate')} AS day",
@@ -91,40 +112,37 @@ def _responses(multiple: str = "1") -> list[str]:
     ]
 
 
-def _pooled_responses(pressure: DataFrame, period: StudyPeriod) -> dict[tuple, np.ndarray]:
+def _pooled_responses(pressure: DataFrame, period: StudyPeriod) -> dict[Pool, np.ndarray]:
     """A days-by-shapes matrix for all buys together, and one per major network and daypart.
 
     At most a hundred of each can be major, so the result's size does not depend on the data.
     """
-    levels = ", ".join(f"'{column}', {column}" for column in BUY)
+    own_pools = ", ".join(f"'{column}', {column}" for column in BUY)
     shapes = [f"shape_{index}" for index in range(len(SHAPES))]
-    all_spend = pressure.agg(F.sum("spend")).scalar()
-    pools = (
-        pressure.selectExpr("*", f"stack(3, 'all', '', {levels}) AS (pool, level)")
+    sums = (f"sum({response}) AS {shape}" for response, shape in zip(_responses(), shapes))
+    days = checkpointed(
+        pressure.selectExpr("*", f"stack(3, 'all', '', {own_pools}) AS (pool, level)")
         .where("level IS NOT NULL")
         .groupBy("pool", "level", "day")
-        .agg(F.sum("spend").alias("spend"), *(
-            F.expr(f"sum({response}) AS {shape}") for response, shape in zip(_responses(), shapes)
-        ))
-        .withColumn("pool_spend", F.sum("spend").over(Window.partitionBy("pool", "level")))
-        .where(F.col("pool_spend") > all_spend * MIN_SHARE_FOR_OWN_CURVE)
+        .agg(F.expr("sum(spend) AS spend"), *map(F.expr, sums))
     )
-    table: pd.DataFrame = pools.toArrow().to_pandas()
+    all_spend = days.where("pool = 'all'").agg(F.sum("spend")).scalar()
+    share = F.sum("spend").over(Window.partitionBy("pool", "level")) / all_spend
+    major = days.withColumn("share", share).where(F.col("share") > MIN_SHARE_FOR_OWN_CURVE)
     return {
         pool: rows.set_index("day")[shapes].reindex(range(period.days), fill_value=0).to_numpy()
-        for pool, rows in table.groupby(["pool", "level"])
+        for pool, rows in major.toArrow().to_pandas().groupby(["pool", "level"])
     }
 
 
-def _fit_mixtures(pools: dict[tuple, np.ndarray], orders: np.ndarray) -> dict[tuple, np.ndarray]:
+def _fit_mixtures(pools: dict[Pool, np.ndarray], orders: np.ndarray) -> dict[Pool, np.ndarray]:
     """Each pool's weight on each shape, in orders per unit of effective spend."""
-    if not pools:
-        return {}
     media = np.hstack(list(pools.values()))
-    is_own = np.repeat([pool != "all" for pool, _ in pools], len(SHAPES))
+    is_own = np.repeat([pool != _ALL_BUYS for pool in pools], len(SHAPES))
     controls = _controls(len(orders))
 
     def fit(days: slice, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+        """The weights learned from ``days``, and the errors that they leave on all days."""
         explain = np.linalg.pinv(controls[days])
         unexplained = media[days] - controls[days] @ (explain @ media[days])
         gram = unexplained.T @ unexplained
@@ -134,7 +152,8 @@ def _fit_mixtures(pools: dict[tuple, np.ndarray], orders: np.ndarray) -> dict[tu
         return weights, remainder - controls @ (explain @ remainder[days])
 
     def held_out_error(penalty: float) -> float:
-        return np.square(fit(slice(-QUARTER_DAYS), penalty)[1][-QUARTER_DAYS:]).sum()
+        _, errors = fit(slice(-QUARTER_DAYS), penalty)
+        return np.square(errors[-QUARTER_DAYS:]).sum()
 
     weights, _ = fit(slice(None), min(PENALTIES, key=held_out_error))
     return dict(zip(pools, weights.reshape(len(pools), -1)))
@@ -147,67 +166,67 @@ def _controls(days: int) -> np.ndarray:
     return np.column_stack([np.eye(7)[day % 7], day / 365.25, np.sin(angles), np.cos(angles)])
 
 
-def _with_weights(days: DataFrame, mixtures: dict[tuple, np.ndarray]) -> DataFrame:
+def _with_weights(days: DataFrame, mixtures: dict[Pool, np.ndarray]) -> DataFrame:
     """Add ``weight_<i>``, the buy's weight on each shape."""
     for column in BUY:
         own = {level: weights for (pool, level), weights in mixtures.items() if pool == column}
-        table = days.sparkSession.createDataFrame(pa.table({
+        major_levels = days.sparkSession.createDataFrame(pa.table({
             column: pa.array(own.keys(), pa.string()),
             f"{column}_weights": pa.array(own.values(), pa.list_(pa.float64())),
         }))
-        days = days.join(F.broadcast(table), column, "left")
-    common = mixtures.get(("all", ""), np.zeros(len(SHAPES)))
-    return days.selectExpr("*", *(
-        " + ".join([f"{weight}D", *(f"coalesce({column}_weights[{i}], 0)" for column in BUY)])
-        + f" AS weight_{i}"
-        for i, weight in enumerate(common)
-    ))
+        days = days.join(F.broadcast(major_levels), column, "left")
+
+    def weight(shape: int, common: float) -> str:
+        own = " + ".join(f"coalesce({column}_weights[{shape}], 0)" for column in BUY)
+        return f"{common}D + {own} AS weight_{shape}"
+
+    return days.selectExpr("*", *(weight(*entry) for entry in enumerate(mixtures[_ALL_BUYS])))
 
 
 def _curves(days: DataFrame) -> DataFrame:
-    """Each buy's ``orders`` over these days at every step from the least to the greatest multiple."""
+    """Each buy's ``orders`` on these days, at each step from the least to the greatest multiple."""
 
-    def orders(multiple: str) -> list[str]:
-        return [f"weight_{i} * {response}" for i, response in enumerate(_responses(multiple))]
+    def orders_by_shape(multiple: float) -> list[str]:
+        return [f"weight_{i} * {response}" for i, response in enumerate(_responses(f"{multiple}D"))]
 
     def orders_at(multiple: float) -> str:
-        return f"sum({' + '.join(orders(f'{multiple}D'))})"
+        return f"sum({' + '.join(orders_by_shape(multiple))})"
 
     multiples = np.linspace(LEAST_MULTIPLE, GREATEST_MULTIPLE, STEPS + 1)
-    decays = " + ".join(f"{DECAYS[shape[0]]} * {term}" for shape, term in zip(SHAPES, orders("1")))
-    return days.groupBy(*BUY).agg(
-        F.expr(f"try_divide(sum({decays}), {orders_at(1)}) AS carryover"),
+    decays = (f"{DECAYS[decay]} * {part}" for (decay, _), part in zip(SHAPES, orders_by_shape(1)))
+    buys = days.groupBy(*BUY).agg(
+        F.expr(f"try_divide(sum({' + '.join(decays)}), {orders_at(1)}) AS carryover"),
         F.expr(f"100 * (try_divide({orders_at(1.01)}, {orders_at(1)}) - 1) AS elasticity"),
         F.expr("sum(spend) AS recent_spend"),
         F.expr(f"{orders_at(1)} AS recent_orders"),
         F.expr(f"array({', '.join(map(orders_at, multiples))}) AS orders"),
-    ).where("recent_spend > 0")
+    )
+    return buys.where("recent_spend > 0")
 
 
 def _allocate(curves: DataFrame, budget_change: float) -> DataFrame:
     """Give every buy its least multiple, then fund further steps in order of orders per spend.
 
-    Steps are ranked in bands a tenth of a percent wide, so that only the bands' totals are summed
-    in order. The band in which the money runs out is funded pro rata.
+    Steps are ranked in bands a tenth of a percent wide, of which there can be under 70,000, so only
+    the bands' totals are summed in order. The band in which the money runs out is funded pro rata.
     """
-    step_multiple = (GREATEST_MULTIPLE - LEAST_MULTIPLE) / STEPS
-    affordable = (1 + budget_change - LEAST_MULTIPLE) / (GREATEST_MULTIPLE - LEAST_MULTIPLE)
+    span = GREATEST_MULTIPLE - LEAST_MULTIPLE
     steps = (
         curves.selectExpr("*", f"explode(sequence(1, {STEPS})) AS step")
-        .selectExpr("*", "orders[step] - orders[step - 1] AS gain", f"recent_spend * {step_multiple}D AS cost")
-        .withColumn("band", F.expr("floor(log(1.001, greatest(gain / cost, 1e-30)))"))
+        .withColumn("gain", F.expr("orders[step] - orders[step - 1]"))
+        .withColumn("cost", F.col("recent_spend") * (span / STEPS))
+        .withColumn("band", F.expr("floor(log(1.001, least(greatest(gain / cost, 1e-20), 1e10)))"))
     )
-    spent_before = "sum(cost) OVER (ORDER BY band DESC) - cost"
-    left = f"{affordable}D * sum(cost) OVER () - ({spent_before})"
+    to_spend = f"{(1 + budget_change - LEAST_MULTIPLE) / span}D * sum(cost) OVER ()"
+    spent = "sum(cost) OVER (ORDER BY band DESC) - cost"
     bands = (
         steps.groupBy("band")
         .agg(F.sum("cost").alias("cost"))
-        .selectExpr("band", f"least(1, greatest(0, ({left}) / cost)) AS funded")
+        .selectExpr("band", f"least(1, greatest(0, ({to_spend} - ({spent})) / cost)) AS funded")
     )
-    described = [name for name in curves.columns if name != "orders"]
     return (
-        steps.join(bands, "band")
-        .groupBy(*described)
+        steps.join(F.broadcast(bands), "band")
+        .groupBy(*curves.drop("orders").columns)
         .agg(
             F.expr(f"{LEAST_MULTIPLE}D * recent_spend + sum(funded * cost) AS proposed_spend"),
             F.expr("min(orders[0]) + sum(funded * gain) AS proposed_orders"),

@@ -20,33 +20,38 @@ TERMS = ("intercept", "trend", "weekend", *MESSAGES)
 
 @dataclass(frozen=True)
 class StudyPeriod:
-    """The days, both ends included, on which spend and orders are known in full."""
+    """The days that a model learns from, both ends included."""
 
-    first_day: dt.date = dt.date(2016, 3, 1)
-    last_day: dt.date = dt.date(2018, 6, 24)
+    first_day: dt.date
+    last_day: dt.date
 
     @property
     def days(self) -> int:
         return (self.last_day - self.first_day).days + 1
 
+    def dates(self) -> list[dt.date]:
+        return [self.first_day + dt.timedelta(offset) for offset in range(self.days)]
+
     def day_number(self, column: str) -> str:
         """SQL for a date's place in the period, from 0."""
         return f"date_diff({column}, DATE '{self.first_day}')"
 
 
-DEFAULT_PERIOD = StudyPeriod()
+DEFAULT_PERIOD = StudyPeriod(dt.date(2016, 3, 1), dt.date(2018, 6, 24))
 
 
-def daily_orders(conversions: Conversions, period: StudyPeriod) -> DataFrame:
-    """TV-credited signups and kit sales for every ``calendar_day`` of the period."""
-    signups, kits = (
-        fact.since(period.first_day).tv_totals("day")
-        for fact in (conversions.signups, conversions.kits)
-    )
-    days = signups.sparkSession.range(period.days, numPartitions=1).selectExpr(
-        f"date_add(DATE '{period.first_day}', int(id)) AS calendar_day"
+def daily_orders(conversions: Conversions) -> DataFrame:
+    """TV-credited ``orders`` per ``calendar_day``, from when both kinds of order are on record."""
+    signups, kits = conversions.signups.tv_totals("day"), conversions.kits.tv_totals("day")
+    both_seen = " AND ".join(f"count({kind}) OVER (ORDER BY calendar_day) > 0" for kind in OUTCOMES)
+    return (
+        signups.join(kits, "calendar_day", "full")
+        .where("calendar_day IS NOT NULL")
+        .withColumn("on_record", F.expr(both_seen))
+        .where("on_record")
+        .fillna(0)
+        .selectExpr("calendar_day", "tv_signups + tv_kits_sold AS orders")
     )
-    return spine_join(days, [signups, kits], "calendar_day").select("calendar_day", *OUTCOMES).fillna(0)
 
 
 def order_response(
@@ -62,33 +67,36 @@ def order_response(
     weekends are controlled for. Only one row per day of the period leaves the cluster. If the terms
     are linearly dependent, every coefficient is null.
     """
-    carried_spend = (
-        period_spend(master, "day")
-        .withColumn("lag", F.expr(f"explode(sequence(0, {lags - 1}))"))
-        .groupBy(F.expr("date_add(calendar_day, lag) AS calendar_day"))
-        .agg(*(
-            F.expr(f"sum(double({message.lower()}_spend) * pow({decay}, lag)) / 1000 AS {message}")
-            for message in MESSAGES
-        ))
-    )
-    observations = np.array(
-        daily_orders(conversions, period)
-        .join(carried_spend, "calendar_day", "left")
-        .fillna(0)
-        .selectExpr(
-            "1 AS intercept",
-            f"{period.day_number('calendar_day')} / 365 AS trend",
-            "int(weekday(calendar_day) >= 5) AS weekend",
-            *MESSAGES,
-            *OUTCOMES,
-        )
-        .collect(),
-        dtype=float,
+    spark = master.sparkSession
+    days = spark.createDataFrame(pa.table({"calendar_day": period.dates()}))
+    facts = (conversions.signups, conversions.kits)
+    totals = [_carried_spend(master, decay, lags), *(fact.tv_totals("day") for fact in facts)]
+    observations = spine_join(days, totals, "calendar_day").fillna(0).selectExpr(
+        "1 AS intercept",
+        f"{period.day_number('calendar_day')} / 365 AS trend",
+        "int(weekday(calendar_day) >= 5) AS weekend",
+        *MESSAGES,
+        *OUTCOMES,
     )
-    fit = least_squares(*np.hsplit(observations, [len(TERMS)]))
+    design, outcomes = np.hsplit(np.array(observations.collect(), dtype=float), [len(TERMS)])
+    fit = least_squares(design, outcomes)
     coefficients = [None] * len(OUTCOMES) * len(TERMS) if fit is None else fit.T.ravel()
-    return master.sparkSession.createDataFrame(pa.table({
+    return spark.createDataFrame(pa.table({
         "outcome": [outcome for outcome in OUTCOMES for _ in TERMS],
         "term": TERMS * len(OUTCOMES),
         "coefficient": pa.array(coefficients, pa.float64()),
     }))
+
+
+def _carried_spend(master: DataFrame, decay: float, lags: int) -> DataFrame:
+    """Per day, each message's faded spend of that day and the ones before it, in thousands."""
+    faded = (
+        f"sum(double({message.lower()}_spend) * pow({decay}, lag)) / 1000 AS {message}"
+        for message in MESSAGES
+    )
+    return (
+        period_spend(master, "day")
+        .withColumn("lag", F.expr(f"explode(sequence(0, {lags - 1}))"))
+        .groupBy(F.expr("date_add(calendar_day, lag) AS calendar_day"))
+        .agg(*map(F.expr, faded))
+    )

@@ -55,7 +55,7 @@ def order_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def media_mix_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split of next quarter's budget over networks and dayparts with the lowest cost per order."""
     inputs = Inputs(spark, data_dir)
-    return media_mix.plan_budget(inputs.counted_master, inputs.conversions)
+    return media_mix.plan_budget(inputs.counted_master, orders.daily_orders(inputs.conversions))
 
 
 def overlapping_spot_lift(spark: SparkSession, data_dir: str) -> DataFrame:

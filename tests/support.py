@@ -3,8 +3,12 @@
 import csv
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from airledger.definitions import definition
 from airledger.sources.tables import SCHEMAS
+from airledger.storage.tables import Versions
 
 Rows = Sequence[Mapping[str, object]]
 
@@ -41,6 +46,14 @@ def numbered(files: Mapping[str, Rows]) -> list[dict]:
     return [{**row, "line_id": 10 + 3 * index} for index, row in enumerate(rows)]
 
 
+def rows_by_file(folder: str, table: str) -> dict[str, list[dict]]:
+    """The rows of a delivery table under their file names, in line order."""
+    files = defaultdict(list)
+    for row in pq.read_table(Path(folder) / f"{table}.parquet").sort_by("line_id").to_pylist():
+        files[row["file_name"]].append(row)
+    return files
+
+
 def write_csv(path: Path, header: Sequence[str], rows: Rows, **dialect) -> None:
     """Write a headered file. Rows give their values under the lower-case column names."""
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -50,6 +63,24 @@ def write_csv(path: Path, header: Sequence[str], rows: Rows, **dialect) -> None:
         writer.writerows([row.get(name.lower()) for name in header] for row in rows)
 
 
+class Crash(Exception):
+    """Stands for the process dying."""
+
+
+@contextmanager
+def crash_before_commit(path_end: str, skip: int = 0) -> Iterator[None]:
+    """Crash when a table's files are written but not yet committed, after ``skip`` such writes."""
+    commit, attempts = Versions.commit, count()
+
+    def commit_or_crash(versions, *args):
+        if versions.path.endswith(path_end) and next(attempts) >= skip:
+            raise Crash(versions.path)
+        return commit(versions, *args)
+
+    with patch.object(Versions, "commit", commit_or_crash):
+        yield
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a DuckDB statement over the source tables in ``folder``."""
     with duckdb.connect() as connection:
