@@ -8,7 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> tuple[Any, ...]:
     """Run ``steps`` at once, so that one fills the cores that another leaves idle.
 
     Returns their results in order. All are left to finish before the first failure is raised.
@@ -16,4 +16,4 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(in_callers_job_group(step)) for step in steps]
-    return [step.result() for step in running]
+    return tuple(step.result() for step in running)

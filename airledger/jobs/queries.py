@@ -44,7 +44,8 @@ def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parameterised SQL over the stored master: quarterly spend on the kit message, by agency."""
     parameters = {"since": dt.date(2016, 1, 1), "message": "DNA"}
-    return _warehouse_with_master(Inputs(spark, data_dir)).sql(QUARTERLY_SPEND_ON_MESSAGE, parameters)
+    warehouse = _warehouse_with_master(Inputs(spark, data_dir))
+    return warehouse.sql(QUARTERLY_SPEND_ON_MESSAGE, parameters)
 
 
 def table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,4 +9,6 @@ FROM (
     UNION ALL
     SELECT 'monthly_grid', 3, count(*), 27, min(first_day), max(first_day)
     FROM costs_by_period WHERE unit = 'month'
-), (SELECT DISTINCT stamp FROM delivery_catalog WHERE source_table = 'spot_deliveries' AND is_newest)
+), (
+    SELECT DISTINCT stamp FROM delivery_catalog WHERE source_table = 'spot_deliveries' AND is_newest
+)

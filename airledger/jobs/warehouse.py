@@ -63,7 +63,9 @@ class Warehouse:
             delivery=version.labels["delivery"],
         )
 
-    def refresh(self, legacy: DataFrame, feed: DataFrame, delivery_date: dt.date | None) -> DataFrame:
+    def refresh(
+        self, legacy: DataFrame, feed: DataFrame, delivery_date: dt.date | None
+    ) -> DataFrame:
         """Replace the feed and then the master. If this is stopped, ``resume`` finishes it."""
         self.load_feed(feed, delivery_date)
         return self.rebuild_master(legacy)

@@ -65,11 +65,12 @@ def with_mean(
 ) -> DataFrame:
     """Add ``name``: the mean of the SQL expression ``target``, as learned from ``training``.
 
-    A level earns half of its apparent effect once ``prior_rows`` training rows have it.
+    A level earns half of its apparent effect once ``prior_rows`` training rows have it. Without
+    any training row, the result is null.
     """
     examples = _examples(training, target, traits)
     if not examples.spread:
-        return rows.withColumn(name, F.lit(examples.mean or 0.0))
+        return rows.withColumn(name, F.lit(examples.mean).cast("double"))
     # Spark divides the penalty by the labels' spread, and the loss by the total weight.
     penalty = prior_rows * examples.spread / examples.weight
     model = LinearRegression(regParam=penalty, **_FIT_OPTIONS).fit(examples.rows)

@@ -36,7 +36,7 @@ def lift_factor_fit(
 def fit_margins(
     cells: DataFrame, factors: Sequence[str], tolerance: float = 1e-9, max_sweeps: int = 500
 ) -> DataFrame:
-    """Add ``fitted_lift``: ``imps`` times one factor per level, such that each level's total is met.
+    """Add ``fitted_lift``: ``imps`` times one factor per level, meeting each level's total lift.
 
     Rescaling the cells to each factor's totals in turn always converges, but can take hundreds of
     sweeps. A Poisson regression has the same solution and finds it in a few passes, so it supplies

@@ -8,20 +8,17 @@ from airledger.plans.inputs import Inputs
 
 def lift_factor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lift by network, daypart and spot length, beside what their separate effects predict."""
-    inputs = Inputs(spark, data_dir)
-    return lift_factors.lift_factor_fit(inputs.spots, inputs.attribution)
+    return lift_factors.lift_factor_fit(*Inputs(spark, data_dir).spots_and_attribution)
 
 
 def lift_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted lift for every spot, including those that the vendor left out."""
-    inputs = Inputs(spark, data_dir)
-    return spots.predict_lift(inputs.spots, inputs.attribution)
+    return spots.predict_lift(*Inputs(spark, data_dir).spots_and_attribution)
 
 
 def outlier_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that the vendor marks each spot as an outlier, before its file arrives."""
-    inputs = Inputs(spark, data_dir)
-    return spots.predict_outliers(inputs.spots, inputs.attribution)
+    return spots.predict_outliers(*Inputs(spark, data_dir).spots_and_attribution)
 
 
 def audience_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +28,7 @@ def audience_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def program_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Programs clustered by audience, price and response, to find interchangeable buys."""
-    inputs = Inputs(spark, data_dir)
-    return segments.program_segments(inputs.spots, inputs.attribution)
+    return segments.program_segments(*Inputs(spark, data_dir).spots_and_attribution)
 
 
 def spider_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +49,7 @@ def order_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def media_mix_budget(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The split of next quarter's budget over networks and dayparts with the lowest cost per order."""
+    """Next quarter's budget, split over networks and dayparts for the lowest cost per order."""
     inputs = Inputs(spark, data_dir)
     return media_mix.plan_budget(inputs.counted_master, orders.daily_orders(inputs.conversions))
 
@@ -61,4 +57,4 @@ def media_mix_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlapping_spot_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spot's own lift from minute-level visits, with spikes shared among nearby spots."""
     inputs = Inputs(spark, data_dir)
-    return spot_lift.estimate_spot_lift(inputs.spots, inputs.attribution, inputs.site_visits)
+    return spot_lift.estimate_spot_lift(*inputs.spots_and_attribution, inputs.site_visits)

@@ -27,21 +27,23 @@ _AUDIENCES = ("imps_000", "imps_000_best_available", "imps_000_live_sd", "adj_im
 AUDIENCE = f"coalesce({', '.join(f'if({a} > 0, double({a}), NULL)' for a in _AUDIENCES)})"
 
 
-def predict_lift(spots: DataFrame, attribution: DataFrame, cutoff: dt.date = TEST_FROM) -> DataFrame:
+def predict_lift(
+    spots: DataFrame, attribution: DataFrame, cutoff: dt.date = TEST_FROM
+) -> DataFrame:
     """Each spot's expected lift: its audience times a response rate that depends on its traits.
 
     The label is the vendor's mean lift over rows marked as no outlier. The rate is fitted on a log
-    scale, so the prediction is a median. A spot without any audience is taken to have a typical one.
+    scale, so the prediction is a median. A spot without an audience is given a typical one.
     """
     rated = with_vendor_lift(spots, attribution.where("outlier = 'N'"))
-    rows = checkpointed(_with_split(rated, "vendor_lift", cutoff).selectExpr(
-        "line_id", "split_name", "vendor_lift AS lift", f"{AUDIENCE} AS audience", *LIFT_TRAITS.levels
-    ))
-    training = rows.where(_IS_TRAINING).where("lift > 0")
-    typical = training.selectExpr("coalesce(exp(avg(ln(audience))), 0)").scalar()
+    labelled = _with_split(rated.withColumnRenamed("vendor_lift", "lift"), "lift", cutoff)
+    result = ("line_id", "split_name", "lift")
+    rows = checkpointed(labelled.selectExpr(*result, f"{AUDIENCE} audience", *LIFT_TRAITS.levels))
+    [typical] = rows.where(_IS_TRAINING).selectExpr("exp(avg(ln(audience)))").first()
+    rows = rows.fillna({"audience": typical or 1.0})
+    training = rows.where(f"{_IS_TRAINING} AND lift > 0")
     scored = with_mean(rows, "log_rate", training, "ln(lift / audience)", LIFT_TRAITS, prior_rows=3)
-    predicted = F.coalesce("audience", typical) * F.exp("log_rate") * F.sign(typical)
-    return scored.select("line_id", "split_name", "lift", predicted.alias("predicted_lift"))
+    return scored.selectExpr(*result, "coalesce(audience * exp(log_rate), 0) AS predicted_lift")
 
 
 def predict_outliers(
@@ -69,7 +71,7 @@ def forecast_audience(spots: DataFrame, cutoff: dt.date = TEST_FROM) -> DataFram
     delivered = "ln(double(actual_imps) / double(booked_imps))"
     training = rows.where(_IS_TRAINING)
     scored = with_mean(rows, "log_index", training, delivered, AUDIENCE_TRAITS, prior_rows=0.5)
-    return scored.selectExpr(*result, "double(booked_imps) * exp(log_index) AS predicted_imps")
+    return scored.selectExpr(*result, "booked_imps * exp(coalesce(log_index, 0)) AS predicted_imps")
 
 
 def _with_split(spots: DataFrame, label: str, cutoff: dt.date) -> DataFrame:

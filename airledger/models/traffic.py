@@ -24,11 +24,12 @@ _RESPONSE_DELAY = "INTERVAL 2 MINUTES"
 
 
 def score_crawlers(visits: DataFrame, cutoff: dt.date = SCORE_FROM) -> DataFrame:
-    """The visits from ``cutoff`` on with their chance of being a crawler, learned from earlier ones."""
+    """The visits from ``cutoff`` on with the chance of being a crawler, as earlier ones teach."""
     history = visits.where(f"servertimemst < DATE '{cutoff}' AND spidervisit IN (0, 1)")
     recent = visits.where(f"servertimemst >= DATE '{cutoff}'")
     scored = with_probability(recent, "spider_score", history, "spidervisit = 1", CRAWLER_TRAITS)
-    return scored.select("servertimemst", "visitorid", "useragentstring", "spidervisit", "spider_score")
+    shown = ("servertimemst", "visitorid", "useragentstring", "spidervisit")
+    return scored.select(*shown, "spider_score")
 
 
 def forecast_visits(
@@ -41,7 +42,7 @@ def forecast_visits(
     """
     hours = checkpointed(_hourly_series(visits, master, first_day, days)).withColumns({
         "features": _hour_features(),
-        "weight": F.expr(f"pow(2, date_diff(date(hour_of), DATE '{first_day}') / {_HALF_LIFE_DAYS})"),
+        "weight": F.pow(0.5, F.date_diff(F.lit(first_day), F.to_date("hour_of")) / _HALF_LIFE_DAYS),
     })
     history = hours.where(f"hour_of < DATE '{first_day}' AND weight > 0")
     ahead = hours.where(f"hour_of >= DATE '{first_day}'")
@@ -53,7 +54,9 @@ def forecast_visits(
     return predicted.selectExpr("hour_of", "visits", "greatest(prediction, 0) AS predicted_visits")
 
 
-def _hourly_series(visits: DataFrame, master: DataFrame, first_day: dt.date, days: int) -> DataFrame:
+def _hourly_series(
+    visits: DataFrame, master: DataFrame, first_day: dt.date, days: int
+) -> DataFrame:
     """Visits and booked audience for all hours of the forecast and of earlier days with visits.
 
     A whole day without a visit is an outage, not an observation.

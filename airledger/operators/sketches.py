@@ -45,9 +45,10 @@ def frequent_values(rows: DataFrame, column: str, share: float, slack: float) ->
     cut = share - slack / 2
     # The sketch's counts are off by at most 3.5 / tracked of the rows.
     most, tracked = math.ceil(1 / (share - slack)), math.ceil(10 / slack)
+    sketch = f"approx_top_k({quoted(column)}, {most}, {tracked})"
     return (
         rows.where(F.col(column).isNotNull())
-        .selectExpr("count(*) AS total", f"approx_top_k({quoted(column)}, {most}, {tracked}) AS top")
+        .selectExpr("count(*) AS total", f"{sketch} AS top")
         .selectExpr("total", "inline(top) AS (value, rows)")
         .where(F.col("rows") >= F.col("total") * cut)
         .drop("total")

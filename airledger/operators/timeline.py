@@ -79,7 +79,8 @@ def with_predecessor(
     """
     id_range = F.shiftright(row_id, 16)
     apart_once_settled = F.when(F.col("previous").isNotNull(), F.col(row_id))
-    linked = rows.withColumns({"_last": F.struct("second", row_id, *carry), "previous": F.lit(None)})
+    itself = F.struct("second", row_id, *carry)
+    linked = rows.withColumns({"_last": itself, "previous": F.lit(None)})
     for step in (id_range, apart_once_settled):
         peers = Window.partitionBy(*by, "second", step).orderBy(row_id)
         all_peers = peers.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

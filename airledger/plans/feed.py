@@ -15,11 +15,18 @@ from airledger.operators.joins import JoinType, balanced_join
 from airledger.operators.numbering import number_by_id
 
 
-def attach_attribution(spots: DataFrame, attribution: DataFrame) -> DataFrame:
+def attach_attribution(
+    spots: DataFrame, attribution: DataFrame, match_missing_ids: bool = False
+) -> DataFrame:
     """Left-join the vendor's lift and outlier fields onto typed spots, by id.
 
-    A spot appears once for each attribution row with its id. A missing id matches nothing.
+    A spot appears once for each attribution row with its id. A missing id matches nothing, unless
+    ``match_missing_ids`` makes it match every other missing id.
     """
+    if match_missing_ids:
+        blank = {"omd_id": ""}
+        joined = attach_attribution(spots.fillna(blank), attribution.fillna(blank))
+        return joined.withColumn("omd_id", F.expr("nullif(omd_id, '')"))
     lifts = attribution.selectExpr("omd_id", "line_id AS attribution_line_id", *LIFT_FIELDS)
     return balanced_join(
         spots, lifts, ["omd_id"], "left", spread_left="line_id", spread_right="attribution_line_id"

@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airledger.concurrency import run_together
 from airledger.layouts import ATTRIBUTION_FIELDS, SPOT_FIELDS
 from airledger.operators.conform import typed
 from airledger.plans.conversions import (
@@ -55,6 +56,11 @@ class Inputs(SourceTables):
         """The typed rows of the newest attribution delivery."""
         return self.attribution_of(newest_delivery(self.read("attribution_deliveries")))
 
+    @cached_property
+    def spots_and_attribution(self) -> tuple[DataFrame, DataFrame]:
+        """Both newest deliveries, looked up side by side."""
+        return run_together(self.spark, lambda: self.spots, lambda: self.attribution)
+
     @cached_property
     def legacy(self) -> DataFrame:
         """The former agency's rows. Only its place in the files tells a row from its copies."""
@@ -64,7 +70,7 @@ class Inputs(SourceTables):
     @cached_property
     def feed(self) -> DataFrame:
         """The feed that the newest deliveries give."""
-        return current_feed(self.spots, self.attribution)
+        return current_feed(*self.spots_and_attribution)
 
     @cached_property
     def master(self) -> DataFrame:
@@ -74,8 +80,7 @@ class Inputs(SourceTables):
     @cached_property
     def counted_master(self) -> DataFrame:
         """That master in counted form, for reports that need neither lift nor row numbers."""
-        feed = counted_feed(self.spots, self.attribution)
-        return counted_master(self.read("legacy_spots"), feed)
+        return counted_master(self.read("legacy_spots"), counted_feed(*self.spots_and_attribution))
 
     @cached_property
     def site_visits(self) -> DataFrame:

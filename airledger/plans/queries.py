@@ -31,7 +31,7 @@ def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribution_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which line of the vendor's newest files gave each of the newest spots its lift."""
     inputs = Inputs(spark, data_dir)
-    joined = feed.attach_attribution(inputs.spots, inputs.attribution)
+    joined = feed.attach_attribution(*inputs.spots_and_attribution)
     return joined.select("line_id", "attribution_line_id", "omd_id", "spot_rate", *LIFT_FIELDS)
 
 
@@ -69,7 +69,7 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conditional_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Booked beside best available audience; only the former agency's is filled from the booking."""
+    """Booked beside best available audience, which for the former agency is the booked one."""
     columns = ("agency_dsc", "omd_id", "imps_000", "imps_000_best_available")
     return union_feeds(spark, data_dir).select(*columns)
 

@@ -3,9 +3,11 @@ SELECT 'Ocean' AS agency_dsc, id::VARCHAR AS omd_id, network[:250] AS network,
        property_endtime[:50] AS program_endtime, NULL::VARCHAR AS program_aired,
        buy_type[:50] AS buy_type, dp[:15] AS dp, spotlength[:15] AS spotlength, spot_date,
        spot_starttime[:50] AS spot_starttime, c_b_s[:50] AS c_b_s, isci[:50] AS isci,
-       daypart[:50] AS daypart, broadcast_week, broadcast_month, broadcast_quarter[:15] AS "quarter",
+       daypart[:50] AS daypart, broadcast_week, broadcast_month,
+       broadcast_quarter[:15] AS "quarter",
        uniform_network[:250] AS uniform_network, airing_type[:50] AS airing_type,
-       isci_adjusted[:50] AS isci_adjusted, creative_title[:200] AS creative_title, spot[:5] AS spot,
+       isci_adjusted[:50] AS isci_adjusted, creative_title[:200] AS creative_title,
+       spot[:5] AS spot,
        buy_type_category[:150] AS buy_type_category, celebrity[:200] AS celebrity,
        wdytya_premiere[:100] AS wdytya_premiere, adu[:10] AS adu, NULL::VARCHAR AS paid_unit,
        broadcast_year[:10] AS broadcast_year, dow[:50] AS broadcast_dow, adj_impressions,

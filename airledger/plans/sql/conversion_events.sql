@@ -9,8 +9,10 @@ WITH events AS (
     JOIN dim_useragent USING (useragentstring)
     JOIN dim_promotion ON promotionid = firstpromotionid
     JOIN (SELECT siteid FROM dim_lookup WHERE dim_name = 'site') USING (siteid)
-    JOIN (SELECT entrypagenameid FROM dim_lookup WHERE dim_name = 'entrypage') USING (entrypagenameid)
-    JOIN (SELECT usertypeid FROM dim_lookup WHERE dim_name = 'usertype') ON usertypeid = entryusertypeid
+    JOIN (SELECT entrypagenameid FROM dim_lookup WHERE dim_name = 'entrypage')
+        USING (entrypagenameid)
+    JOIN (SELECT usertypeid FROM dim_lookup WHERE dim_name = 'usertype')
+        ON usertypeid = entryusertypeid
     WHERE servertimemst >= '2016-01-01' AND siteid = 3713 AND visitnumber <> 0 AND spidervisit = 0
 
     UNION ALL BY NAME
@@ -25,7 +27,8 @@ WITH events AS (
            CASE WHEN netbillthroughquantity > 0 THEN signupquantity END AS subscriptions
     FROM fact_subscription f
     JOIN dim_promotion USING (promotionid)
-    JOIN dim_lookup t ON t.dim_name = 'subscriptiontype' AND t.subscriptiontypeid = f.subscriptiontypeid
+    JOIN dim_lookup t
+        ON t.dim_name = 'subscriptiontype' AND t.subscriptiontypeid = f.subscriptiontypeid
     JOIN dim_lookup p ON p.dim_name = 'program' AND p.programinid = f.programinid
     JOIN dim_lookup c ON c.dim_name = 'country' AND c.countryid = f.countryid
     WHERE p.programinparentdescription = 'New' AND c.countrysubregiondescription = 'US'

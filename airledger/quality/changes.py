@@ -57,23 +57,22 @@ def spend_restatement(spots: DataFrame, delivery_dates: Sequence[dt.date]) -> Da
     )
     # A month's totals are the current ones of its own delivery and the previous ones of the next.
     roles = "stack(2, delivery_date, true, next_date, false) AS (delivery_date, is_current)"
-    has_previous = ~F.col("delivery_date").isin(*delivery_dates[:1])
-
-    def side(column: str, role: str, sql_type: str) -> Column:
-        return F.expr(f"cast(coalesce(max({column}) FILTER (WHERE {role}), 0) AS {sql_type})")
-
-    return (
+    paired = (
         months.selectExpr(roles, "month_of", "spots", "spend")
         .where("delivery_date IS NOT NULL")
         .groupBy("delivery_date", "month_of")
-        .agg(
-            side("spots", "is_current", "bigint").alias("spots"),
-            side("spend", "is_current", TOTAL_TYPE).alias("spend"),
-            F.when(has_previous, side("spots", "NOT is_current", "bigint")).alias("previous_spots"),
-            F.when(has_previous, side("spend", "NOT is_current", TOTAL_TYPE)).alias("previous_spend"),
-        )
-        .withColumn("spend_change", F.expr(f"cast(spend - previous_spend AS {TOTAL_TYPE})"))
+        .agg(*(
+            F.expr(f"coalesce(max({column}) FILTER (WHERE {role}), 0) AS {prefix}{column}")
+            for role, prefix in (("is_current", ""), ("NOT is_current", "previous_"))
+            for column in ("spots", "spend")
+        ))
     )
+    has_previous = ~F.col("delivery_date").isin(*delivery_dates[:1])
+    return paired.withColumns({
+        "previous_spots": F.when(has_previous, F.col("previous_spots")),
+        "previous_spend": F.when(has_previous, F.col("previous_spend")),
+        "spend_change": F.when(has_previous, F.expr("spend - previous_spend")).cast(TOTAL_TYPE),
+    })
 
 
 def spot_history(
@@ -82,7 +81,7 @@ def spot_history(
     """Every version of each spot's ``fields``, with the deliveries from and until which it held.
 
     A version ends when a value changes or a delivery lacks the id. ``delivery_dates`` lists all
-    deliveries of ``spots``, oldest first. An id has one row per delivery by the time it is windowed.
+    deliveries of ``spots``, oldest first. The window sees one row per id and delivery.
     """
     per_delivery = (
         spots.where("omd_id IS NOT NULL")

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from airledger.jobs.warehouse import Warehouse
 from airledger.plans.feed import current_feed
 from airledger.plans.inputs import Inputs
-from airledger.quality import changes, duplicates, formats, gate, reconciliation, totals
+from airledger.quality import (
+    changes,
+    consistency,
+    duplicates,
+    formats,
+    gate,
+    reconciliation,
+    totals,
+)
 from airledger.sources.deliveries import (
     dated_rows,
     delivery_rows,
@@ -34,7 +42,7 @@ def format_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every wrongly written value with its position, filed by delivery for the agency to correct."""
+    """Every wrongly written value with its position, filed by delivery for the agency."""
     delivered = dated_rows(Inputs(spark, data_dir).read("spot_deliveries"))
     findings = Warehouse.temporary(spark).table("format_violations", ["delivery_date"])
     return findings.replace(formats.format_violations(delivered))
@@ -51,6 +59,16 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return formats.parse_dates(Inputs(spark, data_dir).read("spot_deliveries"))
 
 
+def calendar_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered dates, weeks, months and weekdays that contradict when their spot aired."""
+    return consistency.calendar_conflicts(Inputs(spark, data_dir).all_spots)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings of the values that reports match exactly, with the spend that they hide."""
+    return consistency.spelling_variants(Inputs(spark, data_dir).counted_master)
+
+
 def latest_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest airing date in each spot delivery."""
     return totals.latest_dates(Inputs(spark, data_dir).all_spots)
@@ -112,8 +130,7 @@ def master_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribution_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spots without attribution, attribution without a spot, and ids that would multiply rows."""
-    inputs = Inputs(spark, data_dir)
-    return reconciliation.attribution_coverage(inputs.spots, inputs.attribution)
+    return reconciliation.attribution_coverage(*Inputs(spark, data_dir).spots_and_attribution)
 
 
 def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,11 +110,14 @@ def dimension_match_audit(tables: SourceTables) -> DataFrame:
             tallies.append(_dimension_rows(tables, dimension).selectExpr(
                 f"'{fact}'", f"'{column}'", f"string({key})", "0L", "1L"
             ))
-    every_key = ", ".join(
-        f"('{fact}', '{column}', NULL, 0L, 0L)" for fact in FOREIGN_KEYS for column in FOREIGN_KEYS[fact]
-    )
+    # A zero tally for every foreign key keeps it in the report even if its tables are empty.
+    zeros = [
+        f"('{fact}', '{column}', NULL, 0L, 0L)"
+        for fact, targets in FOREIGN_KEYS.items()
+        for column in targets
+    ]
     return (
-        reduce(DataFrame.union, [*tallies, tables.spark.sql(f"VALUES {every_key}")])
+        reduce(DataFrame.union, [*tallies, tables.spark.sql(f"VALUES {', '.join(zeros)}")])
         .groupBy("fact_table", "key_column", "key")
         .agg(F.expr("sum(rows) AS rows"), F.expr("if(key IS NULL, NULL, sum(matches)) AS matches"))
         .groupBy("fact_table", "key_column")

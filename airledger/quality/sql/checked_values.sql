@@ -3,11 +3,13 @@
 WITH cells AS (
     SELECT line_id, delivery_date, row_position, column_name, cell
     FROM (
-        SELECT *, row_number() OVER (PARTITION BY delivery_date ORDER BY line_id) - 1 AS row_position
+        SELECT *, row_number() OVER (PARTITION BY delivery_date ORDER BY line_id) - 1
+                  AS row_position
         FROM spot_text
         WHERE delivery_date IS NOT NULL
     ) UNPIVOT INCLUDE NULLS (
-        cell FOR column_name IN (COLUMNS(* EXCLUDE (line_id, delivery_date, is_newest, row_position)))
+        cell FOR column_name
+        IN (COLUMNS(* EXCLUDE (line_id, delivery_date, is_newest, row_position)))
     )
 ), tested AS (
     SELECT *, coalesce(cell, '') AS v, CASE
@@ -25,7 +27,8 @@ WITH cells AS (
             THEN regexp_matches(v, '^(National Cable|National Broadcast|Syndication)')
         WHEN column_name = 'airing_type' THEN regexp_matches(v, '^(Cable|Broadcast|Syndication)')
         WHEN column_name IN ('product', 'message') THEN regexp_matches(v, '^(DUAL|DNA|ACOM)')
-        WHEN column_name = 'network_tier' THEN regexp_matches(v, '^(small|medium|large|Syndication)')
+        WHEN column_name = 'network_tier'
+            THEN regexp_matches(v, '^(small|medium|large|Syndication)')
         WHEN regexp_matches(column_name, '^(spot_rate|adj_impressions|grps|imps_000)')
             THEN regexp_matches(replace(v, ',', ''), '^\d+\.*\d+')
     END AS matched

@@ -27,7 +27,8 @@ WITH targets(fact_table, key_column, dimension) AS (VALUES
     UNION ALL SELECT 'promotion', promotionid::VARCHAR FROM dim_promotion
     UNION ALL SELECT 'product', productid::VARCHAR FROM dim_product
     UNION ALL SELECT dim_name, CASE dim_name
-        WHEN 'site' THEN siteid WHEN 'entrypage' THEN entrypagenameid WHEN 'usertype' THEN usertypeid
+        WHEN 'site' THEN siteid WHEN 'entrypage' THEN entrypagenameid
+        WHEN 'usertype' THEN usertypeid
         WHEN 'program' THEN programinid WHEN 'subscriptiontype' THEN subscriptiontypeid
         WHEN 'country' THEN countryid
     END::VARCHAR FROM dim_lookup

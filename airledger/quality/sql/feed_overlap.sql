@@ -8,5 +8,6 @@ FROM (
     WHERE regexp_full_match(spot_starttime, '([01]?\d|2[0-3]):[0-5]\d:[0-5]\d')
     GROUP BY ALL
 ) l
-JOIN (SELECT network, air_time, count(*) AS n, sum(spot_rate) AS spend FROM newest_spots GROUP BY ALL) c
+JOIN (SELECT network, air_time, count(*) AS n, sum(spot_rate) AS spend
+      FROM newest_spots GROUP BY ALL) c
     USING (network, air_time)

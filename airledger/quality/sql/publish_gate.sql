@@ -11,7 +11,7 @@ WITH figures AS (
     FROM latest_date LEFT JOIN last_ten_days USING (delivery_date)
     GROUP BY delivery_date
 ), judged AS (
-    SELECT *, coalesce(if(check_name = 'latest_date', observed BETWEEN 0 AND 14, observed > 0), false)
+    SELECT *, if(check_name = 'latest_date', observed BETWEEN 0 AND 14, observed > 0) IS TRUE
               AS passed
     FROM figures
 )

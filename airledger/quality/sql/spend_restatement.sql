@@ -1,7 +1,8 @@
 -- uses: delivery_sequence
 SELECT d.delivery_date, date_trunc('month', calendar_spotdate)::DATE AS month_of,
        count(*) FILTER (s.delivery_date = d.delivery_date) AS spots,
-       coalesce(sum(spot_rate) FILTER (s.delivery_date = d.delivery_date), 0)::DECIMAL(25,5) AS spend,
+       coalesce(sum(spot_rate) FILTER (s.delivery_date = d.delivery_date), 0)::DECIMAL(25,5)
+           AS spend,
        CASE WHEN previous_date IS NOT NULL
             THEN count(*) FILTER (s.delivery_date = previous_date) END AS previous_spots,
        CASE WHEN previous_date IS NOT NULL

@@ -135,14 +135,13 @@ def spot_separation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_per_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Network and daypart buys, ranked by what their attributed response costs."""
-    inputs = Inputs(spark, data_dir)
-    return response.cost_per_lift(inputs.spots, inputs.attribution)
+    return response.cost_per_lift(*Inputs(spark, data_dir).spots_and_attribution)
 
 
 def spot_visit_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site visits in the five minutes before and after every airing, beside the vendor's lift."""
     inputs = Inputs(spark, data_dir)
-    return response.visits_around_spots(inputs.spots, inputs.attribution, inputs.site_visits)
+    return response.visits_around_spots(*inputs.spots_and_attribution, inputs.site_visits)
 
 
 def visit_last_spot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +152,7 @@ def visit_last_spot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def creative_wearout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each commercial's weekly response per impression as its accumulated audience grows."""
-    inputs = Inputs(spark, data_dir)
-    return creatives.creative_wearout(inputs.spots, inputs.attribution)
+    return creatives.creative_wearout(*Inputs(spark, data_dir).spots_and_attribution)
 
 
 def creative_families(spark: SparkSession, data_dir: str) -> DataFrame:

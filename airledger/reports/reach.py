@@ -39,7 +39,8 @@ def unique_visitors(visits: DataFrame, rules: ConversionRules = DEFAULT_RULES) -
             F.expr("sum(visits) AS visits"),
             F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS visitors"),
         )
-        .selectExpr("month_of", "coalesce(visittraffictype, 'either') traffic", "visits", "visitors")
+        .withColumnRenamed("visittraffictype", "traffic")
+        .fillna({"traffic": "either"})
     )
 
 

@@ -33,7 +33,8 @@ def cost_per_lift(spots: DataFrame, attribution: DataFrame) -> DataFrame:
     is_ranked = F.expr("spend > 0 AND lift_total > 0")
     # The window holds one row per network and daypart, however many spots they aired.
     cheapest_first = Window.partitionBy("message").orderBy(F.asc_nulls_last("cost_per_lift"))
-    costed = buys.withColumn("cost_per_lift", F.when(is_ranked, _exact_ratio("spend", "lift_total")))
+    cost = F.when(is_ranked, _exact_ratio("spend", "lift_total"))
+    costed = buys.withColumn("cost_per_lift", cost)
     rank = F.rank().over(cheapest_first).cast("bigint")
     return costed.withColumn("cost_rank", F.when(is_ranked, rank))
 

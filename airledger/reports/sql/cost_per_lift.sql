@@ -7,9 +7,11 @@ WITH buys AS (
     GROUP BY ALL
 ), costed AS (
     SELECT *, CASE WHEN spend > 0 AND lift_total > 0
-                   THEN (spend * 100000)::HUGEINT / (lift_total * 100000)::HUGEINT END AS cost_per_lift
+                   THEN (spend * 100000)::HUGEINT / (lift_total * 100000)::HUGEINT
+              END AS cost_per_lift
     FROM buys
 )
 SELECT *, CASE WHEN cost_per_lift IS NOT NULL
-               THEN rank() OVER (PARTITION BY message ORDER BY cost_per_lift NULLS LAST) END AS cost_rank
+               THEN rank() OVER (PARTITION BY message ORDER BY cost_per_lift NULLS LAST)
+          END AS cost_rank
 FROM costed

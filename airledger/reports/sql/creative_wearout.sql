@@ -10,7 +10,8 @@ FROM (
         SELECT *, lift_total IS NOT NULL AND imps_000 > 0 AND outlier IS DISTINCT FROM 'Y' AS rated
         FROM union_feeds
     )
-    WHERE agency_dsc = 'OMD' AND creative_title_uniform IS NOT NULL AND calendar_spotdate IS NOT NULL
+    WHERE agency_dsc = 'OMD' AND creative_title_uniform IS NOT NULL
+      AND calendar_spotdate IS NOT NULL
     GROUP BY ALL
 )
 WINDOW so_far AS (PARTITION BY creative_title_uniform ORDER BY calendar_week)

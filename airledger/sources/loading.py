@@ -22,7 +22,10 @@ def scan_lines(
 
 
 def bulk_load(
-    lines: DataFrame, table: StoredTable, refusals: StoredTable, fields: Sequence[str] = EARLY_FIELDS
+    lines: DataFrame,
+    table: StoredTable,
+    refusals: StoredTable,
+    fields: Sequence[str] = EARLY_FIELDS,
 ) -> DataFrame:
     """Append files to ``table`` by column position, and return the table.
 

@@ -12,7 +12,7 @@ SELECT file_name, ordinal, column_name,
        CASE WHEN count(line_id) = 0 THEN 'string'
             WHEN bool_and(regexp_full_match(coalesce(cells[ordinal], ''), '[+-]?\d{1,18}'))
                 THEN 'bigint'
-            WHEN bool_and(regexp_full_match(coalesce(cells[ordinal], '0'), '[+-]?(\d+\.?\d*|\.\d+)'))
+            WHEN bool_and(regexp_full_match(cells[ordinal], '[+-]?(\d+\.?\d*|\.\d+)')) IS NOT FALSE
                 THEN 'double'
             ELSE 'string' END AS inferred_type,
        any_value(usual[ordinal]) IS NOT DISTINCT FROM column_name AS in_place

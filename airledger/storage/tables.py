@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from airledger.storage.files import Files
+from airledger.storage.files import Files, literal_path
 
 
 @dataclass(frozen=True)
@@ -54,6 +54,13 @@ class Versions:
             raise FileNotFoundError(f"Nothing has been committed at {self.path}")
         return version
 
+    def unused_folders(self) -> list[str]:
+        """Superseded and unfinished writes, which an operator may delete while no job runs."""
+        version = self.latest()
+        in_use = version.folders if version else []
+        written = self._files.names(self.path, "load=*")
+        return [f"{self.path}/{folder}" for folder in written if folder not in in_use]
+
     def commit(self, after: Version | None, folders: list[str], labels: dict[str, Any]) -> Version:
         """Publish ``folders`` as the successor of ``after``; fail if it already has one."""
         version = Version(after.number + 1 if after else 1, folders, labels)
@@ -114,7 +121,7 @@ class StoredTable:
     def _scan(self, version: Version, folders: list[str]) -> DataFrame:
         schema = _schema(version)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        rows = reader.parquet(*(literal_path(f"{self.path}/{folder}") for folder in folders))
         return rows.to(schema.toNullable())
 
 

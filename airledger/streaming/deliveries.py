@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,48 +19,41 @@ from airledger.streaming.runs import (
     StreamRun,
     append_once,
     append_unseen,
+    cached,
     merge_once,
     partitions_touched,
     sums,
 )
 
-_PAIR_KEY = ("delivery_date", "omd_id")
+_SPOT_KEY = ("delivery_date", "omd_id")
 _FROM_SPOT = ("calendar_spotdate", "spot_rate")
 _FROM_VENDOR = ("lift_total", "lift_acom", "lift_dna", "outlier")
+_FAULTS = ("blanks", "errors", "faulty_rows")
+_LATEST_DATE = "max(latest_spot_date) AS latest_spot_date"
 
 
 def start_scorecards(spot_rows: DataFrame, run: StreamRun) -> StreamingQuery:
     """Keep each delivery's counts of files, rows, surplus ids and faults in ``run.result``."""
     seen_ids, tallies = run.table("seen_ids", ["delivery_date"]), run.table("file_tallies")
-    counts = ("row_count", "blanks", "errors", "faulty_rows", "distinct_ids")
-    latest = F.expr("max(latest_spot_date) AS latest_spot_date")
-
-    def per_file(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("delivery_date", "file_name").agg(*sums(*counts), latest)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        new_ids = append_unseen(seen_ids, batch_id, typed(batch.select(*_PAIR_KEY), ["omd_id"]))
-        amounts = typed(with_fault_counts(batch), ["spot_date"]).selectExpr(
-            "delivery_date",
-            "file_name",
-            "1L AS row_count",
-            "blanks",
-            "errors",
-            "int(errors > 0) AS faulty_rows",
-            "spot_date AS latest_spot_date",
-        )
-        # Ids belong to the whole delivery, so they are tallied under no file name.
-        id_amounts = new_ids.selectExpr("delivery_date", "1L AS distinct_ids")
-        both = amounts.unionByName(id_amounts, allowMissingColumns=True)
-        run.result.replace(merge_once(tallies, batch_id, both, per_file).groupBy("delivery_date").agg(
-            F.expr("count(file_name) AS files"),
-            F.expr("sum(row_count) AS row_count"),
-            F.expr("sum(row_count) - sum(distinct_ids) AS surplus_ids"),
-            *sums("blanks", "errors", "faulty_rows"),
-            latest,
-        ))
-
-    return run.start(dated_rows(spot_rows).writeStream.foreachBatch(update))
+        with cached(batch):
+            new_ids = append_unseen(seen_ids, batch_id, batch.select(*_SPOT_KEY))
+            # Ids belong to the whole delivery, so they are tallied under no file name.
+            id_amounts = new_ids.selectExpr("delivery_date", "1 AS distinct_ids")
+            amounts = batch.drop("omd_id").unionByName(id_amounts, allowMissingColumns=True)
+            run.result.replace(_scorecards(merge_once(tallies, batch_id, amounts, _file_tallies)))
+
+    checked = typed(with_fault_counts(dated_rows(spot_rows)), ["omd_id", "spot_date"]).selectExpr(
+        *_SPOT_KEY,
+        "file_name",
+        "1 AS row_count",
+        "blanks",
+        "errors",
+        "int(errors > 0) AS faulty_rows",
+        "spot_date AS latest_spot_date",
+    )
+    return run.start(checked.writeStream.foreachBatch(update))
 
 
 def start_attribution_pairs(
@@ -74,7 +67,7 @@ def start_attribution_pairs(
     arrivals = run.table("arrivals", ["delivery_date"])
 
     def side(rows: DataFrame, line: str, fields: tuple[str, ...]) -> DataFrame:
-        chosen = dated_rows(rows).selectExpr(*_PAIR_KEY, f"line_id AS {line}", *fields)
+        chosen = dated_rows(rows).selectExpr(*_SPOT_KEY, f"line_id AS {line}", *fields)
         return typed(chosen, ["omd_id", *fields]).where("omd_id IS NOT NULL")
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -102,27 +95,45 @@ def start_weekly_spend(
     week, *measures = legacy_weeks.columns
 
     def update(all_deliveries: DataFrame, batch_id: int) -> None:
-        newest_first = Window.orderBy(F.desc("delivery_date"))
-        ranked = all_deliveries.withColumn("age", F.dense_rank().over(newest_first))
-        weeks = ranked.where(f"age = 1 AND {week} IS NOT NULL").select(week, *measures)
-        totals = (F.sum(measure).cast(TOTAL_TYPE).alias(measure) for measure in measures)
-        run.result.replace(weeks.unionByName(legacy_weeks).groupBy(week).agg(*totals))
+        with cached(all_deliveries):
+            [newest] = all_deliveries.select(F.max("delivery_date")).first()
+            weeks = all_deliveries.where(F.col("delivery_date") == newest).dropna(subset=week)
+            both_agencies = weeks.drop("delivery_date").unionByName(legacy_weeks)
+            totals = (F.sum(measure).cast(TOTAL_TYPE).alias(measure) for measure in measures)
+            run.result.replace(both_agencies.groupBy(week).agg(*totals))
 
     spots = conform_current(typed(dated_rows(spot_rows), SPOT_FIELDS), keep=["delivery_date"])
     # Rows outside the report are kept under no week, since even they make a delivery the newest.
     in_report = F.col("calendar_spotdate") >= F.lit(since)
     week_if_reported = F.when(in_report, period_start("calendar_spotdate", "week")).alias(week)
     state = weekly_totals(spots, "delivery_date", week_if_reported)
-    return run.start(state.writeStream.outputMode("complete").foreachBatch(update))
+    return run.start_with_small_state(state.writeStream.outputMode("complete").foreachBatch(update))
+
+
+def _file_tallies(amounts: DataFrame) -> DataFrame:
+    return amounts.groupBy("delivery_date", "file_name").agg(
+        *sums("row_count", "distinct_ids", *_FAULTS), F.expr(_LATEST_DATE)
+    )
+
+
+def _scorecards(file_tallies: DataFrame) -> DataFrame:
+    return file_tallies.groupBy("delivery_date").agg(
+        F.expr("count(file_name) AS files"),
+        F.expr("sum(row_count) AS row_count"),
+        F.expr("sum(row_count) - sum(distinct_ids) AS surplus_ids"),
+        *sums(*_FAULTS),
+        F.expr(_LATEST_DATE),
+    )
 
 
 def _pairs(spots: DataFrame, attribution: DataFrame) -> DataFrame:
     """The spot arrivals among ``spots`` joined with the vendor's arrivals among ``attribution``."""
-    left = spots.where("spot_line_id IS NOT NULL").select(*_PAIR_KEY, "spot_line_id", *_FROM_SPOT)
-    right = attribution.where("attribution_line_id IS NOT NULL").select(
-        *_PAIR_KEY, "attribution_line_id", *_FROM_VENDOR
-    )
+    spot_line, vendor_line = "spot_line_id", "attribution_line_id"
     joined = balanced_join(
-        left, right, _PAIR_KEY, spread_left="spot_line_id", spread_right="attribution_line_id"
+        spots.dropna(subset=spot_line).select(*_SPOT_KEY, spot_line, *_FROM_SPOT),
+        attribution.dropna(subset=vendor_line).select(*_SPOT_KEY, vendor_line, *_FROM_VENDOR),
+        _SPOT_KEY,
+        spread_left=spot_line,
+        spread_right=vendor_line,
     )
-    return joined.select("spot_line_id", "attribution_line_id", *_PAIR_KEY, *_FROM_SPOT, *_FROM_VENDOR)
+    return joined.select(spot_line, vendor_line, *_SPOT_KEY, *_FROM_SPOT, *_FROM_VENDOR)

@@ -4,7 +4,8 @@ After a crash Spark runs the last micro-batch again. Every table records the id
 that it took in the same commit as that batch's rows, so it knows when to skip one.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from airledger.operators.joins import absent_from
 from airledger.storage.scratch import scratch_folder
 from airledger.storage.tables import StoredTable
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SMALL_STATE_PARTITIONS = 4
+
 
 class StreamRun:
     """The folder in which one streaming job keeps its checkpoint, working tables and ``result``.
@@ -41,6 +45,28 @@ class StreamRun:
         checkpoint = f"{self.folder}/checkpoint"
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
+    def start_with_small_state(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start an aggregate of few rows, without a state store for every shuffle partition.
+
+        A query copies the session's settings as it starts, so they can be restored at once.
+        """
+        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, _SMALL_STATE_PARTITIONS)
+        try:
+            return self.start(writer)
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[None]:
+    """Compute a micro-batch only once while it is used several times."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
 
 def append_once(table: StoredTable, batch_id: int, rows: DataFrame) -> DataFrame:
     """Append a batch's rows unless they are there already, and return them as stored."""

@@ -65,7 +65,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "working copy.csv": make.spots(5),
     }
     spot_files["d_2018-03-15.csv"] = [make.restated(row) for row in spot_files["z_2018-03-16.csv"]]
-    vendor_files = ("lift 2018-03-14.csv", "lift 2018-03-16 a.csv", "lift 2018-03-16 [b].csv", "x.csv")
+    vendor_files = ("v 2018-03-14.csv", "v 2018-03-16 a.csv", "v 2018-03-16 [b].csv", "x.csv")
     return {
         "spot_deliveries": numbered(spot_files),
         "attribution_deliveries": numbered({name: make.attribution(35) for name in vendor_files}),
@@ -137,7 +137,7 @@ class _Maker:
             "id": self.pick([None, *range(40)]),
             **{name: self.value(name) for name in (*LEGACY_WIDTHS, "creative_campaign")},
             **{name: self.pick([None, *DAYS]) for name in dates},
-            **{name: self.maybe(Decimal(self.random.randrange(-500, 9000)) / 8) for name in numbers},
+            **{name: self.maybe(Decimal(self.pick(range(-500, 9000))) / 8) for name in numbers},
         }
 
     def maybe(self, *values):
@@ -190,7 +190,7 @@ class _Maker:
         }
         return {
             table: self.with_copies([
-                {time: self.moment(), **{name: self.maybe(*among) for name, among in columns.items()}}
+                {time: self.moment(), **{name: self.maybe(*columns[name]) for name in columns}}
                 for _ in range(count)
             ])
             for (table, time, count), columns in choices.items()

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from airledger.plans.conversions import ConversionRules
+from airledger.plans.feed import attach_attribution
 from airledger.plans.inputs import Inputs
 from airledger.quality import queries as quality
 from airledger.quality.formats import FormatRule, format_summary
@@ -59,7 +60,10 @@ def test_repeated_attribution_multiplies_a_spot_and_missing_ids_match_nothing(sp
             "omd_id lift_total", ("a", "1"), ("a", "2"), ("c", "3"), ("NA", "4")
         ),
     ))
-    assert tuples(inputs.feed, "omd_id", "lift_total") == [(None, None), ("a", 1), ("a", 2), ("b", None)]
+    with_ids = [("a", 1), ("a", 2), ("b", None)]
+    assert tuples(inputs.feed, "omd_id", "lift_total") == [(None, None), *with_ids]
+    lenient = attach_attribution(inputs.spots, inputs.attribution, match_missing_ids=True)
+    assert tuples(lenient, "omd_id", "lift_total") == [(None, 4), *with_ids]
     assert tuples(spend.period_spend(inputs.counted_master), "tv_spend") == [(112,)]
 
 
@@ -74,7 +78,7 @@ def test_the_monthly_grid_has_only_the_months_with_visits(spark, tables):
             {**visit, "servertimemst": dt.datetime(2017, month, 9), "bouncedvisit": bounced}
             for month, bounced in ((1, 0), (1, 0), (3, 1))
         ],
-        spot_deliveries=delivered("calendar_spotdate spot_rate", ("1/5/17", "10"), ("2/5/17", "20")),
+        spot_deliveries=delivered("calendar_spotdate spot_rate", ("1/5/17", "10"), ("2/5/17", "9")),
         dim_useragent=[{"useragentstring": "Browser"}],
         dim_promotion=[{"promotionid": 1}],
         dim_lookup=[
@@ -103,7 +107,8 @@ def test_cost_ratios_are_null_without_a_divisor(frame):
 
 def test_all_missing_ids_are_one_repeated_key(spark, tables):
     folder = tables(spot_deliveries=delivered("omd_id", *zip(["a", "b", "a", "a", None, "N/A"])))
-    assert tuples(quality.duplicate_keys(spark, folder), "omd_id", "surplus") == [(None, 1), ("a", 2)]
+    repeats = quality.duplicate_keys(spark, folder)
+    assert tuples(repeats, "omd_id", "surplus") == [(None, 1), ("a", 2)]
 
 
 def test_format_rules_test_only_how_a_value_starts(spark, tables):
@@ -158,7 +163,7 @@ def test_a_day_exactly_five_deviations_out_is_no_anomaly(spark, tables):
 def test_equal_costs_per_lift_share_a_rank(spark, tables):
     buys = [("a", "0.3", "0.1"), ("b", "3", "1"), ("c", "4", "1"), ("d", "0", "1")]
     folder = tables(
-        spot_deliveries=delivered("omd_id daypart spot_rate", *((i, i, rate) for i, rate, _ in buys)),
+        spot_deliveries=delivered("omd_id daypart spot_rate", *((i, i, r) for i, r, _ in buys)),
         attribution_deliveries=delivered("omd_id lift_total", *((i, lift) for i, _, lift in buys)),
     )
     ranks = tuples(reports.cost_per_lift(spark, folder), "daypart", "cost_rank")

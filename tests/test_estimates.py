@@ -11,14 +11,17 @@ from tests.support import defined, sample_dir, tuples
 
 @pytest.fixture(params=["large", "awkward", "empty"])
 def folder(request):
-    return sample_dir("sf0.1") if request.param == "large" else request.getfixturevalue(request.param)
+    if request.param == "large":
+        return sample_dir("sf0.1")
+    return request.getfixturevalue(request.param)
 
 
 @pytest.mark.parametrize("report", ["unique_visitors", "rolling_visitors"])
 def test_visitor_counts(spark, folder, report):
     estimated = getattr(queries, f"approx_{report}")(spark, folder).toArrow()
     exact = defined(f"exact_{report}", folder)
-    assert (estimated.column_names, estimated.schema.types) == (exact.column_names, exact.schema.types)
+    assert estimated.column_names == exact.column_names
+    assert estimated.schema.types == exact.schema.types
     for got, wanted in zip(tuples(estimated), tuples(exact), strict=True):
         assert got[:3] == wanted[:3]
         assert got[3:] == pytest.approx(wanted[3:], rel=0.05, abs=2)

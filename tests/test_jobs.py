@@ -90,7 +90,8 @@ def test_findings_do_not_block_and_a_second_run_changes_nothing(spark, folders,
     master = tuples(warehouse.master.read())
     assert ("master_log", "2017_09_15", 4, 3007, Decimal("7.5")) in summary
     assert tuples(warehouse.findings(FIRST, "duplicate_ids").read(), "omd_id") == [("b",)]
-    assert tuples(warehouse.findings(FIRST, "format_violations").read(), "bad_value") == [("thirty",)]
+    violations = warehouse.findings(FIRST, "format_violations").read()
+    assert tuples(violations, "bad_value") == [("thirty",)]
 
     assert tuples(attributed_refresh(spark, *folders)) == summary
     assert tuples(warehouse.master.read()) == master

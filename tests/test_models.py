@@ -1,8 +1,8 @@
 """The models: held-out accuracy, no leaks from the future, and recovery of planted effects."""
 
 import datetime as dt
-import shutil
 from decimal import Decimal
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -61,8 +61,10 @@ def altered_sample(sample, tmp_path):
     def build(table, change):
         path = f"{tmp_path}/copy/{table}.parquet"
         (tmp_path / "copy").mkdir()
-        shutil.copytree(sample, tmp_path / "copy", copy_function=shutil.copyfile, dirs_exist_ok=True)
-        rows = pq.read_table(path)
+        for source in Path(sample).iterdir():
+            if source.stem != table:
+                (tmp_path / "copy" / source.name).symlink_to(source)
+        rows = pq.read_table(f"{sample}/{table}.parquet")
         pq.write_table(pa.Table.from_pylist(list(map(change, rows.to_pylist())), rows.schema), path)
         return f"{tmp_path}/copy"
 
@@ -104,18 +106,20 @@ def test_spots_are_labelled_and_split_as_defined(on_sample, sample, name, label)
         expected = expected[expected.booked_imps.astype(float) > 0]
     actual = on_sample(name).set_index("line_id").sort_index()
     pd.testing.assert_series_equal(actual[label], expected[label])
-    assert list(actual.split_name) == list(expected.side.where(expected[label].notna()).fillna("score"))
+    splits = expected.side.where(expected[label].notna()).fillna("score")
+    assert list(actual.split_name) == list(splits)
 
 
 def test_lift_is_predicted_far_better_than_by_the_median(on_sample):
     train, test = (on_sample("lift_model").query(f"split_name == '{s}'") for s in ("train", "test"))
-    assert mean_error(test.lift, test.predicted_lift) < 0.45 * mean_error(test.lift, train.lift.median())
+    error_of_median = mean_error(test.lift, train.lift.median())
+    assert mean_error(test.lift, test.predicted_lift) < 0.45 * error_of_median
 
 
 def test_audience_is_predicted_far_better_than_by_the_booking(on_sample):
     test = on_sample("audience_forecast").query("split_name == 'test'")
-    errors = [mean_error(test.actual_imps, guess) for guess in (test.predicted_imps, test.booked_imps)]
-    assert errors[0] < 0.5 * errors[1]
+    error_of_booking = mean_error(test.actual_imps, test.booked_imps)
+    assert mean_error(test.actual_imps, test.predicted_imps) < 0.5 * error_of_booking
 
 
 def test_outliers_score_higher_than_other_spots(on_sample):
@@ -129,8 +133,9 @@ def test_crawlers_score_higher_than_people(on_sample):
 
 
 def test_visits_are_predicted_better_than_by_four_weeks_before(on_sample, sample):
-    visits = pd.read_parquet(f"{sample}/fact_visits.parquet").query("siteid == 3713 and spidervisit == 0")
-    hourly = visits.servertimemst.dt.floor("h").value_counts()
+    visits = pd.read_parquet(f"{sample}/fact_visits.parquet")
+    times = visits.query("siteid == 3713 and spidervisit == 0").servertimemst
+    hourly = times.dt.floor("h").value_counts()
     forecast = on_sample("visit_forecast")
     earlier = hourly.reindex(forecast.hour_of - pd.Timedelta(days=28), fill_value=0)
     assert list(forecast.visits) == list(hourly.reindex(forecast.hour_of, fill_value=0))
@@ -185,7 +190,8 @@ def test_lift_factors_equal_the_brute_force_fit(spark, sample):
 def test_lift_factors_with_levels_that_only_occur_together(frame, monkeypatch, regression_levels):
     monkeypatch.setattr("airledger.models.lift_factors.MAX_REGRESSION_LEVELS", regression_levels)
     cells = frame("a string, b string, imps double, lift double", [
-        ("p", "x", 10, 4), ("p", "y", 20, 9), ("q", "x", 12, 2), ("q", "y", 20, 5), ("r", "z", 3, 8),
+        ("p", "x", 10, 4), ("p", "y", 20, 9), ("q", "x", 12, 2), ("q", "y", 20, 5),
+        ("r", "z", 3, 8),
     ])
     fit = fit_margins(cells, ["a", "b"]).toPandas()
     np.testing.assert_allclose(fit.fitted_lift, raked(fit, "ab"), rtol=1e-7)
@@ -201,8 +207,8 @@ def test_order_coefficients_are_those_of_least_squares(on_sample, sample):
 
 def test_order_coefficients_are_null_if_messages_always_air_together(spark, tables):
     legacy = [
-        {"calendar_spotdate": dt.date(2017, 1, day), "message": message, "net_spend": Decimal(spend)}
-        for day, message, spend in [(1, "ACOM", 100), (1, "DNA", 300), (9, "DUAL", 50)]
+        {"calendar_spotdate": dt.date(2017, 1, day), "message": message, "net_spend": Decimal(cost)}
+        for day, message, cost in [(1, "ACOM", 100), (1, "DNA", 300), (9, "DUAL", 50)]
     ]
     coefficients = run(spark, "order_response_model", tables(legacy_spots=legacy)).coefficient
     assert list(coefficients.isna()) == [True] * 12
@@ -254,4 +260,5 @@ def test_overlapping_spots_each_get_their_own_lift(spark, tables):
     spots = run(spark, "overlapping_spot_lift", folder).sort_values("line_id")
     assert set(spots.overlapping_spots) == {1}
     assert spots.estimated_lift.sum() == pytest.approx(true_lift.sum(), rel=0.05)
-    assert mean_error(true_lift, spots.estimated_lift) < 0.2 * mean_error(true_lift, spots.typical_lift)
+    error_of_even_split = mean_error(true_lift, spots.typical_lift)
+    assert mean_error(true_lift, spots.estimated_lift) < 0.2 * error_of_even_split

@@ -79,7 +79,7 @@ def test_number_by_id_ranks_within_groups_whatever_the_gaps(frame, rng):
 
 
 def test_number_by_date_splits_a_huge_day_and_is_repeatable(spark, sixteen_partitions):
-    day = f"CASE id % 3 WHEN 0 THEN DATE '{START}' WHEN 1 THEN DATE '{START}' + int(id % 50) - 9 END"
+    day = f"DATE '{START}' + CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN int(id % 50) - 9 END"
     rows = spark.range(20_000).selectExpr(f"{day} AS spot_date", "xxhash64(id) AS key")
     numbered = number_by_date(rows, "spot_date", "key", "row_number")
     reshuffled = number_by_date(rows.repartition(5), "spot_date", "key", "row_number")
@@ -98,6 +98,8 @@ def test_pct_change_carries_values_over_gaps_and_skips_zero_bases(frame):
     series = frame("t int, x double", enumerate([None, 10, None, 15, 0, 0, 4]))
     changes = [change for _, _, change in tuples(with_pct_change(series, ["x"], "t"))]
     assert changes == [None, None, 0.0, 0.5, -1.0, None, None]
+    unbounded = tuples(with_pct_change(series, ["x"], "t", infinite_from_zero=True))
+    assert [change for _, _, change in unbounded] == [*changes[:-1], math.inf]
 
 
 def test_last_periods_keeps_each_series_latest_rows(frame):
@@ -129,7 +131,8 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(frame, rng, as_if_large):
     links += [(1, 2), (2, 3), (3, 1), (1, 2), (7, 7), (8, None)]
     expected = {**dict.fromkeys(range(101, 400), 100), 2: 1, 3: 1}
     expected |= dict.fromkeys([*range(1001, 1100), 2000], 1000)
-    assert tuples(component_roots(frame("a int, b int", links), "a", "b")) == sorted(expected.items())
+    roots = component_roots(frame("a int, b int", links), "a", "b")
+    assert tuples(roots) == sorted(expected.items())
 
 
 def test_weighted_quantiles_stay_within_their_rank_error(frame, rng):
@@ -150,7 +153,7 @@ def test_weighted_quantiles_stay_within_their_rank_error(frame, rng):
 
 def test_frequent_values_separates_shares_on_either_side_of_the_slack(spark):
     slot = "id * 7919 % 200000"
-    value = f"CASE WHEN {slot} < 500 THEN -1 WHEN {slot} < 899 THEN -2 WHEN {slot} < 100000 THEN id END"
+    value = f"if({slot} < 500, -1, if({slot} < 899, -2, if({slot} < 100000, id, NULL)))"
     rows = spark.range(200_000).selectExpr(f"{value} AS key")
     [(key, count)] = frequent_values(rows, "key", share=0.005, slack=0.001).collect()
     assert key == -1
@@ -183,7 +186,8 @@ def test_with_predecessor_orders_ties_across_id_ranges_and_days(frame, rng):
     seconds = [MIDNIGHT + offset for offset in (-500, -60, -1, -1, -1, 0, 59, 119, 86_400 + 5)]
     ids = rng.sample(range(10 * 2**16), 400)
     rows = sorted((rng.choice("ab"), rng.choice(seconds), row_id) for row_id in ids)
-    linked = with_predecessor(frame("g string, second bigint, id bigint", rows), ["g"], "id", [], 60)
+    table = frame("g string, second bigint, id bigint", rows)
+    linked = with_predecessor(table, ["g"], "id", [], 60)
     assert tuples(linked.selectExpr("id", "previous.id AS previous")) == sorted(
         (row[2], before[2])
         for before, row in zip(rows, rows[1:])

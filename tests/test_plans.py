@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a query scales."""
 
 import re
+from itertools import pairwise
 
 import pytest
 
@@ -55,7 +56,7 @@ def test_the_large_table_is_scanned_once(plan, name, table):
 @pytest.mark.parametrize("name", ["master_log", "surrogate_key"])
 def test_only_counts_are_gathered_in_one_task_to_number_rows(plan, name):
     lines = plan(name).splitlines()
-    gathered = [below for line, below in zip(lines, lines[1:]) if "Exchange SinglePartition" in line]
+    gathered = [below for line, below in pairwise(lines) if "Exchange SinglePartition" in line]
     assert len(gathered) == 1
     assert "HashAggregate(keys=[_section" in gathered[0]
 

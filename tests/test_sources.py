@@ -33,7 +33,7 @@ def stored(spark, tmp_path):
 
 
 def test_vendor_files_bind_by_their_own_headers(spark, tmp_path):
-    row = {"omd_id": " a ", "lift_total": "1,234.5", "lift_dna": "x", "outlier": "y", "note": "p\nq"}
+    row = dict(omd_id=" a ", lift_total="1,234.5", lift_dna="x", outlier="y", note="two\nlines")
     write_csv(tmp_path / "lift [1] 100%+ 2017-09-04.csv", ("note", *VENDOR_HEADER), [row])
     write_csv(tmp_path / "in/no date.csv", VENDOR_HEADER[::-1], [row], lineterminator="\r\n")
     values = (" a ", Decimal("1234.5"), None, None, "y", None)
@@ -86,7 +86,7 @@ def test_the_newest_files_are_chosen_by_the_date_in_their_names():
 def test_deliveries_with_interleaved_names_stay_apart(frame):
     names = ["a 2018-01-02", "b 2018-01-01", "c", "d 2018-01-02", "e 2018-01-03", "f 2018-01-03"]
     rows = frame("file_name string", [(name,) for name in names])
-    found = [tuples(delivery_rows(rows, delivery), "file_name") for delivery in list_deliveries(rows)]
+    found = [tuples(delivery_rows(rows, each), "file_name") for each in list_deliveries(rows)]
     assert ["".join(name[0] for (name,) in files) for files in found] == ["b", "ad", "ef"]
 
 
@@ -96,7 +96,8 @@ def test_scanning_quarantines_malformed_lines_with_a_reason(lines, stored):
         a=["spot_rate,omd_id", '"1,000",x', "", "2", '3,"y', "4,z,extra"],
         b=["", "5,w"],
     )
-    assert tuples(scan_lines(files, quarantine, FIELDS), *FIELDS) == [(None, None, 2), ("x", None, 1000)]
+    records = scan_lines(files, quarantine, FIELDS)
+    assert tuples(records, *FIELDS) == [(None, None, 2), ("x", None, 1000)]
     assert tuples(quarantine.read(), "file_name", "line_text", "reason") == [
         ("a", '3,"y', "broken quoting"),
         ("a", "4,z,extra", "more fields than the header"),

@@ -18,7 +18,7 @@ from tests.support import tuples
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, f"{tmp_path}/table")
+    return StoredTable(spark, f"{tmp_path}/my [table]")
 
 
 @pytest.fixture
@@ -38,6 +38,8 @@ def test_replacing_does_not_disturb_an_earlier_reader(spark, table):
     assert tuples(earlier) == [(0,), (1,)]
     assert tuples(table.read()) == [(5,)]
     assert table.labels()["step"] == "second"
+    [superseded] = table.versions.unused_folders()
+    assert tuples(spark.read.parquet(superseded)) == [(0,), (1,)]
 
 
 def test_a_failed_write_leaves_rows_and_labels_as_they_were(spark, table, failing_rows):
