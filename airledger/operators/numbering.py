@@ -1,9 +1,9 @@
-"""Gap-free row numbers without a window over the whole table."""
+"""Gap-free row numbers and running counts without a window over the whole table."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.sql_text import quoted
@@ -19,15 +19,17 @@ _MOST_PARTS = 100_000
 
 
 def number_by_id(
-    rows: DataFrame, id_column: str, name: str, within: Sequence[str] = ()
+    rows: DataFrame, id_column: str, name: str, within: Sequence[str] = (), counting: str = "true"
 ) -> DataFrame:
     """Add ``name``: each row's rank from 1 by a unique integer id, per group of ``within``.
 
+    Given the SQL condition ``counting``, it is instead the number of rows so far that meet it.
     Because the ids are unique, a slice has at most 2**16 rows and a section at most 2**24 slices,
     whatever gaps they have. The ``within`` columns must not be null.
     """
-    section, slice_ = F.shiftright(id_column, 40), F.shiftright(id_column, 16)
-    return _number(rows, name, within, section, slice_, id_column)
+    row_id = quoted(id_column)
+    sliced = rows.selectExpr("*", f"{row_id} >> 40 AS _section", f"{row_id} >> 16 AS _slice")
+    return _running_count(sliced, name, within, row_id, counting)
 
 
 def number_by_date(rows: DataFrame, date_column: str, row_key: str, name: str) -> DataFrame:
@@ -36,8 +38,12 @@ def number_by_date(rows: DataFrame, date_column: str, row_key: str, name: str) -
     ``row_key`` is a repeatable hash that tells rows apart. It settles the order among rows of one
     day, and spreads a day with very many rows over many tasks.
     """
-    section = F.coalesce(F.unix_date(date_column), F.lit(_AFTER_EVERY_DAY))
-    return _number(rows, name, (), section, F.pmod(row_key, F.lit(_SLICES_PER_DAY)), row_key)
+    sliced = rows.selectExpr(
+        "*",
+        f"coalesce(unix_date({quoted(date_column)}), {_AFTER_EVERY_DAY}) AS _section",
+        f"pmod({quoted(row_key)}, {_SLICES_PER_DAY}) AS _slice",
+    )
+    return _running_count(sliced, name, (), quoted(row_key), "true")
 
 
 def in_numbered_order(rows: DataFrame, number_column: str) -> DataFrame:
@@ -53,34 +59,33 @@ def in_numbered_order(rows: DataFrame, number_column: str) -> DataFrame:
     return rows.repartitionById(parts, part).sortWithinPartitions(number_column)
 
 
-def _number(
-    rows: DataFrame, name: str, within: Sequence[str], section: Column, slice_: Column, order: str
+def _running_count(
+    rows: DataFrame, name: str, within: Sequence[str], order: str, counting: str
 ) -> DataFrame:
-    """Number rows by (section, slice, order) as their place in the slice plus the rows before it.
+    """Count along (_section, _slice, order), as the count in the slice plus that before it.
 
     Only counts pass through the wider windows. The rows are shuffled once, by slice, and that
-    shuffle serves both the join with the counts and the numbering.
+    shuffle serves both the join with the counts and the last window.
     """
     sections, slices = [*within, "_section"], [*within, "_section", "_slice"]
-    rows = rows.withColumns({"_section": section, "_slice": slice_})
-    sizes = rows.groupBy(*slices).count()
+    sizes = rows.groupBy(*slices).agg(F.expr(f"count_if({counting}) AS _size"))
     section_starts = (
         sizes.groupBy(*sections)
-        .agg(F.sum("count").alias("count"))
-        .select(*sections, _rows_before(within, "_section").alias("_section_start"))
+        .agg(F.expr("sum(_size) AS _size"))
+        .select(*sections, F.expr(f"sum(_size) {_so_far(within, '_section')} - _size AS _before"))
     )
     starts = (
-        sizes.withColumn("_slice_start", _rows_before(sections, "_slice"))
+        sizes.withColumn("_in_section", F.expr(f"sum(_size) {_so_far(sections, '_slice')} - _size"))
         .join(section_starts, sections)
-        .select(*slices, F.expr("_section_start + _slice_start").alias("_start"))
+        .select(*slices, F.expr("_before + _in_section AS _start"))
     )
-    place = F.row_number().over(Window.partitionBy(*slices).orderBy(order))
     return (
         rows.join(starts.hint("shuffle_hash"), slices)
-        .withColumn(name, F.col("_start") + place)
+        .withColumn(name, F.expr(f"_start + count_if({counting}) {_so_far(slices, order)}"))
         .drop("_section", "_slice", "_start")
     )
 
 
-def _rows_before(group: Sequence[str], order: str) -> Column:
-    return F.sum("count").over(Window.partitionBy(*group).orderBy(order)) - F.col("count")
+def _so_far(group: Sequence[str], order: str) -> str:
+    partition = f"PARTITION BY {', '.join(map(quoted, group))}" if group else ""
+    return f"OVER ({partition} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"

@@ -11,7 +11,7 @@ from airledger.functions.sql_text import quoted
 from airledger.functions.values import mark_undecodable
 from airledger.layouts import EARLY_TO_FEED, FEED_FIELDS, LIFT_FIELDS, TITLE_FIELDS, type_of
 from airledger.operators.conform import conform, rewrite, scrub
-from airledger.operators.joins import JoinType, balanced_join
+from airledger.operators.joins import JoinType, balanced_join, lookup_join
 from airledger.operators.numbering import number_by_id
 
 
@@ -74,10 +74,11 @@ def with_attribution_summary(
 def counted_feed(spots: DataFrame, attribution: DataFrame) -> DataFrame:
     """The feed's spot fields in counted form: one row per spot, standing for ``copies`` feed rows.
 
-    Only ids that the vendor repeats can change a count, so only those take part in the join.
+    Only ids that the vendor repeats can change a count, so only those take part in the join. While
+    they are few, the spots are not shuffled at all.
     """
     repeats = attribution.groupBy("omd_id").agg(F.expr("count(*) AS copies")).where("copies > 1")
-    joined = balanced_join(spots, repeats, ["omd_id"], "left", spread_left="line_id")
+    joined = lookup_join(spots, repeats, ["omd_id"], "left", spread="line_id")
     return as_loaded(joined).withColumn("copies", F.expr("coalesce(copies, 1)"))
 
 

@@ -1,0 +1,49 @@
+"""Putting CSV records back together where line breaks inside quoted fields cut them apart.
+
+A line ends inside a field exactly if its file has had an odd number of quotes so far. That is a
+running count, so it can be worked out for all lines in parallel.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from airledger.functions.csv_text import is_well_quoted, without_carriage_return
+from airledger.operators.numbering import number_by_id
+from airledger.storage.scratch import checkpointed
+
+# A record of more lines than this is taken for the work of a stray quote.
+MAX_LINES_PER_RECORD = 10_000
+
+
+def whole_records(lines: DataFrame, file_column: str) -> DataFrame:
+    """The records in stored ``lines``, as ``line_id``, ``file_name`` and ``line_text``.
+
+    Lines were split at line feeds only, and ``file_column`` tells their files apart. A record has
+    the id of its first line. A stray quote would glue good records together, so it raises
+    ValueError instead.
+    """
+    quotes = """octet_length(line_text) - octet_length(replace(line_text, '"', ''))"""
+    marked = lines.withColumn("toggles", F.expr(f"({quotes}) % 2 = 1"))
+    counted = number_by_id(marked, "line_id", "toggled", [file_column], counting="toggles")
+    is_piece = F.expr("toggles OR toggled % 2 = 1")
+    pieces = checkpointed(counted.where(is_piece).selectExpr("*", "(toggled + 1) DIV 2 AS record"))
+    unbroken = counted.where(~is_piece).selectExpr(
+        "line_id", "file_name", f"{without_carriage_return('line_text')} AS line_text"
+    )
+    return unbroken.unionByName(_rejoined(pieces, file_column))
+
+
+def _rejoined(pieces: DataFrame, file_column: str) -> DataFrame:
+    by_record = pieces.groupBy(file_column, "file_name", "record")
+    _refuse_any(by_record.count().where(F.col("count") > MAX_LINES_PER_RECORD))
+    in_order = "sort_array(collect_list(struct(line_id, line_text))).line_text"
+    records = by_record.agg(
+        F.expr("min(line_id) AS line_id"), F.expr(rf"array_join({in_order}, '\n') AS text")
+    ).selectExpr("line_id", "file_name", f"{without_carriage_return('text')} AS line_text")
+    _refuse_any(records.where(f"NOT {is_well_quoted('line_text')}"))
+    return records
+
+
+def _refuse_any(broken: DataFrame) -> None:
+    if found := broken.select("file_name").first():
+        raise ValueError(f"{found.file_name} has a stray quote that hides where records end")

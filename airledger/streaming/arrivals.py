@@ -20,6 +20,7 @@ def start_ingest(watched_folder: str, run: StreamRun, line_breaks: bool = True)
     """Store every record once, as delivered, in a folder per delivery and one for undated files.
 
     A file whose header differs from the declared layout stops the stream instead of being misread.
+    Unless ``line_breaks`` inside fields are ruled out, each file is read by one task.
     """
     arriving = (
         run.spark.readStream.schema(SPOT_FILE_SCHEMA)

@@ -1,6 +1,7 @@
 """Reading real files and raw lines."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -32,6 +33,13 @@ def stored(spark, tmp_path):
     return lambda name: StoredTable(spark, f"{tmp_path}/{name}")
 
 
+@pytest.fixture
+def tiny_splits(setting, monkeypatch):
+    setting("spark.sql.files.maxPartitionBytes", "700")
+    setting("spark.sql.files.openCostInBytes", "0")
+    monkeypatch.setattr(csv_files, "MAX_BYTES_FOR_ONE_TASK", 700)
+
+
 def test_vendor_files_bind_by_their_own_headers(spark, tmp_path):
     row = dict(omd_id=" a ", lift_total="1,234.5", lift_dna="x", outlier="y", note="two\nlines")
     write_csv(tmp_path / "lift [1] 100%+ 2017-09-04.csv", ("note", *VENDOR_HEADER), [row])
@@ -58,9 +66,7 @@ def test_a_byte_order_mark_and_undecodable_bytes_are_tolerated(spark, tmp_path):
     assert tuples(csv_files.read_lines(spark, files), "line_text") == [("a�b,1",), ("omd_id,x",)]
 
 
-def test_line_ids_follow_file_order_however_files_are_split(spark, tmp_path, setting):
-    setting("spark.sql.files.maxPartitionBytes", "700")
-    setting("spark.sql.files.openCostInBytes", "0")
+def test_line_ids_follow_file_order_however_files_are_split(spark, tmp_path, tiny_splits):
     expected = []
     for name, count in (("a.csv", 30), ("b.csv", 900), ("c.csv", 5)):
         expected += [(name, str(number)) for number in range(count)]
@@ -76,9 +82,31 @@ def test_line_ids_follow_file_order_however_files_are_split(spark, tmp_path, set
         assert len({row[0] for row in found}) == len(expected)
 
 
+def test_large_files_with_line_breaks_in_fields_are_split_exactly(spark, tmp_path, tiny_splits):
+    rng = random.Random(4)
+    pieces = ["\n", "\r\n", "\n\n", '"', ",", "é", " ", "\\", "\nlooks,like a record\n", "x" * 800]
+    expected = []
+    for name, line_end in (("a.csv", "\n"), ("b.csv", "\r\n")):
+        rows = [{field: "".join(rng.choices(pieces, k=3)) for field in "pq"} for _ in range(60)]
+        write_csv(tmp_path / name, "pq", rows, lineterminator=line_end)
+        expected += [(name, row["q"], row["p"]) for row in rows]
+    found = csv_files.read_columns(spark, csv_files.list_files(spark, str(tmp_path)), ["q", "p"])
+    assert [row[1:] for row in tuples(found)] == expected
+
+
+@pytest.mark.parametrize("longest_record", [100, 10_000])
+def test_a_stray_quote_in_a_large_file_is_an_error(
+    spark, tmp_path, tiny_splits, monkeypatch, longest_record
+):
+    monkeypatch.setattr("airledger.sources.line_breaks.MAX_LINES_PER_RECORD", longest_record)
+    (tmp_path / "a.csv").write_text('p\n5" disk\n' + "fine\n" * 500)
+    with pytest.raises(ValueError, match="a.csv has a stray quote"):
+        csv_files.read_columns(spark, csv_files.list_files(spark, str(tmp_path)), ["p"])
+
+
 def test_the_newest_files_are_chosen_by_the_date_in_their_names():
     names = ["a 2017-09-04.csv", "b 2017-08-28 resent 2017-12-01.csv", "c.csv", "d 2017-09-04.csv"]
-    files = [csv_files.CsvFile(name, name) for name in names]
+    files = [csv_files.CsvFile(rank, name, name, size=1) for rank, name in enumerate(names)]
     assert csv_files.newest_files(files) == (DAY, [files[0], files[3]])
     assert csv_files.newest_files(files[2:3]) == (None, [])
 

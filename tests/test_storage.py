@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from airledger.storage.bundles import publish_bundle, read_bundle
+from airledger.storage.files import literal_path
 from airledger.storage.handoff import read_records, write_handoff
 from airledger.storage.scratch import shared_folder
 from airledger.storage.tables import StoredTable, Versions
@@ -39,7 +40,7 @@ def test_replacing_does_not_disturb_an_earlier_reader(spark, table):
     assert tuples(table.read()) == [(5,)]
     assert table.labels()["step"] == "second"
     [superseded] = table.versions.unused_folders()
-    assert tuples(spark.read.parquet(superseded)) == [(0,), (1,)]
+    assert tuples(spark.read.parquet(literal_path(superseded))) == [(0,), (1,)]
 
 
 def test_a_failed_write_leaves_rows_and_labels_as_they_were(spark, table, failing_rows):
