@@ -38,6 +38,8 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
     spark = build_session({
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        # Batch work wants throughput from the collector, not short pauses.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
