@@ -52,7 +52,7 @@ def table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed table after the newest spot delivery has replaced the one before it."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     for delivery in last_two_deliveries(inputs.read("spot_deliveries")):
-        feed = current_feed(inputs.spots_of(delivery), inputs.attribution)
+        feed = current_feed(inputs.spot_text(delivery), inputs.attribution)
         warehouse.load_feed(feed, delivery and delivery.date)
     return warehouse.feed.read().drop("row_key")
 

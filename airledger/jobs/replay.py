@@ -42,12 +42,12 @@ def _take_turn(
     attributions: list[Delivery],
     bounds: GateBounds,
 ) -> DataFrame:
-    spots = inputs.spots_of(delivery)
-    approved = all(check.passed for check in gate_checks(spots, bounds).collect())
+    checks = gate_checks(inputs.spots_of(delivery), bounds).collect()
+    approved = all(check.passed for check in checks)
     if approved and delivery.date >= (warehouse.loaded_delivery() or delivery.date):
         usable = [candidate for candidate in attributions if candidate.date <= delivery.date]
         attribution = inputs.attribution_of(usable[-1]) if usable else None
-        warehouse.load_feed(current_feed(spots, attribution), delivery.date)
+        warehouse.load_feed(current_feed(inputs.spot_text(delivery), attribution), delivery.date)
     master = warehouse.resume(inputs.legacy)
     return master.select(
         F.lit(delivery.date).alias("delivery_date"),

@@ -56,7 +56,7 @@ class Warehouse:
         """Replace the master with the legacy rows and the stored feed, if there is one."""
         version = self.feed.versions.latest()
         if version is None:
-            return self.master.replace(master_log(legacy, None), feed_version=0, delivery=None)
+            return self.master.replace(master_log(legacy, None))
         return self.master.replace(
             master_log(legacy, self.feed.read(version)),
             feed_version=version.number,
@@ -71,11 +71,11 @@ class Warehouse:
         return self.rebuild_master(legacy)
 
     def resume(self, legacy: DataFrame) -> DataFrame:
-        """The master, rebuilt first unless it already holds the stored feed's current version."""
-        feed = self.feed.versions.latest()
-        if self.master.labels().get("feed_version") == (feed.number if feed else 0):
-            return self.master.read()
-        return self.rebuild_master(legacy)
+        """The master, rebuilt first if there is none or if it is behind the stored feed."""
+        feed, master = self.feed.versions.latest(), self.master.versions.latest()
+        if master is None or (feed and master.labels.get("feed_version") != feed.number):
+            return self.rebuild_master(legacy)
+        return self.master.read(master)
 
     def loaded_delivery(self) -> dt.date | None:
         """The date of the delivery that the master holds."""

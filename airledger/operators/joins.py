@@ -36,10 +36,16 @@ def balanced_join(
     rows and be the same when a task is retried. Leave ``spread_right`` out if the right side has
     only a few rows per key. Null keys match nothing.
     """
+    if left.select(*on).dtypes != right.select(*on).dtypes:
+        raise TypeError(f"The keys {', '.join(on)} must have the same types on both sides")
     shards = 2 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     right = right.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in on))
     hot_left = _hot_key_test(left, on, shards)
-    hot_right = None if spread_right is None else _hot_key_test(right, on, shards)
+    hot_right = None
+    if spread_right is not None:
+        hot_right = _hot_key_test(right, on, shards)
+        # However small this side is, a broadcast would leave its fan-out in the scanning tasks.
+        right = right.hint("merge")
 
     salts = []
     if hot_left is not None:
@@ -52,8 +58,7 @@ def balanced_join(
     left = left.withColumn("_right_salt", _every_shard(hot_right, shards))
     right = right.withColumn("_right_salt", _one_shard(hot_right, spread_right, shards))
     salts.append("_right_salt")
-    # Even a small right side is shuffled here: a broadcast would leave the fan-out in one task.
-    joined = left.join(right.withColumn("_matched", F.lit(True)).hint("merge"), [*on, *salts], how)
+    joined = left.join(right.withColumn("_matched", F.lit(True)), [*on, *salts], how)
     # A key that is hot on the right has partners, so a replica without one just met an empty shard.
     return joined.where(F.col("_matched").isNotNull() | ~hot_right).drop("_matched", *salts)
 

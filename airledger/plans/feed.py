@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 
 from airledger.functions.sql_text import quoted
 from airledger.functions.values import mark_undecodable
-from airledger.layouts import EARLY_TO_FEED, FEED_FIELDS, LIFT_FIELDS, TITLE_FIELDS, type_of
-from airledger.operators.conform import conform, rewrite, scrub
+from airledger.layouts import (
+    EARLY_TO_FEED,
+    FEED_FIELDS,
+    LIFT_FIELDS,
+    SPOT_FIELDS,
+    TITLE_FIELDS,
+    type_of,
+)
+from airledger.operators.conform import conform, rewrite, scrub, typed
 from airledger.operators.joins import JoinType, balanced_join, lookup_join
 from airledger.operators.numbering import number_by_id
 
@@ -18,7 +25,7 @@ from airledger.operators.numbering import number_by_id
 def attach_attribution(
     spots: DataFrame, attribution: DataFrame, match_missing_ids: bool = False
 ) -> DataFrame:
-    """Left-join the vendor's lift and outlier fields onto typed spots, by id.
+    """Left-join the vendor's lift and outlier fields onto spots, by their typed ids.
 
     A spot appears once for each attribution row with its id. A missing id matches nothing, unless
     ``match_missing_ids`` makes it match every other missing id.
@@ -40,14 +47,18 @@ def as_loaded(spots: DataFrame) -> DataFrame:
     return scrub(marked, TITLE_FIELDS, "'")
 
 
-def current_feed(spots: DataFrame, attribution: DataFrame | None) -> DataFrame:
-    """The 61 feed columns of one typed spot delivery, with or without attribution."""
-    if attribution is None:
-        keyed = spots.withColumn("row_key", F.xxhash64("line_id"))
-    else:
-        joined = attach_attribution(spots, attribution)
-        keyed = joined.withColumn("row_key", F.xxhash64("line_id", "attribution_line_id"))
-    return conform(as_loaded(keyed), FEED_FIELDS, keep=["row_key"])
+def current_feed(spot_text: DataFrame, attribution: DataFrame | None) -> DataFrame:
+    """The 61 feed columns from one spot delivery's text, with or without typed attribution.
+
+    Fields are typed after the join's shuffle, so all tasks share that work and not only those whose
+    files hold the delivery.
+    """
+    rows, lines = typed(spot_text, ["omd_id"]), ["line_id"]
+    if attribution is not None:
+        rows, lines = attach_attribution(rows, attribution), ["line_id", "attribution_line_id"]
+    keyed = rows.withColumn("row_key", F.xxhash64(*lines))
+    loaded = as_loaded(typed(keyed, set(SPOT_FIELDS) - {"omd_id"}))
+    return conform(loaded, FEED_FIELDS, keep=["row_key"])
 
 
 def with_integer_ids(records: DataFrame) -> DataFrame:

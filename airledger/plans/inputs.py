@@ -27,19 +27,28 @@ class Inputs(SourceTables):
         super().__init__(spark, folder)
         self.conversions = Conversions(self, rules)
 
+    def spot_text(self, delivery: Delivery | None) -> DataFrame:
+        """The rows of one spot delivery, as delivered."""
+        return delivery_rows(self.read("spot_deliveries"), delivery)
+
     def spots_of(self, delivery: Delivery | None) -> DataFrame:
         """The typed rows of one spot delivery."""
-        return typed(delivery_rows(self.read("spot_deliveries"), delivery), SPOT_FIELDS)
+        return typed(self.spot_text(delivery), SPOT_FIELDS)
 
     def attribution_of(self, delivery: Delivery | None) -> DataFrame:
         """The typed rows of one attribution delivery."""
         rows = delivery_rows(self.read("attribution_deliveries"), delivery)
         return typed(rows, ATTRIBUTION_FIELDS).drop("network", "spot_date", "spot_starttime")
 
+    @cached_property
+    def spot_delivery(self) -> Delivery | None:
+        """The newest spot delivery."""
+        return newest_delivery(self.read("spot_deliveries"))
+
     @property
     def delivery_date(self) -> dt.date | None:
         """The date of the newest spot delivery."""
-        return self._spot_delivery.date if self._spot_delivery else None
+        return self.spot_delivery.date if self.spot_delivery else None
 
     @cached_property
     def all_spots(self) -> DataFrame:
@@ -49,7 +58,7 @@ class Inputs(SourceTables):
     @cached_property
     def spots(self) -> DataFrame:
         """The typed rows of the newest spot delivery."""
-        return self.spots_of(self._spot_delivery)
+        return self.spots_of(self.spot_delivery)
 
     @cached_property
     def attribution(self) -> DataFrame:
@@ -70,7 +79,7 @@ class Inputs(SourceTables):
     @cached_property
     def feed(self) -> DataFrame:
         """The feed that the newest deliveries give."""
-        return current_feed(*self.spots_and_attribution)
+        return current_feed(self.spot_text(self.spot_delivery), self.attribution)
 
     @cached_property
     def master(self) -> DataFrame:
@@ -86,7 +95,3 @@ class Inputs(SourceTables):
     def site_visits(self) -> DataFrame:
         """The timed visits that people paid to the main site."""
         return main_site_visits(self.read("fact_visits"), self.conversions.rules)
-
-    @cached_property
-    def _spot_delivery(self) -> Delivery | None:
-        return newest_delivery(self.read("spot_deliveries"))

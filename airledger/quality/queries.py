@@ -97,7 +97,7 @@ def publish_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the newest spot delivery, then test the stored feed against every delivery."""
     inputs = Inputs(spark, data_dir)
-    feed = current_feed(inputs.spots, attribution=None)
+    feed = current_feed(inputs.spot_text(inputs.spot_delivery), attribution=None)
     stored = Warehouse.temporary(spark).load_feed(feed, inputs.delivery_date)
     return gate.freshness(inputs.all_spots, stored)
 

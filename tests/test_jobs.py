@@ -119,6 +119,11 @@ def test_a_stopped_refresh_is_finished_from_stored_state(spark, folders, warehou
     assert read_bundle(spark, warehouse.path_for("reports", FIRST))["master_export"].count() == 4
 
 
+def test_resuming_without_a_feed_leaves_a_stored_master_alone(spark, empty, warehouse):
+    warehouse.master.replace(spark.range(3))
+    assert warehouse.resume(Inputs(spark, empty).legacy).count() == 3
+
+
 def test_export_files_follow_row_numbers_in_name_order(spark, sample, warehouse, monkeypatch):
     monkeypatch.setattr("airledger.operators.numbering._MOST_ROWS_PER_PART", 400)
     count = warehouse.master.replace(Inputs(spark, sample).master).count()

@@ -64,6 +64,11 @@ def test_balanced_join_spreads_a_key_with_a_third_of_the_rows(spark, sixteen_par
     assert largest_task_share(joined) < 0.125
 
 
+def test_balanced_join_refuses_keys_that_would_hash_differently(frame):
+    with pytest.raises(TypeError, match="same types"):
+        balanced_join(frame("key int", []), frame("key bigint", []), ["key"], spread_left="key")
+
+
 def test_absent_from_takes_null_as_equal_to_null(frame):
     rows = frame("a int, b int", [(1, None), (None, 1), (None, None)])
     known = frame("a int, b int", [(1, None), (None, None)])
