@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-PACKAGES = ("sources", "quality", "plans", "storage", "jobs", "reports", "streaming", "models")
+PACKAGES = ("sources", "quality", "plans", "jobs", "reports", "streaming", "models")
 
 
 def queries_of(package: str) -> dict[str, Query]:

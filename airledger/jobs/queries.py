@@ -13,6 +13,7 @@ from airledger.plans.inputs import Inputs
 from airledger.plans.master import export_rows
 from airledger.sources.deliveries import last_two_deliveries
 from airledger.storage.bundles import publish_bundle
+from airledger.storage.handoff import read_records, write_handoff
 
 QUARTERLY_SPEND_ON_MESSAGE = """
     SELECT agency_dsc,
@@ -48,6 +49,15 @@ def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.sql(QUARTERLY_SPEND_ON_MESSAGE, parameters)
 
 
+def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the attributed feed as a loader's CSV hand-off, and read its exact records back."""
+    inputs = Inputs(spark, data_dir)
+    if inputs.delivery_date is None:
+        return spark.createDataFrame([], "record_text string")
+    path = Warehouse.temporary(spark).path_for("handoff", inputs.delivery_date)
+    return read_records(spark, write_handoff(inputs.feed.drop("row_key"), path))
+
+
 def table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed table after the newest spot delivery has replaced the one before it."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger.plans.master import master_log
 from airledger.sources.deliveries import stamp_of
+from airledger.storage.bundles import read_bundle
 from airledger.storage.files import Files
 from airledger.storage.scratch import scratch_folder
-from airledger.storage.tables import StoredTable
+from airledger.storage.tables import StoredTable, Versions
 
 
 class Warehouse:
@@ -82,10 +83,18 @@ class Warehouse:
         date = self.master.labels().get("delivery")
         return dt.date.fromisoformat(date) if date else None
 
+    def datasets(self) -> dict[str, DataFrame]:
+        """Every stored table, and the reports published for the loaded delivery, by name."""
+        names = Files(self.spark, self.root).names(f"{self.root}/tables")
+        tables = {name: self.table(name) for name in names}
+        found = {name: table.read() for name, table in tables.items() if table.exists()}
+        date = self.loaded_delivery()
+        if date and Versions(self.spark, self.path_for("reports", date)).latest():
+            found |= read_bundle(self.spark, self.path_for("reports", date))
+        return found
+
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-        """Run Spark SQL with ``:name`` parameters, in which each stored table goes by its name."""
-        for name in Files(self.spark, self.root).names(f"{self.root}/tables"):
-            table = self.table(name)
-            if table.exists():
-                table.read().createOrReplaceTempView(name)
+        """Run Spark SQL with ``:name`` parameters, after registering ``datasets`` as views."""
+        for name, rows in self.datasets().items():
+            rows.createOrReplaceTempView(name)
         return self.spark.sql(statement, args=dict(parameters or {}))

@@ -11,9 +11,9 @@ _AT_START = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 _AT_RUN_TIME = {
-    # The JVM never compiles a method of over 8000 bytes, and a fused stage that types sixty columns
-    # is one. Running such stages operator by operator is up to three times as fast.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A fused stage over sixty columns is one huge method, which the JVM compiles late or, beyond
+    # 8000 bytes, never. Such stages run up to three times as fast operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "4000",
     # Makes the test for missing values one set lookup per column instead of nine comparisons.
     "spark.sql.optimizer.inSetConversionThreshold": "8",
 }

@@ -58,4 +58,9 @@ def start_monthly_costs(master: DataFrame, streams: Conversions, run: StreamRun)
     signups, kits = streams.signups.tv_amounts("month"), streams.kits.tv_amounts("month")
     orders = signups.unionByName(kits, allowMissingColumns=True).where("month_of IS NOT NULL")
     state = orders.groupBy("month_of").agg(*sums(*_ORDER_TOTALS))
-    return run.start(state.writeStream.outputMode("update").foreachBatch(update))
+    writer = state.writeStream.outputMode("update").foreachBatch(update)
+    # A dimension that is too large to broadcast needs all shuffle partitions for its join.
+    dimensions = (*streams.signups.dimensions.values(), *streams.kits.dimensions.values())
+    if all(dimension.small for dimension in dimensions):
+        return run.start_with_small_state(writer)
+    return run.start(writer)

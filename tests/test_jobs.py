@@ -204,6 +204,20 @@ def test_the_command_line_refreshes_and_answers_sql(spark, folders, tmp_path, ca
     assert main(["sql", statement, "--param", "id", "b", "--warehouse", folders[3], *output]) == 0
     assert tuples(spark.read.parquet(f"{tmp_path}/answer")) == [(2,)]
 
+    assert main(["publish", "--tables", folders[2], "--warehouse", folders[3]]) == 0
+    output = ["--out", f"{tmp_path}/sheet", "--csv"]
+    assert main(["sql", "SELECT * FROM weekly_grid", "--warehouse", folders[3], *output]) == 0
+    [sheet] = (tmp_path / "sheet").glob("*.csv")
+    assert sheet.read_text().splitlines()[1].startswith("09/11/2017,3000.000000,7.500000,")
+
+
+def test_the_command_line_bulk_loads_files(spark, tmp_path, warehouse, capsys):
+    write_csv(tmp_path / "in/good.csv", EARLY_FIELDS, [spot("a")])
+    write_csv(tmp_path / "in/bad.csv", EARLY_FIELDS, [spot("b"), spot("c", spot_rate="free")])
+    assert main(["bulk-load", "--spots", f"{tmp_path}/in", "--warehouse", warehouse.root]) == 0
+    assert "unreadable spot_rate" in capsys.readouterr().out
+    assert tuples(warehouse.table("early_spots").read(), "omd_id") == [("a",)]
+
 
 def test_the_command_line_lists_and_runs_queries(spark, sample, capsys):
     assert main(["list"]) == 0
