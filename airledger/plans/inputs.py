@@ -72,7 +72,7 @@ class Inputs(SourceTables):
 
     @cached_property
     def legacy(self) -> DataFrame:
-        """The former agency's rows. Only its place in the files tells a row from its copies."""
+        """The former agency's rows. A row's ``row_key`` is its place, as its id may repeat."""
         row_key = "xxhash64(_metadata.file_name, _metadata.row_index) AS row_key"
         return self.read("legacy_spots").selectExpr("*", row_key)
 

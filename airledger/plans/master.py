@@ -46,8 +46,11 @@ def union_feeds(legacy: DataFrame, feed: DataFrame | None, keep: Sequence[str] =
 
 
 def master_log(legacy: DataFrame, feed: DataFrame | None) -> DataFrame:
-    """The master table, numbered 1..N by ``spot_date``. Both inputs carry a ``row_key``."""
-    rows = union_feeds(legacy, feed, keep=["row_key"])
+    """The master table, numbered 1..N by ``spot_date``.
+
+    An input without a ``row_key`` is keyed by its values, so its identical rows share a task.
+    """
+    rows = union_feeds(_keyed(legacy), None if feed is None else _keyed(feed), keep=["row_key"])
     return number_by_date(rows, "spot_date", "row_key", "row_number").drop("row_key")
 
 
@@ -63,3 +66,7 @@ def counted_master(legacy: DataFrame, counted_feed: DataFrame) -> DataFrame:
 def export_rows(master: DataFrame) -> DataFrame:
     """The stored master's report columns in row order."""
     return in_numbered_order(conform(master, layouts.EXPORT_COLUMNS), "row_number")
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows if "row_key" in rows.columns else rows.selectExpr("*", "xxhash64(*) AS row_key")

@@ -8,6 +8,7 @@ import pytest
 from airledger.plans.conversions import ConversionRules
 from airledger.plans.feed import attach_attribution
 from airledger.plans.inputs import Inputs
+from airledger.plans.master import master_log
 from airledger.quality import queries as quality
 from airledger.quality.formats import FormatRule, format_summary
 from airledger.quality.gate import GateBounds, gate_checks
@@ -15,7 +16,7 @@ from airledger.reports import grids, spend
 from airledger.reports import queries as reports
 from airledger.reports.creatives import creative_families
 from airledger.storage.tables import StoredTable
-from tests.support import assert_same_rows, numbered, tuples
+from tests.support import assert_numbered_by_date, assert_same_rows, defined, numbered, tuples
 
 
 def delivered(columns, *rows):
@@ -170,6 +171,13 @@ def test_equal_costs_per_lift_share_a_rank(spark, tables):
     assert ranks == [("a", 1), ("b", 1), ("c", 3), ("d", None)]
 
 
+def test_a_master_can_be_built_from_tables_without_row_keys(spark, awkward):
+    inputs = Inputs(spark, awkward)
+    master = master_log(inputs.read("legacy_spots"), inputs.feed.drop("row_key")).toArrow()
+    assert_numbered_by_date(master)
+    assert_same_rows(master.drop_columns("row_number"), defined("union_feeds", awkward))
+
+
 def test_reports_agree_on_the_stored_and_the_counted_master(spark, awkward, tmp_path):
     inputs = Inputs(spark, awkward)
     stored = StoredTable(spark, str(tmp_path)).replace(inputs.master)

@@ -20,7 +20,7 @@ EXACT = [name for name in QUERIES if has_definition(SAME_ROWS_AS.get(name, name)
 SIZE_DEPENDENT = [
     "master_log", "monthly_grid", "channel_funnel", "csv_scan", "csv_bulk_load", "cost_per_lift",
     "spot_visit_response", "visit_last_spot", "creative_families", "stream_attribution_join",
-    "stream_monthly_costs",
+    "stream_monthly_costs", "spelling_variants",
 ]
 
 
