@@ -1,6 +1,7 @@
 """Equi-joins that give the same rows as a plain join, but never pile a hot key on one task."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import Literal
 
@@ -12,11 +13,12 @@ from airledger.storage.scratch import checkpointed
 
 JoinType = Literal["inner", "left"]
 
-# A key is hot once it has this share of its table, and at least this many rows.
+# A key is hot once it has this share of a join's rows, and at least this many.
 HOT_SHARE = 0.001
 HOT_MIN_ROWS = 5_000
 
 MAX_BROADCAST_ROWS = 250_000
+MAX_BROADCAST_TEXT_BYTES = 32 * 2**20
 
 
 def balanced_join(
@@ -30,37 +32,41 @@ def balanced_join(
 ) -> DataFrame:
     """Join on equal keys, salting the hot ones.
 
-    A one-pass sketch of the key columns finds the hot keys, of which there are at most
-    ``1 / HOT_SHARE``. Their rows are dealt over all partitions by the value of ``spread_left`` or
+    The rows of a hot key are dealt over the partitions by the value of ``spread_left`` or
     ``spread_right``, and only their partners are replicated. That value must differ among a key's
-    rows and be the same when a task is retried. Leave ``spread_right`` out if the right side has
-    only a few rows per key. Null keys match nothing.
+    rows and be the same when a task is retried. Null keys match nothing.
+
+    Leave ``spread_right`` out if the right side has only a few rows per key; a one-pass sketch then
+    finds the hot keys. Otherwise keys are counted on both sides and judged by the rows they make.
     """
     if left.select(*on).dtypes != right.select(*on).dtypes:
         raise TypeError(f"The keys {', '.join(on)} must have the same types on both sides")
-    shards = 2 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     right = right.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in on))
-    hot_left = _hot_key_test(left, on, shards)
-    hot_right = None
-    if spread_right is not None:
-        hot_right = _hot_key_test(right, on, shards)
+    key = f"xxhash64({', '.join(map(quoted, on))})"
+    if spread_right is None:
+        left_ways, right_ways = _frequent_keys(left, key, 2 * partitions), {}
+    else:
+        left_ways, right_ways = _productive_keys(left, right, key, 2 * partitions)
         # However small this side is, a broadcast would leave its fan-out in the scanning tasks.
         right = right.hint("merge")
 
     salts = []
-    if hot_left is not None:
-        left = left.withColumn("_left_salt", _one_shard(hot_left, spread_left, shards))
-        right = right.withColumn("_left_salt", _every_shard(hot_left, shards))
+    if left_ways:
+        left, right = _salted(left, right, "_left_salt", _ways(key, left_ways), spread_left)
         salts.append("_left_salt")
-    if hot_right is None:
+    if not right_ways:
         return left.join(right, [*on, *salts], how).drop(*salts)
 
-    left = left.withColumn("_right_salt", _every_shard(hot_right, shards))
-    right = right.withColumn("_right_salt", _one_shard(hot_right, spread_right, shards))
+    right, left = _salted(right, left, "_right_salt", _ways(key, right_ways), spread_right)
     salts.append("_right_salt")
+    if left_ways.keys() & right_ways.keys():
+        # Spark merges partitions by the size of their input, which here says little of the output.
+        left, right = (side.repartition(partitions, *on, *salts) for side in (left, right))
     joined = left.join(right.withColumn("_matched", F.lit(True)), [*on, *salts], how)
     # A key that is hot on the right has partners, so a replica without one just met an empty shard.
-    return joined.where(F.col("_matched").isNotNull() | ~hot_right).drop("_matched", *salts)
+    is_real = F.col("_matched").isNotNull() | (_ways(key, right_ways) == 1)
+    return joined.where(is_real).drop("_matched", *salts)
 
 
 def lookup_join(
@@ -73,10 +79,11 @@ def lookup_join(
 ) -> DataFrame:
     """Attach a narrow table with one row per key that is usually, but not provably, small.
 
-    It is computed once and counted: broadcast if it is small, and otherwise joined with salting.
+    It is computed once and measured: broadcast if it is small, and otherwise joined with salting.
     """
     lookup = checkpointed(lookup)
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    row_count, size = lookup.selectExpr("count(*)", "sum(octet_length(string(struct(*))))").first()
+    if row_count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_TEXT_BYTES:
         return rows.join(F.broadcast(lookup), list(on), how)
     return balanced_join(rows, lookup, on, how, spread_left=spread)
 
@@ -92,21 +99,54 @@ def absent_from(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFra
     return rows.alias("new").join(known.alias("known"), F.expr(same), "left_anti")
 
 
-def _hot_key_test(rows: DataFrame, on: Sequence[str], shards: int) -> Column | None:
-    """A condition that holds for the keys that are hot in ``rows``; None if there are none."""
-    fingerprint = f"xxhash64({', '.join(quoted(key) for key in on)})"
+def _frequent_keys(rows: DataFrame, key: str, shards: int) -> dict[int, int]:
+    """The hashes of the keys that are hot in ``rows``, each with the ways to split it."""
     most = round(1 / HOT_SHARE)
-    [(row_count, frequent)] = rows.selectExpr(
-        "count(*)", f"approx_top_k({fingerprint}, {most}, {10 * most})"
-    ).collect()
+    sketch = f"approx_top_k({key}, {most}, {10 * most})"
+    row_count, frequent = rows.selectExpr("count(*)", sketch).collect()[0]
     threshold = max(row_count * HOT_SHARE, HOT_MIN_ROWS, shards)
-    hot = [f"{key}L" for key, count in frequent if count >= threshold]
-    return F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None
-
+    return {hot: shards for hot, count in frequent if count >= threshold}
 
-def _one_shard(is_hot: Column, spread: Column | str, shards: int) -> Column:
-    return F.when(is_hot, F.pmod(F.hash(spread), F.lit(shards))).otherwise(0)
 
+def _productive_keys(
+    left: DataFrame, right: DataFrame, key: str, shards: int
+) -> tuple[dict[int, int], dict[int, int]]:
+    """The ways to split each side of the keys that read and make the most rows.
 
-def _every_shard(is_hot: Column, shards: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.when(is_hot, shards - 1).otherwise(0)))
+    There are enough of them that no other key can exceed half of a task's even share.
+    """
+    sides = left.selectExpr(f"{key} AS key", "true AS is_left").union(right.selectExpr(key, "false"))
+    busiest = (
+        sides.groupBy("key")
+        .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
+        .withColumn("work", F.expr("double(lefts) * rights + lefts + rights"))
+        .where(F.col("work") >= max(HOT_MIN_ROWS, shards))
+        .orderBy(F.desc("work"))
+        .limit(max(round(1 / HOT_SHARE), shards))
+    )
+    # A key with many rows on both sides is cut into a square grid, which replicates the least.
+    side = math.ceil(2 * math.sqrt(shards))
+    left_ways, right_ways = {}, {}
+    for hot, lefts, rights, _ in busiest.collect():
+        if min(lefts, rights) >= side:
+            left_ways[hot] = right_ways[hot] = side
+        else:
+            (left_ways if lefts >= rights else right_ways)[hot] = shards
+    return left_ways, right_ways
+
+
+def _ways(key: str, ways: Mapping[int, int]) -> Column:
+    cases = (
+        f"WHEN {key} IN ({', '.join(f'{hot}L' for hot in ways if ways[hot] == count)}) THEN {count}"
+        for count in set(ways.values())
+    )
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+
+
+def _salted(
+    dealt: DataFrame, replicated: DataFrame, salt: str, ways: Column, spread: Column | str
+) -> tuple[DataFrame, DataFrame]:
+    return (
+        dealt.withColumn(salt, F.pmod(F.hash(spread), ways)),
+        replicated.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1))),
+    )

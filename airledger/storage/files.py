@@ -49,6 +49,12 @@ class Files:
         with closing(getattr(self._jvm, "java.io.BufferedReader")(decoder)) as reader:
             yield iter(reader.readLine, None)
 
+    def make_folder(self, path: str) -> str:
+        """Create a folder and return its full URI, which means the same on every machine."""
+        folder = self._system.makeQualified(self._path(path))
+        self._system.mkdirs(folder)
+        return folder.toUri().toString()
+
     def create(self, path: str, text: str) -> None:
         """Write a small new file so that it appears whole or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
