@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.storage.scratch import scratch_folder
@@ -45,15 +45,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def stored(rows: DataFrame, purpose: str, *, free_shuffles: bool = False) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, which cuts their lineage.
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder, which cuts their lineage."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
 
-    Spark keeps shuffle files until their plan is garbage collected, by default up to half an hour.
-    ``free_shuffles`` collects now, so that a large phase's files do not add to the next one's.
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop a finished phase's shuffle files, so that they do not add to the next one's.
+
+    It keeps them until their plan is garbage collected, by default for up to half an hour.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder, compression="zstd")
-    if free_shuffles:
-        spark._jvm.System.gc()
-    return spark.read.schema(rows.schema).parquet(folder)
+    spark._jvm.System.gc()

@@ -6,11 +6,17 @@ The folder holds ``documents`` (doc_id, text, ...), ``benchmark`` (item_id, text
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.llm.decontamination import find_contamination
+from airledger.llm.frames import in_fold
+from airledger.llm.jaccard_join import similarity_classes
+from airledger.llm.language_model import score_texts, train_model
 from airledger.llm.packing import pack_documents
+from airledger.llm.pii import find_personal_data
+from airledger.llm.pii_labelers import VALIDATED_KINDS
+from airledger.llm.quality_classifier import score_quality
 from airledger.llm.quality_rules import BASE_RULES, apply_rules
 from airledger.llm.substring_dedup import remove_repeats
 from airledger.llm.token_counts import count_tokens
@@ -19,6 +25,10 @@ CONTEXT_TOKENS = 1024
 CONTEXT_TIERS = (CONTEXT_TOKENS // 4, CONTEXT_TOKENS // 2, CONTEXT_TOKENS)
 END_ID = 0
 
+# The number of folds, and the one that a model does not learn from.
+_CLASSIFIER_HOLD_OUT = (3, 1)
+_LANGUAGE_MODEL_HOLD_OUT = (7, 2)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -29,6 +39,12 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids that are labelled as good, but for the third that is held out to judge the classifier."""
+    labels = read_table(spark, folder, "labels")
+    return labels.where((F.col("quality") == 1) & ~in_fold(*_CLASSIFIER_HOLD_OUT)).select("doc_id")
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document come from benchmark items, and a digest of which items."""
     docs, items = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
@@ -58,6 +74,12 @@ def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of exact and near copies, named after its least id."""
+    classes = similarity_classes(read_table(spark, sf_dir, "documents"))
+    return classes.select("doc_id", "n_shingles", "component_id", "class_size")
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     docs = read_table(spark, sf_dir, "documents")
@@ -71,3 +93,39 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows the context."""
     counts = count_tokens(read_table(spark, sf_dir, "documents"), default_tokenizer())
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model of six sevenths of the corpus."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(*_LANGUAGE_MODEL_HOLD_OUT)
+    model = train_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"), "score", "perplexity",
+    )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality, as learned from good examples and the unlabelled corpus."""
+    scores = score_quality(read_table(spark, sf_dir, "documents"), trusted_documents(spark, sf_dir))
+    held_out = in_fold(*_CLASSIFIER_HOLD_OUT).alias("held_out")
+    return scores.select("doc_id", held_out, "score", F.expr("int(score >= 0.5) AS predicted"))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document has personal data, with counts and a digest of the validated spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+
+    counts = (
+        F.expr(f"bigint(size(filter(spans, s -> s.is_valid AND s.kind = '{kind}'))) AS n_{kind}")
+        for kind in VALIDATED_KINDS
+    )
+    return find_personal_data(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *counts,
+        F.sha2(listed(F.expr("filter(spans, s -> s.is_valid)")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.batches import in_batches, owners, places_in, sums
-from airledger.llm.frames import DOCUMENT_KEY, keyed_texts, stored, texts_of
+from airledger.llm.frames import DOCUMENT_KEY, free_shuffles, keyed_texts, stored, texts_of
 from airledger.llm.tokenizing import Encoder, broadcast_tokenizer
 
 _LONGEST_COMMON_PRETOKEN = 32
@@ -27,7 +27,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, common_size: int = 500_00
     Null texts are empty and count 0. Repeated rows and null or reused ids each get their own count.
     """
     tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
-    vocabulary = stored(_vocabulary(docs, tokenizer), "pretokens", free_shuffles=True)
+    vocabulary = stored(_vocabulary(docs, tokenizer), "pretokens")
+    free_shuffles(docs.sparkSession)
     usage = _usage(docs, tokenizer, _broadcast_common(vocabulary, common_size))
     # A subtotal has no pre-token. Invalid UTF-8 in its place matches none and is no hot key.
     filler = "concat(X'FF', binary(string(xxhash64(doc_id, text_hash))))"
