@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.jobs.publish import republish
+from airledger.jobs.release import release_deliveries
 from airledger.jobs.replay import replay_deliveries
 from airledger.jobs.upsert import upsert_deliveries
 from airledger.jobs.warehouse import Warehouse
@@ -13,7 +14,8 @@ from airledger.plans.inputs import Inputs
 from airledger.plans.master import export_rows
 from airledger.sources.deliveries import last_two_deliveries
 from airledger.storage.bundles import publish_bundle
-from airledger.storage.handoff import read_records, write_handoff
+from airledger.storage.handoff import read_records
+from airledger.storage.scratch import checkpointed, scratch_folder
 
 QUARTERLY_SPEND_ON_MESSAGE = """
     SELECT agency_dsc,
@@ -27,13 +29,45 @@ QUARTERLY_SPEND_ON_MESSAGE = """
     GROUP BY ALL
 """
 
+# Facts are counted per day and promotion before any join, so a dominant promotion costs nothing.
+CHANNELS_ON_HEAVY_DAYS = """
+    WITH spend AS (
+        SELECT day, sum(net_rate) AS spend
+        FROM (SELECT calendar_spotdate AS day, net_rate FROM master_log
+              WHERE calendar_spotdate BETWEEN :since AND :until
+              UNION ALL SELECT explode(sequence(:since, :until)), 0)
+        GROUP BY day
+    ), days AS (
+        SELECT *, count_if(heavy) OVER () AS heavy_days, count_if(NOT heavy) OVER () AS other_days
+        FROM (SELECT day, spend * int(count(*) OVER ()) > sum(spend) OVER () AS heavy FROM spend)
+    ), facts (fact_table, moment, promotionid) AS (
+        SELECT 'fact_visits', servertimemst, firstpromotionid FROM fact_visits
+        UNION ALL SELECT 'fact_registrant', registrationdate, externalregistrantpromotionid
+                  FROM fact_registrant
+        UNION ALL SELECT 'fact_subscription', signupcreatedate, promotionid FROM fact_subscription
+        UNION ALL SELECT 'fact_netsales', ordercreatedate, promotionid FROM fact_netsales
+    ), daily AS (
+        SELECT fact_table, date(moment) AS day, promotionid, count(*) AS row_count
+        FROM facts WHERE moment >= :since AND moment < date_add(:until, 1)
+        GROUP BY ALL
+    )
+    SELECT fact_table,
+           subchannel,
+           sum(if(heavy, row_count, 0)) AS heavy_rows,
+           sum(if(heavy, 0, row_count)) AS other_rows,
+           try_divide(try_divide(heavy_rows, heavy_days), try_divide(other_rows, other_days))
+               AS heavy_index
+    FROM daily JOIN days USING (day) JOIN dim_promotion USING (promotionid)
+    GROUP BY fact_table, subchannel, heavy_days, other_days
+"""
+
 
 def master_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored master, published as the 60-column report and read back in row order."""
+    """The stored master, published as the 60-column report in row order."""
     warehouse = _warehouse_with_master(Inputs(spark, data_dir))
-    reports = {"master_export": export_rows(warehouse.master.read())}
-    published = publish_bundle(spark, reports, f"{warehouse.root}/export")
-    return export_rows(published["master_export"])
+    export = checkpointed(export_rows(warehouse.master.read()))
+    publish_bundle(spark, {"master_export": export}, f"{warehouse.root}/export")
+    return export
 
 
 def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,13 +83,26 @@ def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.sql(QUARTERLY_SPEND_ON_MESSAGE, parameters)
 
 
+def sql_over_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SQL across master, facts and dimensions: which channels rise on days of heavy TV spend."""
+    parameters = {"since": dt.date(2016, 3, 1), "until": dt.date(2018, 6, 24)}
+    warehouse = _warehouse_with_master(Inputs(spark, data_dir))
+    return warehouse.sql(CHANNELS_ON_HEAVY_DAYS, parameters, data_dir)
+
+
+def approved_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage every delivery as CSV, release the approved ones, and measure what each folder holds."""
+    root = scratch_folder(spark, "handoff")
+    return release_deliveries(Inputs(spark, data_dir), f"{root}/staging", f"{root}/loader")
+
+
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the attributed feed as a loader's CSV hand-off, and read its exact records back."""
     inputs = Inputs(spark, data_dir)
     if inputs.delivery_date is None:
         return spark.createDataFrame([], "record_text string")
-    path = Warehouse.temporary(spark).path_for("handoff", inputs.delivery_date)
-    return read_records(spark, write_handoff(inputs.feed.drop("row_key"), path))
+    feed, warehouse = inputs.feed.drop("row_key"), Warehouse.temporary(spark)
+    return read_records(spark, warehouse.hand_off(feed, inputs.delivery_date, approved=True))
 
 
 def table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +127,5 @@ def spot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _warehouse_with_master(inputs: Inputs) -> Warehouse:
     warehouse = Warehouse.temporary(inputs.spark)
-    date = inputs.delivery_date
-    warehouse.master.replace(inputs.master, delivery=date and date.isoformat())
+    warehouse.refresh(inputs.legacy, inputs.feed, inputs.delivery_date)
     return warehouse

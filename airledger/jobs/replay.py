@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.jobs.warehouse import Warehouse
-from airledger.plans.feed import current_feed
 from airledger.plans.inputs import Inputs
 from airledger.quality.gate import DEFAULT_BOUNDS, GateBounds, gate_checks
 from airledger.sources.deliveries import Delivery, list_deliveries
@@ -22,32 +21,32 @@ def replay_deliveries(
 
     An approved delivery is loaded with the latest attribution not dated after it. A rejected one
     changes nothing, and neither does one that turns up after a newer one was loaded. Deliveries
-    that are already in the journal are skipped, so a stopped replay carries on where it was.
+    that are already in the journal are skipped, so a stopped replay carries on where it was. One
+    gets a new turn if it or its attribution has gained rows, or an earlier one was loaded again.
     """
-    journal = warehouse.table("replay_journal")
-    finished = journal.labels().get("finished", [])
-    attributions = list_deliveries(inputs.read("attribution_deliveries"))
+    journal, master_before = warehouse.table("replay_journal"), warehouse.master.versions.latest()
+    turns = journal.labels().get("turns", {})
     for delivery in list_deliveries(inputs.read("spot_deliveries")):
-        if delivery.date.isoformat() not in finished:
-            outcome = _take_turn(inputs, warehouse, delivery, attributions, bounds)
-            finished.append(delivery.date.isoformat())
-            journal.append(outcome, finished=finished)
-    return journal.read() if finished else inputs.spark.createDataFrame([], JOURNAL_SCHEMA)
+        date, vendor = delivery.date.isoformat(), inputs.attribution_as_of(delivery.date)
+        fingerprints = [delivery.fingerprint, vendor and vendor.fingerprint]
+        if turns.get(date) != fingerprints:
+            outcomes = _take_turn(inputs, warehouse, delivery, bounds)
+            if journal.exists():
+                outcomes = journal.read().where(f"delivery_date <> DATE '{date}'").union(outcomes)
+            if warehouse.master.versions.latest() != master_before:
+                turns = {earlier: marks for earlier, marks in turns.items() if earlier < date}
+            turns[date] = fingerprints
+            journal.replace(outcomes, turns=turns)
+    return journal.read() if turns else inputs.spark.createDataFrame([], JOURNAL_SCHEMA)
 
 
 def _take_turn(
-    inputs: Inputs,
-    warehouse: Warehouse,
-    delivery: Delivery,
-    attributions: list[Delivery],
-    bounds: GateBounds,
+    inputs: Inputs, warehouse: Warehouse, delivery: Delivery, bounds: GateBounds
 ) -> DataFrame:
     checks = gate_checks(inputs.spots_of(delivery), bounds).collect()
     approved = all(check.passed for check in checks)
     if approved and delivery.date >= (warehouse.loaded_delivery() or delivery.date):
-        usable = [candidate for candidate in attributions if candidate.date <= delivery.date]
-        attribution = inputs.attribution_of(usable[-1]) if usable else None
-        warehouse.load_feed(current_feed(inputs.spot_text(delivery), attribution), delivery.date)
+        warehouse.load_feed(inputs.feed_as_of(delivery), delivery.date)
     master = warehouse.resume(inputs.legacy)
     return master.select(
         F.lit(delivery.date).alias("delivery_date"),

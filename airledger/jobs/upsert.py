@@ -16,31 +16,34 @@ _TABLE = "latest_spots"
 
 
 def upsert_deliveries(spot_deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Apply the deliveries that the table has not seen yet, one at a time, and return it."""
+    """Apply the deliveries that are new or have gained rows, one at a time, and return the table."""
     table = warehouse.table(_TABLE)
-    applied = table.labels().get("applied", [])
+    applied = table.labels().get("deliveries", {})
     for delivery in list_deliveries(spot_deliveries):
-        if delivery.date.isoformat() not in applied:
-            apply_delivery(delivery_rows(spot_deliveries, delivery), delivery.date, warehouse)
+        if applied.get(delivery.date.isoformat()) != delivery.fingerprint:
+            rows = delivery_rows(spot_deliveries, delivery)
+            apply_delivery(rows, delivery.date, warehouse, delivery.fingerprint)
     if table.exists():
         return table.read()
     return _merged(_as_versions(delivery_rows(spot_deliveries, None)), dt.date.min.isoformat())
 
 
-def apply_delivery(delivered: DataFrame, date: dt.date, warehouse: Warehouse) -> None:
+def apply_delivery(
+    delivered: DataFrame, date: dt.date, warehouse: Warehouse, fingerprint: int | None = None
+) -> None:
     """Merge one delivery's dated rows into the table, and set those without an id aside.
 
     The merge keeps a minimum and a maximum per id, so it does not matter in which order or how
     often deliveries are applied.
     """
     table = warehouse.table(_TABLE)
-    applied = sorted({*table.labels().get("applied", []), date.isoformat()})
+    applied = table.labels().get("deliveries", {}) | {date.isoformat(): fingerprint}
     versions = _as_versions(delivered)
     if table.exists():
         versions = versions.unionByName(table.read().drop("withdrawn"))
     without_id = delivered.where(f"NOT {is_present('omd_id')}")
     warehouse.findings(date, "spots_without_id").replace(without_id)
-    table.replace(_merged(versions, newest=applied[-1]), applied=applied)
+    table.replace(_merged(versions, newest=max(applied)), deliveries=applied)
 
 
 def _as_versions(delivered: DataFrame) -> DataFrame:

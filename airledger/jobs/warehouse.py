@@ -5,7 +5,9 @@
     tables/<name>/            the feed, the master and the other long-lived tables
     received/<stamp>/<name>/  each delivery's rows as they were read from its files
     findings/<stamp>/<name>/  what the checks found in it
-    handoff/<stamp>/          its CSV hand-off
+    handoff/<stamp>/          its CSV for the loader, if it was approved
+    rejected/<stamp>/         its CSV for inspection, if it was not
+    history/                  CSV copies that have been replaced
     reports/<stamp>/          the reports published for it
 """
 
@@ -16,9 +18,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.plans.master import master_log
+from airledger.session import private_session
 from airledger.sources.deliveries import stamp_of
+from airledger.sources.tables import SourceTables
 from airledger.storage.bundles import read_bundle
 from airledger.storage.files import Files
+from airledger.storage.handoff import withdraw_handoff, write_handoff
 from airledger.storage.scratch import scratch_folder
 from airledger.storage.tables import StoredTable, Versions
 
@@ -49,6 +54,13 @@ class Warehouse:
     def findings(self, delivery_date: dt.date, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.path_for('findings', delivery_date)}/{name}")
 
+    def hand_off(self, rows: DataFrame, delivery_date: dt.date, approved: bool) -> str:
+        """Keep a delivery's one CSV copy where its verdict puts it, and return that folder."""
+        area, other = ("handoff", "rejected") if approved else ("rejected", "handoff")
+        history = f"{self.root}/history"
+        withdraw_handoff(self.spark, self.path_for(other, delivery_date), history)
+        return write_handoff(rows, self.path_for(area, delivery_date), history)
+
     def load_feed(self, feed: DataFrame, delivery_date: dt.date | None) -> DataFrame:
         """Replace the feed table with the feed of one delivery."""
         return self.feed.replace(feed, delivery=delivery_date and delivery_date.isoformat())
@@ -93,8 +105,18 @@ class Warehouse:
             found |= read_bundle(self.spark, self.path_for("reports", date))
         return found
 
-    def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-        """Run Spark SQL with ``:name`` parameters, after registering ``datasets`` as views."""
-        for name, rows in self.datasets().items():
+    def sql(
+        self,
+        statement: str,
+        parameters: Mapping[str, Any] | None = None,
+        tables_folder: str | None = None,
+    ) -> DataFrame:
+        """Run Spark SQL with ``:name`` parameters over ``datasets``, in a session of its own.
+
+        Given ``tables_folder``, its facts, dimensions and other source tables can be named too.
+        """
+        session = private_session(self.spark)
+        sources = SourceTables(session, tables_folder).datasets() if tables_folder else {}
+        for name, rows in (sources | Warehouse(session, self.root).datasets()).items():
             rows.createOrReplaceTempView(name)
-        return self.spark.sql(statement, args=dict(parameters or {}))
+        return session.sql(statement, args=dict(parameters or {}))

@@ -16,8 +16,15 @@ from airledger.plans.conversions import (
 )
 from airledger.plans.feed import counted_feed, current_feed
 from airledger.plans.master import counted_master, master_log
-from airledger.sources.deliveries import Delivery, dated_rows, delivery_rows, newest_delivery
+from airledger.sources.deliveries import (
+    Delivery,
+    dated_rows,
+    delivery_rows,
+    list_deliveries,
+    newest_delivery,
+)
 from airledger.sources.tables import SourceTables
+from airledger.storage.scratch import checkpointed
 
 
 class Inputs(SourceTables):
@@ -40,6 +47,20 @@ class Inputs(SourceTables):
         rows = delivery_rows(self.read("attribution_deliveries"), delivery)
         return typed(rows, ATTRIBUTION_FIELDS).drop("network", "spot_date", "spot_starttime")
 
+    def attribution_as_of(self, date: dt.date) -> Delivery | None:
+        """The latest attribution delivery that is not dated after ``date``."""
+        earlier = (each for each in reversed(self._attribution_deliveries) if each.date <= date)
+        return next(earlier, None)
+
+    def feed_as_of(self, delivery: Delivery) -> DataFrame:
+        """The feed of one spot delivery, with the attribution that was there on its date."""
+        vendor = self.attribution_as_of(delivery.date)
+        return current_feed(self.spot_text(delivery), vendor and self.attribution_of(vendor))
+
+    @cached_property
+    def _attribution_deliveries(self) -> list[Delivery]:
+        return list_deliveries(self.read("attribution_deliveries"))
+
     @cached_property
     def spot_delivery(self) -> Delivery | None:
         """The newest spot delivery."""
@@ -63,7 +84,7 @@ class Inputs(SourceTables):
     @cached_property
     def attribution(self) -> DataFrame:
         """The typed rows of the newest attribution delivery."""
-        return self.attribution_of(newest_delivery(self.read("attribution_deliveries")))
+        return self.attribution_of(self.attribution_as_of(dt.date.max))
 
     @cached_property
     def spots_and_attribution(self) -> tuple[DataFrame, DataFrame]:
@@ -79,12 +100,13 @@ class Inputs(SourceTables):
     @cached_property
     def feed(self) -> DataFrame:
         """The feed that the newest deliveries give."""
-        return current_feed(self.spot_text(self.spot_delivery), self.attribution)
+        _, attribution = self.spots_and_attribution
+        return current_feed(self.spot_text(self.spot_delivery), attribution)
 
     @cached_property
     def master(self) -> DataFrame:
-        """The master table that the newest deliveries give."""
-        return master_log(self.legacy, self.feed)
+        """The master table that the newest deliveries give. Numbering reads the feed twice."""
+        return master_log(self.legacy, checkpointed(self.feed))
 
     @cached_property
     def counted_master(self) -> DataFrame:

@@ -4,13 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_AT_START = {
+_TUNING = {
     # Recording the Python call site of every column operation makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One refresh generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-}
-_AT_RUN_TIME = {
     # A fused stage over sixty columns is one huge method, which the JVM compiles late or, beyond
     # 8000 bytes, never. Such stages run up to three times as fast operator by operator.
     "spark.sql.codegen.hugeMethodLimit": "4000",
@@ -19,18 +17,15 @@ _AT_RUN_TIME = {
 }
 
 
-def tuned(spark: SparkSession) -> SparkSession:
-    """Give a running session the recommended settings, except where it has its own."""
-    for key, value in _AT_RUN_TIME.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
-
-
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on whatever cluster ``spark-submit`` names."""
     builder = SparkSession.builder.appName("airledger")
-    return tuned(builder.config(map={**_AT_START, **(settings or {})}).getOrCreate())
+    return builder.config(map={**_TUNING, **(settings or {})}).getOrCreate()
+
+
+def private_session(spark: SparkSession) -> SparkSession:
+    """A copy of ``spark`` whose settings and views can change without its owner seeing it."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
 
 
 def local_session(cores: int, memory: str = "8g") -> SparkSession:

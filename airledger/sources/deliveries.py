@@ -26,13 +26,15 @@ _DELIVERY_DATE = f"try_cast(regexp_extract(file_name, {literal(_DATE_IN_NAME)},
 class Delivery:
     """A delivery's date, and the range of file names within which its rows are found.
 
-    ``alone`` says that no other file has a name in that range.
+    ``alone`` says that no other file has a name in that range. The ``fingerprint`` covers the
+    names and row counts of its files, so it changes when one lands late.
     """
 
     date: dt.date
     first_file: str
     last_file: str
     alone: bool = False
+    fingerprint: int | None = None
 
 
 def stamp_of(delivery_date: dt.date) -> str:
@@ -62,15 +64,16 @@ def dated_rows(rows: DataFrame) -> DataFrame:
 
 def list_deliveries(rows: DataFrame) -> list[Delivery]:
     """The deliveries in a table, oldest first. There is at most one per calendar day."""
-    files = rows.select("file_name").distinct()
-    found = files.groupBy(delivery_date()).agg(F.min("file_name"), F.max("file_name")).collect()
-    ranges = sorted((first, last, date) for date, first, last in found)
+    files = rows.groupBy("file_name").count()
+    fingerprint = F.bit_xor(F.xxhash64("file_name", "count"))
+    found = files.groupBy(delivery_date()).agg(F.min("file_name"), F.max("file_name"), fingerprint)
+    ranges = sorted((first, last, date, mark) for date, first, last, mark in found.collect())
     deliveries, covered_until = [], ""
-    for (first, last, date), following in zip_longest(ranges, ranges[1:]):
+    for (first, last, date, mark), following in zip_longest(ranges, ranges[1:]):
         alone = covered_until < first and (following is None or last < following[0])
         covered_until = max(covered_until, last)
         if date is not None:
-            deliveries.append(Delivery(date, first, last, alone))
+            deliveries.append(Delivery(date, first, last, alone, mark))
     return sorted(deliveries, key=lambda delivery: delivery.date)
 
 

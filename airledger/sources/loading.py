@@ -1,16 +1,24 @@
-"""Loading raw CSV lines into typed rows, keeping what had to be left out."""
+"""Loading CSV files and raw lines into typed rows, keeping what had to be left out."""
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.layouts import EARLY_FIELDS
+from airledger.layouts import EARLY_FIELDS, SPOT_FIELDS
 from airledger.operators.conform import typed
-from airledger.operators.joins import lookup_join
+from airledger.operators.joins import absent_from, lookup_join
+from airledger.operators.numbering import number_by_id
+from airledger.sources.csv_files import read_files
+from airledger.sources.csv_splits import PLACE_BITS
+from airledger.sources.deliveries import delivery_date
 from airledger.sources.raw_lines import parse_by_header, parse_by_position
+from airledger.storage.scratch import checkpointed
 from airledger.storage.tables import StoredTable
 
+logger = logging.getLogger(__name__)
+
 
 def scan_lines(
     lines: DataFrame, quarantine: StoredTable, fields: Sequence[str] = EARLY_FIELDS
@@ -29,10 +37,34 @@ def bulk_load(
 ) -> DataFrame:
     """Append files to ``table`` by column position, and return the table.
 
-    A file with any bad line adds nothing, and its bad lines are appended to ``refusals``.
+    A file with any bad line adds nothing, and its bad lines are noted once in ``refusals``. A file
+    whose name is in the table already is skipped, so a load can be repeated.
     """
+    if table.exists():
+        lines = _without_files(lines, table.read())
     parsed = parse_by_position(lines, fields)
-    refusals.append(parsed.rejects)
-    refused = refusals.last_written().select("file_name", F.lit(True).alias("refused")).distinct()
-    marked = lookup_join(parsed.records, refused, ["file_name"], "left", spread="line_id")
-    return table.append(marked.where("refused IS NULL").select("file_name", *fields))
+    rejects = checkpointed(parsed.rejects)
+    noted = refusals.read() if refusals.exists() else rejects.limit(0)
+    refusals.append(absent_from(rejects, noted, ["file_name", "reason", "line_text"]))
+    return table.append(_without_files(parsed.records, rejects).select("file_name", *fields))
+
+
+def load_spot_files(spark: SparkSession, folder: str, quarantine: StoredTable) -> DataFrame:
+    """The typed records of all spot files in ``folder``, plain or compressed, numbered per file.
+
+    Malformed lines, damaged archives and files without a needed column replace ``quarantine``.
+    """
+    received = read_files(spark, folder, SPOT_FIELDS)
+    quarantine.replace(received.faults)
+    if received.fault_count:
+        logger.warning("%d lines or files are set aside in %s", received.fault_count, quarantine.path)
+    records = received.records.withColumn("file_rank", F.shiftright("line_id", PLACE_BITS))
+    numbered = number_by_id(records, "line_id", "record_number", within=["file_rank"])
+    columns = ("file_name", delivery_date().alias("delivery_date"), "record_number", *SPOT_FIELDS)
+    return typed(numbered.select(*columns), SPOT_FIELDS)
+
+
+def _without_files(lines: DataFrame, unwanted: DataFrame) -> DataFrame:
+    names = unwanted.select("file_name", F.lit(True).alias("unwanted")).distinct()
+    marked = lookup_join(lines, names, ["file_name"], "left", spread="line_id")
+    return marked.where("unwanted IS NULL").drop("unwanted")

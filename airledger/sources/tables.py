@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger.functions.sql_text import quoted
 from airledger.layouts import LEGACY_WIDTHS, LIFT_FIELDS, NUMBER_TYPE, SPOT_FIELDS
-from airledger.session import tuned
 from airledger.storage.files import Files, literal_path
 
 # A table may be broadcast if its compressed files are no larger than this.
@@ -66,12 +65,23 @@ SCHEMAS = {
     ),
 }
 
+# The small dimensions that share ``dim_lookup``, and the columns that count for each.
+LOOKUPS = {
+    "site": ("siteid",),
+    "entrypage": ("entrypagenameid",),
+    "usertype": ("usertypeid",),
+    "subscriptiontype": ("subscriptiontypeid",),
+    "program": ("programinid", "programinparentdescription"),
+    "country": ("countryid", "countrysubregiondescription"),
+    "kit": ("sku",),
+}
+
 
 class SourceTables:
     """Reads the tables of one folder with their declared schemas."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = tuned(spark)
+        self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._read: dict[str, DataFrame] = {}
         self._bytes: dict[str, int] = {}
@@ -85,6 +95,14 @@ class SourceTables:
             self._read[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         return self._read[name]
 
+    def datasets(self) -> dict[str, DataFrame]:
+        """Every table that the folder holds, and each part of ``dim_lookup`` as ``dim_<name>``."""
+        files = Files(self.spark, self.folder)
+        found = {name: self.read(name) for name in SCHEMAS if files.exists(self.path(name))}
+        for name, columns in LOOKUPS.items() if "dim_lookup" in found else ():
+            found[f"dim_{name}"] = found["dim_lookup"].where(f"dim_name = '{name}'").select(*columns)
+        return found
+
     def stream(self, name: str) -> DataFrame:
         """The table as a stream that picks up every file added to it."""
         path = self.path(name)

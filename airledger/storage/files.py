@@ -24,6 +24,16 @@ class Files:
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        if self._system.getUri().getScheme() == "file":
+            # The checksum layer over local files fails on any name with a colon.
+            self._system = self._system.getRawFileSystem()
+
+    def qualified(self, path: str) -> str:
+        """``path`` with its scheme and host, so that it means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
 
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
@@ -63,7 +73,7 @@ class Files:
         self.rename(draft, path)
 
     def rename(self, source: str, target: str) -> None:
-        """Give a file a name that is not yet taken."""
+        """Give a file or folder a name that is not yet taken."""
         destination = self._path(target)
         if self._system.exists(destination):
             raise FileExistsError(target)
@@ -71,5 +81,14 @@ class Files:
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"Could not rename {source} to {target}")
 
+    @contextmanager
+    def draft_folder(self, parent: str) -> Iterator[str]:
+        """A new folder below ``parent``, which is removed again unless it has been renamed."""
+        draft = f"{parent}/draft-{uuid.uuid4().hex}"
+        try:
+            yield draft
+        finally:
+            self._system.delete(self._path(draft), True)
+
     def _matches(self, folder: str, pattern: str):
         return self._system.globStatus(self._path(f"{literal_path(folder)}/{pattern}"))

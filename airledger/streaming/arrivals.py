@@ -8,39 +8,49 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airledger.layouts import SPOT_FIELDS
 from airledger.operators.conform import typed
-from airledger.sources.csv_files import csv_options, source_file_name
+from airledger.sources.csv_files import FAULT_COLUMNS, row_schema, split_sizes
+from airledger.sources.csv_splits import MAX_RECORD_BYTES
 from airledger.sources.deliveries import delivery_date
-from airledger.sources.tables import MAX_BYTES_PER_BATCH, SPOT_FILE_SCHEMA
+from airledger.storage.files import Files
+from airledger.streaming.folder_source import DeliveredFiles
 from airledger.streaming.runs import StreamRun
 
 _UNDATED = "undated"
+_FAULTS = "faults"
 
 
-def start_ingest(watched_folder: str, run: StreamRun, line_breaks: bool = True) -> StreamingQuery:
+def start_ingest(
+    watched_folder: str, run: StreamRun, max_record_bytes: int = MAX_RECORD_BYTES
+) -> StreamingQuery:
     """Store every record once, as delivered, in a folder per delivery and one for undated files.
 
-    A file whose header differs from the declared layout stops the stream instead of being misread.
-    Unless ``line_breaks`` inside fields are ruled out, each file is read by one task.
+    Files must be moved into the folder whole. One whose header differs from the declared layout
+    stops the stream instead of being misread. ``ingest_faults`` lists what could not be read.
     """
-    arriving = (
-        run.spark.readStream.schema(SPOT_FILE_SCHEMA)
-        .options(enforceSchema=False, recursiveFileLookup=True, **csv_options(line_breaks))
-        # Copies can keep their old modification times, and must not be skipped for it.
-        .options(maxFileAge="36500d", maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
-        .csv(watched_folder)
-        .select("*", source_file_name())
-        .withColumn("delivery", F.coalesce(delivery_date().cast("string"), F.lit(_UNDATED)))
+    spark, journal = run.spark, f"{run.folder}/files"
+    spark.dataSource.register(DeliveredFiles)
+    arriving = spark.readStream.format(DeliveredFiles.name()).schema(row_schema(SPOT_FIELDS)).load(
+        folder=Files(spark, watched_folder).qualified(watched_folder),
+        journal=Files(spark, journal).qualified(journal),
+        split_bytes=split_sizes(spark)[1],
+        record_bytes=max_record_bytes,
     )
-    sink = arriving.writeStream.format("parquet").option("path", _records_path(run))
-    return run.start(sink.partitionBy("delivery"))
+    fault = F.when(F.col("reason").isNotNull(), _FAULTS)
+    delivery = F.coalesce(fault, delivery_date().cast("string"), F.lit(_UNDATED))
+    sink = arriving.withColumn("delivery", delivery).writeStream.format("parquet")
+    return run.start(sink.option("path", _records_path(run)).partitionBy("delivery"))
 
 
 def ingested_spots(run: StreamRun) -> DataFrame:
     """All ingested records, typed, with ``file_name`` and ``delivery_date``."""
-    schema = f"{SPOT_FILE_SCHEMA}, file_name string, delivery string"
-    stored = run.spark.read.schema(schema).parquet(_records_path(run))
-    dated = stored.selectExpr("* EXCEPT (delivery)", "try_cast(delivery AS date) AS delivery_date")
-    return typed(dated, SPOT_FIELDS)
+    records = _stored(run).where(F.col("delivery") != _FAULTS)
+    date = F.expr("try_cast(delivery AS date) AS delivery_date")
+    return typed(records.select(*SPOT_FIELDS, "file_name", date), SPOT_FIELDS)
+
+
+def ingest_faults(run: StreamRun) -> DataFrame:
+    """The malformed lines and damaged archives that the ingest has met."""
+    return _stored(run).where(F.col("delivery") == _FAULTS).select(*FAULT_COLUMNS)
 
 
 def current_snapshot(run: StreamRun) -> DataFrame:
@@ -64,6 +74,11 @@ def file_statuses(run: StreamRun) -> DataFrame:
     )
 
 
+def _stored(run: StreamRun) -> DataFrame:
+    reader = run.spark.read.schema(f"{row_schema(SPOT_FIELDS)}, delivery string")
+    return reader.parquet(_records_path(run))
+
+
 def _records_path(run: StreamRun) -> str:
     return f"{run.folder}/records"
 

@@ -10,6 +10,7 @@ import pytest
 from airledger.cli import NOTHING_LOADED, main
 from airledger.jobs.publish import publish_reports, republish
 from airledger.jobs.refresh import attributed_refresh, rekeyed_refresh
+from airledger.jobs.release import release_deliveries
 from airledger.jobs.replay import replay_deliveries
 from airledger.jobs.upsert import apply_delivery, upsert_deliveries
 from airledger.jobs.warehouse import Warehouse
@@ -42,9 +43,9 @@ def current_folder(spark, path):
     return Path(path) / Versions(spark, path).current().folders[0]
 
 
-def handoff_lines(warehouse, date):
-    folder = current_folder(warehouse.spark, warehouse.path_for("handoff", date))
-    return [line for file in sorted(folder.glob("*.csv")) for line in file.read_text().splitlines()]
+def handoff_lines(warehouse, date, area="handoff"):
+    files = sorted(Path(warehouse.path_for(area, date)).rglob("*.csv"))
+    return [line for file in files for line in file.read_text().splitlines()]
 
 
 @pytest.fixture
@@ -95,11 +96,24 @@ def test_findings_do_not_block_and_a_second_run_changes_nothing(spark, folders,
 
     assert tuples(attributed_refresh(spark, *folders)) == summary
     assert tuples(warehouse.master.read()) == master
+    assert len(handoff_lines(warehouse, FIRST)) == 1 + 3
+
+
+def test_an_unclosed_quote_costs_one_record_and_is_reported(spark, folders, warehouse, tmp_path):
+    # The broken title is made up for the test.
+    file = tmp_path / f"spots/_late {SECOND}T10:30.csv"
+    write_csv(file, SPOT_FIELDS, [spot(n, creative_title=f"title {n};") for n in range(100)])
+    file.write_text(file.read_text().replace("title 9;", '"Big sale'))
+    summary = tuples(attributed_refresh(spark, *folders), "dataset", "row_count", "spend")
+    assert ("current_feed_load", 99, 99_000) in summary
+    faults = warehouse.findings(SECOND, "malformed_spots").read()
+    assert tuples(faults, "file_name", "reason") == [(file.name, "broken quoting")]
 
 
-def test_a_rejected_delivery_gets_a_handoff_but_touches_no_table(spark, folders, warehouse):
+def test_a_rejected_delivery_is_staged_apart_and_touches_no_table(spark, folders, warehouse):
     assert attributed_refresh(spark, *folders, GateBounds(max_age_days=0)).isEmpty()
-    assert len(handoff_lines(warehouse, FIRST)) == 1 + 3
+    assert len(handoff_lines(warehouse, FIRST, "rejected")) == 1 + 3
+    assert not Path(warehouse.root, "handoff").exists()
     assert warehouse.findings(FIRST, "gate").read().where("NOT passed").count() == 1
     assert not Path(warehouse.root, "tables").exists()
     assert not Path(warehouse.root, "reports").exists()
@@ -145,7 +159,7 @@ def test_a_rekeyed_refresh_publishes_what_the_definition_says(spark, sample, tmp
 
 
 def test_a_rekeyed_refresh_hands_off_integer_ids(spark, empty, tmp_path, warehouse):
-    file = tmp_path / f"early/airings {FIRST}.csv"
+    file = tmp_path / f"early/_airings: {FIRST}.csv"
     write_csv(file, EARLY_FIELDS, [spot("", network="B"), spot("", network="A")])
     with file.open("a") as end:
         end.write('C,"cut off\n')
@@ -192,6 +206,44 @@ def test_upserts_may_come_late_twice_or_after_a_stop(spark, awkward, warehouse):
     assert warehouse.findings(dt.date(2018, 3, 14), "spots_without_id").read().count() == 1
 
 
+def test_a_file_that_lands_late_reaches_the_replay_and_the_upsert(spark, tables, warehouse):
+    rows = [{"line_id": n, "file_name": f"{FIRST} part {n}.csv", **spot(f"id {n}")} for n in (1, 2)]
+    for landed in (rows[:1], rows, rows):
+        inputs = Inputs(spark, tables(spot_deliveries=landed))
+        assert tuples(replay_deliveries(inputs, warehouse), "row_count") == [(len(landed),)]
+        assert upsert_deliveries(inputs.read("spot_deliveries"), warehouse).count() == len(landed)
+    assert warehouse.master.versions.current().number == 2
+
+
+def test_only_approved_deliveries_are_in_the_loaders_folder(spark, tables, tmp_path):
+    rows = [{"line_id": n, "file_name": f"{d}.csv", **spot("a")} for n, d in enumerate((FIRST, SECOND))]
+    inputs = Inputs(spark, tables(spot_deliveries=rows))
+
+    def release(max_age_days):
+        folders = f"{tmp_path}/staging", f"{tmp_path}/loader"
+        found = release_deliveries(inputs, *folders, GateBounds(max_age_days=max_age_days))
+        counts = tuples(found, "delivery_date", "staged_records", "released_records")
+        return counts, sorted((tmp_path / "loader").rglob("*.csv"))
+
+    counts, files = release(14)
+    assert counts == [(FIRST, 1, 1), (SECOND, 1, 1)]
+    still_approved = [file for file in files if file.parent.name == "2017_09_15"]
+    assert release(3) == ([(FIRST, 1, 1), (SECOND, 1, 0)], still_approved)
+
+
+def test_the_command_line_joins_the_master_to_facts(spark, sample, warehouse, tmp_path):
+    warehouse.resume(Inputs(spark, sample).legacy)
+    statement = """
+        SELECT count(*) > 0 FROM master_log
+        JOIN fact_subscription ON calendar_spotdate = date(signupcreatedate)
+        JOIN dim_promotion USING (promotionid) JOIN dim_country USING (countryid)
+    """
+    folders = ["--warehouse", warehouse.root, "--tables", sample, "--out", f"{tmp_path}/answer"]
+    assert main(["sql", statement, *folders]) == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/answer")) == [(True,)]
+    assert not spark.catalog.tableExists("master_log")
+
+
 def test_the_command_line_refreshes_and_answers_sql(spark, folders, tmp_path, capsys):
     options = zip(("--spots", "--attribution", "--tables", "--warehouse"), folders)
     refresh = ["refresh", *(part for option in options for part in option)]
@@ -214,9 +266,10 @@ def test_the_command_line_refreshes_and_answers_sql(spark, folders, tmp_path, ca
 def test_the_command_line_bulk_loads_files(spark, tmp_path, warehouse, capsys):
     write_csv(tmp_path / "in/good.csv", EARLY_FIELDS, [spot("a")])
     write_csv(tmp_path / "in/bad.csv", EARLY_FIELDS, [spot("b"), spot("c", spot_rate="free")])
-    assert main(["bulk-load", "--spots", f"{tmp_path}/in", "--warehouse", warehouse.root]) == 0
-    assert "unreadable spot_rate" in capsys.readouterr().out
-    assert tuples(warehouse.table("early_spots").read(), "omd_id") == [("a",)]
+    for _ in range(2):
+        assert main(["bulk-load", "--spots", f"{tmp_path}/in", "--warehouse", warehouse.root]) == 0
+        assert capsys.readouterr().out.count("unreadable spot_rate") == 1
+        assert tuples(warehouse.table("early_spots").read(), "omd_id") == [("a",)]
 
 
 def test_the_command_line_lists_and_runs_queries(spark, sample, capsys):

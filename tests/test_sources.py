@@ -1,14 +1,19 @@
 """Reading real files and raw lines."""
 
 import datetime as dt
+import gzip
 import random
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from airledger.layouts import SPOT_FIELDS
 from airledger.sources import csv_files
+from airledger.sources.csv_splits import CsvFile, read_split, splits_of, walk_files
 from airledger.sources.deliveries import delivery_rows, list_deliveries
-from airledger.sources.loading import bulk_load, scan_lines
+from airledger.sources.loading import bulk_load, load_spot_files, scan_lines
 from airledger.sources.raw_lines import infer_columns
 from airledger.storage.tables import StoredTable
 from tests.support import numbered, tuples, write_csv
@@ -34,10 +39,20 @@ def stored(spark, tmp_path):
 
 
 @pytest.fixture
-def tiny_splits(setting, monkeypatch):
+def tiny_splits(setting):
     setting("spark.sql.files.maxPartitionBytes", "700")
     setting("spark.sql.files.openCostInBytes", "0")
-    monkeypatch.setattr(csv_files, "MAX_BYTES_FOR_ONE_TASK", 700)
+
+
+def read_in_splits(folder, content, split_bytes, longest=64):
+    """The records and the faults of a file with the columns p and q, without Spark."""
+    (folder / "a.csv").write_bytes(content)
+    [file] = walk_files(f"file:{folder}")
+    splits = splits_of(file, 0, split_bytes)
+    rows = [row for s in splits for batch in read_split(s, "pq", longest) for row in batch.to_pylist()]
+    assert len({row["line_id"] for row in rows}) == len(rows)
+    records = [(row["p"], row["q"]) for row in rows if not row["reason"]]
+    return records, [(row["reason"], row["line_text"]) for row in rows if row["reason"]]
 
 
 def test_vendor_files_bind_by_their_own_headers(spark, tmp_path):
@@ -61,9 +76,9 @@ def test_a_file_without_a_wanted_column_is_named(spark, tmp_path):
 def test_a_byte_order_mark_and_undecodable_bytes_are_tolerated(spark, tmp_path):
     # The stray byte is made up for the test.
     (tmp_path / "a.csv").write_bytes(b"\xef\xbb\xbfomd_id,x\r\na\x92b,1\r\n")
-    files = csv_files.list_files(spark, str(tmp_path))
-    assert tuples(csv_files.read_columns(spark, files, ["omd_id"]), "omd_id") == [("a�b",)]
-    assert tuples(csv_files.read_lines(spark, files), "line_text") == [("a�b,1",), ("omd_id,x",)]
+    records, lines = (csv_files.read_files(spark, str(tmp_path), f).records for f in (["omd_id"], None))
+    assert tuples(records, "omd_id") == [("a�b",)]
+    assert tuples(lines, "line_text") == [("a�b,1",), ("omd_id,x",)]
 
 
 def test_line_ids_follow_file_order_however_files_are_split(spark, tmp_path, tiny_splits):
@@ -71,11 +86,9 @@ def test_line_ids_follow_file_order_however_files_are_split(spark, tmp_path, tin
     for name, count in (("a.csv", 30), ("b.csv", 900), ("c.csv", 5)):
         expected += [(name, str(number)) for number in range(count)]
         write_csv(tmp_path / name, ["n"], [{"n": number} for number in range(count)])
-    files = csv_files.list_files(spark, str(tmp_path))
     for rows in (
-        csv_files.read_columns(spark, files, ["n"]),
-        csv_files.read_columns(spark, files, ["n"], line_breaks=False),
-        csv_files.read_lines(spark, files).where("line_text <> 'n'"),
+        csv_files.read_files(spark, str(tmp_path), ["n"]).records,
+        csv_files.read_files(spark, str(tmp_path), None).records.where("line_text <> 'n'"),
     ):
         found = tuples(rows)
         assert [row[1:] for row in found] == expected
@@ -90,23 +103,70 @@ def test_large_files_with_line_breaks_in_fields_are_split_exactly(spark, tmp_pat
         rows = [{field: "".join(rng.choices(pieces, k=3)) for field in "pq"} for _ in range(60)]
         write_csv(tmp_path / name, "pq", rows, lineterminator=line_end)
         expected += [(name, row["q"], row["p"]) for row in rows]
-    found = csv_files.read_columns(spark, csv_files.list_files(spark, str(tmp_path)), ["q", "p"])
+    found = csv_files.read_files(spark, str(tmp_path), ["q", "p"]).require_every_line().records
     assert [row[1:] for row in tuples(found)] == expected
+    scan = csv_files.scan_files(spark, csv_files.list_files(spark, str(tmp_path)), ["p"])
+    assert scan.where("file_name = 'a.csv'").selectExpr("spark_partition_id()").distinct().count() > 8
+
+
+# The damage in these files is made up for the test.
+@pytest.mark.parametrize(("body", "records", "faults"), [
+    (b'1,5" disk\n2,x', [("1", '5" disk'), ("2", "x")], []),
+    (b'1,"x\r\ny"\r\n\r\n2,""\r\n', [("1", "x\r\ny"), ("2", None)], []),
+    (b'1,"Big sale\n2,x\n3,"y"\n', [("2", "x"), ("3", "y")], [("broken quoting", '1,"Big sale')]),
+    (b"1,x\r2,y\r", [("1", "x"), ("2", "y")], []),
+    (b"1,a, b\n2\n", [], [("wrong number of fields", "1,a, b"), ("wrong number of fields", "2")]),
+    (b"1," + b"x" * 500 + b"\n2,y", [("2", "y")], [("too long", "1," + "x" * 62)]),
+    (b'1,"' + b"\n" * 70 + b'"\n2,y', [("2", "y")], [("broken quoting", t) for t in ('1,"', '"')]),
+])
+def test_every_line_is_loaded_or_reported_at_any_split_size(tmp_path, body, records, faults):
+    for split_bytes in (1, 2, 7, 100, 10_000):
+        assert read_in_splits(tmp_path, b"p,Q\r" + body, split_bytes) == (records, faults)
+
+
+def test_any_bytes_read_the_same_wherever_they_are_split(tmp_path):
+    parts = st.sampled_from([b'"', b",", b"\n", b"\r\n", b"a", b"b,c\n", b'","\n', b'd,"', b'"\n'])
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.lists(parts, min_size=20, max_size=120), st.integers(1, 40))
+    def check(body, split_bytes):
+        content = b"".join([b"p,q\n", *body])
+        whole = read_in_splits(tmp_path, content, len(content), longest=12)
+        assert read_in_splits(tmp_path, content, split_bytes, longest=12) == whole
+
+    check()
+
+
+def test_no_file_is_skipped_for_its_name_or_its_compression(spark, tmp_path, stored):
+    names = ["_late 2017-09-04.csv", ".draft 2017-09-04.csv", "b 2017-09-04T10:30.csv"]
+    for name in names:
+        write_csv(tmp_path / "in" / name, SPOT_FIELDS, [{"omd_id": "z\r\n"}, {"omd_id": "a"}])
+    archive = gzip.compress((tmp_path / "in" / names[0]).read_bytes())
+    (tmp_path / "in/packed 2017-09-04.csv.gz").write_bytes(archive)
+    (tmp_path / "in/cut.csv.gz").write_bytes(archive[:-5])
+    quarantine = stored("quarantine")
+    spots = load_spot_files(spark, f"{tmp_path}/in", quarantine)
+    assert tuples(spots, "file_name", "delivery_date", "record_number", "omd_id") == [
+        (name, DAY, *record)
+        for name in sorted([*names, "packed 2017-09-04.csv"])
+        for record in ((1, "z\r\n"), (2, "a"))
+    ]
+    [(name, reason)] = tuples(quarantine.read(), "file_name", "reason")
+    assert f"{name} {reason}".startswith("cut.csv is a damaged archive")
 
 
-@pytest.mark.parametrize("longest_record", [100, 10_000])
-def test_a_stray_quote_in_a_large_file_is_an_error(
-    spark, tmp_path, tiny_splits, monkeypatch, longest_record
-):
-    monkeypatch.setattr("airledger.sources.line_breaks.MAX_LINES_PER_RECORD", longest_record)
-    (tmp_path / "a.csv").write_text('p\n5" disk\n' + "fine\n" * 500)
-    with pytest.raises(ValueError, match="a.csv has a stray quote"):
-        csv_files.read_columns(spark, csv_files.list_files(spark, str(tmp_path)), ["p"])
+def test_malformed_vendor_lines_are_quarantined_or_refused(spark, tmp_path, stored):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text(",".join(VENDOR_HEADER) + '\n"a,,,,,\nb,,,,,\n')
+    with pytest.raises(ValueError, match="a.csv: broken quoting"):
+        csv_files.read_attribution(spark, f"{tmp_path}/in")
+    lifts = csv_files.read_attribution(spark, f"{tmp_path}/in", stored("quarantine"))
+    assert (lifts.count(), stored("quarantine").read().count()) == (1, 1)
 
 
 def test_the_newest_files_are_chosen_by_the_date_in_their_names():
     names = ["a 2017-09-04.csv", "b 2017-08-28 resent 2017-12-01.csv", "c.csv", "d 2017-09-04.csv"]
-    files = [csv_files.CsvFile(rank, name, name, size=1) for rank, name in enumerate(names)]
+    files = [CsvFile(name, "folder", name, size=1) for name in names]
     assert csv_files.newest_files(files) == (DAY, [files[0], files[3]])
     assert csv_files.newest_files(files[2:3]) == (None, [])
 
