@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.measures import or_zero
 from airledger.functions.periods import PERIOD_COLUMNS, Period, period_start
-from airledger.operators.star import Dimension, match_dimensions, star_totals
+from airledger.operators.star import Dimension, star_totals
 from airledger.sources.tables import SourceTables
 
 CORE_TRAFFIC = "core brand"
@@ -72,15 +72,6 @@ class Fact:
         named = [(or_zero(s) if self.counts else s).alias(name) for name, s in sums.items()]
         return self.by_channel(period).groupBy(PERIOD_COLUMNS[period]).agg(*named)
 
-    def tv_amounts(self, period: Period) -> DataFrame:
-        """What each matching row adds to ``tv_totals``. Not being an aggregate, it can stream."""
-        credited = [
-            self._if_tv(amount * F.col("copies")).alias(name)
-            for name, amount in self.amounts.items()
-        ]
-        matched = match_dimensions(self.rows, self.dimensions)
-        return matched.select(period_start(self.time, period), *credited)
-
     def _if_tv(self, amount: Column) -> Column:
         if self.tv_channels is None:
             return amount

@@ -4,6 +4,8 @@ Spark's own overwrite empties a folder before it knows that the write will succe
 write goes to a new folder, and readers see it only once a small commit file names it. Nothing is
 deleted, so a reader that is midway through an older version is never disturbed. A path is meant
 to have one writer at a time.
+
+Appended folders are merged as they pile up, so a table of n appends has about 3 log4(n) of them.
 """
 
 import json
@@ -13,10 +15,16 @@ from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger.storage.files import Files, literal_path
 
+# Once a table ends in this many folders that hold equally many appends, they become one.
+FOLDERS_PER_MERGE = 4
+
+_REVISION = "_revision"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -93,12 +101,12 @@ class StoredTable:
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later writes do not change them."""
         version = version or self.versions.current()
-        return self._scan(version, version.folders)
+        return self._scan(version, version.folders).drop(_REVISION)
 
     def last_written(self) -> DataFrame:
-        """Only the rows that the latest ``replace`` or ``append`` wrote."""
+        """Only the rows that the latest ``replace``, ``append`` or ``upsert`` was given."""
         version = self.versions.current()
-        return self._scan(version, version.folders[-1:])
+        return self._scan(version, version.folders[-1:]).drop(_REVISION)
 
     def replace(self, rows: DataFrame, **labels: Any) -> DataFrame:
         """Make ``rows`` the whole table, and return it as stored."""
@@ -108,20 +116,46 @@ class StoredTable:
         """Add ``rows`` to the table, and return all of it as stored."""
         return self._write(rows, labels, keep_existing=True)
 
-    def _write(self, rows: DataFrame, labels: dict[str, Any], keep_existing: bool) -> DataFrame:
+    def upsert(self, rows: DataFrame, key: Sequence[str], **labels: Any) -> DataFrame:
+        """Write only ``rows``, one per ``key``. They hide the table's earlier rows of their keys."""
         previous = self.versions.latest()
-        kept = previous.folders if previous and keep_existing else []
-        if kept and _schema(previous).simpleString() != rows.schema.simpleString():
-            raise ValueError(f"The rows to append do not have the columns of {self.path}")
+        revision = F.lit(previous.number if previous else 0).cast("bigint")
+        return self.append(rows.withColumn(_REVISION, revision), key=list(key), **labels)
+
+    def _write(self, rows: DataFrame, labels: dict[str, Any], keep_existing: bool) -> DataFrame:
+        previous, appends = self.versions.latest(), {}
+        if previous and keep_existing:
+            if _schema(previous).simpleString() != rows.schema.simpleString():
+                raise ValueError(f"The rows to append do not have the columns of {self.path}")
+            appends = self._compacted(previous)
+        appends[self._write_folder(rows)] = 1
+        labels = {**labels, "schema": rows.schema.jsonValue(), "appends": list(appends.values())}
+        return self.read(self.versions.commit(previous, list(appends), labels))
+
+    def _compacted(self, version: Version) -> dict[str, int]:
+        """Folders with the rows of ``version``, each with the number of appends that it holds."""
+        folders, counts = version.folders, version.labels.get("appends", [1] * len(version.folders))
+        kept = len(folders)
+        while counts[-FOLDERS_PER_MERGE:] == counts[-1:] * FOLDERS_PER_MERGE:
+            counts = [*counts[:-FOLDERS_PER_MERGE], counts[-1] * FOLDERS_PER_MERGE]
+            kept = len(counts) - 1
+        if folders[kept:]:
+            merged = self._scan(version, folders[kept:]).hint("rebalance", *self.partition_by)
+            folders = [*folders[:kept], self._write_folder(merged)]
+        return dict(zip(folders, counts))
+
+    def _write_folder(self, rows: DataFrame) -> str:
         folder = self.versions.new_folder()
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
-        labels = {**labels, "schema": rows.schema.jsonValue()}
-        return self.read(self.versions.commit(previous, [*kept, folder], labels))
+        return folder
 
     def _scan(self, version: Version, folders: list[str]) -> DataFrame:
-        schema = _schema(version)
+        schema, key = _schema(version), version.labels.get("key")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*(literal_path(f"{self.path}/{folder}") for folder in folders))
+        if key and len(folders) > 1:
+            newest = F.max_by(F.struct(*schema.names), _REVISION).alias("newest")
+            rows = rows.groupBy(*key).agg(newest).select("newest.*")
         return rows.to(schema.toNullable())
 
 

@@ -1,5 +1,7 @@
 """Keeping visit counts and acquisition costs current while the facts stream in."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,7 @@ from airledger.plans.conversions import CORE_TRAFFIC, DNA_TRAFFIC, Conversions
 from airledger.reports.grids import with_cost_ratios
 from airledger.reports.spend import period_spend
 from airledger.storage.scratch import checkpointed
-from airledger.streaming.runs import StreamRun, append_unseen, merge_once, sums
+from airledger.streaming.runs import StreamRun, append_unseen, merge_once, sums, upsert_once
 
 _VISIT_KINDS = {
     "visits": "true",
@@ -25,13 +27,10 @@ def start_hourly_visits(visits: DataFrame, run: StreamRun) -> StreamingQuery:
     seen = run.table("seen_visits", ["month_of"])
     amounts = [F.expr(f"if({rule}, 1L, 0L) AS {name}") for name, rule in _VISIT_KINDS.items()]
 
-    def per_hour(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("siteid", "hour_of").agg(*sums(*_VISIT_KINDS))
-
     def update(batch: DataFrame, batch_id: int) -> None:
         new = append_unseen(seen, batch_id, batch)
         counted = new.select("siteid", hour_start("servertimemst").alias("hour_of"), *amounts)
-        merge_once(run.result, batch_id, counted, per_hour)
+        upsert_once(run.result, batch_id, counted, ["siteid", "hour_of"])
 
     tracked = visits.where("servertimemst IS NOT NULL AND spidervisit = 0 AND visitnumber <> 0")
     filed = tracked.select("*", period_start("servertimemst", "month"))
@@ -41,26 +40,24 @@ def start_hourly_visits(visits: DataFrame, run: StreamRun) -> StreamingQuery:
 def start_monthly_costs(master: DataFrame, streams: Conversions, run: StreamRun) -> StreamingQuery:
     """Keep monthly orders and their cost in ``run.result``, restating months that get late rows.
 
-    The stream's state is one row per month, so it needs no watermark. Spend is read at the start.
+    Each micro-batch is summed like a batch report, before it meets any large dimension, and added
+    to a table with one row per month. That needs no watermark. Spend is read at the start.
     """
     spend = checkpointed(period_spend(master).select("month_of", "tv_spend"))
+    facts, totals = {"signup": streams.signups, "kit": streams.kits}, run.table("order_totals")
 
-    def update(changed_months: DataFrame, batch_id: int) -> None:
-        months = changed_months.select("month_of", *_ORDER_TOTALS, F.lit(1).alias("recency"))
-        if run.result.exists():
-            months = months.union(run.result.read().select("month_of", *_ORDER_TOTALS, F.lit(0)))
-        latest = months.groupBy("month_of").agg(
-            *(F.max_by(name, "recency").alias(name) for name in _ORDER_TOTALS)
+    def per_month(rows: DataFrame) -> DataFrame:
+        return rows.where("month_of IS NOT NULL").groupBy("month_of").agg(*sums(*_ORDER_TOTALS))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        signups, kits = (
+            replace(fact, rows=batch.where(F.col("fact") == name)).tv_totals("month")
+            for name, fact in facts.items()
         )
-        costed = latest.join(spend, "month_of", "left").select(*spend.columns, *_ORDER_TOTALS)
-        run.result.replace(with_cost_ratios(costed))
+        orders = signups.unionByName(kits, allowMissingColumns=True)
+        costed = merge_once(totals, batch_id, orders, per_month).join(spend, "month_of", "left")
+        run.result.replace(with_cost_ratios(costed.select(*spend.columns, *_ORDER_TOTALS)))
 
-    signups, kits = streams.signups.tv_amounts("month"), streams.kits.tv_amounts("month")
-    orders = signups.unionByName(kits, allowMissingColumns=True).where("month_of IS NOT NULL")
-    state = orders.groupBy("month_of").agg(*sums(*_ORDER_TOTALS))
-    writer = state.writeStream.outputMode("update").foreachBatch(update)
-    # A dimension that is too large to broadcast needs all shuffle partitions for its join.
-    dimensions = (*streams.signups.dimensions.values(), *streams.kits.dimensions.values())
-    if all(dimension.small for dimension in dimensions):
-        return run.start_with_small_state(writer)
-    return run.start(writer)
+    signups, kits = (fact.rows.withColumn("fact", F.lit(name)) for name, fact in facts.items())
+    both = signups.unionByName(kits, allowMissingColumns=True)
+    return run.start(both.writeStream.foreachBatch(update))

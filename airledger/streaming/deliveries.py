@@ -21,7 +21,7 @@ from airledger.streaming.runs import (
     append_unseen,
     cached,
     merge_once,
-    partitions_touched,
+    rows_matching,
     sums,
 )
 
@@ -72,10 +72,11 @@ def start_attribution_pairs(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         new = append_once(arrivals, batch_id, batch.withColumn("batch_id", F.expr(f"{batch_id}L")))
-        known = partitions_touched(arrivals, new)
-        pairs = _pairs(spots=new, attribution=known)
+        spots, attribution = (new.dropna(subset=f"{kind}_line_id") for kind in ("spot", "attribution"))
+        pairs = _pairs(spots, rows_matching(arrivals, spots, _SPOT_KEY))
         if batch_id > 0:
-            pairs = pairs.unionByName(_pairs(known.where(f"batch_id < {batch_id}"), new))
+            waiting = rows_matching(arrivals, attribution, _SPOT_KEY).where(f"batch_id < {batch_id}")
+            pairs = pairs.unionByName(_pairs(waiting, attribution))
         append_once(run.result, batch_id, pairs)
 
     both = side(spot_rows, "spot_line_id", _FROM_SPOT).unionByName(

@@ -12,7 +12,7 @@ def stream_delivery_checks(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None
 ) -> DataFrame:
     """Each spot delivery's validation scorecard, updated as its files arrive."""
-    inputs, run = Inputs(spark, data_dir), run or StreamRun.temporary(spark)
+    inputs, run = _prepared(spark, data_dir, run)
     deliveries.start_scorecards(inputs.stream("spot_deliveries"), run).awaitTermination()
     return run.result.read()
 
@@ -21,7 +21,7 @@ def stream_attribution_join(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None
 ) -> DataFrame:
     """Spots paired with their lift as soon as both have arrived, whichever comes first."""
-    inputs, run = Inputs(spark, data_dir), run or StreamRun.temporary(spark)
+    inputs, run = _prepared(spark, data_dir, run)
     spots, attribution = inputs.stream("spot_deliveries"), inputs.stream("attribution_deliveries")
     deliveries.start_attribution_pairs(spots, attribution, run).awaitTermination()
     return run.result.read()
@@ -31,7 +31,7 @@ def stream_weekly_spend(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None
 ) -> DataFrame:
     """Weekly spend kept current, with each arriving delivery replacing the last."""
-    inputs, run = Inputs(spark, data_dir), run or StreamRun.temporary(spark)
+    inputs, run = _prepared(spark, data_dir, run)
     spots = inputs.stream("spot_deliveries")
     deliveries.start_weekly_spend(spots, inputs.legacy, run).awaitTermination()
     return run.result.read()
@@ -41,7 +41,7 @@ def stream_hourly_visits(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None
 ) -> DataFrame:
     """Visits per site and hour, from a stream that has late and resent rows."""
-    inputs, run = Inputs(spark, data_dir), run or StreamRun.temporary(spark)
+    inputs, run = _prepared(spark, data_dir, run)
     conversions.start_hourly_visits(inputs.stream("fact_visits"), run).awaitTermination()
     return run.result.read()
 
@@ -50,7 +50,14 @@ def stream_monthly_costs(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None
 ) -> DataFrame:
     """Monthly cost per order, restated as signups, kit sales and returns stream in."""
-    inputs, run = Inputs(spark, data_dir), run or StreamRun.temporary(spark)
+    inputs, run = _prepared(spark, data_dir, run)
     streams = Conversions(inputs, streaming=True)
     conversions.start_monthly_costs(inputs.counted_master, streams, run).awaitTermination()
     return run.result.read()
+
+
+def _prepared(
+    spark: SparkSession, data_dir: str, run: StreamRun | None
+) -> tuple[Inputs, StreamRun]:
+    run = run or StreamRun.temporary(spark)
+    return Inputs(run.spark, data_dir), run

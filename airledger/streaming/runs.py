@@ -12,22 +12,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airledger.operators.joins import absent_from
+from airledger.session import private_session
 from airledger.storage.scratch import scratch_folder
 from airledger.storage.tables import StoredTable
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SMALL_STATE_PARTITIONS = 4
 
+# Up to this many rows, a batch's keys are broadcast as hashes of eight bytes each.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 class StreamRun:
     """The folder in which one streaming job keeps its checkpoint, working tables and ``result``.
 
     Given an interval such as ``"5 minutes"``, the job keeps running and looks for files that often.
-    Without one it takes what has arrived and stops, which suits a scheduler.
+    Without one it takes what has arrived and stops, which suits a scheduler. The job's
+    streams should be read through ``spark``, a private copy of the caller's session.
     """
 
     def __init__(self, spark: SparkSession, folder: str, every: str | None = None):
-        self.spark = spark
+        self.spark = private_session(spark)
         self.folder = str(folder).rstrip("/")
         self.every = every
         self.result = self.table("result")
@@ -46,16 +51,9 @@ class StreamRun:
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def start_with_small_state(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start an aggregate of few rows, without a state store for every shuffle partition.
-
-        A query copies the session's settings as it starts, so they can be restored at once.
-        """
-        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        """Start an aggregate of few rows, without a state store for every shuffle partition."""
         self.spark.conf.set(_SHUFFLE_PARTITIONS, _SMALL_STATE_PARTITIONS)
-        try:
-            return self.start(writer)
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        return self.start(writer)
 
 
 @contextmanager
@@ -83,7 +81,7 @@ def append_unseen(seen: StoredTable, batch_id: int, rows: DataFrame) -> DataFram
     """
     unseen = rows.distinct()
     if seen.exists():
-        unseen = absent_from(unseen, partitions_touched(seen, rows), rows.columns)
+        unseen = absent_from(unseen, rows_matching(seen, rows, rows.columns), rows.columns)
     return append_once(seen, batch_id, unseen)
 
 
@@ -101,11 +99,35 @@ def merge_once(
     return table.replace(summarise(rows), batch_id=batch_id)
 
 
-def partitions_touched(table: StoredTable, rows: DataFrame) -> DataFrame:
-    """The rows of a table that is partitioned by one date, for the dates that ``rows`` have."""
-    [column] = table.partition_by
-    dates = [date for (date,) in rows.select(column).distinct().collect()]
-    return table.read().where(F.col(column).isin(dates))
+def upsert_once(
+    table: StoredTable, batch_id: int, amounts: DataFrame, key: Sequence[str]
+) -> None:
+    """Add a batch's amounts to a table of sums per ``key``, writing only the sums that change."""
+    if _has_taken(table, batch_id):
+        return
+    totals = sums(*(name for name in amounts.columns if name not in key))
+    changes = amounts.groupBy(*key).agg(*totals).withColumn("is_changed", F.lit(True))
+    if table.exists():
+        changes = changes.unionByName(rows_matching(table, changes, key), allowMissingColumns=True)
+        changes = changes.groupBy(*key).agg(*totals, F.max("is_changed").alias("is_changed"))
+    table.upsert(changes.where("is_changed").drop("is_changed"), key, batch_id=batch_id)
+
+
+def rows_matching(table: StoredTable, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows that share a ``key`` with ``batch``, and perhaps some more.
+
+    Only the batch's partitions are read. Unless it is a large one, they are filtered by its keys
+    during the scan, so that what is shuffled later grows with the batch and not with the table.
+    """
+    touched = (F.collect_set(column) for column in table.partition_by)
+    size, *partitions = batch.select(F.count("*"), *touched).first()
+    stored = table.read()
+    for column, values in zip(table.partition_by, partitions):
+        stored = stored.where(F.col(column).isin(values))
+    if size > MAX_BROADCAST_KEYS:
+        return stored
+    hashes = F.broadcast(batch.select(F.xxhash64(*key).alias("_hash")))
+    return stored.join(hashes, F.xxhash64(*key) == F.col("_hash"), "left_semi")
 
 
 def sums(*columns: str) -> list[Column]:

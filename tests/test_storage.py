@@ -90,7 +90,8 @@ def test_handoff_records_have_the_loaders_exact_form(spark, frame, tmp_path):
         ("two\r\nlines", Decimal(0), None),
         ("", Decimal("9999999999.99999"), None),
     ])
-    assert tuples(read_records(spark, write_handoff(rows, str(tmp_path)))) == [
+    folder = write_handoff(rows, f"{tmp_path}/out", f"{tmp_path}/history")
+    assert tuples(read_records(spark, folder)) == [
         ('"a ""b"", c\\",-0.000010,',),
         ('"two\r\nlines",0.000000,',),
         ("#1 ,1234.500000,09/04/2017",),
@@ -100,12 +101,36 @@ def test_handoff_records_have_the_loaders_exact_form(spark, frame, tmp_path):
 
 def test_every_handoff_file_has_a_header(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("airledger.storage.handoff.RECORDS_PER_FILE", 4)
-    folder = write_handoff(spark.range(10, numPartitions=1), str(tmp_path))
+    folder = write_handoff(spark.range(10, numPartitions=1), f"{tmp_path}/out", f"{tmp_path}/old")
     files = [list(csv.reader(p.read_text().splitlines())) for p in Path(folder).glob("*.csv")]
     assert [file[0] for file in files] == [["id"]] * 3
     assert read_records(spark, folder).count() == 10
 
 
+def test_a_handoff_folder_always_holds_exactly_one_copy(spark, tmp_path, failing_rows):
+    def hand_off(rows):
+        write_handoff(rows, f"{tmp_path}/out", f"{tmp_path}/history")
+        return sorted((tmp_path / "out").rglob("*.csv"))
+
+    assert hand_off(spark.range(10)) == hand_off(spark.range(10).repartition(3))
+    files = hand_off(spark.range(4))
+    with pytest.raises(SparkRuntimeException):
+        hand_off(failing_rows)
+    assert sorted((tmp_path / "out").rglob("*.csv")) == files
+    assert spark.read.csv(f"{tmp_path}/out", header=True).count() == 4
+    [replaced] = (tmp_path / "history").iterdir()
+    assert spark.read.csv(str(replaced), header=True).count() == 10
+
+
+def test_upserts_write_only_their_rows_and_folders_are_merged(spark, table, monkeypatch):
+    monkeypatch.setattr("airledger.storage.tables.FOLDERS_PER_MERGE", 2)
+    for step in range(9):
+        table.upsert(spark.range(step, step + 2).selectExpr("id", f"{step} AS step"), ["id"])
+        assert len(table.versions.current().folders) == step.bit_count() + 1
+    assert tuples(table.last_written()) == [(8, 8), (9, 8)]
+    assert tuples(table.read()) == [(number, min(number, 8)) for number in range(10)]
+
+
 def session_with(master, configured_folder):
     session = Mock()
     session.conf.get.return_value = configured_folder

@@ -1,5 +1,7 @@
 """Streams give their batch result, whatever the order of arrival and wherever they crash."""
 
+import datetime as dt
+import gzip
 import os
 import random
 from pathlib import Path
@@ -9,10 +11,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from airledger.layouts import SPOT_FIELDS
+from airledger.sources.tables import SCHEMAS
 from airledger.streaming import queries
-from airledger.streaming.arrivals import current_snapshot, file_statuses, start_ingest
-from airledger.streaming.runs import StreamRun
-from tests.support import assert_same_rows, crash_before_commit, defined, tuples, write_csv
+from airledger.streaming.arrivals import (
+    current_snapshot,
+    file_statuses,
+    ingest_faults,
+    start_ingest,
+)
+from airledger.streaming.runs import StreamRun, rows_matching
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    crash_before_commit,
+    defined,
+    tuples,
+    write_csv,
+)
 
 STREAMED_TABLES = {
     "stream_delivery_checks": ["spot_deliveries"],
@@ -97,3 +112,39 @@ def test_a_file_in_another_layout_stops_the_ingest(spark, tmp_path):
     write_csv(tmp_path / "in/2018-01-12.csv", SPOT_FIELDS[::-1], [{"spot_rate": "1"}])
     with pytest.raises(StreamingQueryException, match="2018-01-12.csv"):
         start_ingest(f"{tmp_path}/in", StreamRun(spark, f"{tmp_path}/state")).awaitTermination()
+
+
+def test_the_ingest_splits_files_of_any_name_and_reports_bad_lines(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "1500")
+    # The broken title is made up for the test.
+    file = tmp_path / "in/_late 2018-01-12T10:30.csv"
+    write_csv(file, SPOT_FIELDS, [{"creative_title": f"title {n};"} for n in range(100)], lineterminator="\r")
+    (tmp_path / "in/.packed.csv.gz").write_bytes(gzip.compress(file.read_bytes()))
+    file.write_bytes(file.read_bytes().replace(b"title 9;", b'"Big sale'))
+    run = StreamRun(spark, f"{tmp_path}/state")
+    start_ingest(f"{tmp_path}/in", run).awaitTermination()
+    assert tuples(file_statuses(run), "file_name", "row_count") == [(".packed.csv", 100), (file.name, 99)]
+    assert tuples(ingest_faults(run), "file_name", "reason") == [(file.name, "broken quoting")]
+    assert len(list((tmp_path / "state/records/delivery=2018-01-12").glob("*.parquet"))) > 3
+
+
+def test_a_small_batch_touches_only_its_own_rows_and_hours(spark, tmp_path):
+    hours = [dt.datetime(2018, 1, 1) + dt.timedelta(hours=hour) for hour in range(500)]
+    visits = [{"servertimemst": hour, "spidervisit": 0, "visitnumber": 1} for hour in hours]
+    folder, run = tmp_path / "fact_visits.parquet", StreamRun(spark, f"{tmp_path}/state")
+    folder.mkdir()
+    for wave, rows in enumerate((visits, [visits[3], visits[7] | {"visitorid": 1}])):
+        pq.write_table(arrow_table(rows, SCHEMAS["fact_visits"]), folder / f"{wave}.parquet")
+        result = queries.stream_hourly_visits(spark, str(tmp_path), run)
+    assert tuples(result, "hour_of", "visits") == [(hour, 1 + (hour == hours[7])) for hour in hours]
+    assert tuples(run.result.last_written(), "hour_of", "visits") == [(hours[7], 2)]
+    seen = run.table("seen_visits", ["month_of"])
+    assert rows_matching(seen, seen.last_written(), ["servertimemst"]).count() == 2
+
+
+def test_a_stream_leaves_its_callers_session_as_it_was(spark, sample):
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    before = plain.conf.getAll
+    queries.stream_weekly_spend(plain, sample)
+    assert plain.conf.getAll == before
