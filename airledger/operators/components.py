@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.joins import balanced_join
-from airledger.storage.scratch import checkpointed
+from airledger.storage.scratch import checkpointed, stored
 
 
 def component_roots(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -19,7 +19,7 @@ def component_roots(links: DataFrame, one_end: str, other_end: str) -> DataFrame
     ends = F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     edges = checkpointed(links.select(*ends).where("high <> low").distinct())
     while not _only_stars(edges):
-        edges = checkpointed(_small_star(checkpointed(_large_star(edges))))
+        edges = stored(_small_star(checkpointed(_large_star(edges))), "edges")
     return edges.selectExpr("high AS node", "low AS root")
 
 

@@ -83,11 +83,15 @@ def lookup_join(
     """
     lookup = checkpointed(lookup)
     row_count, size = lookup.selectExpr("count(*)", "sum(octet_length(string(struct(*))))").first()
-    if row_count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_TEXT_BYTES:
+    if may_broadcast(row_count, size or 0):
         return rows.join(F.broadcast(lookup), list(on), how)
     return balanced_join(rows, lookup, on, how, spread_left=spread)
 
 
+def may_broadcast(row_count: int, text_bytes: int) -> bool:
+    return row_count <= MAX_BROADCAST_ROWS and text_bytes <= MAX_BROADCAST_TEXT_BYTES
+
+
 def spine_join(spine: DataFrame, others: Sequence[DataFrame], on: str) -> DataFrame:
     """Line up aggregates with one row per period beside the periods that ``spine`` has."""
     return reduce(lambda joined, other: joined.join(other, on, "left"), others, spine)

@@ -25,7 +25,8 @@ class Dimension:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, *attributes: str, small: bool) -> "Dimension":
-        counts = rows.groupBy(F.col(key).alias("key"), *attributes)
+        # One task counts a small dimension without a shuffle.
+        counts = (rows.coalesce(1) if small else rows).groupBy(F.col(key).alias("key"), *attributes)
         return cls(counts.agg(F.expr("count(*) AS matches")), small, attributes)
 
     def through(self, attribute: str, outer: "Dimension") -> "Dimension":

@@ -6,7 +6,7 @@ and rows near midnight are lent to the neighbouring day, so no window grows with
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.measures import or_zero
@@ -14,6 +14,7 @@ from airledger.functions.periods import SECONDS_PER_DAY
 from airledger.operators.joins import balanced_join
 
 _ON_OWN_DAY = f"_day = second DIV {SECONDS_PER_DAY}"
+_BITS_PER_STEP = 12
 
 
 def count_around(moments: DataFrame, events: DataFrame, reach: int) -> DataFrame:
@@ -73,16 +74,15 @@ def with_predecessor(
     The order is by second, then by the unique ``row_id``. The struct ``previous`` holds the
     predecessor's second, id and ``carry`` columns.
 
-    Any number of rows may share a second, so the search widens in steps: a range of ids within a
-    second, the whole second, the day. Only the first row of a step goes on to the next, and it
-    speaks for that step's last row.
+    Any number of rows may share a second, so the search widens in steps: ever larger ranges of ids
+    within a second, the whole second, the day. Only the first row of a step goes on to the next,
+    and it speaks for that step's last row.
     """
-    id_range = F.shiftright(row_id, 16)
     apart_once_settled = F.when(F.col("previous").isNotNull(), F.col(row_id))
     itself = F.struct("second", row_id, *carry)
     linked = rows.withColumns({"_last": itself, "previous": F.lit(None)})
-    for step in (id_range, apart_once_settled):
-        peers = Window.partitionBy(*by, "second", step).orderBy(row_id)
+    for id_range in (*_id_ranges(rows, by, row_id), F.lit(0)):
+        peers = Window.partitionBy(*by, "second", id_range, apart_once_settled).orderBy(row_id)
         all_peers = peers.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         linked = linked.withColumns({
             "previous": F.coalesce("previous", F.lag("_last").over(peers)),
@@ -97,6 +97,17 @@ def with_predecessor(
     )
 
 
+def _id_ranges(rows: DataFrame, by: Sequence[str], row_id: str) -> list[Column]:
+    """Nested ranges that cut the crowded seconds into steps of bounded size, whatever their ids."""
+    crowded = (
+        rows.groupBy(*by, "second")
+        .agg(F.count("*").alias("size"), F.max(row_id).bitwiseXOR(F.min(row_id)).alias("differing"))
+        .where(F.col("size") > 2**_BITS_PER_STEP)
+    )
+    [bits] = crowded.select(F.max(F.length(F.bin("differing")))).first()
+    return [F.shiftright(row_id, shift) for shift in range(_BITS_PER_STEP, bits or 0, _BITS_PER_STEP)]
+
+
 def _lend_across_midnight(rows: DataFrame, look_back: int, look_ahead: int) -> DataFrame:
     """Repeat each row under every ``_day`` that has a second from which it can be seen."""
     first_day = f"(second - {look_ahead}) DIV {SECONDS_PER_DAY}"

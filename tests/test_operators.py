@@ -4,11 +4,13 @@ import datetime as dt
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from airledger.operators import timeline
 from airledger.operators.components import component_roots
 from airledger.operators.conform import conform, typed
 from airledger.operators.joins import absent_from, balanced_join
@@ -64,6 +66,15 @@ def test_balanced_join_spreads_a_key_with_a_third_of_the_rows(spark, sixteen_par
     assert largest_task_share(joined) < 0.125
 
 
+def test_balanced_join_spreads_a_key_that_is_hot_only_by_its_pairs(spark, setting):
+    setting("spark.sql.shuffle.partitions", "16")
+    left, right = (spark.range(8_000).selectExpr(f"id {n}", "greatest(id, 3999) key") for n in "ab")
+    joined = balanced_join(left, right, ["key"], "left", spread_left="a", spread_right="b")
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4_000**2 + 4_000
+    assert max(per_task) < sum(per_task) / 6
+
+
 def test_balanced_join_refuses_keys_that_would_hash_differently(frame):
     with pytest.raises(TypeError, match="same types"):
         balanced_join(frame("key int", []), frame("key bigint", []), ["key"], spread_left="key")
@@ -200,9 +211,17 @@ def test_with_predecessor_orders_ties_across_id_ranges_and_days(frame, rng):
     )
 
 
-def test_with_predecessor_splits_a_second_that_holds_every_row(spark, sixteen_partitions):
-    rows = spark.range(20_000).selectExpr("'a' AS g", f"{MIDNIGHT}L AS second", "id * 500 AS id")
-    assert largest_task_share(with_predecessor(rows, ["g"], "id", [], 60)) < 0.125
+@pytest.mark.parametrize("gap", [1, 500, 100_000, 2**49])
+def test_with_predecessor_splits_a_second_that_holds_every_row(spark, sixteen_partitions, gap):
+    ids = spark.range(-10_000, 10_000)
+    rows = ids.selectExpr("'a' AS g", f"{MIDNIGHT}L AS second", f"id * {gap} AS id")
+    linked = with_predecessor(rows, ["g"], "id", [], 60)
+    assert largest_task_share(linked) < 0.125
+    assert linked.where(f"id - previous.id = {gap}").count() == 19_999
+    steps = [F.col("id"), *timeline._id_ranges(rows, ["g"], "id"), F.lit("second")]
+    for narrow, wide in pairwise(steps):
+        sizes = rows.groupBy(wide).agg(F.count_distinct(narrow).alias("size"))
+        assert sizes.where("size > 4096").isEmpty()
 
 
 def test_conform_renames_and_fills_in_typed_nulls(frame):
