@@ -4,6 +4,7 @@ All times are on one clock without a zone. Nothing here passes through a zoned t
 session's time zone and its daylight-saving gaps cannot move a row.
 """
 
+import datetime as dt
 from typing import Literal
 
 from pyspark.sql import Column
@@ -36,6 +37,16 @@ def period_start(column: str, period: Period) -> Column:
     return F.expr(start).alias(PERIOD_COLUMNS[period])
 
 
+def first_day_of(period: Period, day: dt.date) -> dt.date:
+    """``period_start`` for one known day."""
+    return {
+        "day": day,
+        "week": day - dt.timedelta(days=day.weekday()),
+        "month": day.replace(day=1),
+        "quarter": day.replace(month=day.month - (day.month - 1) % 3, day=1),
+    }[period]
+
+
 def hour_start(column: str) -> Column:
     """The start of the clock hour around a time."""
     time = quoted(column)

@@ -7,7 +7,7 @@ from airledger.functions.measures import total
 from airledger.functions.periods import PERIOD_COLUMNS, period_start
 from airledger.operators.series import last_periods, with_pct_change
 from airledger.plans.inputs import Inputs
-from airledger.reports import creatives, grids, reach, response, schedule, spend
+from airledger.reports import creatives, grids, reach, response, retention, schedule, spend
 
 
 def weekly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,6 +160,12 @@ def creative_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return creatives.creative_families(Inputs(spark, data_dir).counted_master)
 
 
+def tv_visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many new visitors return month by month, by whether and after which spot they came."""
+    inputs = Inputs(spark, data_dir)
+    return retention.visitor_retention(inputs.counted_master, inputs.site_visits)
+
+
 def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct brand visitors per month and overall."""
     return reach.unique_visitors(Inputs(spark, data_dir).read("fact_visits"))

@@ -20,7 +20,7 @@ EXACT = [name for name in QUERIES if has_definition(SAME_ROWS_AS.get(name, name)
 SIZE_DEPENDENT = [
     "master_log", "monthly_grid", "channel_funnel", "csv_scan", "csv_bulk_load", "cost_per_lift",
     "spot_visit_response", "visit_last_spot", "creative_families", "stream_attribution_join",
-    "stream_monthly_costs", "spelling_variants",
+    "stream_monthly_costs", "spelling_variants", "tv_visitor_retention",
 ]
 
 
@@ -51,3 +51,14 @@ def test_on_empty_tables(spark, empty, name):
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_with_salting_and_without_broadcasts(spark, awkward, as_if_large, name):
     assert_as_defined(spark, name, awkward)
+
+
+@pytest.mark.parametrize(("name", "column"), [
+    ("sort_rows", "omd_id"),
+    ("weekly_grid", "calendar_week"),
+    ("monthly_grid", "month_of"),
+    ("master_export", "row_number"),
+])
+def test_sorted_results_ascend_with_nulls_last(spark, sample, name, column):
+    values = QUERIES[name](spark, sample).toArrow()[column].to_pylist()
+    assert values == sorted(values, key=lambda value: (value is None, value))

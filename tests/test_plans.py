@@ -41,6 +41,21 @@ def test_visit_filters_reach_the_scan(plan):
     assert "EqualTo(spidervisit,0)" in scan
 
 
+@pytest.mark.parametrize(("name", "start"), [
+    ("monthly_grid", "2016-01-01"),
+    ("weekly_cost_grid", "2015-12-28"),
+])
+def test_grids_read_nothing_from_before_their_first_period(plan, name, start):
+    plan_text = plan(name)
+    for table in ("legacy_spots", "fact_registrant", "fact_subscription", "fact_netsales"):
+        [scan] = scans_of(table, plan_text)
+        assert re.search(rf"GreaterThanOrEqual\(\w+date,{start}", scan)
+
+
+def test_the_master_is_numbered_from_a_feed_that_is_joined_once(plan):
+    assert not scans_of("attribution_deliveries", plan("master_log"))
+
+
 @pytest.mark.parametrize(("name", "table"), [
     ("format_summary", "spot_deliveries"),
     ("publish_gate", "spot_deliveries"),
