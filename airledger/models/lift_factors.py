@@ -2,21 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.measures import ratio, total
 from airledger.layouts import TOTAL_TYPE
-from airledger.operators.joins import balanced_join
+from airledger.operators.joins import balanced_join, may_broadcast
 from airledger.plans.feed import counted_lift
-from airledger.storage.scratch import checkpointed
+from airledger.storage.scratch import checkpointed, stored
 
 FACTORS = ("uniform_network", "daypart", "spotlength")
 
-# The regression solves a system with one equation per level, so it is used up to this many.
-MAX_REGRESSION_LEVELS = 2_000
+_REMEMBERED_SWEEPS = 6
 
 
 def lift_factor_fit(
@@ -38,58 +36,49 @@ def fit_margins(
 ) -> DataFrame:
     """Add ``fitted_lift``: ``imps`` times one factor per level, meeting each level's total lift.
 
-    Rescaling the cells to each factor's totals in turn always converges, but can take hundreds of
-    sweeps. A Poisson regression has the same solution and finds it in a few passes, so it supplies
-    the start, and sweeps follow only while some level is still off by more than ``tolerance``.
+    A sweep rescales the cells to each factor's totals in turn, and shuffles only sums per level.
+    Plain sweeps can take hundreds of turns, so each starts from the blend of the last few that best
+    cancels their moves (Anderson mixing). They end when no cell moves by more than ``tolerance``.
     """
-    levels = ", ".join(f"concat('{index}=', {factor})" for index, factor in enumerate(factors))
-    fitted = checkpointed(
-        cells.selectExpr("*", f"array({levels}) AS levels", "double(imps) AS fitted_lift")
-    )
-    fitted = _by_regression(fitted)
+    nothing = F.array().cast("array<struct<result: double, move: double>>")
+    state = stored(cells.withColumns({"start": F.ln("imps"), "sweeps": nothing}), "cells")
+    levels = state.select(F.posexplode(F.array(*factors))).distinct()
+    few_levels = may_broadcast(*levels.selectExpr("count(*)", "nvl(sum(octet_length(col)), 0)").first())
     for _ in range(max_sweeps):
-        if _worst_margin(fitted) <= tolerance:
-            return fitted.select(*cells.columns, "fitted_lift")
+        fitted = state.withColumn("fitted_lift", F.exp("start"))
         for factor in factors:
-            fitted = checkpointed(_rescaled(fitted, factor))
+            fitted = _rescaled(fitted, factor, factors, few_levels)
+        sweep = "struct(ln(fitted_lift) AS result, ln(fitted_lift) - start AS move)"
+        fitted = stored(fitted.withColumn("sweeps", F.expr(f"array_prepend(sweeps, {sweep})")), "cells")
+        largest_move, shares = _blend(fitted)
+        if largest_move <= tolerance:
+            return fitted.select(*cells.columns, "fitted_lift")
+        start = " + ".join(f"{share}D * sweeps[{age}].result" for age, share in enumerate(shares))
+        kept = min(len(shares), _REMEMBERED_SWEEPS - 1)
+        state = fitted.withColumns({"start": F.expr(start), "sweeps": F.slice("sweeps", 1, kept)})
     raise RuntimeError(f"The lift factors did not converge in {max_sweeps} sweeps")
 
 
-def _by_regression(cells: DataFrame) -> DataFrame:
-    """The cells fitted by a Poisson regression; unchanged if it has too many unknowns or none."""
-    by_lift = _margins(cells).orderBy(F.desc("lift"), "level").limit(MAX_REGRESSION_LEVELS + 1)
-    levels = [row.level for row in by_lift.collect()]
-    # Each factor's largest level is its baseline, which the intercept stands for.
-    baselines = {level.partition("=")[0]: level for level in reversed(levels)}.values()
-    unknowns = [level for level in levels if level not in baselines]
-    if not unknowns or len(levels) > MAX_REGRESSION_LEVELS:
-        return cells
-
-    encoder = CountVectorizerModel.from_vocabulary(unknowns, "levels", "features")
-    design = encoder.transform(cells.drop("fitted_lift")).withColumn("exposure", F.ln("imps"))
-    regression = GeneralizedLinearRegression(
-        family="poisson",
-        labelCol="lift",
-        offsetCol="exposure",
-        predictionCol="fitted_lift",
-        # Just enough to settle levels that only ever occur together.
-        regParam=1e-16,
-        tol=1e-7,
-    )
-    return checkpointed(regression.fit(design).transform(design).select(*cells.columns))
-
-
-def _rescaled(cells: DataFrame, factor: str) -> DataFrame:
-    scales = cells.groupBy(factor).agg(ratio(F.sum("lift"), F.sum("fitted_lift")).alias("scale"))
-    scaled = balanced_join(cells, scales, [factor], spread_left="levels")
+def _rescaled(cells: DataFrame, factor: str, factors: Sequence[str], few_levels: bool) -> DataFrame:
+    scale = ratio(F.sum("lift"), F.sum("fitted_lift")).alias("scale")
+    scales = checkpointed(cells.groupBy(factor).agg(scale))
+    if few_levels:
+        scaled = cells.join(F.broadcast(scales), factor)
+    else:
+        scaled = balanced_join(cells, scales, [factor], spread_left=F.hash(*factors))
     return scaled.withColumn("fitted_lift", F.expr("fitted_lift * scale")).drop("scale")
 
 
-def _margins(cells: DataFrame) -> DataFrame:
-    return cells.selectExpr("explode(levels) AS level", "lift", "fitted_lift").groupBy("level").agg(
-        F.sum("lift").alias("lift"), F.sum("fitted_lift").alias("fitted_lift")
-    )
-
-
-def _worst_margin(cells: DataFrame) -> float:
-    return _margins(cells).select(F.max(F.abs(ratio("fitted_lift", "lift") - 1))).first()[0] or 0.0
+def _blend(cells: DataFrame) -> tuple[float, list[float]]:
+    """The last sweep's largest move, and each remembered sweep's share in the next start."""
+    moves = [f"get(sweeps, {age}).move" for age in range(_REMEMBERED_SWEEPS)]
+    products = (f"sum(lift * {one} * {other})" for one in moves for other in moves)
+    largest, count, *sums = cells.selectExpr(f"max(abs({moves[0]}))", "max(size(sweeps))", *products).first()
+    if not largest:
+        return 0.0, []
+    gram = np.array(sums, float).reshape(len(moves), -1)[:count, :count]
+    # A blend that made matters worse is forgotten, and plain sweeps take over again.
+    if gram[0, 0] > 4 * gram.diagonal().min():
+        return largest, [1.0]
+    shares = np.linalg.solve(gram + 1e-9 * np.diag(gram.diagonal()), np.ones(count))
+    return largest, (shares / shares.sum()).tolist()

@@ -5,14 +5,20 @@ there is of it. Several shapes of that response are on offer, and a buy's own cu
 them: the sum of a mixture common to all buys, one for its daypart and one for its network. Fitting
 those weights to daily orders is linear. They are kept from going negative, so every curve is
 concave and the best split is found by funding the most productive increments first.
+
+Every network and daypart may have a mixture of its own, however little is spent on it. A lasso
+penalty shrinks those mixtures, which leaves fewer of them above zero than there are days. Spark
+tests them all against the fit's errors, and only those that would improve it are fetched.
 """
 
 import datetime as dt
+import json
+import logging
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.measures import counted, ratio, total
@@ -21,6 +27,8 @@ from airledger.models.solvers import nonnegative_least_squares
 from airledger.operators.series import daily_carryover
 from airledger.storage.scratch import checkpointed
 
+logger = logging.getLogger(__name__)
+
 BUY = ("uniform_network", "daypart")
 PLAN_SCHEMA = (
     "uniform_network string, daypart string, carryover double, elasticity double, "
@@ -36,10 +44,9 @@ DECAYS = {"brief": 0.2, "lasting": 0.5, "lingering": 0.8}
 SATURATIONS = (1, 4)
 SHAPES = tuple(product(DECAYS, SATURATIONS))
 
-# A network or daypart with less of the spend than this is too faint for a mixture of its own.
-MIN_SHARE_FOR_OWN_CURVE = 0.01
-# Penalties on those own mixtures; the one that best predicts the last quarter is used.
-PENALTIES = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
+# The standard errors by which own mixtures are shrunk. The last days' errors choose among them.
+PENALTIES = (8.0, 4.0, 2.0, 1.0, 0.5)
+_POOLS_PER_FETCH = 100
 
 # A proposal stays between these multiples of a buy's recent spend, near where its curve was seen.
 LEAST_MULTIPLE, GREATEST_MULTIPLE, STEPS = 0.5, 2.0, 15
@@ -50,11 +57,11 @@ _ALL_BUYS: Pool = ("all", "")
 
 
 def plan_budget(master: DataFrame, orders: DataFrame, budget_change: float = 0.0) -> DataFrame:
-    """One row per buy of the last quarter, with the spend proposed for the next one.
+    """One row per buy with net spend in the last quarter, and the spend proposed for the next one.
 
     ``orders`` has the ``orders`` of each ``calendar_day``. The model learns from the days that both
-    inputs span, and proposes nothing if those are under two quarters. The budget is the last
-    quarter's, changed by the fraction ``budget_change``.
+    inputs span, and warns if those are under two quarters. The budget is the last quarter's,
+    changed by the fraction ``budget_change``. Credits count against spend and its pressure.
 
     In the result, orders are those that the model credits to the spend. ``carryover`` is the buy's
     mean daily decay, and ``elasticity`` the percent more orders from one percent more spend.
@@ -64,19 +71,22 @@ def plan_budget(master: DataFrame, orders: DataFrame, budget_change: float = 0.0
     orders_by_day = dict(orders.select("calendar_day", "orders").dropna().collect())
     on_air = checkpointed(_daily_spend(master))
     period = _common_period(on_air, list(orders_by_day))
-    if period is None or period.days < 2 * QUARTER_DAYS:
+    if period is None:
+        logger.warning("No spend falls within the days that have orders, so there is no plan")
         return master.sparkSession.createDataFrame([], PLAN_SCHEMA)
+    if period.days < 2 * QUARTER_DAYS:
+        logger.warning("The plan rests on only %d days, which is under two quarters", period.days)
 
     pressure = _daily_pressure(on_air, period)
     observed = np.array([orders_by_day.get(day, 0) for day in period.dates()], dtype=float)
-    mixtures = _fit_mixtures(_pooled_responses(pressure, period), observed)
+    mixtures = _fit_mixtures(_pooled_responses(pressure), observed)
     recent = pressure.where(F.col("day") >= period.days - QUARTER_DAYS)
     return _allocate(checkpointed(_curves(_with_weights(recent, mixtures))), budget_change)
 
 
 def _daily_spend(master: DataFrame) -> DataFrame:
     days = counted(master).groupBy(*BUY, "calendar_spotdate")
-    return days.agg(total("net_rate").cast("double").alias("spend")).where("spend > 0")
+    return days.agg(total("net_rate").cast("double").alias("spend")).where("spend <> 0")
 
 
 def _common_period(on_air: DataFrame, order_days: list[dt.date]) -> StudyPeriod | None:
@@ -92,7 +102,7 @@ def _common_period(on_air: DataFrame, order_days: list[dt.date]) -> StudyPeriod
 def _daily_pressure(on_air: DataFrame, period: StudyPeriod) -> DataFrame:
     """Each buy's spend and its carried pressure under every decay, from its first day on."""
     so_far = on_air.where(f"calendar_spotdate <= DATE '{period.last_day}'").withColumn(
-        "usual_spend", F.avg("spend").over(Window.partitionBy(*BUY))
+        "usual_spend", F.avg(F.expr("if(spend > 0, spend, NULL)")).over(Window.partitionBy(*BUY))
     )
     days = daily_carryover(so_far, "spend", "calendar_spotdate", DECAYS, BUY, until=period.last_day)
     return days.selectExpr(
@@ -100,7 +110,7 @@ def _daily_pressure(on_air: DataFrame, period: StudyPeriod) -> DataFrame:
         f"{period.day_number('calendar_spotdate')} AS day",
         "spend",
         "usual_spend",
-        *(f"{name} * {1 - decay}D AS {name}" for name, decay in DECAYS.items()),
+        *(f"greatest({name}, 0) * {1 - decay}D AS {name}" for name, decay in DECAYS.items()),
     ).where("day >= 0")
 
 
@@ -112,51 +122,88 @@ def _responses(multiple: str = "1") -> list[str]:
     ]
 
 
-def _pooled_responses(pressure: DataFrame, period: StudyPeriod) -> dict[Pool, np.ndarray]:
-    """A days-by-shapes matrix for all buys together, and one per major network and daypart.
-
-    At most a hundred of each can be major, so the result's size does not depend on the data.
-    """
+def _pooled_responses(pressure: DataFrame) -> DataFrame:
+    """Per ``pool`` and ``level``: the ``days`` with any pressure, and a series of ``responses`` per shape."""
     own_pools = ", ".join(f"'{column}', {column}" for column in BUY)
     shapes = [f"shape_{index}" for index in range(len(SHAPES))]
-    sums = (f"sum({response}) AS {shape}" for response, shape in zip(_responses(), shapes))
-    days = checkpointed(
+    sums = (f"coalesce(sum({sql}), 0) AS {shape}" for sql, shape in zip(_responses(), shapes))
+    series = ", ".join(f"series.{shape}" for shape in shapes)
+    return checkpointed(
         pressure.selectExpr("*", f"stack(3, 'all', '', {own_pools}) AS (pool, level)")
         .where("level IS NOT NULL")
         .groupBy("pool", "level", "day")
-        .agg(F.expr("sum(spend) AS spend"), *map(F.expr, sums))
+        .agg(*map(F.expr, sums))
+        .groupBy("pool", "level")
+        .agg(F.collect_list(F.struct("day", *shapes)).alias("series"))
+        .selectExpr("pool", "level", "series.day AS days", f"array({series}) AS responses")
     )
-    all_spend = days.where("pool = 'all'").agg(F.sum("spend")).scalar()
-    share = F.sum("spend").over(Window.partitionBy("pool", "level")) / all_spend
-    major = days.withColumn("share", share).where(F.col("share") > MIN_SHARE_FOR_OWN_CURVE)
-    return {
-        pool: rows.set_index("day")[shapes].reindex(range(period.days), fill_value=0).to_numpy()
-        for pool, rows in major.toArrow().to_pandas().groupby(["pool", "level"])
-    }
-
-
-def _fit_mixtures(pools: dict[Pool, np.ndarray], orders: np.ndarray) -> dict[Pool, np.ndarray]:
-    """Each pool's weight on each shape, in orders per unit of effective spend."""
-    media = np.hstack(list(pools.values()))
-    is_own = np.repeat([pool != _ALL_BUYS for pool in pools], len(SHAPES))
-    controls = _controls(len(orders))
-
-    def fit(days: slice, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-        """The weights learned from ``days``, and the errors that they leave on all days."""
-        explain = np.linalg.pinv(controls[days])
-        unexplained = media[days] - controls[days] @ (explain @ media[days])
-        gram = unexplained.T @ unexplained
-        ridge = np.diag(is_own * penalty * np.diag(gram).mean())
-        weights = nonnegative_least_squares(gram + ridge, unexplained.T @ orders[days])
+
+
+def _fit_mixtures(pools: DataFrame, orders: np.ndarray) -> dict[Pool, np.ndarray]:
+    """The weights on each shape, in orders per unit of effective spend, of the pools that have any."""
+    controls, held_out = _controls(len(orders)), min(QUARTER_DAYS, len(orders) // 2)
+    at_hand = _as_matrices(pools.where("pool = 'all'"), len(orders))
+
+    def solve(days: int, price: float) -> tuple[dict[Pool, np.ndarray], np.ndarray]:
+        """The weights of the pools at hand from the first ``days``, and their errors on all days."""
+        media, explain = np.hstack(list(at_hand.values())), np.linalg.pinv(controls[:days])
+        unexplained = media[:days] - controls[:days] @ (explain @ media[:days])
+        lengths = np.linalg.norm(media, axis=0)
+        # What the controls explain entirely leaves only rounding error, which must not be fitted.
+        unexplained[:, np.linalg.norm(unexplained, axis=0) < 1e-6 * lengths] = 0
+        prices = price * lengths * np.repeat([pool != _ALL_BUYS for pool in at_hand], len(SHAPES))
+        moments = unexplained.T @ orders[:days] - prices
+        weights = nonnegative_least_squares(unexplained.T @ unexplained, moments)
         remainder = orders - media @ weights
-        return weights, remainder - controls @ (explain @ remainder[days])
+        errors = remainder - controls @ (explain @ remainder[:days])
+        return dict(zip(at_hand, weights.reshape(len(at_hand), -1))), errors
+
+    def fit(days: int, price: float) -> tuple[dict[Pool, np.ndarray], np.ndarray]:
+        """The same over all pools: idle ones are put back, and promising ones fetched."""
+        while True:
+            weights, errors = solve(days, price)
+            promising = _as_matrices(_promising(pools, errors[:days], price), len(orders))
+            if promising.keys() <= at_hand.keys():
+                return weights, errors
+            for pool, own in weights.items():
+                if pool != _ALL_BUYS and not own.any():
+                    del at_hand[pool]
+            at_hand.update(promising)
+
+    def held_out_error(price: float) -> float:
+        _, errors = fit(len(orders) - held_out, price)
+        return np.square(errors[len(orders) - held_out :]).sum()
+
+    # Orders are whole numbers, so they are never known more exactly than to about a half.
+    noise = max(solve(len(orders), 0)[1].std(), 0.5)
+    return fit(len(orders), min((noise * penalty for penalty in PENALTIES), key=held_out_error))[0]
+
+
+def _promising(pools: DataFrame, errors: np.ndarray, price: float) -> DataFrame:
+    """The pools with a response that explains most of ``errors``, if that is worth its ``price``."""
+
+    def gain(series: Column) -> Column:
+        products = F.zip_with(series, "days", lambda x, day: x * F.get("errors", day))
+        explained = F.aggregate(F.array_compact(products), F.lit(0.0), lambda sum_, x: sum_ + x)
+        return F.try_divide(explained, F.aggregate(series, F.lit(0.0), lambda a, x: F.hypot(a, x)))
+
+    listed = F.from_json(F.lit(json.dumps(errors.tolist())), "array<double>")
+    return (
+        pools.withColumn("errors", listed)
+        .withColumn("gain", F.array_max(F.transform("responses", gain)))
+        .where((F.col("pool") != "all") & (F.col("gain") > 1.001 * price))
+        .orderBy(F.desc("gain"), "pool", "level")
+        .select(pools.columns)
+        .limit(_POOLS_PER_FETCH)
+    )
 
-    def held_out_error(penalty: float) -> float:
-        _, errors = fit(slice(-QUARTER_DAYS), penalty)
-        return np.square(errors[-QUARTER_DAYS:]).sum()
 
-    weights, _ = fit(slice(None), min(PENALTIES, key=held_out_error))
-    return dict(zip(pools, weights.reshape(len(pools), -1)))
+def _as_matrices(pools: DataFrame, day_count: int) -> dict[Pool, np.ndarray]:
+    matrices = {}
+    for pool, level, days, responses in pools.collect():
+        matrices[pool, level] = np.zeros((day_count, len(SHAPES)))
+        matrices[pool, level][days] = np.transpose(responses)
+    return matrices
 
 
 def _controls(days: int) -> np.ndarray:
@@ -170,11 +217,11 @@ def _with_weights(days: DataFrame, mixtures: dict[Pool, np.ndarray]) -> DataFram
     """Add ``weight_<i>``, the buy's weight on each shape."""
     for column in BUY:
         own = {level: weights for (pool, level), weights in mixtures.items() if pool == column}
-        major_levels = days.sparkSession.createDataFrame(pa.table({
+        own_levels = days.sparkSession.createDataFrame(pa.table({
             column: pa.array(own.keys(), pa.string()),
             f"{column}_weights": pa.array(own.values(), pa.list_(pa.float64())),
         }))
-        days = days.join(F.broadcast(major_levels), column, "left")
+        days = days.join(F.broadcast(own_levels), column, "left")
 
     def weight(shape: int, common: float) -> str:
         own = " + ".join(f"coalesce({column}_weights[{shape}], 0)" for column in BUY)

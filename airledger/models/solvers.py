@@ -3,7 +3,7 @@
 import numpy as np
 
 _RANK_TOLERANCE = 1e-11
-_MAX_STEPS = 20_000
+_SLOPE_TOLERANCE = 1e-9
 
 
 def least_squares(design: np.ndarray, outcomes: np.ndarray) -> np.ndarray | None:
@@ -19,18 +19,34 @@ def least_squares(design: np.ndarray, outcomes: np.ndarray) -> np.ndarray | None
 def nonnegative_least_squares(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
     """The best coefficients of at least zero, given X'X and X'y.
 
-    Uses accelerated projected gradient descent, restarted whenever momentum overshoots.
+    Lawson and Hanson's active-set method. Each step lowers the loss, so it ends at the optimum.
     """
     lengths = np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), 1.0))
-    gram, moments = gram / np.outer(lengths, lengths), moments / lengths
-    step_size = 1 / max(np.linalg.eigvalsh(gram)[-1], 1.0)
-    solution = ahead = np.zeros(len(moments))
-    streak = 0
-    for _ in range(_MAX_STEPS):
-        stepped = np.maximum(ahead - step_size * (gram @ ahead - moments), 0)
-        move, solution = stepped - solution, stepped
-        if np.abs(move).max() <= 1e-10 * solution.max():
-            break
-        streak = 0 if (ahead - stepped) @ move > 0 else streak + 1
-        ahead = stepped + streak / (streak + 3) * move
-    return solution / lengths
+    # The slight ridge settles terms that are linearly dependent.
+    gram = gram / np.outer(lengths, lengths) + _RANK_TOLERANCE * np.eye(len(lengths))
+    moments = moments / lengths
+    solution, loss = np.zeros(len(moments)), 0.0
+    while True:
+        slopes = np.where(solution > 0, 0, moments - gram @ solution)
+        if slopes.max() <= _SLOPE_TOLERANCE * np.abs(moments).max():
+            return solution / lengths
+        better = _with_term(gram, moments, solution, slopes.argmax())
+        better_loss = better @ (gram @ better / 2 - moments)
+        if better_loss >= loss:
+            return solution / lengths
+        solution, loss = better, better_loss
+
+
+def _with_term(gram: np.ndarray, moments: np.ndarray, start: np.ndarray, term: int) -> np.ndarray:
+    """Move towards the best fit that also uses ``term``, dropping each term that reaches zero."""
+    used = start > 0
+    used[term] = True
+    while True:
+        target = np.zeros(len(start))
+        target[used] = np.linalg.solve(gram[np.ix_(used, used)], moments[used])
+        negative = np.flatnonzero(target < 0)
+        if not len(negative):
+            return target
+        shares = start[negative] / (start[negative] - target[negative])
+        start = np.maximum(start + shares.min() * (target - start), 0)
+        used[negative[shares.argmin()]] = False

@@ -27,7 +27,9 @@ _HOUR = 60
 _WEEK = 7 * 24 * _HOUR
 # Each week is fitted with this many minutes of its neighbours, for the spots at its edges.
 _MARGIN = 2 * _HOUR
-_ITERATIONS = 40
+# The fit ends once no minute's credited visits move by more than this share.
+_TOLERANCE = 1e-6
+_MAX_ITERATIONS = 100_000
 
 
 def estimate_spot_lift(
@@ -120,12 +122,18 @@ def _visit_sharer(
             for column in ("visits", "spots", "audience")
         )
         strength, baseline = np.ones(size), visits.reshape(-1, _HOUR).mean(axis=1)
-        for _ in range(_ITERATIONS):
+        lift = np.full(size, np.inf)
+        for _ in range(_MAX_ITERATIONS):
             expected = baseline.repeat(_HOUR) + np.convolve(strength * audience, curve)[:size]
             surprise = np.divide(visits, expected, out=np.zeros(size), where=visits > 0)
             credit = strength * np.correlate(surprise, curve, "full")[reach:]
             strength = (audience * credit + prior_visits) / (audience * curve.sum() + prior_visits)
             baseline = baseline * surprise.reshape(-1, _HOUR).mean(axis=1)
+            lift, before = audience * credit, lift
+            if np.allclose(before, lift, rtol=_TOLERANCE, atol=_TOLERANCE):
+                break
+        else:
+            raise ArithmeticError(f"The lift of week {week['week'].iloc[0]} did not converge")
         nearby = np.convolve(spots, np.ones(2 * reach + 1), "same")
         aired = _MARGIN + np.flatnonzero(spots[_MARGIN:-_MARGIN])
         return pd.DataFrame({

@@ -22,6 +22,9 @@ AUDIENCE_TRAITS = Traits(("uniform_network", "daypart", "c_b_s"))
 
 _IS_TRAINING = "split_name = 'train'"
 
+# Below this share of the usual response rate, errors count by their size instead of their ratio.
+_LINEAR_BELOW = 0.5
+
 # The audience figures of a spot, in the order in which they are tried.
 _AUDIENCES = ("imps_000", "imps_000_best_available", "imps_000_live_sd", "adj_impressions")
 AUDIENCE = f"coalesce({', '.join(f'if({a} > 0, double({a}), NULL)' for a in _AUDIENCES)})"
@@ -32,8 +35,9 @@ def predict_lift(
 ) -> DataFrame:
     """Each spot's expected lift: its audience times a response rate that depends on its traits.
 
-    The label is the vendor's mean lift over rows marked as no outlier. The rate is fitted on a log
-    scale, so the prediction is a median. A spot without an audience is given a typical one.
+    The label is the vendor's mean lift over rows marked as no outlier. The rate is fitted through
+    asinh, which is like a logarithm for usual rates but also takes zero and negative ones. A spot
+    without an audience is given a typical one.
     """
     rated = with_vendor_lift(spots, attribution.where("outlier = 'N'"))
     labelled = _with_split(rated.withColumnRenamed("vendor_lift", "lift"), "lift", cutoff)
@@ -41,9 +45,12 @@ def predict_lift(
     rows = checkpointed(labelled.selectExpr(*result, f"{AUDIENCE} audience", *LIFT_TRAITS.levels))
     [typical] = rows.where(_IS_TRAINING).selectExpr("exp(avg(ln(audience)))").first()
     rows = rows.fillna({"audience": typical or 1.0})
-    training = rows.where(f"{_IS_TRAINING} AND lift > 0")
-    scored = with_mean(rows, "log_rate", training, "ln(lift / audience)", LIFT_TRAITS, prior_rows=3)
-    return scored.selectExpr(*result, "coalesce(audience * exp(log_rate), 0) AS predicted_lift")
+    training = rows.where(_IS_TRAINING)
+    [usual_rate] = training.selectExpr("exp(avg(ln(abs(lift) / audience)))").first()
+    unit = f"{_LINEAR_BELOW * (usual_rate or 1.0)}D * audience"
+    scored = with_mean(rows, "rate", training, f"asinh(lift / ({unit}))", LIFT_TRAITS, prior_rows=3)
+    prediction = f"greatest({unit} * sinh(rate), 0) AS predicted_lift"
+    return scored.selectExpr(*result, prediction)
 
 
 def predict_outliers(

@@ -16,6 +16,7 @@ from airledger.models.lift_factors import FACTORS, fit_margins
 from airledger.models.media_mix import plan_budget
 from airledger.models.orders import OUTCOMES, TERMS, StudyPeriod
 from airledger.models.segments import FEATURES
+from airledger.models.solvers import nonnegative_least_squares
 from airledger.models.traffic import FORECAST_FROM, SCORE_FROM
 from tests.support import assert_same_rows, defined, numbered, tuples
 
@@ -186,9 +187,7 @@ def test_lift_factors_equal_the_brute_force_fit(spark, sample):
     np.testing.assert_allclose(fit["fitted_lift"], raked(fit.to_pandas(), FACTORS), rtol=1e-7)
 
 
-@pytest.mark.parametrize("regression_levels", [0, 100])
-def test_lift_factors_with_levels_that_only_occur_together(frame, monkeypatch, regression_levels):
-    monkeypatch.setattr("airledger.models.lift_factors.MAX_REGRESSION_LEVELS", regression_levels)
+def test_lift_factors_with_levels_that_only_occur_together(frame):
     cells = frame("a string, b string, imps double, lift double", [
         ("p", "x", 10, 4), ("p", "y", 20, 9), ("q", "x", 12, 2), ("q", "y", 20, 5),
         ("r", "z", 3, 8),
@@ -197,6 +196,34 @@ def test_lift_factors_with_levels_that_only_occur_together(frame, monkeypatch, r
     np.testing.assert_allclose(fit.fitted_lift, raked(fit, "ab"), rtol=1e-7)
 
 
+def test_lift_factors_with_thousands_of_levels(frame):
+    rng = np.random.default_rng(1)
+    rows = [(f"n{n}", b, *rng.uniform(1, 9, 2)) for n in range(3_000) for b in "xyz"[n % 2 :]]
+    fit = fit_margins(frame("a string, b string, imps double, lift double", rows), "ab").toPandas()
+    np.testing.assert_allclose(fit.fitted_lift, raked(fit, "ab"), rtol=1e-7)
+
+
+def test_spots_without_any_lift_lower_their_networks_prediction(spark, tables):
+    lifts = [("Steady", "8"), ("Steady", "8"), ("Mixed", "8"), ("Mixed", "0"), ("Mixed", "-1")] * 20
+    rows = numbered({"2018-01-12.csv": [
+        {"omd_id": str(n), "uniform_network": network, "calendar_spotdate": "1/2/2017"}
+        | {"imps_000": "10", "lift_total": lift, "outlier": "N"}
+        for n, (network, lift) in enumerate(lifts)
+    ]})
+    folder = tables(spot_deliveries=rows, attribution_deliveries=rows)
+    steady, _, mixed, *_ = run(spark, "lift_model", folder).sort_values("line_id").predicted_lift
+    assert mixed < steady / 2
+
+
+def test_nonnegative_least_squares_reaches_the_optimum_despite_dependent_terms():
+    rng = np.random.default_rng(0)
+    design = rng.normal(size=(40, 8)) @ rng.uniform(size=(8, 60))
+    gram, moments = design.T @ design, design.T @ (design[:, :3].sum(axis=1) + rng.normal(size=40))
+    solution = nonnegative_least_squares(gram, moments)
+    slopes = moments - gram @ solution
+    assert solution.min() >= 0 and slopes.max() < 1e-5 and np.abs(slopes @ solution) < 1e-5
+
+
 def test_order_coefficients_are_those_of_least_squares(on_sample, sample):
     days = defined("order_observations", sample).to_pandas().astype(float)
     fitted = on_sample("order_response_model").set_index(["outcome", "term"]).coefficient
@@ -237,6 +264,26 @@ def test_the_media_mix_moves_money_to_the_network_that_works(frame):
     assert 0.4 < works.elasticity < 0.75
 
 
+def test_the_media_mix_finds_a_strong_effect_behind_little_spend(frame, caplog, monkeypatch):
+    monkeypatch.setattr("airledger.models.media_mix._POOLS_PER_FETCH", 2)
+    rng = np.random.default_rng(6)
+    days = StudyPeriod(dt.date(2016, 1, 1), dt.date(2017, 12, 31)).dates()
+    sizes = {"Tiny": 50} | {f"Large {n}": 2_000 for n in range(5)}
+    spend = {name: size * rng.choice([0, 0, 1, 2, 6], len(days)) for name, size in sizes.items()}
+    from_tv = 0.2 * pd.Series(spend["Tiny"]).ewm(alpha=0.8, adjust=False).mean().to_numpy()
+    orders = frame("calendar_day date, orders bigint", zip(days, rng.poisson(60 + from_tv)))
+    master = frame(
+        "uniform_network string, daypart string, calendar_spotdate date, net_rate decimal(15,5)",
+        [(name, "Prime", day, Decimal(int(x))) for name in spend for day, x in zip(days, spend[name])],
+    )
+    tiny = plan_budget(master, orders).where("uniform_network = 'Tiny'").first()
+    assert tiny.recent_orders == pytest.approx(from_tv[-91:].sum(), rel=0.25)
+    assert tiny.proposed_spend == pytest.approx(2 * tiny.recent_spend)
+
+    assert plan_budget(master, orders.where("calendar_day < '2016-03-01'")).count() == len(sizes)
+    assert "under two quarters" in caplog.text
+
+
 def test_overlapping_spots_each_get_their_own_lift(spark, tables):
     rng = np.random.default_rng(2)
     start, minutes = dt.datetime(2018, 1, 7, 4), 40 * 60
