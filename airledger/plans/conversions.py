@@ -3,15 +3,17 @@
 import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airledger.concurrency import run_together
 from airledger.functions.measures import or_zero
-from airledger.functions.periods import PERIOD_COLUMNS, Period, period_start
+from airledger.functions.periods import PERIOD_COLUMNS, Period, first_day_of, period_start
 from airledger.operators.star import Dimension, star_totals
 from airledger.sources.tables import SourceTables
+from airledger.storage.scratch import checkpointed
 
 CORE_TRAFFIC = "core brand"
 DNA_TRAFFIC = "dna brand"
@@ -87,6 +89,23 @@ class Conversions:
         self.rules = rules
         self._tables = tables
         self._facts = tables.stream if streaming else tables.read
+        self._computed: dict[Period, tuple[DataFrame, ...]] = {}
+
+    def first_day(self, period: Period) -> dt.date:
+        """The start of the first period that can have visits."""
+        return first_day_of(period, self.rules.visits_since)
+
+    def tv_totals(self, period: Period) -> tuple[DataFrame, ...]:
+        """The TV-credited visits, registrations, signups and kits from ``first_day`` on."""
+        if period in self._computed:
+            return self._computed[period]
+        facts = (self.visits, self.registrations, self.signups, self.kits)
+        return tuple(fact.since(self.first_day(period)).tv_totals(period) for fact in facts)
+
+    def compute_tv_totals(self, period: Period) -> None:
+        """Work out ``tv_totals`` now. They need no spots, so this can run beside a load."""
+        steps = (partial(checkpointed, totals) for totals in self.tv_totals(period))
+        self._computed[period] = run_together(self._tables.spark, *steps)
 
     @cached_property
     def visits(self) -> Fact:
