@@ -17,7 +17,9 @@ from airledger.models.media_mix import plan_budget
 from airledger.models.orders import OUTCOMES, TERMS, StudyPeriod
 from airledger.models.segments import FEATURES
 from airledger.models.solvers import nonnegative_least_squares
+from airledger.models.spots import forecast_audience, predict_lift, predict_outliers
 from airledger.models.traffic import FORECAST_FROM, SCORE_FROM
+from airledger.plans.inputs import Inputs
 from tests.support import assert_same_rows, defined, numbered, tuples
 
 SPOT_MODEL_LABELS = {
@@ -128,6 +130,24 @@ def test_outliers_score_higher_than_other_spots(on_sample):
     assert area_under_curve(test.is_outlier, test.outlier_score) > 0.75
 
 
+def test_the_chosen_traits_also_work_on_a_split_of_the_training_months(spark, sample):
+    spots, attribution = Inputs(spark, sample).spots_and_attribution
+    spots, cutoff = spots.where("calendar_spotdate < '2018-01-01'"), dt.date(2017, 9, 1)
+    lift, audience, outliers = (
+        scored.where("split_name = 'test'").toArrow().to_pandas()
+        for scored in (
+            predict_lift(spots, attribution, cutoff),
+            forecast_audience(spots, cutoff),
+            predict_outliers(spots, attribution, cutoff),
+        )
+    )
+    error_of_median = mean_error(lift.lift, lift.lift.median())
+    assert mean_error(lift.lift, lift.predicted_lift) < 0.55 * error_of_median
+    error_of_booking = mean_error(audience.actual_imps, audience.booked_imps)
+    assert mean_error(audience.actual_imps, audience.predicted_imps) < 0.7 * error_of_booking
+    assert area_under_curve(outliers.is_outlier, outliers.outlier_score) > 0.7
+
+
 def test_crawlers_score_higher_than_people(on_sample):
     flagged = on_sample("spider_classifier").query("spidervisit in (0, 1)")
     assert area_under_curve(flagged.spidervisit, flagged.spider_score) > 0.95
@@ -274,7 +294,11 @@ def test_the_media_mix_finds_a_strong_effect_behind_little_spend(frame, caplog,
     orders = frame("calendar_day date, orders bigint", zip(days, rng.poisson(60 + from_tv)))
     master = frame(
         "uniform_network string, daypart string, calendar_spotdate date, net_rate decimal(15,5)",
-        [(name, "Prime", day, Decimal(int(x))) for name in spend for day, x in zip(days, spend[name])],
+        [
+            (name, "Prime", day, Decimal(int(x)))
+            for name in spend
+            for day, x in zip(days, spend[name])
+        ],
     )
     tiny = plan_budget(master, orders).where("uniform_network = 'Tiny'").first()
     assert tiny.recent_orders == pytest.approx(from_tv[-91:].sum(), rel=0.25)

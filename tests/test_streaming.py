@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from airledger.layouts import SPOT_FIELDS
+from airledger.operators import star
 from airledger.sources.tables import SCHEMAS
 from airledger.streaming import queries
 from airledger.streaming.arrivals import (
@@ -118,12 +119,19 @@ def test_the_ingest_splits_files_of_any_name_and_reports_bad_lines(spark, tmp_pa
     setting("spark.sql.files.maxPartitionBytes", "1500")
     # The broken title is made up for the test.
     file = tmp_path / "in/_late 2018-01-12T10:30.csv"
-    write_csv(file, SPOT_FIELDS, [{"creative_title": f"title {n};"} for n in range(100)], lineterminator="\r")
+    write_csv(
+        file,
+        SPOT_FIELDS,
+        [{"creative_title": f"title {n};"} for n in range(100)],
+        lineterminator="\r",
+    )
     (tmp_path / "in/.packed.csv.gz").write_bytes(gzip.compress(file.read_bytes()))
     file.write_bytes(file.read_bytes().replace(b"title 9;", b'"Big sale'))
     run = StreamRun(spark, f"{tmp_path}/state")
     start_ingest(f"{tmp_path}/in", run).awaitTermination()
-    assert tuples(file_statuses(run), "file_name", "row_count") == [(".packed.csv", 100), (file.name, 99)]
+    assert tuples(
+        file_statuses(run), "file_name", "row_count"
+    ) == [(".packed.csv", 100), (file.name, 99)]
     assert tuples(ingest_faults(run), "file_name", "reason") == [(file.name, "broken quoting")]
     assert len(list((tmp_path / "state/records/delivery=2018-01-12").glob("*.parquet"))) > 3
 
@@ -148,3 +156,18 @@ def test_a_stream_leaves_its_callers_session_as_it_was(spark, sample):
     before = plain.conf.getAll
     queries.stream_weekly_spend(plain, sample)
     assert plain.conf.getAll == before
+
+
+def test_sales_are_summed_before_they_meet_a_large_dimension(
+    spark, tables, as_if_large, monkeypatch
+):
+    joined, match = [], star._match
+
+    def counting(rows, *arguments):
+        joined.append(rows.count())
+        return match(rows, *arguments)
+
+    monkeypatch.setattr(star, "_match", counting)
+    sale = {"ordercreatedate": dt.datetime(2018, 1, 1), "siteid": 3713, "promotionid": 1}
+    queries.stream_monthly_costs(spark, tables(fact_netsales=[sale] * 1_000))
+    assert max(joined) == 1
