@@ -91,7 +91,7 @@ def sql_over_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approved_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage every delivery as CSV, release the approved ones, and measure what each folder holds."""
+    """Stage every delivery as CSV, release the approved ones, and measure both folders."""
     root = scratch_folder(spark, "handoff")
     return release_deliveries(Inputs(spark, data_dir), f"{root}/staging", f"{root}/loader")
 

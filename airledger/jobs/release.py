@@ -31,11 +31,12 @@ def release_deliveries(
     and the loader's only what the gate approves. Replaced copies go to ``_history`` in staging.
     """
     spark, history = inputs.spark, f"{staging_folder}/_history"
-    verdicts = dict(gate_checks(inputs.all_spots, bounds).select("delivery_date", "approved").collect())
+    checks = gate_checks(inputs.all_spots, bounds)
+    verdicts = dict(checks.select("delivery_date", "approved").collect())
     found = [spark.createDataFrame([], RELEASE_SCHEMA)]
     for delivery in list_deliveries(inputs.read("spot_deliveries")):
-        approved = verdicts[delivery.date]
-        staged, released = (f"{to}/{stamp_of(delivery.date)}" for to in (staging_folder, loader_folder))
+        approved, stamp = verdicts[delivery.date], stamp_of(delivery.date)
+        staged, released = f"{staging_folder}/{stamp}", f"{loader_folder}/{stamp}"
         feed = inputs.feed_as_of(delivery).drop("row_key")
         if approved:
             write = partial(write_handoff, checkpointed(feed), history=history)
@@ -50,7 +51,8 @@ def release_deliveries(
 def _measured(spark: SparkSession, date: dt.date, approved: bool, staged: str, released: str):
     def records(folder: str) -> DataFrame:
         files = list_files(spark, folder) if Files(spark, folder).exists(folder) else []
-        return scan_files(spark, files, ["spot_rate", "lift_total"]).where("reason IS NULL").selectExpr(
+        rows = scan_files(spark, files, ["spot_rate", "lift_total"])
+        return rows.where("reason IS NULL").selectExpr(
             f"{folder == released} AS released",
             f"spot_rate::{NUMBER_TYPE} AS spend",
             f"lift_total::{NUMBER_TYPE} AS lift",

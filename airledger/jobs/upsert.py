@@ -16,7 +16,7 @@ _TABLE = "latest_spots"
 
 
 def upsert_deliveries(spot_deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Apply the deliveries that are new or have gained rows, one at a time, and return the table."""
+    """Apply each delivery that is new or has gained rows, and return the table."""
     table = warehouse.table(_TABLE)
     applied = table.labels().get("deliveries", {})
     for delivery in list_deliveries(spot_deliveries):

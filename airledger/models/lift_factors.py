@@ -43,13 +43,17 @@ def fit_margins(
     nothing = F.array().cast("array<struct<result: double, move: double>>")
     state = stored(cells.withColumns({"start": F.ln("imps"), "sweeps": nothing}), "cells")
     levels = state.select(F.posexplode(F.array(*factors))).distinct()
-    few_levels = may_broadcast(*levels.selectExpr("count(*)", "nvl(sum(octet_length(col)), 0)").first())
+    few_levels = may_broadcast(
+        *levels.selectExpr("count(*)", "nvl(sum(octet_length(col)), 0)").first()
+    )
     for _ in range(max_sweeps):
         fitted = state.withColumn("fitted_lift", F.exp("start"))
         for factor in factors:
             fitted = _rescaled(fitted, factor, factors, few_levels)
         sweep = "struct(ln(fitted_lift) AS result, ln(fitted_lift) - start AS move)"
-        fitted = stored(fitted.withColumn("sweeps", F.expr(f"array_prepend(sweeps, {sweep})")), "cells")
+        fitted = stored(
+            fitted.withColumn("sweeps", F.expr(f"array_prepend(sweeps, {sweep})")), "cells"
+        )
         largest_move, shares = _blend(fitted)
         if largest_move <= tolerance:
             return fitted.select(*cells.columns, "fitted_lift")
@@ -73,7 +77,9 @@ def _blend(cells: DataFrame) -> tuple[float, list[float]]:
     """The last sweep's largest move, and each remembered sweep's share in the next start."""
     moves = [f"get(sweeps, {age}).move" for age in range(_REMEMBERED_SWEEPS)]
     products = (f"sum(lift * {one} * {other})" for one in moves for other in moves)
-    largest, count, *sums = cells.selectExpr(f"max(abs({moves[0]}))", "max(size(sweeps))", *products).first()
+    largest, count, *sums = cells.selectExpr(
+        f"max(abs({moves[0]}))", "max(size(sweeps))", *products
+    ).first()
     if not largest:
         return 0.0, []
     gram = np.array(sums, float).reshape(len(moves), -1)[:count, :count]

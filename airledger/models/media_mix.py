@@ -123,7 +123,7 @@ def _responses(multiple: str = "1") -> list[str]:
 
 
 def _pooled_responses(pressure: DataFrame) -> DataFrame:
-    """Per ``pool`` and ``level``: the ``days`` with any pressure, and a series of ``responses`` per shape."""
+    """Per ``pool`` and ``level``: its ``days``, and a series of ``responses`` per shape."""
     own_pools = ", ".join(f"'{column}', {column}" for column in BUY)
     shapes = [f"shape_{index}" for index in range(len(SHAPES))]
     sums = (f"coalesce(sum({sql}), 0) AS {shape}" for sql, shape in zip(_responses(), shapes))
@@ -140,12 +140,12 @@ def _pooled_responses(pressure: DataFrame) -> DataFrame:
 
 
 def _fit_mixtures(pools: DataFrame, orders: np.ndarray) -> dict[Pool, np.ndarray]:
-    """The weights on each shape, in orders per unit of effective spend, of the pools that have any."""
+    """The pools' weights on each shape, in orders per unit of effective spend."""
     controls, held_out = _controls(len(orders)), min(QUARTER_DAYS, len(orders) // 2)
     at_hand = _as_matrices(pools.where("pool = 'all'"), len(orders))
 
     def solve(days: int, price: float) -> tuple[dict[Pool, np.ndarray], np.ndarray]:
-        """The weights of the pools at hand from the first ``days``, and their errors on all days."""
+        """The weights of the pools at hand from the first ``days``, and all days' errors."""
         media, explain = np.hstack(list(at_hand.values())), np.linalg.pinv(controls[:days])
         unexplained = media[:days] - controls[:days] @ (explain @ media[:days])
         lengths = np.linalg.norm(media, axis=0)
@@ -180,7 +180,7 @@ def _fit_mixtures(pools: DataFrame, orders: np.ndarray) -> dict[Pool, np.ndarray
 
 
 def _promising(pools: DataFrame, errors: np.ndarray, price: float) -> DataFrame:
-    """The pools with a response that explains most of ``errors``, if that is worth its ``price``."""
+    """The pools that explain most of ``errors``, if that is worth the ``price``."""
 
     def gain(series: Column) -> Column:
         products = F.zip_with(series, "days", lambda x, day: x * F.get("errors", day))

@@ -119,9 +119,10 @@ def _productive_keys(
 
     There are enough of them that no other key can exceed half of a task's even share.
     """
-    sides = left.selectExpr(f"{key} AS key", "true AS is_left").union(right.selectExpr(key, "false"))
     busiest = (
-        sides.groupBy("key")
+        left.selectExpr(f"{key} AS key", "true AS is_left")
+        .union(right.selectExpr(key, "false"))
+        .groupBy("key")
         .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
         .withColumn("work", F.expr("double(lefts) * rights + lefts + rights"))
         .where(F.col("work") >= max(HOT_MIN_ROWS, shards))

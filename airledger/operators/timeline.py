@@ -105,7 +105,9 @@ def _id_ranges(rows: DataFrame, by: Sequence[str], row_id: str) -> list[Column]:
         .where(F.col("size") > 2**_BITS_PER_STEP)
     )
     [bits] = crowded.select(F.max(F.length(F.bin("differing")))).first()
-    return [F.shiftright(row_id, shift) for shift in range(_BITS_PER_STEP, bits or 0, _BITS_PER_STEP)]
+    return [
+        F.shiftright(row_id, shift) for shift in range(_BITS_PER_STEP, bits or 0, _BITS_PER_STEP)
+    ]
 
 
 def _lend_across_midnight(rows: DataFrame, look_back: int, look_ahead: int) -> DataFrame:

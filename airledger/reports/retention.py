@@ -37,7 +37,9 @@ def visitor_retention(master: DataFrame, visits: DataFrame, reach: int = 600) ->
         balanced_join(visitors, prompted, ["second"], "left", spread_left="visitorid")
         .fillna({"after_spot": False})
         .select(*_COHORT, F.inline("months"))
-        .groupBy(*_COHORT, F.expr("int(round(months_between(month_of, cohort_month))) AS months_since"))
+        .groupBy(
+            *_COHORT, F.expr("int(round(months_between(month_of, cohort_month))) AS months_since")
+        )
         .agg(F.expr("count(*) AS active_visitors"), F.expr("sum(visits) AS visits"))
     )
     # Everyone is active in their first month, so that month's count is the cohort's size.

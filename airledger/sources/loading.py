@@ -57,7 +57,9 @@ def load_spot_files(spark: SparkSession, folder: str, quarantine: StoredTable) -
     received = read_files(spark, folder, SPOT_FIELDS)
     quarantine.replace(received.faults)
     if received.fault_count:
-        logger.warning("%d lines or files are set aside in %s", received.fault_count, quarantine.path)
+        logger.warning(
+            "%d lines or files are set aside in %s", received.fault_count, quarantine.path
+        )
     records = received.records.withColumn("file_rank", F.shiftright("line_id", PLACE_BITS))
     numbered = number_by_id(records, "line_id", "record_number", within=["file_rank"])
     columns = ("file_name", delivery_date().alias("delivery_date"), "record_number", *SPOT_FIELDS)

@@ -99,8 +99,9 @@ class SourceTables:
         """Every table that the folder holds, and each part of ``dim_lookup`` as ``dim_<name>``."""
         files = Files(self.spark, self.folder)
         found = {name: self.read(name) for name in SCHEMAS if files.exists(self.path(name))}
-        for name, columns in LOOKUPS.items() if "dim_lookup" in found else ():
-            found[f"dim_{name}"] = found["dim_lookup"].where(f"dim_name = '{name}'").select(*columns)
+        if lookup := found.get("dim_lookup"):
+            for name, columns in LOOKUPS.items():
+                found[f"dim_{name}"] = lookup.where(f"dim_name = '{name}'").select(*columns)
         return found
 
     def stream(self, name: str) -> DataFrame:

@@ -117,7 +117,7 @@ class StoredTable:
         return self._write(rows, labels, keep_existing=True)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], **labels: Any) -> DataFrame:
-        """Write only ``rows``, one per ``key``. They hide the table's earlier rows of their keys."""
+        """Write only ``rows``, one per ``key``. They hide the earlier rows of their keys."""
         previous = self.versions.latest()
         revision = F.lit(previous.number if previous else 0).cast("bigint")
         return self.append(rows.withColumn(_REVISION, revision), key=list(key), **labels)

@@ -72,10 +72,13 @@ def start_attribution_pairs(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         new = append_once(arrivals, batch_id, batch.withColumn("batch_id", F.expr(f"{batch_id}L")))
-        spots, attribution = (new.dropna(subset=f"{kind}_line_id") for kind in ("spot", "attribution"))
+        spots = new.dropna(subset="spot_line_id")
+        attribution = new.dropna(subset="attribution_line_id")
         pairs = _pairs(spots, rows_matching(arrivals, spots, _SPOT_KEY))
         if batch_id > 0:
-            waiting = rows_matching(arrivals, attribution, _SPOT_KEY).where(f"batch_id < {batch_id}")
+            waiting = rows_matching(
+                arrivals, attribution, _SPOT_KEY
+            ).where(f"batch_id < {batch_id}")
             pairs = pairs.unionByName(_pairs(waiting, attribution))
         append_once(run.result, batch_id, pairs)
 

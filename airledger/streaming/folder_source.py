@@ -12,14 +12,21 @@ from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
-from airledger.sources.csv_splits import ROW_COLUMNS, CsvFile, Split, read_split, splits_of, walk_files
+from airledger.sources.csv_splits import (
+    ROW_COLUMNS,
+    CsvFile,
+    Split,
+    read_split,
+    splits_of,
+    walk_files,
+)
 
 # Spark plans and reads this source in processes that need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class DeliveredFiles(DataSource):
-    """Options: the watched ``folder``, a ``journal`` folder, ``split_bytes`` and ``record_bytes``."""
+    """Options: the watched ``folder``, a ``journal``, ``split_bytes`` and ``record_bytes``."""
 
     @classmethod
     def name(cls) -> str:
@@ -30,9 +37,11 @@ class DeliveredFiles(DataSource):
 
 
 class _Reader(DataSourceStreamReader):
-    """Each look at the folder that finds new files adds a page to the journal. Offsets count pages."""
+    """Each look that finds new files adds a page to the journal. Offsets count pages."""
 
-    def __init__(self, fields: list[str], folder: str, journal: str, split_bytes: str, record_bytes: str):
+    def __init__(
+        self, fields: list[str], folder: str, journal: str, split_bytes: str, record_bytes: str
+    ):
         self._fields, self._folder = fields, folder
         self._split_bytes, self._record_bytes = int(split_bytes), int(record_bytes)
         self._system, self._journal = fs.FileSystem.from_uri(quote(journal, safe=":/@"))

@@ -216,7 +216,9 @@ def test_a_file_that_lands_late_reaches_the_replay_and_the_upsert(spark, tables,
 
 
 def test_only_approved_deliveries_are_in_the_loaders_folder(spark, tables, tmp_path):
-    rows = [{"line_id": n, "file_name": f"{d}.csv", **spot("a")} for n, d in enumerate((FIRST, SECOND))]
+    rows = [
+        {"line_id": n, "file_name": f"{d}.csv", **spot("a")} for n, d in enumerate((FIRST, SECOND))
+    ]
     inputs = Inputs(spark, tables(spot_deliveries=rows))
 
     def release(max_age_days):

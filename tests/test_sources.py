@@ -49,7 +49,9 @@ def read_in_splits(folder, content, split_bytes, longest=64):
     (folder / "a.csv").write_bytes(content)
     [file] = walk_files(f"file:{folder}")
     splits = splits_of(file, 0, split_bytes)
-    rows = [row for s in splits for batch in read_split(s, "pq", longest) for row in batch.to_pylist()]
+    rows = [
+        row for s in splits for batch in read_split(s, "pq", longest) for row in batch.to_pylist()
+    ]
     assert len({row["line_id"] for row in rows}) == len(rows)
     records = [(row["p"], row["q"]) for row in rows if not row["reason"]]
     return records, [(row["reason"], row["line_text"]) for row in rows if row["reason"]]
@@ -76,7 +78,9 @@ def test_a_file_without_a_wanted_column_is_named(spark, tmp_path):
 def test_a_byte_order_mark_and_undecodable_bytes_are_tolerated(spark, tmp_path):
     # The stray byte is made up for the test.
     (tmp_path / "a.csv").write_bytes(b"\xef\xbb\xbfomd_id,x\r\na\x92b,1\r\n")
-    records, lines = (csv_files.read_files(spark, str(tmp_path), f).records for f in (["omd_id"], None))
+    records, lines = (
+        csv_files.read_files(spark, str(tmp_path), f).records for f in (["omd_id"], None)
+    )
     assert tuples(records, "omd_id") == [("a�b",)]
     assert tuples(lines, "line_text") == [("a�b,1",), ("omd_id,x",)]
 
@@ -106,7 +110,9 @@ def test_large_files_with_line_breaks_in_fields_are_split_exactly(spark, tmp_pat
     found = csv_files.read_files(spark, str(tmp_path), ["q", "p"]).require_every_line().records
     assert [row[1:] for row in tuples(found)] == expected
     scan = csv_files.scan_files(spark, csv_files.list_files(spark, str(tmp_path)), ["p"])
-    assert scan.where("file_name = 'a.csv'").selectExpr("spark_partition_id()").distinct().count() > 8
+    assert scan.where("file_name = 'a.csv'").selectExpr(
+        "spark_partition_id()"
+    ).distinct().count() > 8
 
 
 # The damage in these files is made up for the test.
