@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.llm.decontamination import drop_contaminated
-from airledger.llm.frames import free_shuffles, stored
+from airledger.llm.frames import free_shuffles
 from airledger.llm.jaccard_join import drop_near_duplicates
 from airledger.llm.packing import pack_documents
 from airledger.llm.pii import mask_personal_data
@@ -16,10 +16,11 @@ from airledger.llm.quality_classifier import drop_low_quality, train_classifier
 from airledger.llm.queries import (
     CONTEXT_TIERS, END_ID, default_tokenizer, read_table, trusted_documents,
 )
+from airledger.storage.scratch import stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. A null text is judged as empty; without labels, all stay."""
+    """Drop what the classifier rejects. A null text is empty; without labels, all stay."""
     return drop_low_quality(docs, train_classifier(docs, trusted_documents(spark, sf_dir)))
 
 
@@ -34,7 +35,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and bring ``n_chars`` up to date. A null text stays null, as does its size."""
+    """Mask personal data and update ``n_chars``. A null text stays null, as does its size."""
     masked = mask_personal_data(docs)
     if "n_chars" not in docs.columns:
         return masked
