@@ -57,4 +57,6 @@ def free_shuffles(spark: SparkSession) -> None:
 
     It keeps them until their plan is garbage collected, by default for up to half an hour.
     """
+    # Spark's listeners hold on to the latest query's plan until they hear of another query.
+    spark.range(1, numPartitions=1).collect()
     spark._jvm.System.gc()
