@@ -88,17 +88,18 @@ def shared_shingles(docs: DataFrame, width: int, posting_count: int) -> DataFram
         bounds = np.append(np.flatnonzero(is_first), len(order))
         evidence = narrowed(sums(is_shared | (run_starts(nodes) & ~is_first), bounds))
         shared = np.flatnonzero(np.repeat(evidence, np.diff(bounds)))
-        shared = shared[np.argsort(nodes[shared], kind="stable")]
-        shared = shared[run_starts(nodes[shared], shingles[shared])]
-        nodes, shingles = (column[shared].astype(np.int64) for column in (nodes, shingles))
+        yield shards.deal(nodes[shared].astype(np.uint64), [nodes[shared], shingles[shared]])
+
+    def list_by_node(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (columns := gather(blocks)):
+            return
+        order = np.lexsort(columns[::-1])
+        order = order[run_starts(*(column[order] for column in columns))]
+        nodes, shingles = (column[order].astype(np.int64) for column in columns)
         starts = np.flatnonzero(run_starts(nodes))
         tokens = pa.ListArray.from_arrays(np.append(starts, len(nodes)).astype(np.int32), shingles)
         yield pa.record_batch({"node": nodes[starts], "tokens": tokens})
 
     blocks = docs.select("text").mapInArrow(lambda batches: map(post, in_batches(batches)), BLOCK_SCHEMA)
-    return (
-        shards.shuffle(blocks)
-        .mapInArrow(keep_shared, "node long, tokens array<long>")
-        .groupBy("node")
-        .agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("tokens"))
-    )
+    shared = shards.shuffle(blocks).mapInArrow(keep_shared, BLOCK_SCHEMA)
+    return shards.shuffle(shared).mapInArrow(list_by_node, "node long, tokens array<long>")
