@@ -8,21 +8,30 @@ Words are runs without ASCII white space, with A to Z in lower case. Shingles an
 by 64-bit hashes. Null and empty texts have an empty set, which is similar to nothing.
 """
 
+import math
+from collections.abc import Iterator
 from fractions import Fraction
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airledger.llm.batches import even_runs
 from airledger.llm.frames import DOCUMENT_KEY, free_shuffles, stored, with_findings
 from airledger.llm.shingles import set_members, shared_shingles
 from airledger.operators.components import component_roots
 from airledger.operators.joins import balanced_join
 
-# A token is crowded if it proposes more pairs than this per set that has it in its prefix.
-_CROWDED = 8
+# All remaining pairs are compared once there are no more than this many per original posting.
+_AFFORDABLE_PAIRS = 32
 _FRUITLESS_PASSES = 2
 
+_SETS_PER_BLOCK = 512
+_PAIRS_AT_ONCE = 2_000_000
+_LINKS_PER_TASK = 1_000_000
+
 _FIRST_DOCUMENT = "struct(doc_id IS NULL AS is_nameless, doc_id, text_hash)"
 
 
@@ -98,34 +107,34 @@ class JaccardJoin:
         free_shuffles(docs.sparkSession)
 
     def all_links(self) -> DataFrame:
-        return self._verified(self._across_components(self._postings()))
+        postings = self._postings()
+        return self._verified(self._across_components(_at_tokens(postings, _open_tokens(postings, 0))))
 
     def roots(self) -> DataFrame:
         """Each linked ``node`` with the ``root`` of its component.
 
-        While some token is crowded, each token's sets are compared with just one of them, its
-        pivot. That connects near copies cheaply. Whatever pairs are then still apart are compared.
+        At first, each token's sets are compared with just one of them, its pivot, which connects
+        near copies cheaply. When few pairs are left apart, or pivots stop helping, all are compared.
         """
         postings = self._postings()
         roots = postings.selectExpr("node", "node AS root").limit(0)
-        pairs_before, fruitless = float("inf"), 0
+        affordable, pairs_before, fruitless = 0, math.inf, 0
         for attempt in count():
-            tokens = stored(_open_tokens(postings, attempt), "open-tokens")
-            pairs, crowding = tokens.selectExpr("sum(pairs)", "max(pairs / sets)").first()
+            tokens = _open_tokens(postings, attempt)
+            pairs, posting_count = tokens.selectExpr("sum(pairs)", "sum(sets)").first()
             if not pairs:
                 return roots
-            postings = stored(balanced_join(postings, tokens, ["token"], spread_left="node"), "postings")
+            postings = _at_tokens(postings, tokens)
             pairs_before, fruitless = pairs, fruitless + (pairs > 0.75 * pairs_before)
-            is_last = crowding <= _CROWDED or fruitless >= _FRUITLESS_PASSES
-            candidates = self._across_components(postings) if is_last else self._with_pivots(postings)
-            links = self._verified(candidates).select("one", "other")
-            roots = component_roots(links.union(roots), "one", "other")
-            if is_last:
-                return roots
-            rest = postings.where("node <> pivot.node").drop("pairs", "sets", "pivot")
-            relabelled = rest.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node"))
-            postings = stored(relabelled.drop("root"), "postings")
-            free_shuffles(postings.sparkSession)
+            if pairs <= affordable or fruitless >= _FRUITLESS_PASSES:
+                return _connected(roots, self._verified(self._across_components(postings)))
+            affordable = affordable or _AFFORDABLE_PAIRS * posting_count
+            postings = stored(postings, "postings")
+            roots = _connected(roots, self._verified(self._with_pivots(postings)))
+            rest = postings.where("node <> pivot.node").join(roots, "node", "left").selectExpr(
+                "token", "node", "size", "rest", "is_early", "coalesce(root, node) AS component"
+            )
+            postings = stored(rest, "postings")
 
     def _prefix_length(self) -> Column:
         """The shared ``tokens`` in a set's prefix. Those that it alone has come first in every order."""
@@ -176,17 +185,40 @@ class JaccardJoin:
         )
 
     def _across_components(self, postings: DataFrame) -> DataFrame:
-        """Pair a set with a token's other components first, so that pairs within one never arise."""
-        early = postings.where("is_early").selectExpr("token", "struct(node, size, rest, component) AS pivot")
-        components = postings.select("token", "component").distinct()
-        targets = balanced_join(early, components, ["token"], spread_left="pivot", spread_right="component")
-        return self._with_pivots(balanced_join(
-            targets.where("component <> pivot.component"),
-            postings.select("token", "component", "node", "size", "rest"),
-            ["token", "component"],
-            spread_left="pivot",
-            spread_right="node",
-        ))
+        """The pairs of different components that share a token and pass the positional filter.
+
+        A token's sets are cut into blocks, and a task gets a tile of two. The sets of its largest
+        component have blocks of their own, which never meet. Tokens with the same pivot go to the
+        same task, which drops the many repeats of a pair before they are shuffled.
+        """
+        part, whole = self._threshold.as_integer_ratio()
+
+        def pairs_in(tile: pa.ListScalar) -> pa.RecordBatch:
+            node, size, rest, component = (field.to_numpy() for field in tile.values.flatten())
+            passes = (part + whole) * np.minimum.outer(rest, rest) >= part * np.add.outer(size, size)
+            one, other = np.nonzero(passes & np.less.outer(component, component))
+            return pa.record_batch({"node": node[one], "partner": node[other]})
+
+        def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                tiles = batch["tile"]
+                for start, stop in even_runs(tiles.value_lengths().to_numpy() ** 2, _PAIRS_AT_ONCE):
+                    pairs = pa.Table.from_batches(map(pairs_in, tiles[start:stop]))
+                    yield from pairs.group_by(pairs.schema.names, use_threads=False).aggregate([]).to_batches()
+
+        outer, inner = (f"ceil({sets} / {_SETS_PER_BLOCK})" for sets in ("(sets - home.sets)", "home.sets"))
+        is_home = "component = home.component"
+        block = f"if({is_home}, {outer} + pmod(node, {inner}), pmod(node, {outer})) AS block"
+        partners = f"explode(sequence(0, {outer} + if({is_home}, 0, {inner}) - 1)) AS partner"
+        return (
+            postings.selectExpr("*", block, partners)
+            .selectExpr("*", "pivot.node AS family", "sort_array(array(block, partner)) AS blocks")
+            .repartition("family", "blocks")
+            .groupBy("family", "blocks", "token")
+            .agg(F.collect_list(F.struct("node", "size", F.expr("bigint(rest)"), "component")).alias("tile"))
+            .select("tile")
+            .mapInArrow(propose, "node long, partner long")
+        )
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         pairs = candidates.selectExpr("least(node, partner) AS one", "greatest(node, partner) AS other")
@@ -205,7 +237,8 @@ class JaccardJoin:
 def _open_tokens(postings: DataFrame, attempt: int) -> DataFrame:
     """The tokens that still propose ``pairs`` across components, with their ``sets`` and ``pivot``.
 
-    A hash picks the pivot, so the many tokens that a group of near copies shares agree on it.
+    ``home`` is the component with most of those sets. A hash picks the pivot, so the many tokens
+    that a group of near copies shares agree on it.
     """
     pivot = f"struct(is_early, xxhash64(node, {attempt}) AS lot, node, size, rest, component)"
     per_component = postings.groupBy("token", "component").agg(
@@ -213,17 +246,42 @@ def _open_tokens(postings: DataFrame, attempt: int) -> DataFrame:
         F.expr("count_if(is_early) AS early"),
         F.expr(f"max({pivot}) AS pivot"),
     )
-    return (
+    tokens = (
         per_component.groupBy("token")
         .agg(
             F.expr("count(*) > 1 AND sum(early) > 0 AS is_open"),
             F.expr("greatest(sum(early) * sum(sets) - sum(early * sets), 1) AS pairs"),
             F.expr("sum(sets) AS sets"),
             F.expr("max(pivot) AS pivot"),
+            F.expr("max(struct(sets, component)) AS home"),
         )
         .where("is_open")
-        .drop("is_open")
     )
+    return stored(tokens.drop("is_open"), "open-tokens")
+
+
+def _at_tokens(postings: DataFrame, tokens: DataFrame) -> DataFrame:
+    return balanced_join(postings, tokens, ["token"], spread_left="node")
+
+
+def _connected(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The roots after adding ``links``. Each task first contracts its own share, which saves passes."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = np.hstack([np.zeros((2, 0), np.int64), *(np.array(b.columns) for b in batches)])
+        nodes, ends = np.unique(edges, return_inverse=True)
+        least, ends = np.arange(len(nodes)), ends.reshape(edges.shape)
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(least, ends.max(axis=0), ends.min(axis=0))
+            while (least[least] != least).any():
+                least = least[least]
+            ends = least[ends]
+        yield pa.record_batch({"one": nodes, "other": nodes[least]})
+
+    edges = links.select("one", "other").union(roots)
+    tasks = max(math.ceil(edges.count() / _LINKS_PER_TASK), 1)
+    dealt = edges.repartitionById(tasks, F.pmod(F.hash("one", "other"), F.lit(tasks)))
+    return component_roots(dealt.mapInArrow(contract, "one long, other long"), "one", "other")
 
 
 def _with_ends(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:

@@ -53,6 +53,8 @@ def drifting_copies():
 
 def test_classes_equal_brute_force_over_many_shards(corpus, monkeypatch):
     monkeypatch.setattr("airledger.llm.shingles._SHARD_POSTINGS", 12_000)
+    monkeypatch.setattr("airledger.llm.jaccard_join._SETS_PER_BLOCK", 3)
+    monkeypatch.setattr("airledger.llm.jaccard_join._LINKS_PER_TASK", 100)
     exactly = [(500, "a b c d e f g"), (501, "A b c d e f g h"), (502, "a b c d e f"), (503, "ONE")]
     rows = [*drifting_copies(), *exactly, *odd_rows(), (None, "one"), (504, "")]
     classes = similarity_classes(corpus(rows))
