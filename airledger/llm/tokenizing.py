@@ -1,24 +1,28 @@
 """Splitting texts into pre-tokens, so that a tokenizer need see each distinct one only once."""
 
+import re
 import string
+from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from airledger.llm.batches import (
     WHITE_SPACE, Words, bounds_of, coded, cut_bytes, is_one_of, places_in, ranges, sums, text_bytes,
 )
 
-_PRETOKENS_PER_CALL = 2_000
 _MOST_REMEMBERED = 1_000_000
 
 # Printable ASCII, and the UTF-8 lead bytes that begin no white space character.
 _STARTS_VISIBLE = bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
+_LATIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
 _PROBE = "It's 3.5 km,  or\n\nso: café (no.2)!\tEnd \n x"
 
 
@@ -40,6 +44,7 @@ class Encoder:
         # The library finds added tokens first, so no cut may lie inside one or depend on one.
         self._openers = _STARTS_VISIBLE.translate(None, bytes(token[0] for token in added))
         self._marks = string.punctuation.encode().translate(None, b"".join(added))
+        self._spelling = self._byte_level_spelling(added)
         self._forget()
 
     def pretokens(self, texts: pa.Array) -> Words:
@@ -61,7 +66,7 @@ class Encoder:
         return coded(cut_bytes(data, offsets), np.searchsorted(offsets, bounds))
 
     def piece_counts(self, pretokens: pa.Array) -> np.ndarray:
-        return np.concatenate([np.zeros(0, int), *(sizes for _, sizes in self._encode(pretokens))])
+        return np.fromiter(map(len, self._encode(pretokens)), np.int64)
 
     def token_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The texts' ids in a row, and their bounds. Recent pre-tokens are not encoded again."""
@@ -81,20 +86,32 @@ class Encoder:
         if ids.tolist() != self._tokenizer.encode(_PROBE, add_special_tokens=False).ids:
             raise ValueError("This tokenizer does not encode words independently of one another")
 
-    def _encode(self, pretokens: pa.Array):
-        for start in range(0, len(pretokens), _PRETOKENS_PER_CALL):
-            some = pretokens.slice(start, _PRETOKENS_PER_CALL).to_numpy(zero_copy_only=False)
-            words = [word.decode(errors="replace") for word in some]
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            yield encoding, np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
+    def _byte_level_spelling(self, added: list[bytes]) -> dict[int, str] | None:
+        """How the model spells Latin words, if the library would do no more to them than that."""
+        splitter = self._tokenizer.pre_tokenizer
+        if (
+            self._tokenizer.normalizer is not None
+            or not isinstance(splitter, pre_tokenizers.ByteLevel)
+            or any(_LATIN_WORD.fullmatch(f"{token.decode()}a") for token in added)
+        ):
+            return None
+        return {ord(char): splitter.pre_tokenize_str(char)[0][0] for char in f" {_LATIN_LETTERS}"}
+
+    def _encode(self, pretokens: pa.Array) -> Iterator[list[int]]:
+        """Plain words go straight to the model, which takes a third of the time."""
+        model = self._tokenizer.model
+        for pretoken in pretokens.to_numpy(zero_copy_only=False):
+            word = pretoken.decode(errors="replace")
+            if self._spelling and _LATIN_WORD.fullmatch(word):
+                yield [piece.id for piece in model.tokenize(word.translate(self._spelling))]
+            else:
+                yield self._tokenizer.encode(word, add_special_tokens=False).ids
 
     def _remember(self, pretokens: pa.Array) -> None:
-        ids, sizes = [self._ids], [self._sizes]
-        for encoding, counts in self._encode(pretokens):
-            ids.append(np.array(encoding.ids, np.uint32))
-            sizes.append(counts)
+        encoded = list(self._encode(pretokens))
         self._known = pa.concat_arrays([self._known, pretokens])
-        self._ids, self._sizes = np.concatenate(ids), np.concatenate(sizes)
+        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(encoded), np.uint32))
+        self._sizes = np.append(self._sizes, np.fromiter(map(len, encoded), np.int64))
 
     def _forget(self) -> None:
         self._known = pa.array([], pa.large_binary())
