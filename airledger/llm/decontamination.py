@@ -17,7 +17,8 @@ from airledger.llm.batches import (
     Words, bounds_of, even_runs, hash_rows, in_batches, lists_by_row, owners, places_in, ranges,
     split_words,
 )
-from airledger.llm.frames import stored, text_size
+from airledger.llm.frames import text_size
+from airledger.storage.scratch import stored
 
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
@@ -28,7 +29,7 @@ _CANDIDATES_AT_ONCE = 1_000_000
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, block_bytes: int = 4 * 2**20
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_words``, the positions of its ``hit_words``, and the ``item_ids`` found.
+    """Per row: ``doc_id``, ``n_words``, the positions of its ``hit_words``, and ``item_ids``.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. A
     window is ``window_words`` consecutive words of a benchmark item (``item_id``, ``text``), or
@@ -47,7 +48,7 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, block_bytes: int = 4 * 2**20
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which ``find_contamination`` hits no word."""
+    """The rows of ``docs``, with all columns, in which ``find_contamination`` hits no word."""
     marked = _marked(docs, benchmark, window_words, block_bytes)
     return marked.where("size(hit_words) = 0").select("doc.*")
 
@@ -62,7 +63,8 @@ def _marked(docs: DataFrame, benchmark: DataFrame, width: int, block_bytes: int)
         F.array().cast(ArrayType(items.schema["item_id"].dataType)).alias("item_ids"),
     )
     for block in range(blocks):
-        index = WindowIndex(items.where(f"pmod(hash(item_id, text), {blocks}) = {block}").toArrow(), width)
+        some = items.where(f"pmod(hash(item_id, text), {blocks}) = {block}")
+        index = WindowIndex(some.toArrow(), width)
         index.choose_prefixes(_shingle_frequencies(docs, index))
         # Storing the marks so far keeps all but one block out of the workers' memory.
         marked = _mark(stored(marked, "contamination") if block else marked, index)
@@ -79,7 +81,8 @@ class WindowIndex:
         sizes = np.diff(words.bounds)
         counts = np.where(sizes > 0, np.maximum(sizes - width + 1, 1), 0)
         item, starts = owners(bounds_of(counts)), ranges(words.bounds[:-1], counts)
-        cells = np.append(words.codes, np.full(width, -1, np.int32))[starts[:, None] + np.arange(width)]
+        padded = np.append(words.codes, np.full(width, -1, np.int32))
+        cells = padded[starts[:, None] + np.arange(width)]
         cells[np.arange(width) >= sizes[item, None]] = -1
         self.windows, window = np.unique(cells, axis=0, return_inverse=True)
         self.lengths = (self.windows >= 0).sum(axis=1)
@@ -178,11 +181,11 @@ def _mark(marked: DataFrame, index: WindowIndex) -> DataFrame:
             counts = np.diff(index.item_bounds)[windows]
             items = index.items[ranges(index.item_bounds[windows], counts)]
             pairs = np.union1d(pairs, np.repeat(texts, counts) * item_count + items)
-        at = np.flatnonzero(is_hit)
+        at, ids = np.flatnonzero(is_hit), index.item_ids.take(pairs % item_count)
         found = {
             "n_words": np.diff(words.bounds),
             "new_words": lists_by_row(text[at], pa.array(at - words.bounds[text[at]]), len(batch)),
-            "new_ids": lists_by_row(pairs // item_count, index.item_ids.take(pairs % item_count), len(batch)),
+            "new_ids": lists_by_row(pairs // item_count, ids, len(batch)),
         }
         return pa.record_batch({name: batch[name] for name in carried} | found)
 

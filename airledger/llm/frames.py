@@ -5,8 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.storage.scratch import scratch_folder
-
 # Tells documents apart even where ids are null or reused. Repeated rows share it.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
@@ -45,13 +43,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, which cuts their lineage."""
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def free_shuffles(spark: SparkSession) -> None:
     """Let Spark drop a finished phase's shuffle files, so that they do not add to the next one's.
 

@@ -50,8 +50,8 @@ class HashArrays:
 
         system, path = self._locate(self.shards.of(hashes[:1])[0])
         draft = f"{path}.{uuid.uuid4().hex}.draft"
-        with system.open_output_stream(draft) as file, pa.ipc.new_file(file, batch.schema) as writer:
-            writer.write(batch)
+        with system.open_output_stream(draft) as sink, pa.ipc.new_file(sink, batch.schema) as file:
+            file.write(batch)
         system.move(draft, path)
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
@@ -87,11 +87,14 @@ class HashArrays:
 
     def _search(self, shard: Shard, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bisect every hash's bucket at once."""
-        buckets, keys = self._buckets(hashes, len(shard.bucket_bounds) - 1), hashes.astype(np.uint32)
+        buckets = self._buckets(hashes, len(shard.bucket_bounds) - 1)
+        keys = hashes.astype(np.uint32)
         at, ends = (shard.bucket_bounds[buckets + side].astype(np.int64) for side in (0, 1))
         for bit in reversed(range(int((ends - at).max()).bit_length())):
             probes = at + (1 << bit)
-            at = np.where((probes < ends) & (shard.keys.take(probes, mode="clip") <= keys), probes, at)
+            at = np.where(
+                (probes < ends) & (shard.keys.take(probes, mode="clip") <= keys), probes, at
+            )
         return at, (at < ends) & (shard.keys.take(at, mode="clip") == keys)
 
     def _buckets(self, hashes: np.ndarray, bucket_count: int) -> np.ndarray:

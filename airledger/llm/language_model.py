@@ -39,7 +39,7 @@ class LanguageModel(NamedTuple):
     vocabulary: HashArrays
     """Per token: its id and its count."""
     grams: list[HashArrays]
-    """Per order from 1: each n-gram's count, and below the highest order its ``_context_counts``."""
+    """Per order from 1: each n-gram's count, and below the highest its ``_context_counts``."""
     discounts: list[np.ndarray]
     """Per order: what is taken off a count of 0, 1, 2, and 3 or more."""
     empty_context: np.ndarray
@@ -228,7 +228,9 @@ def _shorter_grams(grams: Columns, counts: np.ndarray) -> tuple[Columns, Columns
     return columns[: len(grams) - 1], columns[len(grams) - 1 :]
 
 
-def _count_statistics(spark: SparkSession, columns: list[tuple[HashArrays, int]]) -> list[list[int]]:
+def _count_statistics(
+    spark: SparkSession, columns: list[tuple[HashArrays, int]]
+) -> list[list[int]]:
     """Per column of counts: their total, and how many are positive, 1, 2, 3 and 4."""
     names = ["total", "positive", "ones", "twos", "threes", "fours"]
 
@@ -237,7 +239,9 @@ def _count_statistics(spark: SparkSession, columns: list[tuple[HashArrays, int]]
             if shard := table.shard(number):
                 counts, keys = shard.values[column].astype(np.int64), np.bincount(shard.codes)
                 terms = [counts, counts > 0, *(counts == count for count in (1, 2, 3, 4))]
-                yield {"place": place} | {name: int(keys @ term) for name, term in zip(names, terms)}
+                yield {"place": place} | {
+                    name: int(keys @ term) for name, term in zip(names, terms)
+                }
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -37,7 +37,7 @@ def pack_documents(
     step_size: int = 8,
     max_padding: int = 4,
 ) -> DataFrame:
-    """Tokenize each text, append ``end_id``, and lay its pieces into windows of the ``tiers``' sizes.
+    """Tokenize each text, append ``end_id``, and lay its pieces into windows of ``tiers`` tokens.
 
     Returns per piece: ``doc_id``, ``doc_tokens``, the ``start`` and ``length`` in the document, its
     ``ids`` as little-endian 32-bit integers, its ``sequence_id`` and ``offset`` there, the ``tier``
@@ -85,7 +85,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int) -> DataFrame:
-    """Per sequence: its ``ids``, padded to the tier, and the ``piece_lengths`` for attention masks."""
+    """Per sequence: its ``ids``, padded to the tier, and its ``piece_lengths``."""
     padding = F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), F.expr("int(tier - n_tokens)"))
     content = F.expr("aggregate(parts.ids, X'', (ids, more) -> concat(ids, more))")
     return (
@@ -94,7 +94,8 @@ def assemble_sequences(pieces: DataFrame, pad_id: int) -> DataFrame:
             F.sum("length").alias("n_tokens"),
             F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("parts"),
         )
-        .withColumns({"piece_lengths": F.col("parts.length"), "ids": F.concat(content, F.unhex(padding))})
+        .withColumn("piece_lengths", F.col("parts.length"))
+        .withColumn("ids", F.concat(content, F.unhex(padding)))
         .drop("parts")
     )
 

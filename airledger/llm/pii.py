@@ -32,13 +32,17 @@ class SpanClassifier(NamedTuple):
 
     def accepts(self, candidate: Column) -> Column:
         weights = F.lit(self.weights.tolist())
-        return F.aggregate(_features(candidate), F.lit(0.0), lambda total, k: total + weights[k]) > 0
+        return F.aggregate(
+            _features(candidate), F.lit(0.0), lambda total, k: total + weights[k]
+        ) > 0
 
     def spans(self, text: Column) -> Column:
         """The valid and the accepted spans, by kind and then start."""
         kept = F.filter(candidates(text), lambda span: span["is_valid"] | self.accepts(span))
         ranked = F.transform(kept, lambda span: F.struct(
-            F.array_position(F.lit(list(KINDS)), span["kind"]), span.dropFields("votes").alias("span")
+            F.array_position(
+                F.lit(list(KINDS)), span["kind"]
+            ), span.dropFields("votes").alias("span")
         ))
         return F.sort_array(ranked)["span"]
 
@@ -57,7 +61,7 @@ def train_span_classifier(docs: DataFrame) -> SpanClassifier:
     odds = np.log(reliabilities / (1 - reliabilities))
     # A candidate that no labeler supports is taken for harmless.
     labels = np.where((votes > 0).any(axis=1), _sigmoid(votes @ odds), 0)
-    expected = np.concatenate([odds, -odds, np.full(len(KINDS), -0.5), np.zeros(len(_LENGTH_EDGES) + 1)])
+    expected = np.array([*odds, *-odds, *[-0.5] * len(KINDS), *[0] * (len(_LENGTH_EDGES) + 1)])
     weights = _fit_logistic(design, labels, counts, expected)
     return SpanClassifier(dict(zip(VOTERS, reliabilities.tolist())), weights)
 
@@ -107,11 +111,12 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _fit_logistic(design: np.ndarray, labels: np.ndarray, counts: np.ndarray, expected: np.ndarray):
-    """Damped Newton steps, with a unit pull towards the ``expected`` weights for what is seldom seen."""
+    """Damped Newton steps, with a pull towards ``expected`` for weights that are seldom used."""
 
     def loss(weights: np.ndarray) -> float:
         margins = design @ weights
-        return counts @ (np.logaddexp(0, margins) - labels * margins) + ((weights - expected) ** 2).sum() / 2
+        pull = np.square(weights - expected).sum() / 2
+        return counts @ (np.logaddexp(0, margins) - labels * margins) + pull
 
     weights = expected
     while True:
@@ -133,9 +138,13 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 def _features(candidate: Column) -> Column:
     """The places of the classifier's weights that apply to a candidate."""
     voters, length = len(VOTERS), candidate["end"] - candidate["start"]
-    cast = F.transform(candidate["votes"], lambda vote, k: F.when(vote > 0, k).when(vote < 0, voters + k))
+    cast = F.transform(
+        candidate["votes"], lambda vote, k: F.when(vote > 0, k).when(vote < 0, voters + k)
+    )
     kind = 2 * voters - 1 + F.array_position(F.lit(list(KINDS)), candidate["kind"]).cast("int")
-    length_class = 2 * voters + len(KINDS) + sum((length > edge).cast("int") for edge in _LENGTH_EDGES)
+    length_class = 2 * voters + len(KINDS) + sum(
+        (length > edge).cast("int") for edge in _LENGTH_EDGES
+    )
     return F.concat(F.array_compact(cast), F.array(kind, length_class))
 
 
@@ -149,10 +158,14 @@ def _masked(text: Column, spans: Column) -> Column:
             mask = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
             return F.when(span["start"] >= done, F.concat(between(done, span["start"]), mask))
 
-        return F.concat_ws("", F.transform(ordered, piece), between(F.array_max(ends), F.size(chars)))
+        return F.concat_ws(
+            "", F.transform(ordered, piece), between(F.array_max(ends), F.size(chars))
+        )
 
     by_start = F.sort_array(F.transform(spans, lambda span: F.struct(
-        span["start"].alias("start"), ~span["is_valid"], span["end"].alias("end"), span["kind"].alias("kind")
+        span["start"].alias("start"), ~span[
+            "is_valid"
+        ], span["end"].alias("end"), span["kind"].alias("kind")
     )))
     # Slices of an array of characters cost their length, while substrings cost their offset.
     masked = let(F.split(text, ""), lambda chars: let(by_start, lambda ordered: let(

@@ -15,13 +15,13 @@ KINDS = (*VALIDATED_KINDS, "number", "secret", "name")
 # Frequent given names and surnames in English, German, French and Spanish.
 GIVEN_NAMES = (
     "Ana Anna Antonio Barbara Carlos Carmen Catherine Charles Daniel David Elizabeth Emily Emma "
-    "Francisco Hans Isabelle James Jane Jean Jennifer John José Joseph Juan Julia Klaus Laura Linda "
-    "Luis Manuel Maria María Marie Mary Michael Michel Monika Nathalie Patricia Paul Peter Pierre "
-    "Richard Robert Sarah Sophie Susan Thomas Ursula William Wolfgang"
+    "Francisco Hans Isabelle James Jane Jean Jennifer John José Joseph Juan Julia Klaus Laura "
+    "Linda Luis Manuel Maria María Marie Mary Michael Michel Monika Nathalie Patricia Paul Peter "
+    "Pierre Richard Robert Sarah Sophie Susan Thomas Ursula William Wolfgang"
 ).split()
 SURNAMES = (
-    "Becker Bernard Brown Davis Dubois Durand Fernández Fischer Garcia García González Johnson Jones "
-    "López Martin Martínez Meyer Miller Moreau Müller Pérez Petit Rodríguez Sánchez Schmidt "
+    "Becker Bernard Brown Davis Dubois Durand Fernández Fischer Garcia García González Johnson "
+    "Jones López Martin Martínez Meyer Miller Moreau Müller Pérez Petit Rodríguez Sánchez Schmidt "
     "Schneider Smith Taylor Wagner Weber Williams Wilson"
 ).split()
 # Words that make a run of capitalised words a place or a body.
@@ -30,14 +30,16 @@ INSTITUTIONS = (
     "Road Saint San Santa School Square Street University"
 ).split()
 # Words that stand before a name without being part of it.
-SALUTATIONS = "Call Contact Dear Dr Frau Hello Herr Hi Madame Monsieur Mr Mrs Ms Prof Señor Señora".split()
+SALUTATIONS = (
+    "Call Contact Dear Dr Frau Hello Herr Hi Madame Monsieur Mr Mrs Ms Prof Señor Señora"
+).split()
 
 _NAME_WORD = rf"(?!(?:{'|'.join(SALUTATIONS)})\b)\p{{Lu}}\p{{Ll}}++"
 _CONTEXT_CHARS = 40
 
 
 class Finder(NamedTuple):
-    """Proposes the leftmost non-overlapping matches of ``pattern`` in texts that have a ``trigger``."""
+    """Proposes the leftmost disjoint matches of ``pattern`` in texts with a ``trigger``."""
 
     kind: str
     trigger: str
@@ -76,7 +78,9 @@ FINDERS = (
         "phone", "digit", r"\+[0-9][ ().0-9-]+[0-9]",
         lambda value: F.length(_digits(value)).between(8, 15),
     ),
-    Finder("phone", "digit", r"(?=[(0-9])(?<![0-9+][ .-]?)\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}\b"),
+    Finder(
+        "phone", "digit", r"(?=[(0-9])(?<![0-9+][ .-]?)\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}\b"
+    ),
     Finder("secret", "digit", r"(?<![\w+-])[\w+-]{20,}+"),
     Finder("name", "any", rf"(?=\p{{Lu}})(?<!\p{{L}}){_NAME_WORD}(?: {_NAME_WORD})++"),
 )
@@ -95,7 +99,8 @@ class Labeler(NamedTuple):
         vote = F.when(F.lit(False), 0)
         for outcome, patterns in ((-1, self.objects), (1, self.supports)):
             for kind, pattern in patterns.items():
-                vote = vote.when((candidate["kind"] == kind) & candidate[self.field].rlike(pattern), outcome)
+                applies = (candidate["kind"] == kind) & candidate[self.field].rlike(pattern)
+                vote = vote.when(applies, outcome)
         return vote.otherwise(0)
 
 
@@ -110,7 +115,9 @@ def _cue(words: str) -> str:
 
 
 _ISSUERS = "^(?:4|5[1-5]|2[2-7]|3[47]|6011|62|65)(?:[ -]?[0-9]){11}"
-_NOT_PERSONAL = _cue("build checksum commit doi hash invoice isbn md5 order release sha sku version")
+_NOT_PERSONAL = _cue(
+    "build checksum commit doi hash invoice isbn md5 order release sha sku version"
+)
 
 LABELERS = (
     Labeler(
@@ -120,11 +127,11 @@ LABELERS = (
             "ip": r"^[1-9][0-9]{1,2}\.",
             "card": "^[0-9]{4}(?:[ -]?[0-9]{4}){3}",
             "phone": r"^\+|^\([0-9]{3}\)|^[0-9]{3}([.-])[0-9]{3}\1",
-            "number": "^(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{4}(?:[ -]?[0-9]{4}){3}|3[47][0-9]{13})$",
+            "number": r"^(?:\d{3}-\d{2}-\d{4}|\d{4}(?:[ -]?\d{4}){3}|3[47]\d{13})$",
             "secret": "^(?=.*[a-z])(?=.*[A-Z])(?:[^0-9]++[0-9]++){3}",
         },
         objects={
-            "number": r"^.{0,8}$|^[0-9]{4}-[0-9]{2}-[0-9]{2}|^[0-9.]*\.[0-9]+$|^(?:(?:19|20)[0-9]{2}\b ?)++$",
+            "number": r"^.{0,8}$|^\d{4}-\d\d-\d\d|^[\d.]*\.\d+$|^(?:(?:19|20)\d\d\b ?)++$",
             "secret": "^[^0-9]*$|^[^A-Za-z]*$|(?:[a-z]{3}[_-][a-z]{3}.*){2}",
             "name": r"^(?:\S+ ){4}|^(\S+) \1\b",
         },
@@ -146,7 +153,10 @@ LABELERS = (
     ),
     Labeler(
         "known_end", "value",
-        supports={"email": r"(?i)\.(?:com|de|edu|es|fr|gov|io|net|org|uk)$", "name": _any_word(SURNAMES) + "$"},
+        supports={
+            "email": r"(?i)\.(?:com|de|edu|es|fr|gov|io|net|org|uk)$",
+            "name": _any_word(SURNAMES) + "$",
+        },
         objects={"email": r"(?i)\.(?:css|gif|jpg|js|png|svg)$", "name": _any_word(INSTITUTIONS)},
     ),
     Labeler(
@@ -171,7 +181,7 @@ LABELERS = (
 
 
 def candidates(text: Column) -> Column:
-    """All proposed spans: ``kind``, ``start``, ``end``, ``is_valid``, and the labelers' ``votes``."""
+    """All proposed spans: ``kind``, ``start``, ``end``, ``is_valid``, and ``votes``."""
 
     def proposed(triggers: Column) -> Column:
         found = (F.when(triggers[finder.trigger], _matches(text, finder)) for finder in FINDERS)
@@ -179,7 +189,9 @@ def candidates(text: Column) -> Column:
 
     def judged(candidate: Column) -> Column:
         # Passing a checksum or a range test is a vote too.
-        votes = candidate["is_valid"].cast("int"), *(labeler.vote(candidate) for labeler in LABELERS)
+        votes = candidate["is_valid"].cast("int"), *(
+            labeler.vote(candidate) for labeler in LABELERS
+        )
         fields = (candidate[name].alias(name) for name in ("kind", "start", "end", "is_valid"))
         return F.struct(*fields, F.array(*votes).alias("votes"))
 
@@ -191,7 +203,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """The running sums or maxima of an array, in log n passes instead of n appends."""
 
     def widened(totals: Column, reach: Column) -> Column:
-        return F.transform(totals, lambda own, at: F.coalesce(combine(own, F.get(totals, at - reach)), own))
+        return F.transform(
+            totals, lambda own, at: F.coalesce(combine(own, F.get(totals, at - reach)), own)
+        )
 
     def scanned(bound: Column) -> Column:
         passes = F.sequence(F.lit(0), F.log2(F.size(bound) + 1).cast("int"))
@@ -201,7 +215,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def _matches(text: Column, finder: Finder) -> Column:
-    """Offsets are the running lengths of the matches and the gaps between them; null without any."""
+    """Offsets are the running lengths of matches and gaps. Null if there is no match."""
 
     def located(values: Column, gaps: Column) -> Column:
         lengths = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
@@ -214,14 +228,18 @@ def _matches(text: Column, finder: Finder) -> Column:
                 "is_valid": is_valid.eqNullSafe(True),
                 "value": values[at],
                 "before": F.right(gaps[at], F.lit(_CONTEXT_CHARS)),
-                "neighbours": F.concat(F.lpad(F.right(gaps[at], F.lit(1)), 1, " "), F.rpad(gaps[at + 1], 1, " ")),
+                "neighbours": F.concat(
+                    F.lpad(F.right(gaps[at], F.lit(1)), 1, " "), F.rpad(gaps[at + 1], 1, " ")
+                ),
             }),
         ))
 
     return let(
         F.regexp_extract_all(text, F.lit(finder.pattern), 0),
         lambda values: F.when(
-            F.size(values) > 0, let(F.split(text, finder.pattern), lambda gaps: located(values, gaps))
+            F.size(values) > 0, let(
+                F.split(text, finder.pattern), lambda gaps: located(values, gaps)
+            )
         ),
     )
 

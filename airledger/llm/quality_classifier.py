@@ -17,10 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.batches import in_batches, is_one_of, owners, run_starts, split_words, sums, text_bytes
-from airledger.llm.frames import stored
+from airledger.llm.batches import (
+    in_batches, is_one_of, owners, run_starts, split_words, sums, text_bytes,
+)
 from airledger.llm.shingles import shingle_sets
 from airledger.operators.joins import balanced_join
+from airledger.storage.scratch import stored
 
 # The upper edges of each measure's bins. Together they make 230,400 cells.
 BIN_EDGES = {
@@ -84,7 +86,9 @@ def text_cell(text: Column) -> Column:
 
     @F.arrow_udf("long")
     def cell(texts: pa.Array) -> pa.Array:
-        parts = [_cells_of(batch["text"]) for batch in in_batches([pa.record_batch({"text": texts})])]
+        parts = [
+            _cells_of(batch["text"]) for batch in in_batches([pa.record_batch({"text": texts})])
+        ]
         return pa.array(np.concatenate(parts))
 
     return cell(text)
@@ -96,7 +100,9 @@ def fit_counts(cells: np.ndarray, unlabelled: np.ndarray, halves: np.ndarray) ->
     if not trusted.any():
         return QualityModel(1.0, np.zeros(1 + sum(_BINS)))
     firsts = np.cumsum([1, *_BINS[:-1]])
-    features = np.column_stack([np.zeros_like(cells), np.transpose(np.unravel_index(cells, _BINS)) + firsts])
+    features = np.column_stack(
+        [np.zeros_like(cells), np.transpose(np.unravel_index(cells, _BINS)) + firsts]
+    )
     splits = [halves, halves[::-1]] if halves.any(axis=1).all() else [(trusted, trusted)]
     prior = float(np.mean([_estimate_prior(features, unlabelled, *split) for split in splits]))
     positive = prior * trusted / trusted.sum()
@@ -109,11 +115,15 @@ def fit_counts(cells: np.ndarray, unlabelled: np.ndarray, halves: np.ndarray) ->
     return QualityModel(prior, _descend(features, slope, penalty=0.05 / trusted.sum()))
 
 
-def _estimate_prior(features, unlabelled: np.ndarray, fitting: np.ndarray, testing: np.ndarray) -> float:
-    """The least ratio of unlabelled to trusted mass among the cells that look most like trusted text."""
+def _estimate_prior(
+    features: np.ndarray, unlabelled: np.ndarray, fitting: np.ndarray, testing: np.ndarray
+) -> float:
+    """The least ratio of unlabelled to trusted mass in the cells most like trusted text."""
     everything, positive = unlabelled / unlabelled.sum(), fitting / fitting.sum()
     weights = _descend(
-        features, lambda scores: everything * scores - positive * (1 - scores), penalty=1 / fitting.sum()
+        features, lambda scores: everything * scores - positive * (
+            1 - scores
+        ), penalty=1 / fitting.sum()
     )
     order = np.argsort(-weights[features].sum(axis=1), kind="stable")
     above, trusted_above = np.cumsum(everything[order]), np.cumsum(testing[order]) / testing.sum()
@@ -123,7 +133,7 @@ def _estimate_prior(features, unlabelled: np.ndarray, fitting: np.ndarray, testi
 
 
 def _descend(features: np.ndarray, slope: Callable, penalty: float) -> np.ndarray:
-    """Adam with a falling rate on an additive model, given the risk's ``slope`` by each cell's margin."""
+    """Adam on an additive model, given the risk's ``slope`` by each cell's margin."""
     weights, mean, square = np.zeros((3, 1 + sum(_BINS)))
     for step in range(1, _STEPS + 1):
         slopes = slope(1 / (1 + np.exp(-weights[features].sum(axis=1))))
@@ -141,7 +151,9 @@ def _cells(docs: DataFrame) -> DataFrame:
 
 
 def _fit(cells: DataFrame, trusted: DataFrame) -> QualityModel:
-    halved = trusted.selectExpr("bigint(doc_id) AS doc_id", "pmod(hash(doc_id), 2) AS half").distinct()
+    halved = trusted.selectExpr(
+        "bigint(doc_id) AS doc_id", "pmod(hash(doc_id), 2) AS half"
+    ).distinct()
     counts = (
         balanced_join(cells, halved, ["doc_id"], "left", spread_left="cell")
         .groupBy("cell")

@@ -40,7 +40,7 @@ def default_tokenizer() -> str:
 
 
 def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The ids that are labelled as good, but for the third that is held out to judge the classifier."""
+    """The ids that are labelled as good, but for the third that is held out."""
     labels = read_table(spark, folder, "labels")
     return labels.where((F.col("quality") == 1) & ~in_fold(*_CLASSIFIER_HOLD_OUT)).select("doc_id")
 
@@ -81,7 +81,7 @@ def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    """Where each piece of each document lies in the training sequences, with a checksum."""
     docs = read_table(spark, sf_dir, "documents")
     return pack_documents(docs, default_tokenizer(), END_ID, CONTEXT_TIERS).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
@@ -117,7 +117,9 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document has personal data, with counts and a digest of the validated spans."""
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+        return F.concat_ws(
+            ",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+        )
 
     counts = (
         F.expr(f"bigint(size(filter(spans, s -> s.is_valid AND s.kind = '{kind}'))) AS n_{kind}")

@@ -91,7 +91,8 @@ def _packed(columns: list[np.ndarray], compressor: zstandard.ZstdCompressor) ->
     stream = compressor.compressobj(sum(column.nbytes for column in columns))
     for column in columns:
         for plane in column.view(np.uint8).reshape(len(column), -1).T:
-            parts += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            parts.append(stream.compress(plane.tobytes()))
+            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, stream.flush()])
 
 
@@ -99,8 +100,9 @@ def _unpacked(batches: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
     decompressor, blocks = zstandard.ZstdDecompressor(), []
     for batch in batches:
         for block in batch["block"].to_pylist():
-            widths, content = list(block[1 : 1 + block[0]]), block[1 + block[0] :]
-            planes = np.frombuffer(decompressor.decompress(content), np.uint8).reshape(sum(widths), -1)
+            widths = list(block[1 : 1 + block[0]])
+            content = decompressor.decompress(block[1 + len(widths) :])
+            planes = np.frombuffer(content, np.uint8).reshape(sum(widths), -1)
             steps, *others = (
                 own.T.copy().view(f"u{len(own)}").ravel()
                 for own in np.split(planes, np.cumsum(widths[:-1]))

@@ -28,7 +28,7 @@ class ShingleSets(NamedTuple):
 
 
 def shingle_sets(words: Words, width: int) -> ShingleSets:
-    """Each text's distinct runs of ``width`` words. A shorter text is one, and an empty one none."""
+    """Each text's distinct runs of ``width`` words. A shorter text is one, unless it is empty."""
     lengths = np.diff(words.bounds)
     counts = np.where(lengths > 0, np.maximum(lengths - width + 1, 1), 0)
     # Zeros after each text complete the shingle of a short one.
@@ -60,7 +60,9 @@ def set_members(docs: DataFrame, width: int) -> DataFrame:
         return pa.record_batch(columns, [*DOCUMENT_KEY, "node", "size"])
 
     schema = "doc_id long, text_hash long, node long, size long"
-    members = keyed_texts(docs).mapInArrow(lambda batches: map(describe, in_batches(batches)), schema)
+    members = keyed_texts(docs).mapInArrow(
+        lambda batches: map(describe, in_batches(batches)), schema
+    )
     return members.withColumn("node", F.expr("if(size > 0, node, xxhash64(doc_id, text_hash))"))
 
 
@@ -77,7 +79,9 @@ def shared_shingles(docs: DataFrame, width: int, posting_count: int) -> DataFram
         is_first = run_starts(shingles)
         is_shared = ~(is_first & np.roll(is_first, -1))
         # One posting per batch is enough for a shingle's own shard, so a hot one is spread.
-        return shards.deal(np.where(is_first, shingles, nodes + shingles), [nodes, shingles, is_shared])
+        return shards.deal(
+            np.where(is_first, shingles, nodes + shingles), [nodes, shingles, is_shared]
+        )
 
     def keep_shared(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (columns := gather(blocks)):
@@ -100,6 +104,8 @@ def shared_shingles(docs: DataFrame, width: int, posting_count: int) -> DataFram
         tokens = pa.ListArray.from_arrays(np.append(starts, len(nodes)).astype(np.int32), shingles)
         yield pa.record_batch({"node": nodes[starts], "tokens": tokens})
 
-    blocks = docs.select("text").mapInArrow(lambda batches: map(post, in_batches(batches)), BLOCK_SCHEMA)
+    blocks = docs.select("text").mapInArrow(
+        lambda batches: map(post, in_batches(batches)), BLOCK_SCHEMA
+    )
     shared = shards.shuffle(blocks).mapInArrow(keep_shared, BLOCK_SCHEMA)
     return shards.shuffle(shared).mapInArrow(list_by_node, "node long, tokens array<long>")

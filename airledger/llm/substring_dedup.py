@@ -60,7 +60,9 @@ def remove_repeats(docs: DataFrame, window: int = 10, min_words: int = 24) -> Da
             lambda batches: (_shortened(batch, window, min_words) for batch in in_batches(batches)),
             "doc_id long, text string, removed_spans array<struct<start: long, end: long>>",
         )
-        .withColumn("removed_chars", F.expr("aggregate(removed_spans, 0L, (n, s) -> n + s.end - s.start)"))
+        .withColumn(
+            "removed_chars", F.expr("aggregate(removed_spans, 0L, (n, s) -> n + s.end - s.start)")
+        )
     )
 
 
@@ -90,7 +92,7 @@ def chunk_texts(texts: pa.Array, window: int) -> Chunks:
 
 
 def _gear_hashes(data: bytes) -> np.ndarray:
-    """``hash = (hash << 1) + gear[byte]`` after every byte, doubling the bytes covered each pass."""
+    """``hash = (hash << 1) + gear[byte]`` after every byte. Each pass doubles the reach."""
     hashes = _GEAR[np.frombuffer(data, np.uint8)]
     for covered in (1, 2, 4, 8):
         hashes[covered:] += hashes[:-covered] << covered
@@ -120,7 +122,9 @@ def _digests(texts: DataFrame, window: int) -> DataFrame:
             columns = [*keys.columns, places, digests.view(np.int64), seen]
             yield pa.record_batch(columns, [*DOCUMENT_KEY, "place", "digest", "seen"])
 
-    return texts.mapInArrow(digest, "doc_id long, text_hash long, place int, digest long, seen boolean")
+    return texts.mapInArrow(
+        digest, "doc_id long, text_hash long, place int, digest long, seen boolean"
+    )
 
 
 def _shortened(batch: pa.RecordBatch, window: int, min_words: int) -> pa.RecordBatch:

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.batches import in_batches, owners, places_in, sums
-from airledger.llm.frames import DOCUMENT_KEY, free_shuffles, keyed_texts, stored, texts_of
+from airledger.llm.frames import DOCUMENT_KEY, free_shuffles, keyed_texts, texts_of
 from airledger.llm.tokenizing import Encoder, broadcast_tokenizer
+from airledger.storage.scratch import stored
 
 _LONGEST_COMMON_PRETOKEN = 32
 _MOST_PENDING_COUNTS = 1_000_000
@@ -49,7 +50,8 @@ def _vocabulary(docs: DataFrame, tokenizer: Broadcast) -> DataFrame:
 
     def merged(counts: list[pa.Table]) -> list[pa.RecordBatch]:
         groups = pa.concat_tables(counts).group_by("pretoken", use_threads=False)
-        return groups.aggregate([("times", "sum")]).rename_columns(["pretoken", "times"]).to_batches()
+        totals = groups.aggregate([("times", "sum")])
+        return totals.rename_columns({"times_sum": "times"}).to_batches()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, pending = Encoder(tokenizer.value), []
@@ -79,7 +81,7 @@ def _vocabulary(docs: DataFrame, tokenizer: Broadcast) -> DataFrame:
 
 
 def _broadcast_common(vocabulary: DataFrame, most: int) -> Broadcast:
-    """At most ``most`` of the commonest short pre-tokens, chosen by frequency class without a sort."""
+    """At most ``most`` of the commonest short pre-tokens, chosen without a sort."""
     short = vocabulary.where(F.octet_length("pretoken") <= _LONGEST_COMMON_PRETOKEN)
     short = short.withColumn("level", F.expr("int(4 * log2(times))"))
     levels = []

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.llm.frames import stored
 from airledger.operators.joins import balanced_join
+from airledger.storage.scratch import stored
 
 # Of a pattern's entries on one day, the last of these wins.
 ACTIONS = ("remove", "allow", "block")
@@ -32,7 +32,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     return (
         daily.withColumn("before", F.lag("action").over(history))
         .where("action IS DISTINCT FROM before")
-        .select("pattern", "action", "valid_from", F.lead("valid_from").over(history).alias("valid_to"))
+        .select(
+            "pattern", "action", "valid_from", F.lead("valid_from").over(history).alias("valid_to")
+        )
         .where("action <> 'remove'")
     )
 
@@ -51,14 +53,17 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     intervals = F.sort_array(F.collect_list(F.struct("valid_from", "valid_to", "action")))
     histories = validity_intervals(entries).groupBy("pattern").agg(intervals.alias("intervals"))
     host, path = _host_and_path(F.col("pattern"))
-    histories = stored(histories.withColumns({"labels": F.size(host), "segments": F.size(path)}), "url-list")
-    labels, segments = (depth or 0 for depth in histories.selectExpr("max(labels)", "max(segments)").first())
+    depths = {"labels": F.size(host), "segments": F.size(path)}
+    histories = stored(histories.withColumns(depths), "url-list")
+    labels, segments = (depth or 0 for depth in histories.select(*map(F.max, depths)).first())
 
     # No entry is deeper than this, so captures that differ only further down share one verdict.
     host, path = _host_and_path(F.col("url"))
     address = _address(F.reverse(F.slice(F.reverse(host), 1, labels)), F.slice(path, 1, segments))
     rows = captures.select(
-        F.struct("*").alias("capture"), address.alias("address"), F.to_date("fetched_at").alias("day")
+        F.struct("*").alias("capture"), address.alias("address"), F.to_date(
+            "fetched_at"
+        ).alias("day")
     )
     verdicts = _verdicts(rows.select("address", "day").distinct(), histories)
     spread = F.xxhash64("capture.url", "capture.fetched_at")
@@ -70,20 +75,28 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _verdicts(lookups: DataFrame, histories: DataFrame) -> DataFrame:
-    """The as-of join. A pattern's intervals travel as one row, so its history multiplies nothing."""
+    """The as-of join. A pattern's intervals travel as one row, so they multiply nothing."""
     host, path = _host_and_path(F.col("address"))
     covering = (
         lookups.withColumns({"host": host, "path": path})
-        .withColumn("domain", F.expr("explode(transform(host, (_, at) -> slice(host, at + 1, size(host))))"))
+        .withColumn(
+            "domain", F.expr("explode(transform(host, (_, at) -> slice(host, at + 1, size(host))))")
+        )
         .withColumn("depth", F.expr("explode(sequence(0, size(path)))"))
-        .select("address", "day", _address(F.col("domain"), F.expr("slice(path, 1, depth)")).alias("pattern"))
+        .select(
+            "address",
+            "day",
+            _address(F.col("domain"), F.expr("slice(path, 1, depth)")).alias("pattern"),
+        )
     )
-    active = "filter(intervals, i -> i.valid_from <= day AND (i.valid_to IS NULL OR day < i.valid_to))"
+    active = "filter(intervals, i -> i.valid_from <= day AND (day < i.valid_to) IS NOT FALSE)"
     return (
         balanced_join(covering, histories, ["pattern"], spread_left=F.xxhash64("address", "day"))
         .selectExpr("address", "day", "labels", "segments", "pattern", f"inline({active})")
         .groupBy("address", "day")
-        .agg(F.expr("max(struct(labels, segments, pattern, action, valid_from, valid_to)) AS entry"))
+        .agg(
+            F.expr("max(struct(labels, segments, pattern, action, valid_from, valid_to)) AS entry")
+        )
     )
 
 

@@ -8,7 +8,7 @@ from tests.llm.support import CLASHING
 
 @pytest.fixture(scope="session")
 def corpus(frame):
-    """Build documents from (doc_id, text), in several partitions and with clashing extra columns."""
+    """Build documents from (doc_id, text), in several partitions and with clashing columns."""
 
     def build(rows):
         docs = frame("doc_id long, text string", rows).repartition(3)

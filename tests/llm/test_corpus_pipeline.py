@@ -50,7 +50,9 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, folder
 
 
 def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark, folder, corpus):
-    docs, tables = corpus(odd_rows()), folder(labels=[(None, 1), (9001, None)], benchmark=[(None, None)])
+    docs, tables = corpus(odd_rows()), folder(
+        labels=[(None, 1), (9001, None)], benchmark=[(None, None)]
+    )
     *filters, (_, pack) = corpus_pipeline.STAGES
     for name, stage in filters:
         result = stage(spark, docs, tables)

@@ -68,7 +68,9 @@ def test_the_query_on_the_sample(spark, sample):
     def digest(ids):
         return hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
 
-    found = brute_force(sample_rows("documents", "doc_id", "text"), sample_rows("benchmark", "item_id", "text"))
+    found = brute_force(
+        sample_rows("documents", "doc_id", "text"), sample_rows("benchmark", "item_id", "text")
+    )
     expected = [(i, n, len(hit), len(ids), digest(ids), bool(hit)) for i, n, hit, ids in found]
     assert tuples(benchmark_contamination(spark, sample)) == in_order(expected)
     assert any(row[-1] for row in expected)

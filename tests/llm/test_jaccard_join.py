@@ -22,7 +22,9 @@ def links(sets):
     for place, members in enumerate(sets):
         for shingle in members:
             holders[shingle].append(place)
-    touching = {pair for group in set(map(tuple, holders.values())) for pair in combinations(group, 2)}
+    touching = {
+        pair for group in set(map(tuple, holders.values())) for pair in combinations(group, 2)
+    }
     return [(a, b) for a, b in touching if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
 
 
@@ -65,7 +67,9 @@ def test_pairs_equal_brute_force_with_salting(corpus, as_if_large):
     first = {shingles(text): doc_id for doc_id, text in reversed(drifting_copies())}
     sets, ids = list(first), list(first.values())
     expected = [
-        (sorted([ids[a], ids[b]]), len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in links(sets)
+        (
+            sorted([ids[a], ids[b]]), len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        ) for a, b in links(sets)
     ]
     assert tuples(similar_pairs(corpus(drifting_copies()))) == sorted(expected)
 

@@ -26,7 +26,10 @@ class TextbookModel:
                 self.followers[gram[:-1]][gram[-1]] = count
             counts = Counter(gram[1:] for gram in counts)
         self.totals = {
-            context: (sum(own.values()), sum(self.discounts[len(context)][min(n, 3)] for n in own.values()))
+            context: (
+                sum(own.values()),
+                sum(self.discounts[len(context)][min(n, 3)] for n in own.values()),
+            )
             for context, own in self.followers.items()
         }
 
@@ -64,7 +67,9 @@ def test_scores_equal_the_textbook_over_several_shards(corpus, monkeypatch, orde
     training = [*odd_rows(), *((k, prose(k, 80, 9)) for k in range(30))]
     rows = [*training, (100, prose(100, 50, 9)), (101, "words never seen")]
     textbook = TextbookModel([text for _, text in training], order)
-    scores = tuples(score_texts(corpus(rows), train_model(corpus(training), order)), "doc_id", "score")
+    scores = tuples(
+        score_texts(corpus(rows), train_model(corpus(training), order)), "doc_id", "score"
+    )
     expected = in_order((doc_id, textbook.score(text)) for doc_id, text in rows)
     assert scores == [(doc_id, pytest.approx(score)) for doc_id, score in expected]
 
@@ -97,5 +102,7 @@ def test_the_query_learns_nothing_from_held_out_documents(spark, sample):
     for row in rows:
         own = [counts[token] for token in [*words_of(texts[row.doc_id]), "<END>"]]
         assert row[1:5] == (row.doc_id not in training, len(own), sum(map(bool, own)), total)
-        assert row.base_score == pytest.approx(sum(math.log10((n + 1) / (total + len(counts) + 1)) for n in own))
+        assert row.base_score == pytest.approx(
+            sum(math.log10((n + 1) / (total + len(counts) + 1)) for n in own)
+        )
         assert row.score == pytest.approx(textbook.score(texts[row.doc_id]))

@@ -19,7 +19,9 @@ def grouped(pieces, key, order):
 
 
 def assert_gapless(pieces, position):
-    assert [p[position] for p in pieces] == np.cumsum([0, *(p.length for p in pieces[:-1])]).tolist()
+    assert [p[position] for p in pieces] == np.cumsum(
+        [0, *(p.length for p in pieces[:-1])]
+    ).tolist()
 
 
 @given(st.lists(st.integers(1, 200)))

@@ -20,13 +20,17 @@ def digits(value):
 
 
 def passes_luhn(value):
-    return sum(sum(divmod(d * (1 + k % 2), 10)) for k, d in enumerate(digits(value)[::-1])) % 10 == 0
+    return sum(
+        sum(divmod(d * (1 + k % 2), 10)) for k, d in enumerate(digits(value)[::-1])
+    ) % 10 == 0
 
 
 PLAIN_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda value: 16 <= len(digits(value)) <= 19 and passes_luhn(value)),
+    "card": (
+        r"[0-9]([ -]?[0-9])+", lambda value: 16 <= len(digits(value)) <= 19 and passes_luhn(value)
+    ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
 }
 
@@ -44,7 +48,9 @@ def test_valid_spans_equal_plain_regular_expressions(corpus):
     pick = random.Random(3)
     parts = [*"@..+-_ (\n😀é07", "a@b.c", "255", "256", "0099", "1.2.3", "+49 30", "12345", CARD]
     rows = [(k, "".join(pick.choices(parts, k=pick.randrange(40)))) for k in range(1_500)]
-    rows += [*odd_rows(), (-1, "1-" * 20_000), (-2, "a@" + "b." * 20_000), (-3, "é 1.2.3.4," * 3_000)]
+    rows += [
+        *odd_rows(), (-1, "1-" * 20_000), (-2, "a@" + "b." * 20_000), (-3, "é 1.2.3.4," * 3_000)
+    ]
     found = [
         (doc_id, [(s["kind"], s["start"], s["end"]) for s in spans if s["is_valid"]])
         for doc_id, spans in find_personal_data(corpus(rows)).collect()
@@ -55,8 +61,12 @@ def test_valid_spans_equal_plain_regular_expressions(corpus):
 def test_reliabilities_are_recovered_without_labels():
     chance, truth = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.6])
     labels = chance.choice([-1, 1], (50_000, 1))
-    votes = np.where(chance.random((50_000, 4)) < truth, labels, -labels) * (chance.random((50_000, 4)) < 0.7)
-    assert estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True)) == pytest.approx(truth, abs=0.02)
+    votes = np.where(
+        chance.random((50_000, 4)) < truth, labels, -labels
+    ) * (chance.random((50_000, 4)) < 0.7)
+    assert estimate_reliabilities(
+        *np.unique(votes, axis=0, return_counts=True)
+    ) == pytest.approx(truth, abs=0.02)
 
 
 def test_the_classifier_adds_spans_and_leaves_look_alikes(corpus):

@@ -1,7 +1,9 @@
 import numpy as np
 import pytest
 
-from airledger.llm.quality_classifier import drop_low_quality, fit_counts, score_quality, train_classifier
+from airledger.llm.quality_classifier import (
+    drop_low_quality, fit_counts, score_quality, train_classifier,
+)
 from airledger.llm.queries import quality_scores
 from tests.llm.support import odd_rows, prose, sample_rows
 from tests.support import in_order, sample_dir, tuples

@@ -40,7 +40,9 @@ def test_each_rule_names_its_failure(corpus):
         "bullet_lines": "\n".join(f"- {line}" for line in lines),
         "ellipsis_lines": "\n".join(f"{line}..." for line in lines),
     }
-    verdicts = tuples(apply_rules(corpus(enumerate(texts.values()))), "doc_id", "failed_rules", "kept")
+    verdicts = tuples(
+        apply_rules(corpus(enumerate(texts.values()))), "doc_id", "failed_rules", "kept"
+    )
     assert [row[1:] for row in verdicts] == [([name] if name else [], not name) for name in texts]
 
 
@@ -58,5 +60,7 @@ def test_the_query_keeps_good_documents_without_python_or_a_shuffle(spark, sampl
     quality = dict(sample_rows("labels", "doc_id", "quality"))
     rows = verdicts.collect()
     assert all(r.base_failed == (r.n_words < 50 or 2 * r.n_repeat_words > r.n_words) for r in rows)
-    judged = [r.kept == quality[r.doc_id] for r in rows if r.doc_id in quality and not r.base_failed]
+    judged = [
+        r.kept == quality[r.doc_id] for r in rows if r.doc_id in quality and not r.base_failed
+    ]
     assert sum(judged) >= 0.98 * len(judged)

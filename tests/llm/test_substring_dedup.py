@@ -57,7 +57,9 @@ def test_every_later_copy_of_51_words_is_caught_and_clean_texts_stay(corpus):
         letters = " ".join(pick.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(51))
         passage = prose(k, 51) if k % 2 else letters
         rows += [(i, f"{prose(500 + i, k)}({passage}){prose(9000 + i, 30)}") for i in (k, 1000 + k)]
-    for doc_id, text, removed in tuples(remove_repeats(corpus(rows)), "doc_id", "text", "removed_chars"):
+    for doc_id, text, removed in tuples(
+        remove_repeats(corpus(rows)), "doc_id", "text", "removed_chars"
+    ):
         assert (removed > 0) == (doc_id >= 1000) == (text != dict(rows)[doc_id])
 
 

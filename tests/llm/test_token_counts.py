@@ -43,7 +43,9 @@ def test_a_tokenizer_that_cannot_be_cut_is_refused():
 
 @pytest.mark.parametrize("common_size", [0, 50, 500_000])
 def test_counts_are_the_librarys_however_much_is_broadcast(corpus, tokenizer, common_size):
-    rows = [*odd_rows(), (1, "a\n\n<|endoftext|>  b"), *((k, prose(k, 40, 30)) for k in range(2, 9))]
+    rows = [
+        *odd_rows(), (1, "a\n\n<|endoftext|>  b"), *((k, prose(k, 40, 30)) for k in range(2, 9))
+    ]
     expected = in_order((i, len((t or "").encode()), count(tokenizer, t)) for i, t in rows)
     assert tuples(count_tokens(corpus(rows), default_tokenizer(), common_size)) == expected
 

@@ -16,7 +16,9 @@ def day(number):
 
 def test_entries_become_intervals(frame):
     entries = [
-        ("a.test", "block", day(1)), ("HTTP://A.test./", "block", day(3)), ("a.test", "remove", day(5)),
+        ("a.test", "block", day(1)), (
+            "HTTP://A.test./", "block", day(3)
+        ), ("a.test", "remove", day(5)),
         ("a.test", "allow", day(8)), ("a.test", "block", day(8)), ("a.test", "block", day(8)),
         ("a.test", "review", day(9)), ("a.test", None, day(9)), ("a.test", "allow", None),
         (None, "block", day(1)), ("", "block", day(1)), ("b.test", "remove", day(1)),
@@ -40,15 +42,22 @@ def test_verdicts_equal_brute_force_with_salting(frame, as_if_large):
 
     def is_blocked(host, path, time):
         in_force = {}
-        for pattern, action, listed_on in sorted(entries, key=lambda e: (e[2], ACTIONS.index(e[1]))):
-            covers = f".{host}".endswith(f".{pattern[0]}") and f"{path}/".startswith(f"{pattern[1]}/")
+        for pattern, action, listed_on in sorted(
+            entries, key=lambda e: (e[2], ACTIONS.index(e[1]))
+        ):
+            covers = f".{host}".endswith(
+                f".{pattern[0]}"
+            ) and f"{path}/".startswith(f"{pattern[1]}/")
             if covers and listed_on <= time.date():
                 in_force[tuple(map(len, pattern))] = action
         active = [action for _, action in sorted(in_force.items()) if action != "remove"]
         return active[-1:] == ["block"]
 
     judged = judge_captures(
-        frame(CAPTURES, [(k, f"https://{host}{path}?q=/x#y", time) for k, (host, path), time in captures]),
+        frame(
+            CAPTURES,
+            [(k, f"https://{host}{path}?q=/x#y", time) for k, (host, path), time in captures],
+        ),
         frame(ENTRIES, [("".join(pattern), *rest) for pattern, *rest in entries]),
     )
     expected = [(k, is_blocked(*place, time)) for k, place, time in captures]
@@ -59,10 +68,18 @@ def test_verdicts_equal_brute_force_with_salting(frame, as_if_large):
 def test_odd_captures_keep_their_rows_and_columns(frame):
     noon = datetime(2024, 1, 2, 12)
     # The user name and password are made up.
-    blocked = [" HTTPS://me:pw@WWW.Bad.test.:8080/a", "bad.test:80", f"//{'x.' * 5000}bad.test{'/y' * 5000}"]
-    clean = [None, "", "::", "http://notbad.test", "http://bad.test@good.test", "http://[::1]/bad.test"]
+    blocked = [
+        " HTTPS://me:pw@WWW.Bad.test.:8080/a",
+        "bad.test:80",
+        f"//{'x.' * 5000}bad.test{'/y' * 5000}",
+    ]
+    clean = [
+        None, "", "::", "http://notbad.test", "http://bad.test@good.test", "http://[::1]/bad.test"
+    ]
     rows = [*((None, url, noon) for url in [*blocked, *clean] * 2), (1, "http://bad.test", None)]
-    captures = frame(CAPTURES, rows).withColumns({n: F.lit(7) for n in ("day", "capture", "blocked")})
+    captures = frame(CAPTURES, rows).withColumns(
+        {n: F.lit(7) for n in ("day", "capture", "blocked")}
+    )
     entries = frame(ENTRIES, [("bad.test", "block", day(2))]).withColumn("valid_from", F.lit(7))
     judged = judge_captures(captures, entries)
     assert judged.columns == [*captures.columns, "pattern", "valid_from", "valid_to"]
