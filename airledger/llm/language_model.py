@@ -5,6 +5,7 @@ the continuation counts and context totals of the next. N-grams are sharded by t
 summed before each shuffle, so neither a frequent n-gram nor a frequent context burdens one task.
 """
 
+import json
 import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -55,20 +56,24 @@ def train_model(docs: DataFrame, order: int = 3, folder: str | None = None) -> L
     """
     spark, texts = docs.sparkSession, docs.select("text")
     folder = folder or scratch_folder(spark, "language-model")
-    files, shards = Files(spark, folder), Shards(math.ceil(text_size(texts) / _SHARD_BYTES))
+    files = Files(spark, folder)
     if files.names(folder):
         raise FileExistsError(folder)
-
-    def arrays(name: str, width: int) -> HashArrays:
-        return HashArrays(files.make_folder(f"{folder}/{name}"), shards, width)
-
-    vocabulary = arrays("vocabulary", 2)
-    grams = [arrays(f"order-{n}", 1 if n == order else 5) for n in range(1, order + 1)]
+    shape = {"order": order, "shard_count": math.ceil(text_size(texts) / _SHARD_BYTES)}
+    vocabulary, *grams = _arrays(files, folder, **shape)
     _count_tokens(texts, vocabulary)
     free_shuffles(spark)
     _count_grams(texts, vocabulary, grams)
     free_shuffles(spark)
+    files.create(f"{folder}/model.json", json.dumps(shape))
+    return load_model(spark, folder)
+
 
+def load_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that ``train_model`` left in ``folder``. An unfinished one cannot be loaded."""
+    files = Files(spark, folder)
+    with files.lines(f"{folder}/model.json") as lines:
+        vocabulary, *grams = _arrays(files, folder, **json.loads(next(lines)))
     tokens, *orders = _count_statistics(spark, [(vocabulary, 1), *((table, 0) for table in grams)])
     total, distinct, once, twice = orders[0][:4]
     empty_context = np.array([total, once, twice, distinct - once - twice])
@@ -119,6 +124,14 @@ def estimate_discounts(seen: Sequence[int]) -> np.ndarray:
     return discounts
 
 
+def _arrays(files: Files, folder: str, order: int, shard_count: int) -> list[HashArrays]:
+    widths = {"vocabulary": 2} | {f"order-{n}": 1 if n == order else 5 for n in range(1, order + 1)}
+    return [
+        HashArrays(files.make_folder(f"{folder}/{name}"), Shards(shard_count), width)
+        for name, width in widths.items()
+    ]
+
+
 def _probabilities(model: LanguageModel, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
     chances = np.full(len(ids), 1 / (model.distinct_tokens + 1))
     context = model.empty_context[:, None]

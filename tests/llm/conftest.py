@@ -1,9 +1,17 @@
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from airledger.llm.queries import default_tokenizer
 from tests.llm.support import CLASHING
+from tests.support import arrow_table
+
+SCHEMAS = {
+    "documents": "doc_id long, text string, n_chars long",
+    "labels": "doc_id long, quality int",
+    "benchmark": "item_id long, text string",
+}
 
 
 @pytest.fixture(scope="session")
@@ -20,3 +28,17 @@ def corpus(frame):
 @pytest.fixture(scope="session")
 def tokenizer():
     return Tokenizer.from_file(default_tokenizer())
+
+
+@pytest.fixture
+def folder(spark, tmp_path):
+    """Write the three input tables from rows, and return their folder."""
+
+    def write(**tables):
+        for name, ddl in SCHEMAS.items():
+            columns = [column.split()[0] for column in ddl.split(", ")]
+            rows = [dict(zip(columns, row)) for row in tables.get(name, [])]
+            pq.write_table(arrow_table(rows, ddl), tmp_path / f"{name}.parquet")
+        return str(tmp_path)
+
+    return write

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from airledger.llm.hash_arrays import HashArrays
-from airledger.llm.language_model import estimate_discounts, score_texts, train_model
+from airledger.llm.language_model import estimate_discounts, load_model, score_texts, train_model
 from airledger.llm.queries import language_model_scores
 from airledger.llm.shards import Shards
 from tests.llm.support import odd_rows, prose, sample_rows, words_of
@@ -82,6 +82,13 @@ def test_a_model_of_nothing_and_a_folder_in_use(corpus, tmp_path):
         train_model(corpus([]), folder=str(tmp_path))
 
 
+def test_a_stored_model_scores_like_the_trained_one(spark, corpus, tmp_path):
+    docs, folder = corpus([(k, prose(k, 30, 9)) for k in range(5)]), f"{tmp_path}/my model"
+    trained = train_model(docs, folder=folder)
+    loaded = load_model(spark, folder)
+    assert tuples(score_texts(docs, loaded)) == tuples(score_texts(docs, trained))
+
+
 def test_arrays_are_mapped_and_a_missing_folder_is_no_empty_model(tmp_path):
     hashes = np.random.default_rng(0).integers(0, 2**64, 5_000, np.uint64)
     arrays = HashArrays(str(tmp_path), Shards(1), width=1)
