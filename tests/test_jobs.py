@@ -119,6 +119,12 @@ def test_a_rejected_delivery_is_staged_apart_and_touches_no_table(spark, folders
     assert not Path(warehouse.root, "reports").exists()
 
 
+def test_a_delivery_without_records_is_rejected(spark, folders, warehouse, tmp_path):
+    write_csv(tmp_path / f"spots/spots {SECOND}.csv", SPOT_FIELDS, [])
+    assert attributed_refresh(spark, *folders).isEmpty()
+    assert len(handoff_lines(warehouse, SECOND, "rejected")) == 1
+
+
 def test_a_stopped_refresh_is_finished_from_stored_state(spark, folders, warehouse, tmp_path):
     inputs = Inputs(spark, folders[2])
     attributed_refresh(spark, *folders)
