@@ -11,7 +11,6 @@ by 64-bit hashes. Null and empty texts have an empty set, which is similar to no
 import math
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.batches import even_runs
-from airledger.llm.frames import DOCUMENT_KEY, free_shuffles, stored, with_findings
+from airledger.llm.frames import DOCUMENT_KEY, free_shuffles, with_findings
 from airledger.llm.shingles import set_members, shared_shingles
 from airledger.operators.components import component_roots
 from airledger.operators.joins import balanced_join
+from airledger.storage.scratch import stored
 
 # All remaining pairs are compared once there are no more than this many per original posting.
 _AFFORDABLE_PAIRS = 32
-_FRUITLESS_PASSES = 2
 
 _SETS_PER_BLOCK = 512
 _PAIRS_AT_ONCE = 2_000_000
@@ -38,7 +37,7 @@ _FIRST_DOCUMENT = "struct(doc_id IS NULL AS is_nameless, doc_id, text_hash)"
 def similarity_classes(
     docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, orders: int = 3
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id``, ``class_size``, ``is_first``.
+    """Per row: ``DOCUMENT_KEY``, ``n_shingles``, ``component_id``, ``class_size``, ``is_first``.
 
     Documents link if their similarity is ``threshold`` or more, decided in whole numbers. A class
     is all that links connect, and ``component_id`` is its least id. Pairs that are connected
@@ -75,7 +74,7 @@ def similar_pairs(
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """One row, with all its columns, from each of the ``similarity_classes``: that of the least id."""
+    """From each of the ``similarity_classes``, one row of the least id, with all its columns."""
     verdicts = similarity_classes(docs, **options).groupBy(*DOCUMENT_KEY, "is_first").count()
     exceptions = stored(verdicts.where("count > 1 OR NOT is_first"), "near-duplicates")
     free_shuffles(docs.sparkSession)
@@ -108,36 +107,36 @@ class JaccardJoin:
 
     def all_links(self) -> DataFrame:
         postings = self._postings()
-        return self._verified(self._across_components(_at_tokens(postings, _open_tokens(postings, 0))))
+        postings = _at_tokens(postings, _open_tokens(postings))
+        return self._verified(self._across_components(postings))
 
     def roots(self) -> DataFrame:
         """Each linked ``node`` with the ``root`` of its component.
 
         At first, each token's sets are compared with just one of them, its pivot, which connects
-        near copies cheaply. When few pairs are left apart, or pivots stop helping, all are compared.
+        near copies cheaply. When few pairs are left, or pivots stop helping, all are compared.
         """
         postings = self._postings()
         roots = postings.selectExpr("node", "node AS root").limit(0)
-        affordable, pairs_before, fruitless = 0, math.inf, 0
-        for attempt in count():
-            tokens = _open_tokens(postings, attempt)
+        affordable, pairs_before = 0, math.inf
+        while True:
+            tokens = _open_tokens(postings)
             pairs, posting_count = tokens.selectExpr("sum(pairs)", "sum(sets)").first()
             if not pairs:
                 return roots
             postings = _at_tokens(postings, tokens)
-            pairs_before, fruitless = pairs, fruitless + (pairs > 0.75 * pairs_before)
-            if pairs <= affordable or fruitless >= _FRUITLESS_PASSES:
+            if pairs <= affordable or pairs > 0.75 * pairs_before:
                 return _connected(roots, self._verified(self._across_components(postings)))
-            affordable = affordable or _AFFORDABLE_PAIRS * posting_count
+            affordable, pairs_before = affordable or _AFFORDABLE_PAIRS * posting_count, pairs
             postings = stored(postings, "postings")
             roots = _connected(roots, self._verified(self._with_pivots(postings)))
-            rest = postings.where("node <> pivot.node").join(roots, "node", "left").selectExpr(
-                "token", "node", "size", "rest", "is_early", "coalesce(root, node) AS component"
-            )
+            rest = postings.where("node <> pivot.node").drop(*tokens.drop("token").columns)
+            rest = rest.join(roots, "node", "left")
+            rest = rest.withColumn("component", F.coalesce("root", "node")).drop("root")
             postings = stored(rest, "postings")
 
     def _prefix_length(self) -> Column:
-        """The shared ``tokens`` in a set's prefix. Those that it alone has come first in every order."""
+        """The shared ``tokens`` in a set's prefix. Its unique ones come first in every order."""
         part, whole = self._threshold.as_integer_ratio()
         return F.expr(f"int(size(tokens) + 1 - (size * {part} + {whole - 1}) DIV {whole})")
 
@@ -148,7 +147,8 @@ class JaccardJoin:
     def _ordered(self, sets: DataFrame) -> DataFrame:
         """Sort ``tokens`` by rarity, and add the ``prefixes`` under the other orders.
 
-        Those shuffle the tokens within each doubling of frequency, each in its own way.
+        Those shuffle the tokens within each doubling of frequency, each in its own way. A set's
+        ``centrality`` is the mean frequency of its tokens, which is its overlap with all others.
         """
         postings = sets.select("node", "size", F.explode("tokens").alias("token"))
         frequencies = postings.groupBy("token").count().where("count > 1")
@@ -160,19 +160,21 @@ class JaccardJoin:
         )
 
         def prefix(order: int) -> Column:
-            rank = f"shiftleft(floor(log2(t.count)), 56) + shiftrightunsigned(xxhash64(t.token, {order}), 8)"
+            rank = f"(floor(log2(t.count)) << 56) + (xxhash64(t.token, {order}) >>> 8)"
             ranks = F.expr(f"sort_array(transform(tokens, t -> {rank}))")
             return F.transform(F.slice(ranks, 1, self._prefix_length()), lambda rank: F.hash(rank))
 
         prefixes = F.array(*map(prefix, range(1, self._orders))).alias("prefixes")
-        return ranked.select("node", "size", F.col("tokens.token").alias("tokens"), prefixes)
+        centrality = F.expr("aggregate(tokens.count, 0L, (a, b) -> a + b) / size AS centrality")
+        return ranked.select("node", "size", centrality, F.expr("tokens.token AS tokens"), prefixes)
 
     def _postings(self) -> DataFrame:
         """Each set's prefix under the first order, with the number of tokens from there on."""
         prefix = F.posexplode(F.slice("tokens", 1, self._prefix_length())).alias("place", "token")
         return (
-            self._sets.select("node", "size", F.size("tokens").alias("shared"), prefix)
-            .selectExpr("token", "node", "size", "shared - place AS rest", "node AS component")
+            self._sets.withColumn("shared", F.size("tokens"))
+            .select("node", "size", "centrality", "shared", prefix)
+            .selectExpr("* EXCEPT (shared, place)", "shared - place AS rest", "node AS component")
             # The smaller set of a similar pair has their first common token this early.
             .withColumn("is_early", self._suffices("rest", "2 * size"))
         )
@@ -189,13 +191,14 @@ class JaccardJoin:
 
         A token's sets are cut into blocks, and a task gets a tile of two. The sets of its largest
         component have blocks of their own, which never meet. Tokens with the same pivot go to the
-        same task, which drops the many repeats of a pair before they are shuffled.
+        same few tasks, which drop the many repeats of a pair before they are shuffled.
         """
         part, whole = self._threshold.as_integer_ratio()
 
         def pairs_in(tile: pa.ListScalar) -> pa.RecordBatch:
             node, size, rest, component = (field.to_numpy() for field in tile.values.flatten())
-            passes = (part + whole) * np.minimum.outer(rest, rest) >= part * np.add.outer(size, size)
+            most_overlap = np.minimum.outer(rest, rest)
+            passes = (part + whole) * most_overlap >= part * np.add.outer(size, size)
             one, other = np.nonzero(passes & np.less.outer(component, component))
             return pa.record_batch({"node": node[one], "partner": node[other]})
 
@@ -204,43 +207,49 @@ class JaccardJoin:
                 tiles = batch["tile"]
                 for start, stop in even_runs(tiles.value_lengths().to_numpy() ** 2, _PAIRS_AT_ONCE):
                     pairs = pa.Table.from_batches(map(pairs_in, tiles[start:stop]))
-                    yield from pairs.group_by(pairs.schema.names, use_threads=False).aggregate([]).to_batches()
+                    distinct = pairs.group_by(pairs.schema.names, use_threads=False).aggregate([])
+                    yield from distinct.to_batches()
 
-        outer, inner = (f"ceil({sets} / {_SETS_PER_BLOCK})" for sets in ("(sets - home.sets)", "home.sets"))
+        inner = f"ceil(home.sets / {_SETS_PER_BLOCK})"
+        outer = f"ceil((sets - home.sets) / {_SETS_PER_BLOCK})"
         is_home = "component = home.component"
         block = f"if({is_home}, {outer} + pmod(node, {inner}), pmod(node, {outer})) AS block"
         partners = f"explode(sequence(0, {outer} + if({is_home}, 0, {inner}) - 1)) AS partner"
+        family = f"hash(pivot.node, if(sets > {_SETS_PER_BLOCK}, token % 16, 0)) AS family"
         return (
             postings.selectExpr("*", block, partners)
-            .selectExpr("*", "pivot.node AS family", "sort_array(array(block, partner)) AS blocks")
+            .selectExpr("*", family, "sort_array(array(block, partner)) AS blocks")
             .repartition("family", "blocks")
             .groupBy("family", "blocks", "token")
-            .agg(F.collect_list(F.struct("node", "size", F.expr("bigint(rest)"), "component")).alias("tile"))
+            .agg(F.expr("collect_list(struct(node, size, bigint(rest), component)) AS tile"))
             .select("tile")
             .mapInArrow(propose, "node long, partner long")
         )
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        pairs = candidates.selectExpr("least(node, partner) AS one", "greatest(node, partner) AS other")
-        meet = "forall(zip_with(ends[0].prefixes, ends[1].prefixes, (a, b) -> arrays_overlap(a, b)), x -> x)"
-        filtered = _with_ends(stored(pairs.distinct(), "candidates"), self._sets, "prefixes").where(meet)
-        compared = _with_ends(stored(filtered.drop("ends"), "candidates"), self._sets, "size", "tokens")
-        links = compared.selectExpr(
-            "one",
-            "other",
-            "size(array_intersect(ends[0].tokens, ends[1].tokens)) AS overlap",
-            "ends[0].size + ends[1].size AS total",
-        ).where(self._suffices("overlap", "total"))
-        return stored(links.selectExpr("one", "other", "overlap / (total - overlap) AS similarity"), "links")
-
-
-def _open_tokens(postings: DataFrame, attempt: int) -> DataFrame:
+        """The candidates whose prefixes meet under all other orders and whose sets are similar."""
+        ends = F.expr("least(node, partner) AS one"), F.expr("greatest(node, partner) AS other")
+        pairs = stored(candidates.select(*ends).distinct(), "candidates")
+        meetings = "zip_with(ends[0].prefixes, ends[1].prefixes, (a, b) -> arrays_overlap(a, b))"
+        pairs = _with_ends(pairs, self._sets, "prefixes").where(f"forall({meetings}, met -> met)")
+        pairs = stored(pairs.drop("ends"), "candidates")
+        links = (
+            _with_ends(pairs, self._sets, "size", "tokens")
+            .withColumn("overlap", F.expr("size(array_intersect(ends[0].tokens, ends[1].tokens))"))
+            .withColumn("total", F.expr("ends[0].size + ends[1].size"))
+            .where(self._suffices("overlap", "total"))
+            .selectExpr("one", "other", "overlap / (total - overlap) AS similarity")
+        )
+        return stored(links, "links")
+
+
+def _open_tokens(postings: DataFrame) -> DataFrame:
     """The tokens that still propose ``pairs`` across components, with their ``sets`` and ``pivot``.
 
-    ``home`` is the component with most of those sets. A hash picks the pivot, so the many tokens
-    that a group of near copies shares agree on it.
+    The pivot is the most central set: the likeliest to link with the others, and the same for the
+    many tokens that near copies share. ``home`` is the component with most of the sets.
     """
-    pivot = f"struct(is_early, xxhash64(node, {attempt}) AS lot, node, size, rest, component)"
+    pivot = "struct(is_early, centrality, node, size, rest, component)"
     per_component = postings.groupBy("token", "component").agg(
         F.expr("double(count(*)) AS sets"),
         F.expr("count_if(is_early) AS early"),
@@ -265,7 +274,7 @@ def _at_tokens(postings: DataFrame, tokens: DataFrame) -> DataFrame:
 
 
 def _connected(roots: DataFrame, links: DataFrame) -> DataFrame:
-    """The roots after adding ``links``. Each task first contracts its own share, which saves passes."""
+    """The roots after adding ``links``. To save passes, each task first contracts its share."""
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.hstack([np.zeros((2, 0), np.int64), *(np.array(b.columns) for b in batches)])
@@ -287,5 +296,7 @@ def _connected(roots: DataFrame, links: DataFrame) -> DataFrame:
 def _with_ends(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
     """Add ``ends``: the ``columns`` of the nodes ``one`` and ``other``, in either order."""
     sides = pairs.withColumn("node", F.explode(F.array("one", "other")))
-    joined = balanced_join(sides, nodes.select("node", *columns), ["node"], spread_left=F.expr("one ^ other"))
+    joined = balanced_join(
+        sides, nodes.select("node", *columns), ["node"], spread_left=F.expr("one ^ other")
+    )
     return joined.groupBy(pairs.columns).agg(F.collect_list(F.struct(*columns)).alias("ends"))
