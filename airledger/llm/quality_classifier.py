@@ -78,20 +78,7 @@ def train_classifier(docs: DataFrame, trusted: DataFrame) -> QualityModel:
 
 def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows of ``docs``, with all their columns, that score 0.5 or more. Nothing is shuffled."""
-    return docs.where(model.score(text_cell(F.col("text"))) >= 0.5)
-
-
-def text_cell(text: Column) -> Column:
-    """The number of the grid cell that holds a text."""
-
-    @F.arrow_udf("long")
-    def cell(texts: pa.Array) -> pa.Array:
-        parts = [
-            _cells_of(batch["text"]) for batch in in_batches([pa.record_batch({"text": texts})])
-        ]
-        return pa.array(np.concatenate(parts))
-
-    return cell(text)
+    return _with_cells(docs, "*").where(model.score(F.col("cell")) >= 0.5).select("doc.*")
 
 
 def fit_counts(cells: np.ndarray, unlabelled: np.ndarray, halves: np.ndarray) -> QualityModel:
@@ -146,10 +133,21 @@ def _descend(features: np.ndarray, slope: Callable, penalty: float) -> np.ndarra
 
 
 def _cells(docs: DataFrame) -> DataFrame:
-    cells = docs.select(F.col("doc_id").cast("long"), text_cell(F.col("text")).alias("cell"))
+    cells = _with_cells(docs, "doc_id").selectExpr("bigint(doc.doc_id) AS doc_id", "cell")
     return stored(cells, "quality-cells")
 
 
+def _with_cells(docs: DataFrame, *carried: str) -> DataFrame:
+    """The ``carried`` columns as the struct ``doc``, and the grid ``cell`` that holds the text."""
+
+    def locate(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch({"doc": batch["doc"], "cell": _cells_of(batch["text"])})
+
+    rows = docs.select(F.struct(*carried).alias("doc"), "text")
+    schema = rows.selectExpr("doc", "0L AS cell").schema
+    return rows.mapInArrow(lambda batches: map(locate, in_batches(batches)), schema)
+
+
 def _fit(cells: DataFrame, trusted: DataFrame) -> QualityModel:
     halved = trusted.selectExpr(
         "bigint(doc_id) AS doc_id", "pmod(hash(doc_id), 2) AS half"
