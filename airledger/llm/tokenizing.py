@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from airledger.llm.batches import (
     WHITE_SPACE, Words, bounds_of, coded, cut_bytes, is_one_of, places_in, ranges, sums, text_bytes,
@@ -40,6 +40,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        if isinstance(self._tokenizer.model, models.BPE):
+            # No pre-token comes twice, and a reused worker would keep every task's cache for ever.
+            self._tokenizer.model._resize_cache(0)
         added = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
         # The library finds added tokens first, so no cut may lie inside one or depend on one.
         self._openers = _STARTS_VISIBLE.translate(None, bytes(token[0] for token in added))
