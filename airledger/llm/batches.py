@@ -30,11 +30,17 @@ class Words(NamedTuple):
 def in_batches(
     batches: Iterable[pa.RecordBatch], most_bytes: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows so that each has about ``most_bytes`` of ``text`` at most."""
+    """Cut batches between rows so that each has about ``most_bytes`` of ``text`` at most.
+
+    Whole documents travel as the struct ``doc``. Their text is taken from there, not sent twice.
+    """
     for batch in batches:
+        if "text" not in batch.column_names:
+            batch = batch.append_column("text", batch["doc"].field("text"))
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for start, stop in even_runs(sizes, most_bytes):
             yield batch.slice(start, stop - start)
+            pa.default_memory_pool().release_unused()
 
 
 def even_runs(sizes: np.ndarray, most: int) -> list[tuple[int, int]]:

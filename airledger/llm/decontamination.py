@@ -192,8 +192,7 @@ def _mark(marked: DataFrame, index: WindowIndex) -> DataFrame:
     carried = marked.columns
     schema = marked.selectExpr("*", "hit_words AS new_words", "item_ids AS new_ids").schema
     return (
-        marked.withColumn("text", F.col("doc.text"))
-        .mapInArrow(lambda batches: map(hits, in_batches(batches)), schema)
+        marked.mapInArrow(lambda batches: map(hits, in_batches(batches)), schema)
         .selectExpr(
             "doc",
             "n_words",

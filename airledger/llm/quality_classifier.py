@@ -78,7 +78,7 @@ def train_classifier(docs: DataFrame, trusted: DataFrame) -> QualityModel:
 
 def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows of ``docs``, with all their columns, that score 0.5 or more. Nothing is shuffled."""
-    return _with_cells(docs, "*").where(model.score(F.col("cell")) >= 0.5).select("doc.*")
+    return _with_cells(docs).where(model.score(F.col("cell")) >= 0.5).select("doc.*")
 
 
 def fit_counts(cells: np.ndarray, unlabelled: np.ndarray, halves: np.ndarray) -> QualityModel:
@@ -133,17 +133,17 @@ def _descend(features: np.ndarray, slope: Callable, penalty: float) -> np.ndarra
 
 
 def _cells(docs: DataFrame) -> DataFrame:
-    cells = _with_cells(docs, "doc_id").selectExpr("bigint(doc.doc_id) AS doc_id", "cell")
-    return stored(cells, "quality-cells")
+    cells = _with_cells(docs.select("doc_id", "text"))
+    return stored(cells.selectExpr("bigint(doc.doc_id) AS doc_id", "cell"), "quality-cells")
 
 
-def _with_cells(docs: DataFrame, *carried: str) -> DataFrame:
-    """The ``carried`` columns as the struct ``doc``, and the grid ``cell`` that holds the text."""
+def _with_cells(docs: DataFrame) -> DataFrame:
+    """Each row as the struct ``doc``, and the grid ``cell`` that holds its text."""
 
     def locate(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.record_batch({"doc": batch["doc"], "cell": _cells_of(batch["text"])})
 
-    rows = docs.select(F.struct(*carried).alias("doc"), "text")
+    rows = docs.select(F.struct("*").alias("doc"))
     schema = rows.selectExpr("doc", "0L AS cell").schema
     return rows.mapInArrow(lambda batches: map(locate, in_batches(batches)), schema)
 
