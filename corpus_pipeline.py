@@ -2,6 +2,9 @@
 
 Each stage takes what the one before it kept. All but the last return the columns of ``documents``.
 ``sf_dir`` is the folder that holds the tables ``documents``, ``labels`` and ``benchmark``.
+
+Unless the session has its own value, the first stage lowers the size of its Arrow batches. Those of
+the default 64 MB cost each executor several hundred megabytes outside its heap.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +21,13 @@ from airledger.llm.queries import (
 )
 from airledger.storage.scratch import stored
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. A null text is empty; without labels, all stay."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "3m")
     return drop_low_quality(docs, train_classifier(docs, trusted_documents(spark, sf_dir)))
 
 
