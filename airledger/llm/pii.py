@@ -17,8 +17,8 @@ from airledger.llm.pii_labelers import KINDS, LABELERS, candidates, running
 
 VOTERS = ("validation", *(labeler.name for labeler in LABELERS))
 
-# Before any evidence, a labeler counts as having been right on 8 of 10 spans.
-_PRIOR_RIGHT, _PRIOR_VOTES = 8, 10
+# The share of a labeler's unchecked votes that is taken to be right, and how many it starts with.
+_PRIOR_ACCURACY, _PRIOR_VOTES = 0.8, 10
 _LENGTH_EDGES = (8, 16, 32)
 _TOLERANCE = 1e-7
 _MAX_STEPS = 100_000
@@ -32,19 +32,18 @@ class SpanClassifier(NamedTuple):
 
     def accepts(self, candidate: Column) -> Column:
         weights = F.lit(self.weights.tolist())
-        return F.aggregate(
-            _features(candidate), F.lit(0.0), lambda total, k: total + weights[k]
-        ) > 0
+        margin = F.aggregate(_features(candidate), F.lit(0.0), lambda total, k: total + weights[k])
+        return margin > 0
 
     def spans(self, text: Column) -> Column:
         """The valid and the accepted spans, by kind and then start."""
+
+        def ranked(span: Column) -> Column:
+            rank = F.array_position(F.lit(list(KINDS)), span["kind"])
+            return F.struct(rank, span.dropFields("votes").alias("span"))
+
         kept = F.filter(candidates(text), lambda span: span["is_valid"] | self.accepts(span))
-        ranked = F.transform(kept, lambda span: F.struct(
-            F.array_position(
-                F.lit(list(KINDS)), span["kind"]
-            ), span.dropFields("votes").alias("span")
-        ))
-        return F.sort_array(ranked)["span"]
+        return F.sort_array(F.transform(kept, ranked))["span"]
 
 
 def train_span_classifier(docs: DataFrame) -> SpanClassifier:
@@ -72,7 +71,8 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
     Valid spans are e-mail addresses, IPv4 addresses, card numbers that pass the Luhn test and
     international phone numbers; they are always returned. The classifier, by default trained on
     ``docs``, adds local phone numbers, other identifying numbers, secrets and names. A tied one is
-    left out. Offsets are in code points, end exclusive, and spans may overlap.
+    left out, as is a bare run of digits that fails the Luhn test and follows no telling word.
+    Offsets are in code points, end exclusive, and spans may overlap.
 
     Null and empty texts have no spans. Repeated rows and null ids come back as they are.
     """
@@ -94,16 +94,25 @@ def mask_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Each labeler's accuracy, from how often the rows of ``votes`` (1, -1 or 0) occur.
 
-    Labelers are taken to err independently, and to do no worse than chance. Only rows with several
-    votes tell anything.
+    Labelers are taken to err independently, and to do no worse than chance. A vote that stands
+    alone cannot be checked and counts with the prior accuracy. The prior thus grows with the
+    corpus, and rare lost disputes do not silence a labeler that mostly votes alone.
     """
     overlaps = (votes != 0).sum(axis=1) > 1
-    votes, counts = votes[overlaps], counts[overlaps]
-    accuracy = np.full(votes.shape[1], _PRIOR_RIGHT / _PRIOR_VOTES)
+    unchecked = counts[~overlaps] @ (votes[~overlaps] != 0)
+    checked = _PRIOR_VOTES + counts[overlaps] @ (votes[overlaps] != 0)
+    accuracy = _accuracy_from_agreement(votes[overlaps], counts[overlaps])
+    return (checked * accuracy + unchecked * _PRIOR_ACCURACY) / (checked + unchecked)
+
+
+def _accuracy_from_agreement(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Expectation-maximisation over rows with several votes."""
+    cast = _PRIOR_VOTES + counts @ (votes != 0)
+    accuracy = np.full(votes.shape[1], _PRIOR_ACCURACY)
     for _ in range(_MAX_STEPS):
         is_personal = _sigmoid(votes @ np.log(accuracy / (1 - accuracy)))[:, None]
         right = counts @ ((votes > 0) * is_personal + (votes < 0) * (1 - is_personal))
-        estimate = np.maximum((right + _PRIOR_RIGHT) / (counts @ (votes != 0) + _PRIOR_VOTES), 0.5)
+        estimate = np.maximum((right + _PRIOR_ACCURACY * _PRIOR_VOTES) / cast, 0.5)
         if np.abs(estimate - accuracy).max() < _TOLERANCE:
             return estimate
         accuracy = estimate
@@ -162,11 +171,11 @@ def _masked(text: Column, spans: Column) -> Column:
             "", F.transform(ordered, piece), between(F.array_max(ends), F.size(chars))
         )
 
-    by_start = F.sort_array(F.transform(spans, lambda span: F.struct(
-        span["start"].alias("start"), ~span[
-            "is_valid"
-        ], span["end"].alias("end"), span["kind"].alias("kind")
-    )))
+    def valid_first(span: Column) -> Column:
+        start, end, kind = (span[name].alias(name) for name in ("start", "end", "kind"))
+        return F.struct(start, ~span["is_valid"], end, kind)
+
+    by_start = F.sort_array(F.transform(spans, valid_first))
     # Slices of an array of characters cost their length, while substrings cost their offset.
     masked = let(F.split(text, ""), lambda chars: let(by_start, lambda ordered: let(
         running(ordered["end"], F.greatest), lambda ends: rewritten(chars, ordered, ends)

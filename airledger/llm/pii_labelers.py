@@ -79,7 +79,8 @@ FINDERS = (
         lambda value: F.length(_digits(value)).between(8, 15),
     ),
     Finder(
-        "phone", "digit", r"(?=[(0-9])(?<![0-9+][ .-]?)\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}\b"
+        "phone", "digit",
+        r"(?=[(0-9])(?<![0-9+][ .-]?)(?:\([0-9]{3}\)|[0-9]{3})[ .-][0-9]{3}[ .-][0-9]{4}\b",
     ),
     Finder("secret", "digit", r"(?<![\w+-])[\w+-]{20,}+"),
     Finder("name", "any", rf"(?=\p{{Lu}})(?<!\p{{L}}){_NAME_WORD}(?: {_NAME_WORD})++"),
@@ -127,7 +128,7 @@ LABELERS = (
             "ip": r"^[1-9][0-9]{1,2}\.",
             "card": "^[0-9]{4}(?:[ -]?[0-9]{4}){3}",
             "phone": r"^\+|^\([0-9]{3}\)|^[0-9]{3}([.-])[0-9]{3}\1",
-            "number": r"^(?:\d{3}-\d{2}-\d{4}|\d{4}(?:[ -]?\d{4}){3}|3[47]\d{13})$",
+            "number": r"^(?:\d{3}-\d{2}-\d{4}|\d{4}(?:[ -]\d{4}){3}|3[47]\d{13})$",
             "secret": "^(?=.*[a-z])(?=.*[A-Z])(?:[^0-9]++[0-9]++){3}",
         },
         objects={
@@ -140,7 +141,8 @@ LABELERS = (
         "known_start", "value",
         supports={
             "card": _ISSUERS,
-            "number": _ISSUERS,
+            # A number of 16 digits or more has failed the checksum, so no issuer made it.
+            "number": _ISSUERS + "(?:[ -]?[0-9]){0,2}$",
             "phone": r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])",
             "secret": "^(?:AKIA|AIza|gh[pos]_|sk[_-]|xox[bp]-)",
             "name": _any_word(GIVEN_NAMES) + " ",
@@ -234,14 +236,11 @@ def _matches(text: Column, finder: Finder) -> Column:
             }),
         ))
 
-    return let(
-        F.regexp_extract_all(text, F.lit(finder.pattern), 0),
-        lambda values: F.when(
-            F.size(values) > 0, let(
-                F.split(text, finder.pattern), lambda gaps: located(values, gaps)
-            )
-        ),
-    )
+    def located_if_any(values: Column) -> Column:
+        spans = let(F.split(text, finder.pattern), lambda gaps: located(values, gaps))
+        return F.when(F.size(values) > 0, spans)
+
+    return let(F.regexp_extract_all(text, F.lit(finder.pattern), 0), located_if_any)
 
 
 def _struct(fields: Mapping[str, Column]) -> Column:

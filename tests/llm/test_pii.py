@@ -20,9 +20,8 @@ def digits(value):
 
 
 def passes_luhn(value):
-    return sum(
-        sum(divmod(d * (1 + k % 2), 10)) for k, d in enumerate(digits(value)[::-1])
-    ) % 10 == 0
+    weighted = (digit * (1 + place % 2) for place, digit in enumerate(digits(value)[::-1]))
+    return sum(sum(divmod(term, 10)) for term in weighted) % 10 == 0
 
 
 PLAIN_RULES = {
@@ -61,12 +60,34 @@ def test_valid_spans_equal_plain_regular_expressions(corpus):
 def test_reliabilities_are_recovered_without_labels():
     chance, truth = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.6])
     labels = chance.choice([-1, 1], (50_000, 1))
-    votes = np.where(
-        chance.random((50_000, 4)) < truth, labels, -labels
-    ) * (chance.random((50_000, 4)) < 0.7)
-    assert estimate_reliabilities(
-        *np.unique(votes, axis=0, return_counts=True)
-    ) == pytest.approx(truth, abs=0.02)
+    opinions = np.where(chance.random((50_000, 4)) < truth, labels, -labels)
+    votes = opinions * (chance.random((50_000, 4)) < 0.7)
+    estimates = estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True))
+    assert estimates == pytest.approx(truth, abs=0.02)
+
+
+@pytest.mark.parametrize("copies", [1, 40])
+def test_a_labeler_that_is_seldom_outvoted_counts_at_every_corpus_size(corpus, copies):
+    secret = 'token = "0a1b2c3d4e5f60718293a4b5c6d7e8f9"'
+    docs = corpus(enumerate([*[secret] * 20, f"order {CARD} now"] * copies))
+    masked = set(tuples(mask_personal_data(docs), "text"))
+    assert masked == {('token = "[SECRET]"',), ("order [CARD] now",)}
+
+
+def test_a_failed_checksum_is_personal_only_with_other_evidence(corpus):
+    masked = {
+        "lot 4111111111111112 of 7000000000000001": "lot 4111111111111112 of 7000000000000001",
+        "my card 4111111111111112": "my card [NUMBER]",
+        "use 4111 1111 1111 1112": "use [NUMBER]",
+        "use 378282246310005": "use [NUMBER]",
+    }
+    result = mask_personal_data(corpus(enumerate(masked)))
+    assert tuples(result, "doc_id", "text") == list(enumerate(masked.values()))
+
+
+def test_an_international_number_is_one_span(corpus):
+    [(_, spans)] = find_personal_data(corpus([(1, "at +1 (202) 555-0147.")])).collect()
+    assert [tuple(span) for span in spans] == [("phone", 3, 20, True)]
 
 
 def test_the_classifier_adds_spans_and_leaves_look_alikes(corpus):
@@ -106,3 +127,5 @@ def test_the_query_on_the_sample_runs_without_python_or_a_shuffle(spark, sample)
         assert set(listed) <= set(row.spans.split(","))
         assert re.search("[0-9@]", text) or not row.spans
         assert "secret" in row.spans or 'token = "' not in text
+        added = {span.partition(":")[0] for span in row.spans.split(",") if span not in listed}
+        assert added <= {"", "secret"}
