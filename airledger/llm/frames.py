@@ -5,9 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.llm.batches import BATCH_BYTES
+from airledger.session import private_session
+
 # Tells documents apart even where ids are null or reused. Repeated rows share it.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, with null texts empty."""
@@ -28,6 +33,21 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return rows.join(findings, F.expr(same), "left").drop(*DOCUMENT_KEY)
 
 
+def with_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows in a copy of their session that sends small Arrow batches to Python.
+
+    Those of the default 64 MB cost each executor several hundred megabytes outside its heap. A
+    session that sets a size of its own is used as it is.
+    """
+    if rows.sparkSession.conf.get(ARROW_BATCH_BYTES, None) is not None:
+        return rows
+    session = private_session(rows.sparkSession)
+    # A batch ends with the row that fills it. The margin keeps tasks from having to cut it again.
+    session.conf.set(ARROW_BATCH_BYTES, BATCH_BYTES * 15 // 16)
+    # A union runs in the session of its first input, which the optimiser drops for being empty.
+    return session.createDataFrame([], rows.schema).limit(0).union(rows)
+
+
 def text_size(docs: DataFrame) -> int:
     """The UTF-8 bytes of all texts."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

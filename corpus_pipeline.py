@@ -2,16 +2,14 @@
 
 Each stage takes what the one before it kept. All but the last return the columns of ``documents``.
 ``sf_dir`` is the folder that holds the tables ``documents``, ``labels`` and ``benchmark``.
-
-Unless the session has its own value, the first stage lowers the size of its Arrow batches. Those of
-the default 64 MB cost each executor several hundred megabytes outside its heap.
+No stage changes the caller's session or depends on another having run in it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.llm.decontamination import drop_contaminated
-from airledger.llm.frames import free_shuffles
+from airledger.llm.frames import free_shuffles, with_small_batches
 from airledger.llm.jaccard_join import drop_near_duplicates
 from airledger.llm.packing import pack_documents
 from airledger.llm.pii import mask_personal_data
@@ -19,26 +17,23 @@ from airledger.llm.quality_classifier import drop_low_quality, train_classifier
 from airledger.llm.queries import (
     CONTEXT_TIERS, END_ID, default_tokenizer, read_table, trusted_documents,
 )
-from airledger.storage.scratch import stored
-
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+from airledger.storage.scratch import scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. A null text is empty; without labels, all stay."""
-    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, "3m")
+    docs = with_small_batches(docs)
     return drop_low_quality(docs, train_classifier(docs, trusted_documents(spark, sf_dir)))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of exact copies, near copies and repeated rows, keep the least id once. Empty texts stay."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(with_small_batches(docs))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark passage. Null and empty texts hold none."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(with_small_batches(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +46,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its token ids and its place. An empty text is the end token alone."""
-    return pack_documents(docs, default_tokenizer(), END_ID, CONTEXT_TIERS)
+    return pack_documents(with_small_batches(docs), default_tokenizer(), END_ID, CONTEXT_TIERS)
 
 
 STAGES = [
@@ -67,6 +62,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        folder = scratch_folder(spark, name)
+        stage(spark, docs, sf_dir).write.parquet(folder, compression="zstd")
+        docs = spark.read.parquet(folder)
         free_shuffles(spark)
     return docs

@@ -3,6 +3,7 @@ from collections import defaultdict
 import numpy as np
 
 import corpus_pipeline
+from airledger.llm.frames import ARROW_BATCH_BYTES, with_small_batches
 from tests.llm.support import odd_rows, prose
 from tests.support import tuples
 
@@ -30,9 +31,8 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, folder
 
 
 def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark, folder, corpus):
-    docs, tables = corpus(odd_rows()), folder(
-        labels=[(None, 1), (9001, None)], benchmark=[(None, None)]
-    )
+    docs = corpus(odd_rows())
+    tables = folder(labels=[(None, 1), (9001, None)], benchmark=[(None, None)])
     *filters, (_, pack) = corpus_pipeline.STAGES
     for name, stage in filters:
         result = stage(spark, docs, tables)
@@ -41,5 +41,17 @@ def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark, folder, c
     assert set(tuples(pack(spark, docs, tables), "doc_id")) == {row[:1] for row in odd_rows()}
 
 
-def test_empty_tables_give_no_pieces(spark, folder):
-    assert corpus_pipeline.run(spark, folder()).count() == 0
+def test_empty_tables_give_no_pieces_and_the_session_is_left_as_it_was(spark, folder):
+    pieces = corpus_pipeline.run(spark, folder())
+    assert pieces.count() == 0
+    assert pieces.sparkSession is spark
+    assert spark.conf.get(ARROW_BATCH_BYTES, None) is None
+
+
+def test_python_tasks_get_small_batches(spark):
+    docs = spark.range(200, numPartitions=1).selectExpr("repeat('x', 50000) AS text")
+    first_rows = with_small_batches(docs).mapInArrow(
+        lambda batches: (batch[:1] for batch in batches), docs.schema
+    )
+    assert first_rows.count() == 3
+    assert "Union" not in first_rows._jdf.queryExecution().simpleString()
