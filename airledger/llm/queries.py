@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.llm.decontamination import find_contamination
-from airledger.llm.frames import in_fold
+from airledger.llm.frames import in_fold, with_small_batches
 from airledger.llm.jaccard_join import similarity_classes
 from airledger.llm.language_model import score_texts, train_model
 from airledger.llm.packing import pack_documents
@@ -91,7 +91,8 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows the context."""
-    counts = count_tokens(read_table(spark, sf_dir, "documents"), default_tokenizer())
+    docs = with_small_batches(read_table(spark, sf_dir, "documents"))
+    counts = count_tokens(docs, default_tokenizer())
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 

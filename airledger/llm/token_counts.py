@@ -14,7 +14,7 @@ from airledger.llm.tokenizing import Encoder, broadcast_tokenizer
 from airledger.storage.scratch import stored
 
 _LONGEST_COMMON_PRETOKEN = 32
-_MOST_PENDING_COUNTS = 1_000_000
+_MOST_PENDING_COUNTS = 400_000
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, common_size: int = 500_000) -> DataFrame:
