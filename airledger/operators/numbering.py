@@ -1,4 +1,4 @@
-"""Gap-free row numbers and running counts without a window over the whole table."""
+"""Gap-free row numbers and ranks without a window over the whole table."""
 
 import math
 from collections.abc import Sequence
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.sql_text import quoted
+from airledger.operators.joins import balanced_join
 
 # A day's rows are numbered in this many independent slices.
 _SLICES_PER_DAY = 4096
@@ -19,17 +20,16 @@ _MOST_PARTS = 100_000
 
 
 def number_by_id(
-    rows: DataFrame, id_column: str, name: str, within: Sequence[str] = (), counting: str = "true"
+    rows: DataFrame, id_column: str, name: str, within: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``name``: each row's rank from 1 by a unique integer id, per group of ``within``.
 
-    Given the SQL condition ``counting``, it is instead the number of rows so far that meet it.
     Because the ids are unique, a slice has at most 2**16 rows and a section at most 2**24 slices,
     whatever gaps they have. The ``within`` columns must not be null.
     """
     row_id = quoted(id_column)
     sliced = rows.selectExpr("*", f"{row_id} >> 40 AS _section", f"{row_id} >> 16 AS _slice")
-    return _running_count(sliced, name, within, row_id, counting)
+    return _running_count(sliced, name, within, row_id)
 
 
 def number_by_date(rows: DataFrame, date_column: str, row_key: str, name: str) -> DataFrame:
@@ -43,7 +43,28 @@ def number_by_date(rows: DataFrame, date_column: str, row_key: str, name: str) -
         f"coalesce(unix_date({quoted(date_column)}), {_AFTER_EVERY_DAY}) AS _section",
         f"pmod({quoted(row_key)}, {_SLICES_PER_DAY}) AS _slice",
     )
-    return _running_count(sliced, name, (), quoted(row_key), "true")
+    return _running_count(sliced, name, (), quoted(row_key))
+
+
+def rank_by_amount(
+    rows: DataFrame, amount_column: str, name: str, within: Sequence[str]
+) -> DataFrame:
+    """Add ``name``: 1 plus the number of rows in the group with a lower amount, so ties share it.
+
+    Only positive amounts count and are ranked. Null is a group like any other. Ties are counted
+    first, and slices are narrow ranges of the logarithm, which hold a few million doubles at most.
+    """
+    amount = quoted(amount_column)
+    grouped = rows.withColumn("_group", F.struct(*within))
+    ties = grouped.where(f"{amount} > 0").groupBy("_group", amount_column).count()
+    sliced = ties.withColumn("_slice", F.expr(f"floor(log2({amount}) * {2**30})"))
+    sliced = sliced.withColumn("_section", F.expr("_slice >> 20"))
+    ranks = _running_count(sliced, "_so_far", ["_group"], amount, weight="count").select(
+        "_group", amount_column, F.expr("_so_far - count + 1").alias(name)
+    )
+    keys, spread = ["_group", amount_column], F.xxhash64(*rows.columns)
+    ranked = balanced_join(grouped, ranks, keys, "left", spread_left=spread)
+    return ranked.select(*rows.columns, name)
 
 
 def in_numbered_order(rows: DataFrame, number_column: str) -> DataFrame:
@@ -60,15 +81,15 @@ def in_numbered_order(rows: DataFrame, number_column: str) -> DataFrame:
 
 
 def _running_count(
-    rows: DataFrame, name: str, within: Sequence[str], order: str, counting: str
+    rows: DataFrame, name: str, within: Sequence[str], order: str, weight: str = "1"
 ) -> DataFrame:
     """Count along (_section, _slice, order), as the count in the slice plus that before it.
 
     Only counts pass through the wider windows. The rows are shuffled once, by slice, and that
-    shuffle serves both the join with the counts and the last window.
+    shuffle serves both the join with the counts and the last window. Each counts ``weight`` times.
     """
     sections, slices = [*within, "_section"], [*within, "_section", "_slice"]
-    sizes = rows.groupBy(*slices).agg(F.expr(f"count_if({counting}) AS _size"))
+    sizes = rows.groupBy(*slices).agg(F.expr(f"sum({weight}) AS _size"))
     section_starts = (
         sizes.groupBy(*sections)
         .agg(F.expr("sum(_size) AS _size"))
@@ -81,7 +102,7 @@ def _running_count(
     )
     return (
         rows.join(starts.hint("shuffle_hash"), slices)
-        .withColumn(name, F.expr(f"_start + count_if({counting}) {_so_far(slices, order)}"))
+        .withColumn(name, F.expr(f"_start + sum({weight}) {_so_far(slices, order)}"))
         .drop("_section", "_slice", "_start")
     )
 

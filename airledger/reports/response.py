@@ -1,12 +1,13 @@
 """The response to spots: as the vendor attributes it, and as the site's own visits show it."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.measures import ratio, total
 from airledger.functions.periods import clock_seconds
 from airledger.layouts import TOTAL_TYPE
 from airledger.operators.joins import balanced_join
+from airledger.operators.numbering import rank_by_amount
 from airledger.operators.timeline import asof_join, count_around
 from airledger.plans.conversions import CORE_TRAFFIC, DNA_TRAFFIC
 from airledger.plans.feed import counted_lift, with_attribution_summary
@@ -30,13 +31,9 @@ def cost_per_lift(spots: DataFrame, attribution: DataFrame) -> DataFrame:
             *(F.sum(lift).cast(TOTAL_TYPE).alias(lift) for lift in lifts),
         )
     )
-    is_ranked = F.expr("spend > 0 AND lift_total > 0")
-    # The window holds one row per network and daypart, however many spots they aired.
-    cheapest_first = Window.partitionBy("message").orderBy(F.asc_nulls_last("cost_per_lift"))
-    cost = F.when(is_ranked, _exact_ratio("spend", "lift_total"))
-    costed = buys.withColumn("cost_per_lift", cost)
-    rank = F.rank().over(cheapest_first).cast("bigint")
-    return costed.withColumn("cost_rank", F.when(is_ranked, rank))
+    cost = F.when(F.expr("spend > 0 AND lift_total > 0"), _exact_ratio("spend", "lift_total"))
+    costed = checkpointed(buys.withColumn("cost_per_lift", cost))
+    return rank_by_amount(costed, "cost_per_lift", "cost_rank", within=["message"])
 
 
 def with_vendor_lift(spots: DataFrame, attribution: DataFrame) -> DataFrame:

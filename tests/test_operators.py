@@ -14,7 +14,12 @@ from airledger.operators import timeline
 from airledger.operators.components import component_roots
 from airledger.operators.conform import conform, typed
 from airledger.operators.joins import absent_from, balanced_join
-from airledger.operators.numbering import in_numbered_order, number_by_date, number_by_id
+from airledger.operators.numbering import (
+    in_numbered_order,
+    number_by_date,
+    number_by_id,
+    rank_by_amount,
+)
 from airledger.operators.series import daily_carryover, last_periods, with_pct_change
 from airledger.operators.sketches import frequent_values, weighted_quantiles
 from airledger.operators.timeline import asof_join, count_around, with_predecessor
@@ -104,6 +109,24 @@ def test_number_by_date_splits_a_huge_day_and_is_repeatable(spark, sixteen_parti
     assert largest_task_share(numbered) < 0.125
 
 
+def test_rank_by_amount_counts_lower_amounts_of_the_group(frame, rng, as_if_large):
+    amounts = [None, -1.0, 0.0, 5e-324, 1e308, *[2.0] * 30, math.nextafter(2, 3)]
+    amounts += [rng.lognormvariate(0, 9) for _ in range(50)]
+    rows = [(k, group, x) for k, x in enumerate(amounts) for group in ("a", None)] + [(0, "b", 3.0)]
+
+    def rank(group, amount):
+        lower = sum(g == group and 0 < (x or 0) < amount for _, g, x in rows)
+        return 1 + lower if amount > 0 else None
+
+    ranked = rank_by_amount(frame("k int, g string, x double", rows), "x", "rank", ["g"])
+    assert tuples(ranked) == in_order((k, g, x, rank(g, x or 0)) for k, g, x in rows)
+
+
+def test_rank_by_amount_splits_a_huge_group(spark, sixteen_partitions, as_if_large):
+    rows = spark.range(20_000).selectExpr("id", "'a' AS g", "if(id % 3 = 0, 7, sqrt(id)) AS x")
+    assert largest_task_share(rank_by_amount(rows, "x", "rank", ["g"]).where("rank > 0")) < 0.25
+
+
 def test_in_numbered_order_sorts_across_partitions(spark):
     ordered = in_numbered_order(spark.range(1, 35_002).repartition(6), "id")
     assert ordered.toArrow()["id"].to_pylist() == list(range(1, 35_002))
