@@ -76,9 +76,8 @@ def start_attribution_pairs(
         attribution = new.dropna(subset="attribution_line_id")
         pairs = _pairs(spots, rows_matching(arrivals, spots, _SPOT_KEY))
         if batch_id > 0:
-            waiting = rows_matching(
-                arrivals, attribution, _SPOT_KEY
-            ).where(f"batch_id < {batch_id}")
+            partners = rows_matching(arrivals, attribution, _SPOT_KEY)
+            waiting = partners.where(f"batch_id < {batch_id}")
             pairs = pairs.unionByName(_pairs(waiting, attribution))
         append_once(run.result, batch_id, pairs)
 

@@ -110,9 +110,8 @@ def test_large_files_with_line_breaks_in_fields_are_split_exactly(spark, tmp_pat
     found = csv_files.read_files(spark, str(tmp_path), ["q", "p"]).require_every_line().records
     assert [row[1:] for row in tuples(found)] == expected
     scan = csv_files.scan_files(spark, csv_files.list_files(spark, str(tmp_path)), ["p"])
-    assert scan.where("file_name = 'a.csv'").selectExpr(
-        "spark_partition_id()"
-    ).distinct().count() > 8
+    tasks = scan.where("file_name = 'a.csv'").selectExpr("spark_partition_id()").distinct()
+    assert tasks.count() > 8
 
 
 # The damage in these files is made up for the test.

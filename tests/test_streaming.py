@@ -129,9 +129,8 @@ def test_the_ingest_splits_files_of_any_name_and_reports_bad_lines(spark, tmp_pa
     file.write_bytes(file.read_bytes().replace(b"title 9;", b'"Big sale'))
     run = StreamRun(spark, f"{tmp_path}/state")
     start_ingest(f"{tmp_path}/in", run).awaitTermination()
-    assert tuples(
-        file_statuses(run), "file_name", "row_count"
-    ) == [(".packed.csv", 100), (file.name, 99)]
+    row_counts = tuples(file_statuses(run), "file_name", "row_count")
+    assert row_counts == [(".packed.csv", 100), (file.name, 99)]
     assert tuples(ingest_faults(run), "file_name", "reason") == [(file.name, "broken quoting")]
     assert len(list((tmp_path / "state/records/delivery=2018-01-12").glob("*.parquet"))) > 3
 
