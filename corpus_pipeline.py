@@ -5,6 +5,8 @@ Each stage takes what the one before it kept. All but the last return the column
 No stage changes the caller's session or depends on another having run in it.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from airledger.llm.quality_classifier import drop_low_quality, train_classifier
 from airledger.llm.queries import (
     CONTEXT_TIERS, END_ID, default_tokenizer, read_table, trusted_documents,
 )
+from airledger.storage.files import Files
 from airledger.storage.scratch import scratch_folder
 
 
@@ -59,11 +62,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        folder = scratch_folder(spark, name)
-        stage(spark, docs, sf_dir).write.parquet(folder, compression="zstd")
-        docs = spark.read.parquet(folder)
-        free_shuffles(spark)
-    return docs
+    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder.
+
+    A stage's copy of the corpus is removed once the next is written, so at most two exist at once.
+    """
+    *filters, (result_name, pack) = STAGES
+    docs, work = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "pipeline")
+    with ExitStack() as latest_copy:
+        for _, stage in filters:
+            with latest_copy.pop_all():
+                folder = latest_copy.enter_context(Files(spark, work).draft_folder(work))
+                docs = _reread(spark, stage(spark, docs, sf_dir), folder)
+            free_shuffles(spark)
+        return _reread(spark, pack(spark, docs, sf_dir), f"{work}/{result_name}")
+
+
+def _reread(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)

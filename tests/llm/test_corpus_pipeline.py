@@ -1,4 +1,5 @@
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 
@@ -23,8 +24,10 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, folder
         labels=[(k, 1) for k in range(40)],
         benchmark=[(1, prose(999, 20))],
     )
-    ids = defaultdict(list)
-    for doc_id, _, piece in tuples(corpus_pipeline.run(spark, tables), "doc_id", "start", "ids"):
+    pieces, ids = corpus_pipeline.run(spark, tables), defaultdict(list)
+    work = Path.from_uri(pieces.inputFiles()[0]).parents[1]
+    assert [left.name for left in work.iterdir()] == ["packing"]
+    for doc_id, _, piece in tuples(pieces, "doc_id", "start", "ids"):
         ids[doc_id] += np.frombuffer(piece, "<u4").tolist()
     texts = {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()}
     assert texts == clean | {203: f"{prose(203, 90)} [EMAIL]"}
