@@ -48,6 +48,16 @@ def with_small_batches(rows: DataFrame) -> DataFrame:
     return session.createDataFrame([], rows.schema).limit(0).union(rows)
 
 
+def in_stable_order(rows: DataFrame) -> DataFrame:
+    """Make a retried task see its rows in the same order, and so in the same batches.
+
+    Steps that route a row by what else its batch holds need this, or losing an executor could lose
+    rows. Files are read in a fixed order, but a shuffle delivers rows as they are fetched.
+    """
+    is_shuffled = "Exchange" in rows._jdf.queryExecution().executedPlan().toString()
+    return rows.sortWithinPartitions(F.xxhash64(*rows.columns)) if is_shuffled else rows
+
+
 def text_size(docs: DataFrame) -> int:
     """The UTF-8 bytes of all texts."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airledger.llm.batches import (
     Words, bounds_of, hash_rows, in_batches, owners, ranges, run_starts, split_words, sums,
 )
-from airledger.llm.frames import DOCUMENT_KEY, keyed_texts
+from airledger.llm.frames import DOCUMENT_KEY, in_stable_order, keyed_texts
 from airledger.llm.shards import BLOCK_SCHEMA, Shards, gather, narrowed
 
 _SHARD_POSTINGS = 1_000_000
@@ -104,7 +104,7 @@ def shared_shingles(docs: DataFrame, width: int, posting_count: int) -> DataFram
         tokens = pa.ListArray.from_arrays(np.append(starts, len(nodes)).astype(np.int32), shingles)
         yield pa.record_batch({"node": nodes[starts], "tokens": tokens})
 
-    blocks = docs.select("text").mapInArrow(
+    blocks = in_stable_order(docs.select("text")).mapInArrow(
         lambda batches: map(post, in_batches(batches)), BLOCK_SCHEMA
     )
     shared = shards.shuffle(blocks).mapInArrow(keep_shared, BLOCK_SCHEMA)

@@ -18,7 +18,7 @@ from airledger.llm.batches import (
     WHITE_SPACE, bounds_of, cut_bytes, hash_rows, hash_strings, in_batches, is_one_of, lists_by_row,
     owners, run_starts, sums, text_bytes,
 )
-from airledger.llm.frames import DOCUMENT_KEY, keyed_texts, with_findings
+from airledger.llm.frames import DOCUMENT_KEY, in_stable_order, keyed_texts, with_findings
 
 # A gear hash shifts by one bit per byte, so a 16-bit one depends on the last 16 bytes.
 _GEAR = hash_rows([np.arange(256)]).astype(np.uint16)
@@ -122,7 +122,7 @@ def _digests(texts: DataFrame, window: int) -> DataFrame:
             columns = [*keys.columns, places, digests.view(np.int64), seen]
             yield pa.record_batch(columns, [*DOCUMENT_KEY, "place", "digest", "seen"])
 
-    return texts.mapInArrow(
+    return in_stable_order(texts).mapInArrow(
         digest, "doc_id long, text_hash long, place int, digest long, seen boolean"
     )
 

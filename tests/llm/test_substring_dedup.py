@@ -5,8 +5,9 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from airledger.llm.frames import keyed_texts
 from airledger.llm.queries import repeated_passages
-from airledger.llm.substring_dedup import chunk_texts, remove_repeats
+from airledger.llm.substring_dedup import _digests, chunk_texts, remove_repeats
 from tests.llm.support import odd_rows, prose, sample_rows
 from tests.support import in_order, tuples
 
@@ -73,6 +74,17 @@ def test_odd_rows_stay_unless_they_repeat_a_passage(corpus):
     assert remove_repeats(corpus([])).count() == 0
 
 
+def test_a_retried_task_routes_chunks_alike_whatever_order_it_fetches(frame, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    copies = [(k, prose(1, 60)) for k in range(8)]
+
+    def routed(rows):
+        shuffled = frame("doc_id long, text string", rows).repartition(1, "doc_id")
+        return tuples(_digests(keyed_texts(shuffled), window=10))
+
+    assert routed(copies) == routed(copies[::-1])
+
+
 def test_the_query_equals_a_pass_in_id_order(spark, sample):
     expected = list(one_by_one(sample_rows("documents", "doc_id", "text")))
     assert tuples(repeated_passages(spark, sample)) == expected
