@@ -1,107 +1,185 @@
 """Counts by 64-bit hash, kept as sorted arrays in shared files that workers map into memory."""
 
+import math
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib import format as npy
 from pyarrow import fs
 
 from airledger.llm.batches import bounds_of, hash_rows, run_starts
 from airledger.llm.shards import Shards, narrowed
 
 _KEYS_PER_BUCKET = 16
-_MOST_MAPPED_SHARDS = 8192
-_MOST_FETCHED_SHARDS = 8
+_MOST_MAPPED_FILES = 256
+_MOST_FETCHED_FILES = 8
 
 
-class Shard(NamedTuple):
+class Volume(NamedTuple):
+    """The arrays of consecutive shards, end to end."""
+
+    shard_bounds: np.ndarray
+    """Where each shard's buckets start."""
+    value_bounds: np.ndarray
+    """Where each shard's rows of ``values`` start."""
     bucket_bounds: np.ndarray
     """The upper half of a hash picks a bucket, so that only the lower half need be stored."""
     keys: np.ndarray
     codes: np.ndarray
-    """Each key's place in ``values``, which has every distinct row of counts once."""
+    """Each key's row among its shard's ``values``, which has every distinct row of counts once."""
     values: np.ndarray
 
 
+_EMPTY_SHARD = Volume(*(np.array(part, np.uint8) for part in ([0, 1], [0, 0], [0, 0], [], [], [])))
+
+
+def shards_per_volume(folder: str, shard_count: int) -> int:
+    """Every batch visits every file, so mapped files should be few. Fetched ones must be small."""
+    return max(math.ceil(shard_count / _MOST_MAPPED_FILES), 1) if folder.startswith("file:") else 1
+
+
 class HashArrays:
-    """A map from hashes to ``width`` counts, with one Arrow file per shard in ``folder``.
+    """A map from hashes to ``width`` counts, with one file per ``span`` shards in ``folder``.
 
     An absent hash is mistaken for a present one about four times in a billion. Files on a mounted
     file system are memory-mapped. Those in HDFS or an object store have to be fetched instead.
     """
 
-    def __init__(self, folder: str, shards: Shards, width: int):
-        self.folder, self.shards, self.width = folder, shards, width
-        self._open: dict[int, Shard | None] = {}
+    def __init__(self, folder: str, shards: Shards, width: int, span: int = 1):
+        self.folder, self.shards, self.width, self.span = folder, shards, width, span
+        self.volume_count = math.ceil(shards.count / span)
+        self._open: dict[int, Volume | None] = {}
 
     def write(self, hashes: np.ndarray, counts: Sequence[np.ndarray]) -> None:
-        """Store one whole shard. The file appears at once, so a task may be tried again."""
+        """Store one whole shard as a volume of its own."""
         bucket_count = len(hashes) // _KEYS_PER_BUCKET + 1
         buckets, keys = self._buckets(hashes, bucket_count), hashes.astype(np.uint32)
         order = np.argsort(buckets << 32 | keys)
         _, firsts, codes = np.unique(hash_rows(counts), return_index=True, return_inverse=True)
-        values = np.concatenate([column[firsts].astype(np.uint64) for column in counts])
-        bounds = bounds_of(np.bincount(buckets, minlength=bucket_count))
-        arrays = Shard(bounds, keys[order], codes[order], values)
-        lists = [pa.ListArray.from_arrays([0, len(array)], narrowed(array)) for array in arrays]
-        batch = pa.record_batch(lists, Shard._fields)
-
-        system, path = self._locate(self.shards.of(hashes[:1])[0])
-        draft = f"{path}.{uuid.uuid4().hex}.draft"
-        with system.open_output_stream(draft) as sink, pa.ipc.new_file(sink, batch.schema) as file:
-            file.write(batch)
-        system.move(draft, path)
+        shard = Volume(
+            shard_bounds=np.array([0, bucket_count]),
+            value_bounds=np.array([0, len(firsts)]),
+            bucket_bounds=bounds_of(np.bincount(buckets, minlength=bucket_count)),
+            keys=keys[order],
+            codes=narrowed(codes)[order],
+            values=narrowed(np.column_stack([own[firsts].astype(np.uint64) for own in counts])),
+        )
+        self._store(self.shards.of(hashes[:1])[0], [shard])
+
+    def bind(self, number: int, written: "HashArrays") -> None:
+        """Store a volume from its singly ``written`` shards, which are copied one at a time."""
+        numbers = range(number * self.span, (number + 1) * self.span)
+        shards = [written._read(shard) for shard in numbers]
+        if any(shards):
+            self._store(number, [shard or _EMPTY_SHARD for shard in shards])
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """One row per count and one column per hash; zeros where it is absent."""
-        found = np.zeros((self.width, len(hashes)), np.int64)
-        numbers = narrowed(self.shards.of(hashes))
-        order = np.argsort(numbers, kind="stable")
+        found = np.zeros((len(hashes), self.width), np.int64)
+        numbers, shards = np.divmod(self.shards.of(hashes), self.span)
+        order = np.argsort(narrowed(numbers), kind="stable")
         for asked in np.split(order, np.flatnonzero(run_starts(numbers[order])))[1:]:
-            if shard := self.shard(int(numbers[asked[0]])):
-                places, present = self._search(shard, hashes[asked])
-                found[:, asked[present]] = shard.values[:, shard.codes[places[present]]]
-        return found
-
-    def shard(self, number: int) -> Shard | None:
-        """The shard's arrays; None if no hash fell into it."""
+            if volume := self.volume(int(numbers[asked[0]])):
+                places, present = self._search(volume, shards[asked], hashes[asked])
+                asked, codes = asked[present], volume.codes[places[present]].astype(np.int64)
+                found[asked] = volume.values[volume.value_bounds[shards[asked]] + codes]
+        return found.T
+
+    def histogram(self, shard: int, column: int) -> tuple[np.ndarray, np.ndarray]:
+        """One shard's counts in a ``column``, and how many keys have each. Counts may repeat."""
+        number, place = divmod(shard, self.span)
+        if not (volume := self.volume(number)):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        own = slice(place, place + 2)
+        codes = volume.codes[slice(*volume.bucket_bounds[volume.shard_bounds[own]])]
+        counts = volume.values[slice(*volume.value_bounds[own]), column]
+        return counts.astype(np.int64), np.bincount(codes)
+
+    def volume(self, number: int) -> Volume | None:
+        """The volume's arrays; None if no hash fell into it."""
         if number not in self._open:
-            system, path = self._locate(number)
-            is_mapped = isinstance(system, fs.LocalFileSystem)
-            if len(self._open) >= (_MOST_MAPPED_SHARDS if is_mapped else _MOST_FETCHED_SHARDS):
+            is_mapped = isinstance(self._locate(number)[0], fs.LocalFileSystem)
+            if not is_mapped and len(self._open) >= _MOST_FETCHED_FILES:
                 self._open.popitem()
-            self._open[number] = self._read(system, path)
+            self._open[number] = self._read(number)
         return self._open[number]
 
-    def _read(self, system: fs.FileSystem, path: str) -> Shard | None:
+    def _store(self, number: int, shards: Sequence[Volume]) -> None:
+        """The file appears at once, so a task may be tried again."""
+        system, path = self._locate(number)
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        with system.open_output_stream(draft) as sink:
+            for name, parts in zip(Volume._fields, zip(*shards)):
+                (_write_bounds if name.endswith("bounds") else _write_joined)(sink, parts)
+                sink.write(bytes(-sink.tell() % npy.ARRAY_ALIGN))
+        system.move(draft, path)
+
+    def _read(self, number: int) -> Volume | None:
+        system, path = self._locate(number)
         if not system.get_file_info(path).is_file:
             if system.get_file_info(path.rpartition("/")[0]).type != fs.FileType.Directory:
                 raise FileNotFoundError(f"This worker cannot see the folder {self.folder}")
             return None
         with system.open_input_file(path) as file:
-            batch = pa.ipc.open_file(file).get_batch(0)
-        *index, values = (column.values.to_numpy() for column in batch.columns)
-        return Shard(*index, values.reshape(self.width, -1))
-
-    def _search(self, shard: Shard, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            volume = Volume(*(_next_array(file) for _ in Volume._fields))
+        return volume._replace(
+            shard_bounds=volume.shard_bounds.astype(np.int64),
+            value_bounds=volume.value_bounds.astype(np.int64),
+            values=volume.values.reshape(-1, self.width),
+        )
+
+    def _search(
+        self, volume: Volume, shards: np.ndarray, hashes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Bisect every hash's bucket at once."""
-        buckets = self._buckets(hashes, len(shard.bucket_bounds) - 1)
+        bucket_counts = np.diff(volume.shard_bounds).astype(np.uint64)
+        buckets = volume.shard_bounds[shards] + self._buckets(hashes, bucket_counts[shards])
         keys = hashes.astype(np.uint32)
-        at, ends = (shard.bucket_bounds[buckets + side].astype(np.int64) for side in (0, 1))
+        at, ends = (volume.bucket_bounds[buckets + side].astype(np.int64) for side in (0, 1))
         for bit in reversed(range(int((ends - at).max()).bit_length())):
             probes = at + (1 << bit)
-            at = np.where(
-                (probes < ends) & (shard.keys.take(probes, mode="clip") <= keys), probes, at
-            )
-        return at, (at < ends) & (shard.keys.take(at, mode="clip") == keys)
+            is_below = (probes < ends) & (volume.keys.take(probes, mode="clip") <= keys)
+            at = np.where(is_below, probes, at)
+        return at, (at < ends) & (volume.keys.take(at, mode="clip") == keys)
 
-    def _buckets(self, hashes: np.ndarray, bucket_count: int) -> np.ndarray:
+    def _buckets(self, hashes: np.ndarray, bucket_count: int | np.ndarray) -> np.ndarray:
         return ((self.shards.scaled(hashes) & 0xFFFFFFFF) * bucket_count >> 32).astype(np.int64)
 
     def _locate(self, number: int) -> tuple[fs.FileSystem, str]:
-        system, path = fs.FileSystem.from_uri(f"{self.folder}/{number}.arrow")
+        system, path = fs.FileSystem.from_uri(f"{self.folder}/{number}.arrays")
         if isinstance(system, fs.LocalFileSystem):
             system = fs.LocalFileSystem(use_mmap=True)
         return system, path
+
+
+def _write_joined(sink: pa.NativeFile, parts: Sequence[np.ndarray]) -> None:
+    """The parts as one flat array in NumPy's file format."""
+    dtype = np.result_type(*{part.dtype for part in parts})
+    _write_header(sink, dtype, sum(part.size for part in parts))
+    for part in parts:
+        sink.write(part.astype(dtype, copy=False).tobytes())
+
+
+def _write_bounds(sink: pa.NativeFile, parts: Sequence[np.ndarray]) -> None:
+    """Bounds that each start at 0 as one array, in which each goes on where the last ended."""
+    starts = bounds_of(np.array([int(part[-1]) for part in parts]))
+    dtype = narrowed(starts).dtype
+    _write_header(sink, dtype, 1 + sum(len(part) - 1 for part in parts))
+    sink.write(bytes(dtype.itemsize))
+    for start, part in zip(starts.tolist(), parts):
+        sink.write((part[1:].astype(dtype) + start).tobytes())
+
+
+def _write_header(sink: pa.NativeFile, dtype: np.dtype, size: int) -> None:
+    npy.write_array_header_1_0(sink, {"descr": dtype.str, "fortran_order": False, "shape": (size,)})
+
+
+def _next_array(file: pa.NativeFile) -> np.ndarray:
+    """A view of the array at the file's position, without a copy if the file is mapped."""
+    npy.read_magic(file)
+    (size,), _, dtype = npy.read_array_header_1_0(file)
+    length = size * dtype.itemsize
+    return np.frombuffer(file.read_buffer(length + -length % npy.ARRAY_ALIGN), dtype, size)

@@ -8,6 +8,7 @@ summed before each shuffle, so neither a frequent n-gram nor a frequent context
 import json
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ from airledger.llm.batches import (
     Words, hash_rows, hash_strings, in_batches, run_starts, split_words, sums,
 )
 from airledger.llm.frames import free_shuffles, text_size, texts_of
-from airledger.llm.hash_arrays import HashArrays
+from airledger.llm.hash_arrays import HashArrays, shards_per_volume
 from airledger.llm.shards import BLOCK_SCHEMA, Shards, gather, narrowed
 from airledger.storage.files import Files
 from airledger.storage.scratch import scratch_folder
@@ -59,12 +60,14 @@ def train_model(docs: DataFrame, order: int = 3, folder: str | None = None) -> L
     files = Files(spark, folder)
     if files.names(folder):
         raise FileExistsError(folder)
-    shape = {"order": order, "shard_count": math.ceil(text_size(texts) / _SHARD_BYTES)}
+    shard_count = math.ceil(text_size(texts) / _SHARD_BYTES)
+    span = shards_per_volume(files.qualified(folder), shard_count)
+    shape = {"order": order, "shard_count": shard_count, "span": span}
     vocabulary, *grams = _arrays(files, folder, **shape)
-    _count_tokens(texts, vocabulary)
-    free_shuffles(spark)
-    _count_grams(texts, vocabulary, grams)
-    free_shuffles(spark)
+    with _filling(spark, folder, [vocabulary]) as [tokens]:
+        _count_tokens(texts, tokens)
+    with _filling(spark, folder, grams) as tables:
+        _count_grams(texts, vocabulary, tables)
     files.create(f"{folder}/model.json", json.dumps(shape))
     return load_model(spark, folder)
 
@@ -96,7 +99,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         tokens = _tokens(batch["text"])
         ids, counts = model.vocabulary.look_up(hash_strings(tokens.distinct))
         unigram = np.log10((counts + 1) / (model.train_tokens + model.distinct_tokens + 1))
-        chances = _probabilities(model, narrowed(ids)[tokens.codes], tokens.bounds[:-1])
+        chances = _probabilities(model, tokens, narrowed(ids))
         return pa.record_batch({
             "doc_id": batch["doc_id"],
             "n_tokens": np.diff(tokens.bounds),
@@ -124,15 +127,44 @@ def estimate_discounts(seen: Sequence[int]) -> np.ndarray:
     return discounts
 
 
-def _arrays(files: Files, folder: str, order: int, shard_count: int) -> list[HashArrays]:
+def _arrays(files: Files, folder: str, order: int, shard_count: int, span: int) -> list[HashArrays]:
     widths = {"vocabulary": 2} | {f"order-{n}": 1 if n == order else 5 for n in range(1, order + 1)}
     return [
-        HashArrays(files.make_folder(f"{folder}/{name}"), Shards(shard_count), width)
+        HashArrays(files.make_folder(f"{folder}/{name}"), Shards(shard_count), width, span)
         for name, width in widths.items()
     ]
 
 
-def _probabilities(model: LanguageModel, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+@contextmanager
+def _filling(
+    spark: SparkSession, folder: str, tables: list[HashArrays]
+) -> Iterator[list[HashArrays]]:
+    """Where tasks write the shards of ``tables``. Those of one volume are bound afterwards."""
+    files, volumes = Files(spark, folder), tables[0].volume_count
+    if tables[0].span == 1:
+        yield tables
+        free_shuffles(spark)
+        return
+
+    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                for table, shards in zip(tables, written):
+                    table.bind(number, shards)
+        return iter(())
+
+    with files.draft_folder(folder) as draft:
+        written = [
+            HashArrays(files.make_folder(f"{draft}/{place}"), table.shards, table.width)
+            for place, table in enumerate(tables)
+        ]
+        yield written
+        free_shuffles(spark)
+        _run(spark.range(volumes, numPartitions=volumes).mapInArrow(bind, BLOCK_SCHEMA))
+
+
+def _probabilities(model: LanguageModel, tokens: Words, distinct_ids: np.ndarray) -> np.ndarray:
+    ids, starts = distinct_ids[tokens.codes], tokens.bounds[:-1]
     chances = np.full(len(ids), 1 / (model.distinct_tokens + 1))
     context = model.empty_context[:, None]
     # One more n-gram, of beginnings alone, is the context of each text's first token.
@@ -140,7 +172,11 @@ def _probabilities(model: LanguageModel, ids: np.ndarray, starts: np.ndarray) ->
     before = np.arange(len(ids)) - 1
     before[starts] = len(ids)
     for order, (table, discounts) in enumerate(zip(model.grams, model.discounts), start=1):
-        found = table.look_up(hash_rows(columns[-order:]))
+        if order == 1:
+            found = table.look_up(hash_rows([np.append(distinct_ids, _BEGIN)]))
+            found = found[:, np.append(tokens.codes, -1)]
+        else:
+            found = table.look_up(hash_rows(columns[-order:]))
         counts, totals = found[0, :-1], context[0]
         spare = sum(discount * followers for discount, followers in zip(discounts[1:], context[1:]))
         mass = counts - discounts[np.minimum(counts, 3)] + spare * chances
@@ -249,12 +285,9 @@ def _count_statistics(
 
     def of_shard(number: int) -> Iterator[dict]:
         for place, (table, column) in enumerate(columns):
-            if shard := table.shard(number):
-                counts, keys = shard.values[column].astype(np.int64), np.bincount(shard.codes)
-                terms = [counts, counts > 0, *(counts == count for count in (1, 2, 3, 4))]
-                yield {"place": place} | {
-                    name: int(keys @ term) for name, term in zip(names, terms)
-                }
+            counts, keys = table.histogram(number, column)
+            terms = [counts, counts > 0, *(counts == count for count in (1, 2, 3, 4))]
+            yield {"place": place} | {name: int(keys @ term) for name, term in zip(names, terms)}
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

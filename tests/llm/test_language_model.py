@@ -67,13 +67,38 @@ def test_scores_equal_the_textbook_over_several_shards(corpus, monkeypatch, orde
     training = [*odd_rows(), *((k, prose(k, 80, 9)) for k in range(30))]
     rows = [*training, (100, prose(100, 50, 9)), (101, "words never seen")]
     textbook = TextbookModel([text for _, text in training], order)
-    scores = tuples(
-        score_texts(corpus(rows), train_model(corpus(training), order)), "doc_id", "score"
-    )
+    model = train_model(corpus(training), order)
+    scores = tuples(score_texts(corpus(rows), model), "doc_id", "score")
     expected = in_order((doc_id, textbook.score(text)) for doc_id, text in rows)
     assert scores == [(doc_id, pytest.approx(score)) for doc_id, score in expected]
 
 
+def test_many_shards_are_bound_into_few_files_that_score_alike(corpus, monkeypatch, tmp_path):
+    monkeypatch.setattr("airledger.llm.language_model._SHARD_BYTES", 700)
+    monkeypatch.setattr("airledger.llm.hash_arrays._MOST_MAPPED_FILES", 3)
+    training = [(k, prose(k, 80, 9)) for k in range(30)]
+    rows = [*training, (100, prose(100, 50, 12)), (101, None)]
+    model = train_model(corpus(training), folder=str(tmp_path))
+    assert model.vocabulary.shards.count > 3 == len(list((tmp_path / "order-3").iterdir()))
+    assert not list(tmp_path.glob("draft*"))
+    textbook = TextbookModel([text for _, text in training], order=3)
+    expected = [(doc_id, pytest.approx(textbook.score(text))) for doc_id, text in rows]
+    assert tuples(score_texts(corpus(rows), model), "doc_id", "score") == expected
+
+
+def test_a_volume_joins_shards_of_unlike_sizes_and_empty_ones(tmp_path_factory):
+    shards, hashes = Shards(4), np.random.default_rng(0).integers(0, 2**64, 400_000, np.uint64)
+    written = HashArrays(str(tmp_path_factory.mktemp("shards")), shards, width=2)
+    bound = HashArrays(str(tmp_path_factory.mktemp("volumes")), shards, width=2, span=4)
+    expected = np.zeros((2, len(hashes)), np.int64)
+    for shard, size in ((0, 200), (2, 70_000), (3, 1)):
+        places = np.flatnonzero(shards.of(hashes) == shard)[:size]
+        expected[:, places] = np.arange(1, size + 1) ** np.array([[1], [2]])
+        written.write(hashes[places], expected[:, places])
+    bound.bind(0, written)
+    assert np.array_equal(bound.look_up(hashes), expected)
+
+
 def test_a_model_of_nothing_and_a_folder_in_use(corpus, tmp_path):
     model = train_model(corpus([]), folder=str(tmp_path))
     assert tuples(score_texts(corpus([(1, "a b")]), model)) == [(1, 3, 0, 0.0, 0.0, 1.0)]
@@ -94,7 +119,7 @@ def test_arrays_are_mapped_and_a_missing_folder_is_no_empty_model(tmp_path):
     arrays = HashArrays(str(tmp_path), Shards(1), width=1)
     arrays.write(hashes[:4_000], [np.arange(1, 4_001)])
     assert arrays.look_up(hashes)[0].tolist() == [*range(1, 4_001), *[0] * 1_000]
-    assert not arrays.shard(0).keys.flags.writeable
+    assert not arrays.volume(0).keys.flags.writeable
     with pytest.raises(FileNotFoundError):
         HashArrays(str(tmp_path / "elsewhere"), Shards(1), width=1).look_up(hashes)
 
