@@ -1,5 +1,7 @@
 """Array views of a batch of texts, for the operators that work inside Arrow tasks."""
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -13,6 +15,9 @@ BATCH_BYTES = 4 * 2**20
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
+# The numbers of two options of glibc's mallopt.
+_M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
+
 
 class Words(NamedTuple):
     """The words of several texts, one after the other."""
@@ -34,6 +39,7 @@ def in_batches(
 
     Whole documents travel as the struct ``doc``. Their text is taken from there, not sent twice.
     """
+    reuse_freed_memory()
     for batch in batches:
         if "text" not in batch.column_names:
             batch = batch.append_column("text", batch["doc"].field("text"))
@@ -43,6 +49,18 @@ def in_batches(
             pa.default_memory_pool().release_unused()
 
 
+def reuse_freed_memory() -> None:
+    """Let this worker keep the memory of one batch's working arrays for the next.
+
+    By default glibc gives large arrays back to the kernel, which must then fault in and clear
+    their pages again. On virtual machines that can cost half as much as the work itself.
+    """
+    if platform.libc_ver()[0] == "glibc":
+        mallopt = ctypes.CDLL(None).mallopt
+        mallopt(_M_MMAP_THRESHOLD, 8 * BATCH_BYTES)
+        mallopt(_M_TRIM_THRESHOLD, 48 * BATCH_BYTES)
+
+
 def even_runs(sizes: np.ndarray, most: int) -> list[tuple[int, int]]:
     """Ranges of consecutive items whose sizes, but for the last item's, sum to under ``most``."""
     bounds = bounds_of(sizes)

@@ -3,6 +3,7 @@
 import math
 import uuid
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -78,15 +79,19 @@ class HashArrays:
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """One row per count and one column per hash; zeros where it is absent."""
-        found = np.zeros((len(hashes), self.width), np.int64)
-        numbers, shards = np.divmod(self.shards.of(hashes), self.span)
-        order = np.argsort(narrowed(numbers), kind="stable")
-        for asked in np.split(order, np.flatnonzero(run_starts(numbers[order])))[1:]:
-            if volume := self.volume(int(numbers[asked[0]])):
-                places, present = self._search(volume, shards[asked], hashes[asked])
-                asked, codes = asked[present], volume.codes[places[present]].astype(np.int64)
-                found[asked] = volume.values[volume.value_bounds[shards[asked]] + codes]
-        return found.T
+        numbers = narrowed(self.shards.of(hashes) // self.span)
+        order = np.argsort(numbers, kind="stable")
+        ordered, rows = hashes[order], [np.zeros((0, self.width), np.uint8)]
+        for number, (start, stop) in enumerate(pairwise(bounds_of(np.bincount(numbers)))):
+            if start < stop:
+                rows.append(self._rows(number, ordered[start:stop]))
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return np.concatenate(rows).take(places, axis=0).T.astype(np.int64, order="C")
+
+    def keep_open_in(self, worker_state: dict) -> None:
+        """Share the open files with the other tasks that pass the same ``worker_state``."""
+        self._open = worker_state.setdefault(self.folder, {})
 
     def histogram(self, shard: int, column: int) -> tuple[np.ndarray, np.ndarray]:
         """One shard's counts in a ``column``, and how many keys have each. Counts may repeat."""
@@ -131,6 +136,17 @@ class HashArrays:
             values=volume.values.reshape(-1, self.width),
         )
 
+    def _rows(self, number: int, hashes: np.ndarray) -> np.ndarray:
+        """The counts of hashes that all belong to one volume."""
+        if not (volume := self.volume(number)):
+            return np.zeros((len(hashes), self.width), np.uint8)
+        shards = self.shards.of(hashes).astype(np.int64) - number * self.span
+        places, present = self._search(volume, shards, hashes)
+        codes = volume.value_bounds[shards] + volume.codes.take(places, mode="clip")
+        rows = volume.values.take(codes, axis=0, mode="clip")
+        rows[~present] = 0
+        return rows
+
     def _search(
         self, volume: Volume, shards: np.ndarray, hashes: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:

@@ -94,8 +94,12 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Null and empty texts are scored as the end alone. Rows are scored one by one, so repeated rows
     and null ids come back as they are. A model trained on no rows gives every text the score 0.
     """
+    # A worker keeps a broadcast value from task to task, and so maps each file only once.
+    open_files = docs.sparkSession.sparkContext.broadcast({})
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
+        for table in (model.vocabulary, *model.grams):
+            table.keep_open_in(open_files.value)
         tokens = _tokens(batch["text"])
         ids, counts = model.vocabulary.look_up(hash_strings(tokens.distinct))
         unigram = np.log10((counts + 1) / (model.train_tokens + model.distinct_tokens + 1))
@@ -174,14 +178,14 @@ def _probabilities(model: LanguageModel, tokens: Words, distinct_ids: np.ndarray
     for order, (table, discounts) in enumerate(zip(model.grams, model.discounts), start=1):
         if order == 1:
             found = table.look_up(hash_rows([np.append(distinct_ids, _BEGIN)]))
-            found = found[:, np.append(tokens.codes, -1)]
+            found = found.take(np.append(tokens.codes, -1), axis=1)
         else:
             found = table.look_up(hash_rows(columns[-order:]))
         counts, totals = found[0, :-1], context[0]
         spare = sum(discount * followers for discount, followers in zip(discounts[1:], context[1:]))
         mass = counts - discounts[np.minimum(counts, 3)] + spare * chances
         np.divide(mass, totals, out=chances, where=totals > 0)
-        context = found[1:, before]
+        context = found[1:].take(before, axis=1)
     return chances
 
 

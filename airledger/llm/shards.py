@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.batches import even_runs, run_starts
+from airledger.llm.batches import even_runs, reuse_freed_memory, run_starts
 
 BLOCK_SCHEMA = "shard int, block binary"
 
@@ -53,6 +53,7 @@ class Shards:
 
 def gather(batches: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
     """The columns of a shard's rows, in no certain order; none if it has no rows."""
+    reuse_freed_memory()
     return _unpacked(batches)[:-1]
 
 
