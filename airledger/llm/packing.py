@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from airledger.llm.batches import bounds_of, cut_bytes, in_batches, ranges
 from airledger.llm.frames import text_size, texts_of
-from airledger.llm.tokenizing import Encoder, broadcast_tokenizer
+from airledger.llm.tokenizing import broadcast_tokenizer, encoder_for
 
 _SHARD_BYTES = 32 * 2**20
 _PLACEMENT = ("start", "length", "sequence_id", "offset", "tier", "step_id")
@@ -55,7 +55,7 @@ def pack_documents(
     tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sequences_before = Encoder(tokenizer.value), 0
+        encoder, sequences_before = encoder_for(tokenizer.value), 0
         for pool in in_batches(batches):
             ids, bounds = encoder.token_ids(pool["text"])
             ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1

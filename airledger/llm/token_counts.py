@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airledger.llm.batches import in_batches, owners, places_in, sums
 from airledger.llm.frames import DOCUMENT_KEY, free_shuffles, keyed_texts, texts_of
-from airledger.llm.tokenizing import Encoder, broadcast_tokenizer
+from airledger.llm.tokenizing import broadcast_tokenizer, encoder_for
 from airledger.storage.scratch import stored
 
 _LONGEST_COMMON_PRETOKEN = 32
@@ -54,7 +54,7 @@ def _vocabulary(docs: DataFrame, tokenizer: Broadcast) -> DataFrame:
         return totals.rename_columns({"times_sum": "times"}).to_batches()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pending = Encoder(tokenizer.value), []
+        encoder, pending = encoder_for(tokenizer.value), []
         for batch in in_batches(batches):
             words = encoder.pretokens(batch["text"])
             times = np.bincount(words.codes)
@@ -68,7 +68,7 @@ def _vocabulary(docs: DataFrame, tokenizer: Broadcast) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(tokenizer.value)
+            encoder = encoder or encoder_for(tokenizer.value)
             yield batch.append_column("pieces", pa.array(encoder.piece_counts(batch["pretoken"])))
 
     return (
@@ -98,7 +98,7 @@ def _usage(docs: DataFrame, tokenizer: Broadcast, common: Broadcast) -> DataFram
     """Per row, a subtotal of its common pre-tokens' pieces, and the ``times`` it has each other."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer.value)
+        encoder = encoder_for(tokenizer.value)
         known, pieces = common.value
         pieces = np.append(pieces, 0)
         for batch in in_batches(batches):

@@ -2,6 +2,7 @@
 
 import re
 import string
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -10,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from airledger.llm.batches import (
@@ -23,20 +25,81 @@ _STARTS_VISIBLE = bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0x
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
 _LATIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
+# A space, and the last byte of the block character with which SentencePiece spells one.
+_ENDS_SPACE = b" " + "\N{LOWER ONE EIGHTH BLOCK}".encode()[-1:]
 _PROBE = "It's 3.5 km,  or\n\nso: café (no.2)!\tEnd \n x"
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a ``tokenizers`` JSON file to the executors. Its vocabulary fixes its size."""
-    definition = Path(path).read_text(encoding="utf-8")
-    Encoder(definition).check_cuts()
+    """Send a ``tokenizers`` JSON file or a SentencePiece ``.model`` to the executors.
+
+    Its vocabulary fixes its size.
+    """
+    file = Path(path)
+    definition = file.read_bytes() if file.suffix == ".model" else file.read_text(encoding="utf-8")
+    encoder_for(definition).check_cuts()
     return spark.sparkContext.broadcast(definition)
 
 
-class Encoder:
-    """A tokenizer whose pieces never span white space and words, or words and punctuation."""
+def encoder_for(definition: str | bytes) -> "Encoder":
+    return (JsonEncoder if isinstance(definition, str) else SentencePieceEncoder)(definition)
+
+
+class Encoder(ABC):
+    """A tokenizer that gives a text the pieces of its pre-tokens, one after the other."""
+
+    def __init__(self):
+        self._forget()
+
+    @abstractmethod
+    def pretokens(self, texts: pa.Array) -> Words:
+        """The stretches of the texts that no piece spans."""
+
+    def piece_counts(self, pretokens: pa.Array) -> np.ndarray:
+        return np.fromiter(map(len, self._encode(pretokens)), np.int64)
+
+    def token_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The texts' ids in a row, and their bounds. Recent pre-tokens are not encoded again."""
+        if len(self._known) > _MOST_REMEMBERED:
+            self._forget()
+        words = self.pretokens(texts)
+        places = places_in(words.distinct, self._known).copy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known) + np.arange(len(new))
+        self._remember(words.distinct.take(new))
+        starts = bounds_of(self._sizes)[places][words.codes]
+        sizes = self._sizes[places][words.codes]
+        return self._ids[ranges(starts, sizes)], bounds_of(sums(sizes, words.bounds))
+
+    def check_cuts(self) -> None:
+        ids, _ = self.token_ids(pa.array([_PROBE]))
+        if ids.tolist() != self._encode_whole(_PROBE):
+            raise ValueError("This tokenizer does not encode words independently of one another")
+
+    @abstractmethod
+    def _encode(self, pretokens: pa.Array) -> Iterator[list[int]]:
+        """The ids of each pre-token."""
+
+    @abstractmethod
+    def _encode_whole(self, text: str) -> list[int]:
+        """The ids that the library gives an uncut text."""
+
+    def _remember(self, pretokens: pa.Array) -> None:
+        encoded = list(self._encode(pretokens))
+        self._known = pa.concat_arrays([self._known, pretokens])
+        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(encoded), np.uint32))
+        self._sizes = np.append(self._sizes, np.fromiter(map(len, encoded), np.int64))
+
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.large_binary())
+        self._ids, self._sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+
+class JsonEncoder(Encoder):
+    """A ``tokenizers`` model. No piece spans white space and words, or words and punctuation."""
 
     def __init__(self, definition: str):
+        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -48,7 +111,6 @@ class Encoder:
         self._openers = _STARTS_VISIBLE.translate(None, bytes(token[0] for token in added))
         self._marks = string.punctuation.encode().translate(None, b"".join(added))
         self._spelling = self._byte_level_spelling(added)
-        self._forget()
 
     def pretokens(self, texts: pa.Array) -> Words:
         """Cut texts wherever two neighbouring bytes prove that the tokenizer cuts too.
@@ -68,27 +130,6 @@ class Encoder:
         offsets = np.flatnonzero(cuts)
         return coded(cut_bytes(data, offsets), np.searchsorted(offsets, bounds))
 
-    def piece_counts(self, pretokens: pa.Array) -> np.ndarray:
-        return np.fromiter(map(len, self._encode(pretokens)), np.int64)
-
-    def token_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The texts' ids in a row, and their bounds. Recent pre-tokens are not encoded again."""
-        if len(self._known) > _MOST_REMEMBERED:
-            self._forget()
-        words = self.pretokens(texts)
-        places = places_in(words.distinct, self._known).copy()
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._known) + np.arange(len(new))
-        self._remember(words.distinct.take(new))
-        starts = bounds_of(self._sizes)[places][words.codes]
-        sizes = self._sizes[places][words.codes]
-        return self._ids[ranges(starts, sizes)], bounds_of(sums(sizes, words.bounds))
-
-    def check_cuts(self) -> None:
-        ids, _ = self.token_ids(pa.array([_PROBE]))
-        if ids.tolist() != self._tokenizer.encode(_PROBE, add_special_tokens=False).ids:
-            raise ValueError("This tokenizer does not encode words independently of one another")
-
     def _byte_level_spelling(self, added: list[bytes]) -> dict[int, str] | None:
         """How the model spells Latin words, if the library would do no more to them than that."""
         splitter = self._tokenizer.pre_tokenizer
@@ -108,14 +149,36 @@ class Encoder:
             if self._spelling and _LATIN_WORD.fullmatch(word):
                 yield [piece.id for piece in model.tokenize(word.translate(self._spelling))]
             else:
-                yield self._tokenizer.encode(word, add_special_tokens=False).ids
+                yield self._encode_whole(word)
 
-    def _remember(self, pretokens: pa.Array) -> None:
-        encoded = list(self._encode(pretokens))
-        self._known = pa.concat_arrays([self._known, pretokens])
-        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(encoded), np.uint32))
-        self._sizes = np.append(self._sizes, np.fromiter(map(len, encoded), np.int64))
+    def _encode_whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _forget(self) -> None:
-        self._known = pa.array([], pa.large_binary())
-        self._ids, self._sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+class SentencePieceEncoder(Encoder):
+    """A SentencePiece model that puts a space before each text and keeps all white space."""
+
+    def __init__(self, definition: bytes):
+        super().__init__()
+        self._processor = SentencePieceProcessor(model_proto=definition)
+
+    def pretokens(self, texts: pa.Array) -> Words:
+        """Give each text its leading space, and cut before every run of spaces."""
+        data, bounds = text_bytes(texts)
+        sizes = np.diff(bounds)
+        spaced = np.insert(np.frombuffer(data, np.uint8), bounds[:-1][sizes > 0], ord(" "))
+        bounds = bounds_of(sizes + (sizes > 0))
+        cuts = np.zeros(len(spaced) + 1, bool)
+        cuts[1:-1] = (spaced[1:] == ord(" ")) & ~is_one_of(spaced.tobytes(), _ENDS_SPACE)[:-1]
+        # A single space at the end stays with its word, as alone it would be an empty text.
+        cuts[bounds - 1] = False
+        cuts[bounds] = True
+        offsets = np.flatnonzero(cuts)
+        return coded(cut_bytes(spaced, offsets), np.searchsorted(offsets, bounds))
+
+    def _encode(self, pretokens: pa.Array) -> Iterator[list[int]]:
+        for pretoken in pretokens.to_numpy(zero_copy_only=False):
+            yield self._encode_whole(pretoken.removeprefix(b" ").decode(errors="replace"))
+
+    def _encode_whole(self, text: str) -> list[int]:
+        return self._processor.encode(text)

@@ -1,14 +1,16 @@
+import random
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
 from airledger.llm.queries import default_tokenizer, token_counts
 from airledger.llm.token_counts import count_tokens
-from airledger.llm.tokenizing import Encoder
+from airledger.llm.tokenizing import encoder_for
 from tests.llm.support import odd_rows, prose, sample_rows
 from tests.support import in_order, tuples
 
@@ -22,7 +24,7 @@ def count(tokenizer, text):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pretokens_encode_like_whole_texts(name):
     definition = Path(default_tokenizer()).with_name(name).read_text(encoding="utf-8")
-    encoder, library = Encoder(definition), Tokenizer.from_str(definition)
+    encoder, library = encoder_for(definition), Tokenizer.from_str(definition)
 
     @settings(max_examples=600, deadline=None)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
@@ -38,7 +40,7 @@ def test_a_tokenizer_that_cannot_be_cut_is_refused():
     library = Tokenizer.from_file(default_tokenizer())
     library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     with pytest.raises(ValueError, match="independently"):
-        Encoder(library.to_str()).check_cuts()
+        encoder_for(library.to_str()).check_cuts()
 
 
 @pytest.mark.parametrize("common_size", [0, 50, 500_000])
@@ -50,6 +52,15 @@ def test_counts_are_the_librarys_however_much_is_broadcast(corpus, tokenizer, co
     assert tuples(count_tokens(corpus(rows), default_tokenizer(), common_size)) == expected
 
 
+def test_a_sentencepiece_model_counts_like_its_library(corpus):
+    path = str(Path(default_tokenizer()).with_name("piece_bpe_32k.model"))
+    library, pick = SentencePieceProcessor(model_file=path), random.Random(1)
+    fragments = [*FRAGMENTS, "\N{LOWER ONE EIGHTH BLOCK}", "<s>", " the"]
+    rows = [*odd_rows(), *((k, "".join(pick.choices(fragments, k=k % 20))) for k in range(2_000))]
+    expected = in_order((doc_id, len(library.encode(text or ""))) for doc_id, text in rows)
+    assert tuples(count_tokens(corpus(rows), path), "doc_id", "n_tokens") == expected
+
+
 def test_no_documents_and_no_text(corpus):
     assert count_tokens(corpus([]), default_tokenizer()).count() == 0
     assert tuples(count_tokens(corpus([(1, None)]), default_tokenizer())) == [(1, 0, 0)]
