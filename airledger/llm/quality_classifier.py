@@ -107,11 +107,12 @@ def _estimate_prior(
 ) -> float:
     """The least ratio of unlabelled to trusted mass in the cells most like trusted text."""
     everything, positive = unlabelled / unlabelled.sum(), fitting / fitting.sum()
-    weights = _descend(
-        features, lambda scores: everything * scores - positive * (
-            1 - scores
-        ), penalty=1 / fitting.sum()
-    )
+
+    def slope(scores: np.ndarray) -> np.ndarray:
+        """Of the logistic loss in telling trusted from unlabelled text."""
+        return everything * scores - positive * (1 - scores)
+
+    weights = _descend(features, slope, penalty=1 / fitting.sum())
     order = np.argsort(-weights[features].sum(axis=1), kind="stable")
     above, trusted_above = np.cumsum(everything[order]), np.cumsum(testing[order]) / testing.sum()
     doubt = sum(math.sqrt(math.log(40) / (2 * counts.sum())) for counts in (unlabelled, testing))
@@ -149,11 +150,9 @@ def _with_cells(docs: DataFrame) -> DataFrame:
 
 
 def _fit(cells: DataFrame, trusted: DataFrame) -> QualityModel:
-    halved = trusted.selectExpr(
-        "bigint(doc_id) AS doc_id", "pmod(hash(doc_id), 2) AS half"
-    ).distinct()
+    halved = trusted.selectExpr("bigint(doc_id) AS doc_id", "pmod(hash(doc_id), 2) AS half")
     counts = (
-        balanced_join(cells, halved, ["doc_id"], "left", spread_left="cell")
+        balanced_join(cells, halved.distinct(), ["doc_id"], "left", spread_left="cell")
         .groupBy("cell")
         .agg(F.count("*"), F.expr("count_if(half = 0)"), F.expr("count_if(half = 1)"))
         .toArrow()

@@ -61,9 +61,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     host, path = _host_and_path(F.col("url"))
     address = _address(F.reverse(F.slice(F.reverse(host), 1, labels)), F.slice(path, 1, segments))
     rows = captures.select(
-        F.struct("*").alias("capture"), address.alias("address"), F.to_date(
-            "fetched_at"
-        ).alias("day")
+        F.struct("*").alias("capture"),
+        address.alias("address"),
+        F.to_date("fetched_at").alias("day"),
     )
     verdicts = _verdicts(rows.select("address", "day").distinct(), histories)
     spread = F.xxhash64("capture.url", "capture.fetched_at")

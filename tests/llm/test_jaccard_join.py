@@ -67,9 +67,8 @@ def test_pairs_equal_brute_force_with_salting(corpus, as_if_large):
     first = {shingles(text): doc_id for doc_id, text in reversed(drifting_copies())}
     sets, ids = list(first), list(first.values())
     expected = [
-        (
-            sorted([ids[a], ids[b]]), len(sets[a] & sets[b]) / len(sets[a] | sets[b])
-        ) for a, b in links(sets)
+        (sorted([ids[a], ids[b]]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in links(sets)
     ]
     assert tuples(similar_pairs(corpus(drifting_copies()))) == sorted(expected)
 

@@ -19,9 +19,8 @@ def grouped(pieces, key, order):
 
 
 def assert_gapless(pieces, position):
-    assert [p[position] for p in pieces] == np.cumsum(
-        [0, *(p.length for p in pieces[:-1])]
-    ).tolist()
+    starts = np.cumsum([0, *(piece.length for piece in pieces[:-1])])
+    assert [piece[position] for piece in pieces] == starts.tolist()
 
 
 @given(st.lists(st.integers(1, 200)))

@@ -16,9 +16,8 @@ def day(number):
 
 def test_entries_become_intervals(frame):
     entries = [
-        ("a.test", "block", day(1)), (
-            "HTTP://A.test./", "block", day(3)
-        ), ("a.test", "remove", day(5)),
+        ("a.test", "block", day(1)), ("HTTP://A.test./", "block", day(3)),
+        ("a.test", "remove", day(5)),
         ("a.test", "allow", day(8)), ("a.test", "block", day(8)), ("a.test", "block", day(8)),
         ("a.test", "review", day(9)), ("a.test", None, day(9)), ("a.test", "allow", None),
         (None, "block", day(1)), ("", "block", day(1)), ("b.test", "remove", day(1)),
@@ -42,12 +41,10 @@ def test_verdicts_equal_brute_force_with_salting(frame, as_if_large):
 
     def is_blocked(host, path, time):
         in_force = {}
-        for pattern, action, listed_on in sorted(
-            entries, key=lambda e: (e[2], ACTIONS.index(e[1]))
-        ):
-            covers = f".{host}".endswith(
-                f".{pattern[0]}"
-            ) and f"{path}/".startswith(f"{pattern[1]}/")
+        by_date = sorted(entries, key=lambda entry: (entry[2], ACTIONS.index(entry[1])))
+        for pattern, action, listed_on in by_date:
+            domain, section = pattern
+            covers = f".{host}".endswith(f".{domain}") and f"{path}/".startswith(f"{section}/")
             if covers and listed_on <= time.date():
                 in_force[tuple(map(len, pattern))] = action
         active = [action for _, action in sorted(in_force.items()) if action != "remove"]
