@@ -123,6 +123,23 @@ def hash_rows(columns: Sequence[np.ndarray]) -> np.ndarray:
     return state
 
 
+def sort_order(values: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of unsigned integers, by the far faster plain sort.
+
+    Each value's leading bits are sorted with its position behind them. If that leaves out some of
+    its bits, a last pass over the nearly sorted values settles them.
+    """
+    place_bits = len(values).bit_length()
+    left_out = max(int(values.max(initial=0)).bit_length() + place_bits - 64, 0)
+    keys = values.astype(np.uint64, copy=False) >> left_out
+    keys <<= place_bits
+    keys |= np.arange(len(values), dtype=np.uint64)
+    keys.sort()
+    keys &= (1 << place_bits) - 1
+    order = keys.view(np.int64)
+    return order[np.argsort(values[order], kind="stable")] if left_out else order
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive stretches of these sizes start, and where the last ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -11,7 +11,7 @@ import pyarrow as pa
 from numpy.lib import format as npy
 from pyarrow import fs
 
-from airledger.llm.batches import bounds_of, hash_rows, run_starts
+from airledger.llm.batches import bounds_of, hash_rows, sort_order
 from airledger.llm.shards import Shards, narrowed
 
 _KEYS_PER_BUCKET = 16
@@ -58,15 +58,17 @@ class HashArrays:
         """Store one whole shard as a volume of its own."""
         bucket_count = len(hashes) // _KEYS_PER_BUCKET + 1
         buckets, keys = self._buckets(hashes, bucket_count), hashes.astype(np.uint32)
-        order = np.argsort(buckets << 32 | keys)
-        _, firsts, codes = np.unique(hash_rows(counts), return_index=True, return_inverse=True)
+        order = sort_order(buckets << 32 | keys)
+        codes = pa.array(hash_rows(counts)).dictionary_encode().indices.to_numpy()
+        examples = np.zeros(codes.max() + 1, np.int64)
+        examples[codes] = np.arange(len(codes))
         shard = Volume(
             shard_bounds=np.array([0, bucket_count]),
-            value_bounds=np.array([0, len(firsts)]),
+            value_bounds=np.array([0, len(examples)]),
             bucket_bounds=bounds_of(np.bincount(buckets, minlength=bucket_count)),
             keys=keys[order],
             codes=narrowed(codes)[order],
-            values=narrowed(np.column_stack([own[firsts].astype(np.uint64) for own in counts])),
+            values=narrowed(np.column_stack([own[examples].astype(np.uint64) for own in counts])),
         )
         self._store(self.shards.of(hashes[:1])[0], [shard])
 

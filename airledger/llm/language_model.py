@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.llm.batches import (
-    Words, hash_rows, hash_strings, in_batches, run_starts, split_words, sums,
+    Words, bounds_of, hash_rows, hash_strings, in_batches, run_starts, sort_order, split_words,
+    sums,
 )
 from airledger.llm.frames import free_shuffles, text_size, texts_of
 from airledger.llm.hash_arrays import HashArrays, shards_per_volume
@@ -210,10 +211,10 @@ def _grams(ids: np.ndarray, starts: np.ndarray, order: int) -> Columns:
 def _summed(keys: Columns, counts: Columns) -> tuple[np.ndarray, Columns, Columns]:
     """The hashes of the distinct rows of ``keys``, those rows, and their sums of ``counts``."""
     hashes = hash_rows(keys)
-    order = np.argsort(hashes)
+    order = sort_order(hashes)
     bounds = np.append(np.flatnonzero(run_starts(hashes[order])), len(order))
     firsts = order[bounds[:-1]]
-    totals = [narrowed(sums(column[order], bounds)) for column in counts]
+    totals = [narrowed(np.diff(bounds_of(column[order])[bounds])) for column in counts]
     return hashes[firsts], [column[firsts] for column in keys], totals
 
 

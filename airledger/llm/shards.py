@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.batches import even_runs, reuse_freed_memory, run_starts
+from airledger.llm.batches import even_runs, reuse_freed_memory, run_starts, sort_order
 
 BLOCK_SCHEMA = "shard int, block binary"
 
@@ -74,12 +74,12 @@ def _dealing_again(stride: int):
 
 def _blocks(shards: np.ndarray, columns: Sequence[np.ndarray], stride: int) -> pa.RecordBatch:
     """One block per ``stride`` shards. A last column tells which of them each row is for."""
-    parts, order = narrowed(shards // stride), np.argsort(columns[0])
+    parts, order = narrowed(shards // stride), sort_order(columns[0])
     order = order[np.argsort(parts[order], kind="stable")]
     starts = np.flatnonzero(run_starts(parts[order]))
-    columns, compressor = [*columns, shards % stride], zstandard.ZstdCompressor(level=1)
-    groups = np.split(order, starts)[1:]
-    blocks = [_packed([column[rows] for column in columns], compressor) for rows in groups]
+    columns, compressor = [*columns, narrowed(shards % stride)], zstandard.ZstdCompressor(level=1)
+    groups = zip(*(np.split(column[order], starts)[1:] for column in columns))
+    blocks = [_packed(list(group), compressor) for group in groups]
     firsts = parts[order[starts]].astype(np.int32) * stride
     return pa.record_batch({"shard": firsts, "block": pa.array(blocks, pa.binary())})
 

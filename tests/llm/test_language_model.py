@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from airledger.llm.batches import sort_order
 from airledger.llm.hash_arrays import HashArrays
 from airledger.llm.language_model import estimate_discounts, load_model, score_texts, train_model
 from airledger.llm.queries import language_model_scores
@@ -53,6 +54,13 @@ def test_discounts_follow_the_counts_of_counts():
     assert estimate_discounts([5, 0, 1, 0]).tolist() == [0, 0.5, 1, 1.5]
 
 
+@pytest.mark.parametrize("least", [0, 2**64 - 50])
+def test_values_that_differ_only_in_their_last_bits_are_sorted(least):
+    values = least + np.random.default_rng(0).integers(0, 50, 1_000, np.uint64)
+    assert np.array_equal(sort_order(values), np.argsort(values, kind="stable"))
+    assert len(sort_order(values[:0])) == 0
+
+
 def test_the_textbook_model_is_a_distribution():
     model = TextbookModel([prose(k, 60, 12) for k in range(9)], order=3)
     for context in [("ba", "de"), ("<BEGIN>", "<BEGIN>"), ("unseen", "fi")]:
