@@ -83,6 +83,11 @@ FINDERS = (
         r"(?=[(0-9])(?<![0-9+][ .-]?)(?:\([0-9]{3}\)|[0-9]{3})[ .-][0-9]{3}[ .-][0-9]{4}\b",
     ),
     Finder("secret", "digit", r"(?<![\w+-])[\w+-]{20,}+"),
+    # A shorter secret is proposed only where it is assigned to something and holds a digit.
+    Finder(
+        "secret", "assignment",
+        r"(?<=[=:] ?['\"]?)(?=[A-Za-z_+-]*+[0-9])[\w+-]{6,19}+(?![\w+-])",
+    ),
     Finder("name", "any", rf"(?=\p{{Lu}})(?<!\p{{L}}){_NAME_WORD}(?: {_NAME_WORD})++"),
 )
 
@@ -129,7 +134,7 @@ LABELERS = (
             "card": "^[0-9]{4}(?:[ -]?[0-9]{4}){3}",
             "phone": r"^\+|^\([0-9]{3}\)|^[0-9]{3}([.-])[0-9]{3}\1",
             "number": r"^(?:\d{3}-\d{2}-\d{4}|\d{4}(?:[ -]\d{4}){3}|3[47]\d{13})$",
-            "secret": "^(?=.*[a-z])(?=.*[A-Z])(?:[^0-9]++[0-9]++){3}",
+            "secret": "^(?=.{20})(?=.*[a-z])(?=.*[A-Z])(?:[^0-9]++[0-9]++){3}",
         },
         objects={
             "number": r"^.{0,8}$|^\d{4}-\d\d-\d\d|^[\d.]*\.\d+$|^(?:(?:19|20)\d\d\b ?)++$",
@@ -197,7 +202,12 @@ def candidates(text: Column) -> Column:
         fields = (candidate[name].alias(name) for name in ("kind", "start", "end", "is_valid"))
         return F.struct(*fields, F.array(*votes).alias("votes"))
 
-    triggers = {"at_sign": text.contains("@"), "digit": text.rlike("[0-9]"), "any": F.lit(True)}
+    triggers = {
+        "at_sign": text.contains("@"),
+        "assignment": text.contains("=") | text.contains(":"),
+        "digit": text.rlike("[0-9]"),
+        "any": F.lit(True),
+    }
     return F.transform(let(_struct(triggers), proposed), judged)
 
 

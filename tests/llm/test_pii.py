@@ -97,12 +97,14 @@ def test_the_classifier_adds_spans_and_leaves_look_alikes(corpus):
         "+12.34.56.78@example.org": "[PHONE]",
         "Dear Maria Schmidt, call (202) 555-0147": "Dear [NAME], call [PHONE]",
         "Ask Dr. Quill Varnok.": "Ask Dr. [NAME].",
+        "password=0a1b2c3d4e or passwd: 'hunter2'": "password=[SECRET] or passwd: '[SECRET]'",
         "my SSN is 123-45-6789": "my SSN is [NUMBER]",
         'token = "0a1b2c3d4e5f60718293a4b5c6d7e8f9"': 'token = "[SECRET]"',
     }
     harmless = [
         None, "", "commit 0a1b2c3d4e5f60718293a4b5c6d7e8f9", "on 2024-01-15, 12 of 1500 came",
         "The Times on Baker Street", "version 1.2.3.400", "ISBN 978-3-16-148410-0",
+        "width=1024px", "the key: patience",
     ]
     docs = corpus(enumerate([*masked, *harmless]))
     result = mask_personal_data(docs)
