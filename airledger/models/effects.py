@@ -10,8 +10,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,8 +91,14 @@ def with_probability(
         "features", "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)"
     ).where("weight > 0")
     model = LogisticRegression(regParam=1 / examples.weight, **_FIT_OPTIONS).fit(both_outcomes)
-    scored = model.transform(_hashed(rows.selectExpr("*", traits.tokens())))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    # Tasks get only the coefficients. The model's training summary holds the session, which cannot
+    # be serialised once anything in it has used an Observation.
+    effects = ElementwiseProduct(
+        scalingVec=model.coefficients.toArray(), inputCol="features", outputCol="_effects"
+    )
+    scored = effects.transform(_hashed(rows.selectExpr("*", traits.tokens())))
+    total = F.aggregate(F.unwrap_udt("_effects")["values"], F.lit(0.0), lambda a, b: a + b)
+    return scored.select(*rows.columns, (1 / (1 + F.exp(-(total + model.intercept)))).alias(name))
 
 
 def _examples(training: DataFrame, target: str, traits: Traits) -> _Examples:

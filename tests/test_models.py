@@ -9,6 +9,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from airledger.catalog import queries_of
 from airledger.models import queries
@@ -57,6 +59,14 @@ def on_sample(spark, sample):
     return result
 
 
+@pytest.fixture
+def observed_session(spark):
+    """A session in which a job has gathered metrics, as loads and hand-offs do."""
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    return session
+
+
 @pytest.fixture
 def altered_sample(sample, tmp_path):
     """A copy of the sample tables in which ``change`` has rewritten one table's rows."""
@@ -333,3 +343,17 @@ def test_overlapping_spots_each_get_their_own_lift(spark, tables):
     assert spots.estimated_lift.sum() == pytest.approx(true_lift.sum(), rel=0.05)
     error_of_even_split = mean_error(true_lift, spots.typical_lift)
     assert mean_error(true_lift, spots.estimated_lift) < 0.2 * error_of_even_split
+
+
+def test_outliers_are_scored_in_a_session_that_has_observed_metrics(observed_session, tables):
+    spots = [
+        {"omd_id": str(n), "calendar_spotdate": "9/14/2017", "daypart": daypart}
+        for n, daypart in enumerate(["Prime", "Daytime"] * 20 + [None])
+    ]
+    marks = [{"omd_id": str(n), "outlier": mark} for n, mark in enumerate("YN" * 20)]
+    folder = tables(
+        spot_deliveries=numbered({"2017-09-15.csv": spots}),
+        attribution_deliveries=numbered({"2017-09-15.csv": marks}),
+    )
+    scores = run(observed_session, "outlier_classifier", folder).sort_values("line_id")
+    assert list(scores.outlier_score) == pytest.approx([0.894, 0.106] * 20 + [0.5], abs=1e-3)
