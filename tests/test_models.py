@@ -357,3 +357,19 @@ def test_outliers_are_scored_in_a_session_that_has_observed_metrics(observed_ses
     )
     scores = run(observed_session, "outlier_classifier", folder).sort_values("line_id")
     assert list(scores.outlier_score) == pytest.approx([0.894, 0.106] * 20 + [0.5], abs=1e-3)
+
+
+def test_crawlers_are_scored_in_a_session_that_has_observed_metrics(observed_session, tables):
+    # The user agents are made up for the test.
+    earlier, later = dt.datetime(2017, 9, 14), dt.datetime(2018, 2, 1)
+    history = [
+        {"servertimemst": earlier, "useragentstring": agent, "spidervisit": flag}
+        for agent, flag in [("crawler", 1), ("browser", 0)] * 20
+    ]
+    recent = [
+        {"servertimemst": later, "useragentstring": agent, "visitorid": n}
+        for n, agent in enumerate(["crawler", "browser", "unseen", None])
+    ]
+    scores = run(observed_session, "spider_classifier", tables(fact_visits=history + recent))
+    expected = pytest.approx([0.894, 0.106, 0.5, 0.5], abs=1e-3)
+    assert list(scores.sort_values("visitorid").spider_score) == expected
