@@ -5,12 +5,13 @@ import math
 import random
 from collections import Counter
 from itertools import pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airledger.operators import timeline
+from airledger.operators import numbering, timeline
 from airledger.operators.components import component_roots
 from airledger.operators.conform import conform, typed
 from airledger.operators.joins import absent_from, balanced_join
@@ -109,6 +110,15 @@ def test_number_by_date_splits_a_huge_day_and_is_repeatable(spark, sixteen_parti
     assert largest_task_share(numbered) < 0.125
 
 
+def test_number_by_date_keeps_few_counts_and_the_same_numbers(spark, sixteen_partitions):
+    rows = spark.range(20_000).selectExpr(f"DATE '{START}' AS spot_date", "xxhash64(id) AS key")
+    with patch.object(numbering, "_running_count", wraps=numbering._running_count) as count:
+        numbered = number_by_date(rows, "spot_date", "key", "row_number")
+    assert count.call_args.args[0].select("_section", "_slice").distinct().count() == 64
+    expected = rows.selectExpr("*", "row_number() OVER (ORDER BY pmod(key, 4096), key)")
+    assert tuples(numbered) == tuples(expected)
+
+
 def test_rank_by_amount_counts_lower_amounts_of_the_group(frame, rng, as_if_large):
     amounts = [None, -1.0, 0.0, 5e-324, 1e308, *[2.0] * 30, math.nextafter(2, 3)]
     amounts += [rng.lognormvariate(0, 9) for _ in range(50)]
