@@ -12,6 +12,7 @@ from airledger.jobs.warehouse import Warehouse
 from airledger.plans.feed import current_feed
 from airledger.plans.inputs import Inputs
 from airledger.plans.master import export_rows
+from airledger.session import wide_row_session
 from airledger.sources.deliveries import last_two_deliveries
 from airledger.storage.bundles import publish_bundle
 from airledger.storage.handoff import read_records
@@ -92,8 +93,8 @@ def sql_over_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approved_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every delivery as CSV, release the approved ones, and measure both folders."""
-    root = scratch_folder(spark, "handoff")
-    return release_deliveries(Inputs(spark, data_dir), f"{root}/staging", f"{root}/loader")
+    inputs, root = Inputs(wide_row_session(spark), data_dir), scratch_folder(spark, "handoff")
+    return release_deliveries(inputs, f"{root}/staging", f"{root}/loader")
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,18 @@
 """Staging every delivery as CSV, and releasing the approved ones to the warehouse loader."""
 
 import datetime as dt
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.concurrency import run_together
 from airledger.layouts import NUMBER_TYPE, TOTAL_TYPE
 from airledger.plans.inputs import Inputs
 from airledger.quality.gate import DEFAULT_BOUNDS, GateBounds, gate_checks
 from airledger.sources.csv_files import list_files, scan_files
 from airledger.sources.deliveries import list_deliveries, stamp_of
 from airledger.storage.files import Files
-from airledger.storage.handoff import withdraw_handoff, write_handoff
-from airledger.storage.scratch import checkpointed
+from airledger.storage.handoff import copy_handoff, withdraw_handoff, write_handoff
 
 RELEASE_SCHEMA = (
     f"delivery_date date, approved boolean, staged_records bigint, staged_spend {TOTAL_TYPE}, "
@@ -39,8 +37,8 @@ def release_deliveries(
         staged, released = f"{staging_folder}/{stamp}", f"{loader_folder}/{stamp}"
         feed = inputs.feed_as_of(delivery).drop("row_key")
         if approved:
-            write = partial(write_handoff, checkpointed(feed), history=history)
-            run_together(spark, partial(write, staged), partial(write, released))
+            write_handoff(feed, staged, history)
+            copy_handoff(spark, staged, released, history)
         else:
             withdraw_handoff(spark, released, history)
             write_handoff(feed, staged, history)

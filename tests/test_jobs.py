@@ -239,6 +239,23 @@ def test_only_approved_deliveries_are_in_the_loaders_folder(spark, tables, tmp_p
     assert release(3) == ([(FIRST, 1, 1), (SECOND, 1, 0)], still_approved)
 
 
+def test_the_loader_gets_the_very_files_that_were_staged(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr("airledger.storage.handoff.RECORDS_PER_FILE", 2)
+    rows = [
+        {"line_id": n, "file_name": f"{FIRST}.csv", **spot("a", creative_title='é, "b"\r\nc')}
+        for n in range(5)
+    ]
+    folders = f"{tmp_path}/my [staging]", f"{tmp_path}/loader 100%"
+    found = release_deliveries(Inputs(spark, tables(spot_deliveries=rows)), *folders)
+    assert tuples(found) == [(FIRST, True, 5, 5000, 5, 5000, None)]
+    staged, released = (
+        {file.name: file.read_bytes() for file in Path(folder, "2017_09_15").glob("[!.]*")}
+        for folder in folders
+    )
+    assert len(staged) > 3
+    assert released == staged
+
+
 def test_the_command_line_joins_the_master_to_facts(spark, sample, warehouse, tmp_path):
     warehouse.resume(Inputs(spark, sample).legacy)
     statement = """

@@ -11,7 +11,7 @@ from pyspark.errors import SparkRuntimeException
 
 from airledger.storage.bundles import publish_bundle, read_bundle
 from airledger.storage.files import literal_path
-from airledger.storage.handoff import read_records, write_handoff
+from airledger.storage.handoff import copy_handoff, read_records, write_handoff
 from airledger.storage.scratch import shared_folder
 from airledger.storage.tables import StoredTable, Versions
 from tests.support import tuples
@@ -122,6 +122,19 @@ def test_a_handoff_folder_always_holds_exactly_one_copy(spark, tmp_path, failing
     assert spark.read.csv(str(replaced), header=True).count() == 10
 
 
+def test_a_copied_handoff_is_replaced_only_when_its_records_change(spark, frame, tmp_path):
+    def hand_off(row):
+        history = f"{tmp_path}/history"
+        source = write_handoff(frame("a string, b string", [row]), f"{tmp_path}/source", history)
+        copy = copy_handoff(spark, source, f"{tmp_path}/copy", history)
+        return tuples(read_records(spark, copy)), Path(copy).stat().st_ino
+
+    first = hand_off(("x", None))
+    assert first[0] == [("x,",)]
+    assert hand_off(("x", None)) == first
+    assert hand_off((None, "x"))[0] == [(",x",)]
+
+
 def test_upserts_write_only_their_rows_and_folders_are_merged(spark, table, monkeypatch):
     monkeypatch.setattr("airledger.storage.tables.FOLDERS_PER_MERGE", 2)
     for step in range(9):
