@@ -117,7 +117,8 @@ def table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gated load run over all deliveries in date order, with the master after each."""
-    return replay_deliveries(Inputs(spark, data_dir), Warehouse.temporary(spark))
+    session = wide_row_session(spark)
+    return replay_deliveries(Inputs(session, data_dir), Warehouse.temporary(session))
 
 
 def spot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,3 +94,13 @@ def test_reports_count_a_fan_out_of_billions_without_producing_it(spark, tables)
     rows = numbered({"2018-01-05.csv": [{"omd_id": "same", "spot_rate": "2"}] * 60_000})
     inputs = Inputs(spark, tables(spot_deliveries=rows, attribution_deliveries=rows))
     assert tuples(period_spend(inputs.counted_master), "tv_spend") == [(2 * 60_000**2,)]
+
+
+def test_a_feed_without_attribution_is_shared_among_all_tasks(spark, tables, setting):
+    setting("spark.sql.shuffle.partitions", "8")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = numbered({"2018-01-05.csv": [{"omd_id": "same", "spot_rate": "2"}] * 400})
+    inputs = Inputs(spark, tables(spot_deliveries=rows))
+    feed = inputs.feed_as_of(inputs.spot_delivery)
+    assert tuples(feed, "omd_id", "spot_rate", "lift_total") == [("same", 2, None)] * 400
+    assert len(set(tuples(feed.selectExpr("spark_partition_id()")))) == 8
